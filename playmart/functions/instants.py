@@ -24,10 +24,14 @@ def in_calendar(ms: Column | str) -> Column:
     return _column(ms).between(FIRST_MS, LAST_MS)
 
 
+def from_epoch(ms: Column | str) -> Column:
+    """Epoch milliseconds that are known to be sound, as a timestamp without zone."""
+    return F.timestamp_add("MILLISECOND", _column(ms), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def instant(ms: Column | str) -> Column:
     """Epoch milliseconds as a timestamp without zone; null outside the years 1 to 9999."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.when(in_calendar(ms), F.timestamp_add("MILLISECOND", _column(ms), epoch))
+    return F.when(in_calendar(ms), from_epoch(ms))
 
 
 def floor_ms(ms: Column | str, width_ms: int) -> Column:

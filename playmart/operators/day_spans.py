@@ -40,10 +40,14 @@ class DaySpans:
         """The spans with ``days`` more on either side."""
         return DaySpans(tuple((a - days, b + days) for a, b in self.spans), self.rows)
 
-    def overlap(self, first_day: str, last_day: str) -> Column:
-        """Whether the period between two date columns meets a span."""
+    def begin_by(self, day: Column) -> Column:
+        """Whether the first span starts on or before a date."""
+        return day >= _date(self.spans[0][0]) if self.spans else F.lit(False)
+
+    def overlap(self, first_day: Column | str, last_day: Column | str) -> Column:
+        """Whether the period between two dates meets a span."""
         tests = [
-            (F.col(last_day) >= _date(first)) & (F.col(first_day) <= _date(last))
+            (F.to_date(last_day) >= _date(first)) & (F.to_date(first_day) <= _date(last))
             for first, last in self.spans
         ]
         return reduce(operator.or_, tests, F.lit(False))

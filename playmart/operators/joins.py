@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most 8-byte key hashes that are broadcast to narrow down a stored table.
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames. Columns are matched by name, and absent ones are null."""
@@ -55,6 +58,19 @@ def not_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return new_keys(rows.where(is_empty | (has_no_null & F.isnotnull(key))), stored, key)
 
 
+def narrowed(stored: DataFrame, batch: DataFrame, batch_rows: int, on: Sequence[str]) -> DataFrame:
+    """At least the stored rows that share a key with a batch of ``batch_rows`` rows.
+
+    For a small batch the others are dropped during the scan, before any shuffle, by broadcasting
+    hashes of the batch's keys. For a large one all stored rows are returned.
+    """
+    if batch_rows > MAX_BROADCAST_HASHES:
+        return stored
+    key_hash = F.xxhash64(*on).alias("_key_hash")
+    hashes = F.broadcast(batch.select(key_hash))
+    return stored.select("*", key_hash).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+
+
 def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct rows that ``stored`` lacks, compared in the columns of ``rows``.
 

@@ -11,30 +11,41 @@ _BLOCK_BITS = _ROW_BITS + _TASK_BITS
 _BLOCKS = 1 << (63 - _BLOCK_BITS)
 
 
-def with_surrogate_key(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Prepend a 64-bit ``key`` that is unique among ``rows`` and ``stored``; it has gaps.
+class KeySequence:
+    """Hands out 64-bit values of ``key``, with gaps, to the loads of a table that only grows.
 
     The task's number takes the low bits and the row's position the high ones. A load therefore
-    uses up ids in proportion to the rows per task, not to the number of tasks, and millions of
-    loads fit. The keys hold for one computation only, so write the result and read it back.
+    uses up keys in proportion to its rows per task, not to its tasks, and millions of loads fit.
     """
-    position = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-    task = F.when(F.spark_partition_id() < (1 << _TASK_BITS), F.spark_partition_id()).otherwise(
-        F.raise_error(f"cannot number the rows of more than {1 << _TASK_BITS} tasks")
-    )
-    offset = F.shiftleft(position, _TASK_BITS) + task
-    return rows.select((offset + _first_free_key(stored, key)).alias(key), "*")
-
-
-def _first_free_key(stored: DataFrame, key: str) -> int:
-    """The start of a run of unused keys that is long enough for any load."""
-    largest = stored.agg(F.max(key)).first()[0]
-    if largest is None:
-        return 0
-    if largest >> _BLOCK_BITS < _BLOCKS - 1:
-        return largest + 1
-    used = set(stored.agg(F.collect_set(F.shiftright(key, _BLOCK_BITS))).first()[0])
-    for block in (*range(_BLOCKS), *range(-_BLOCKS, 0)):
-        if block not in used:
-            return block << _BLOCK_BITS
-    raise OverflowError(f"the stored values of {key} leave no room for new ones")
+
+    def __init__(self, key: str):
+        self._key = key
+        self._largest: int | None = None
+
+    def number(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Prepend keys that are unique among ``rows`` and ``stored``.
+
+        They hold for one computation only, so write the result and read it back.
+        """
+        position = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+        task = F.when(F.spark_partition_id() < (1 << _TASK_BITS), F.spark_partition_id()).otherwise(
+            F.raise_error(f"cannot number the rows of more than {1 << _TASK_BITS} tasks")
+        )
+        offset = F.shiftleft(position, _TASK_BITS) + task
+        return rows.select((offset + self._first_free(stored)).alias(self._key), "*")
+
+    def _first_free(self, stored: DataFrame) -> int:
+        """The start of a run of unused keys that is long enough for any load."""
+        key = F.col(self._key)
+        # From the second load on, the filter lets the scan skip every file that it saw before.
+        recent = stored if self._largest is None else stored.where(key >= self._largest)
+        self._largest = recent.agg(F.max(key)).first()[0]
+        if self._largest is None:
+            return 0 if recent is stored else self._first_free(stored)
+        if self._largest >> _BLOCK_BITS < _BLOCKS - 1:
+            return self._largest + 1
+        used = set(stored.agg(F.collect_set(F.shiftright(key, _BLOCK_BITS))).first()[0])
+        for block in (*range(_BLOCKS), *range(-_BLOCKS, 0)):
+            if block not in used:
+                return block << _BLOCK_BITS
+        raise OverflowError(f"the stored values of {self._key} leave no room for new ones")

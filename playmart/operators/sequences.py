@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
@@ -16,17 +16,18 @@ def with_next(
     group: Sequence[str],
     order: Sequence[str],
     period: Column,
-    values: Mapping[str, str],
+    value: str,
+    names: Sequence[str],
 ) -> DataFrame:
-    """Add values of the following row of the same group: ``lead``, with large groups split up.
+    """Add ``value`` of the following rows of the same group: ``lead``, with large groups split up.
 
     Args:
         order: Columns that order a group's rows without ties.
         period: A coarse form of the order, such as the hour, that never falls along it. A task
-            sees either one period of a group, or two rows from each of the group's periods.
-        values: For each new column, the column of the following row that fills it.
+            sees either one period of a group, or a few rows from each of the group's periods.
+        names: The new columns: the first for the next row, the second for the one after, and so on.
     """
-    return _with_neighbour(rows, group, order, period, values, F.lead, F.lag)
+    return _with_neighbours(rows, group, order, period, value, names, F.lead, F.lag)
 
 
 def with_previous(
@@ -34,34 +35,37 @@ def with_previous(
     group: Sequence[str],
     order: Sequence[str],
     period: Column,
-    values: Mapping[str, str],
+    value: str,
+    names: Sequence[str],
 ) -> DataFrame:
-    """Add values of the preceding row of the same group. See ``with_next``."""
-    return _with_neighbour(rows, group, order, period, values, F.lag, F.lead)
+    """Add ``value`` of the preceding rows of the same group. See ``with_next``."""
+    return _with_neighbours(rows, group, order, period, value, names, F.lag, F.lead)
 
 
-def _with_neighbour(
+def _with_neighbours(
     rows: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
     period: Column,
-    values: Mapping[str, str],
+    value: str,
+    names: Sequence[str],
     towards: Callable[..., Column],
     away: Callable[..., Column],
 ) -> DataFrame:
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {name: towards(value, step).over(window) for step, name in enumerate(names, 1)}
+
     in_period = Window.partitionBy(*group, "_period").orderBy(*order)
-    in_group = Window.partitionBy(*group).orderBy(*order)
     marked = rows.withColumn("_period", period).withColumns(
         {
-            "_looks_out": towards(F.lit(False), 1, True).over(in_period),
-            "_looked_at": away(F.lit(False), 1, True).over(in_period),
-            **{name: towards(source).over(in_period) for name, source in values.items()},
+            "_looks_out": towards(F.lit(False), len(names), True).over(in_period),
+            "_looked_at": away(F.lit(False), len(names), True).over(in_period),
+            **neighbours(in_period),
         }
     )
     # Among the rows at the two ends of each period, neighbours across periods are adjacent.
-    across = marked.where("_looks_out OR _looked_at").withColumns(
-        {name: towards(source).over(in_group) for name, source in values.items()}
-    )
+    in_group = Window.partitionBy(*group).orderBy(*order)
+    across = marked.where("_looks_out OR _looked_at").withColumns(neighbours(in_group))
     complete = marked.where("NOT _looks_out").unionByName(across.where("_looks_out"))
     return complete.drop("_period", "_looks_out", "_looked_at")
 

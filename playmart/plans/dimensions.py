@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.functions.instants import calendar_fields, instant, utc_day
 from playmart.matching.artists import staged_artists
 from playmart.operators.day_spans import DaySpans
-from playmart.operators.joins import new_keys, not_in, unseen_rows
+from playmart.operators.joins import narrowed, new_keys, not_in, unseen_rows
 from playmart.operators.ranking import latest_variants
 from playmart.schemas import ARTISTS, SONGS, TIME, USERS, Table
 from playmart.storage.warehouse import Warehouse
@@ -89,17 +89,23 @@ def load_artists(
 def load_time(
     warehouse: Warehouse, events: DataFrame, load: str | None = None, *, strict: bool = False
 ) -> DataFrame:
-    """Append the instants that are not stored yet.
-
-    This dimension grows with the log, so only the stored days that the events touch are read.
-    """
+    """Append the instants that are not stored yet."""
     if strict:
         return load_dimension(warehouse, TIME, build_time(events), load, strict=True)
-    stored = warehouse.read_days(TIME, DaySpans.of(events, utc_day("ts")))
-    new_instants = unseen_rows(_instants(events).dropna(), stored)
+    new_instants = unseen_rows(_instants(events).dropna(), stored_around(warehouse, TIME, events))
     return warehouse.append(TIME, _with_calendar(new_instants), load)
 
 
+def stored_around(warehouse: Warehouse, table: Table, events: DataFrame) -> DataFrame:
+    """At least the stored rows that have the ``start_time`` of one of the events.
+
+    The time dimension and the fact grow with the log, so a load reads only the days it touches.
+    """
+    days = DaySpans.of(events, utc_day("ts"))
+    instants = _instants(events).dropna()
+    return narrowed(warehouse.read_days(table, days), instants, days.rows, ["start_time"])
+
+
 def _instants(events: DataFrame) -> DataFrame:
     return events.select(instant("ts").alias("start_time"))
 

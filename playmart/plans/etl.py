@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.operators.constraints import violation
 from playmart.operators.joins import stacked
-from playmart.operators.keys import with_surrogate_key
+from playmart.operators.keys import KeySequence
 from playmart.plans import dimensions, facts, staging
 from playmart.schemas import ARTISTS, DIMENSIONS, SONGPLAYS, SONGS, TIME, USERS, Table, rejects_of
 from playmart.session import side_by_side
@@ -139,7 +139,7 @@ def insert_strictly(warehouse: Warehouse, events: DataFrame, staged_songs: DataF
         TIME: dimensions.build_time(events),
     }
     inserts = {t: dimensions.strict_candidates(warehouse, t, rows) for t, rows in built.items()}
-    inserts[SONGPLAYS] = with_surrogate_key(plays, warehouse.read(SONGPLAYS), SONGPLAYS.key)
+    inserts[SONGPLAYS] = KeySequence(SONGPLAYS.key).number(plays, warehouse.read(SONGPLAYS))
     # All candidates are fixed before the first insert changes a table that another one reads.
     candidates = dict(zip(inserts, side_by_side(warehouse.spark, materialize, inserts.values())))
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from playmart.functions.instants import instant, utc_day
+from playmart.functions.instants import instant
 from playmart.matching.exact import matched_events, song_catalog
-from playmart.operators.day_spans import DaySpans
 from playmart.operators.joins import lookup, unseen_rows
-from playmart.operators.keys import with_surrogate_key
+from playmart.operators.keys import KeySequence
 from playmart.plans import dimensions
 from playmart.schemas import ARTISTS, PLAY_COLUMNS, SONGPLAYS, SONGS
 from playmart.storage.warehouse import Warehouse, new_load_name
@@ -34,18 +33,19 @@ def load_songplays(
     *,
     skip_stored: bool = False,
     strict: bool = False,
+    keys: KeySequence | None = None,
 ) -> DataFrame:
     """Append the distinct plays under new ids and return them. Invalid ones are set aside.
 
     With ``skip_stored``, plays that the fact holds already are left out, however old they are.
-    Only the stored days that the events touch are read to find them.
+    A series of loads finds its ids faster if it shares its ``keys``.
     """
     if skip_stored:
-        stored = warehouse.read_days(SONGPLAYS, DaySpans.of(events, utc_day("ts")))
+        stored = dimensions.stored_around(warehouse, SONGPLAYS, events)
         plays = unseen_rows(event_plays(events, songs, artists), stored)
     else:
         plays = build_songplays(events, songs, artists)
-    numbered = with_surrogate_key(plays, warehouse.read(SONGPLAYS), SONGPLAYS.key)
+    numbered = (keys or KeySequence(SONGPLAYS.key)).number(plays, warehouse.read(SONGPLAYS))
     return warehouse.append(SONGPLAYS, numbered, load, strict=strict)
 
 

@@ -71,11 +71,11 @@ def level_history(events: DataFrame) -> DataFrame:
     )
     hour = floor_ms("ts", HOUR_MS)
     changes = (
-        with_previous(moments, ["user_id"], ["ts"], hour, {"was_paid": "paid"})
+        with_previous(moments, ["user_id"], ["ts"], hour, "paid", ["was_paid"])
         .where(~F.col("paid").eqNullSafe(F.col("was_paid")))
         .drop("was_paid")
     )
-    periods = with_next(changes, ["user_id"], ["ts"], hour, {"next_ts": "ts"})
+    periods = with_next(changes, ["user_id"], ["ts"], hour, "ts", ["next_ts"])
     return periods.select(
         "user_id",
         instant("ts").alias("valid_from"),

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from playmart import schemas
 from playmart.operators.joins import lookup
-from playmart.schemas import INT, STAGING_EVENTS, TEXT, Table, rejects_of, schema_of
+from playmart.schemas import INT, STAGING_EVENTS, TEXT, Table, schema_of
 from playmart.sources.files import read_lines
 from playmart.sources.json_paths import JsonPath, paths_by_name
 from playmart.sources.json_records import MALFORMED, parse_records
@@ -121,17 +121,13 @@ def stage_log_months(
     warehouse.drop_partitions(EVENTS_BY_MONTH, emptied)
 
 
-def staged_file_summary(warehouse: Warehouse) -> DataFrame:
+def staged_file_summary(events_by_month: DataFrame) -> DataFrame:
     """For each file staged by month: the load that wrote it, its rows, users and time range."""
-    return (
-        warehouse.read(EVENTS_BY_MONTH)
-        .groupBy("file_path", "load_no")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("user_id").alias("users"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
+    return events_by_month.groupBy("file_path", "load_no").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_id").alias("users"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
 
 

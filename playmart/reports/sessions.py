@@ -46,7 +46,7 @@ def skip_rates(events: DataFrame) -> DataFrame:
     moment = [*SESSION, "ts"]
     plays = in_sessions(events).select(*moment, "artist_name", "song", "length").dropna().distinct()
     hour = F.floor(F.col("ts") / HOUR_MS)
-    moments = with_next(plays.select(*moment).distinct(), SESSION, ["ts"], hour, {"next_ts": "ts"})
+    moments = with_next(plays.select(*moment).distinct(), SESSION, ["ts"], hour, "ts", ["next_ts"])
     heard_ms = F.col("next_ts").cast("decimal(20,0)") - F.col("ts")
     return (
         lookup(plays, moments, moment)

@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.storage.folders import OwnFolder
+from playmart.storage.folders import OwnFolder, literal_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -42,6 +42,12 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[shared]}/{label}-{uuid.uuid4().hex}"
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Give MLlib's iterative algorithms a folder to cut their lineage in, if they have none."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_location(spark, "checkpoints"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a scan of the written result.
 
@@ -50,4 +56,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     location = scratch_location(spark, "rows")
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return spark.read.schema(rows.schema).parquet(literal_glob(location))

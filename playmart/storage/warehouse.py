@@ -27,7 +27,7 @@ from playmart.operators.constraints import conformed, violation
 from playmart.operators.day_spans import DaySpans
 from playmart.schemas import DATE, Table, rejects_of
 from playmart.session import side_by_side
-from playmart.storage.folders import Folder, OwnFolder
+from playmart.storage.folders import Folder, OwnFolder, literal_glob
 from playmart.storage.scratch import scratch_location
 
 log = logging.getLogger(__name__)
@@ -105,15 +105,20 @@ class Warehouse:
     def read_days(self, table: Table, days: DaySpans) -> DataFrame:
         """The rows whose time column falls into ``days``. Files of other days are skipped."""
         schema = StructType([*table.schema, StructField(_DAY_COLUMN, DATE)])
-        rows = self._reader().schema(schema).parquet(str(self._folder(table)))
+        rows = self._reader().schema(schema).parquet(literal_glob(self._folder(table)))
         return rows.where(days.contain(_DAY_COLUMN)).drop(_DAY_COLUMN)
 
     def has_load(self, table: Table, load: str) -> bool:
         return self._load_folder(table, load).exists()
 
-    def read_load(self, table: Table, load: str) -> DataFrame:
-        """The rows that one load stored."""
-        return self._reader().schema(table.schema).parquet(str(self._load_folder(table, load)))
+    def loads(self, table: Table) -> set[str]:
+        """The names of the loads that the table has taken."""
+        return set(self._folder(table).names())
+
+    def read_loads(self, table: Table, *loads: str) -> DataFrame:
+        """The rows that the given loads stored."""
+        folders = [literal_glob(self._load_folder(table, load)) for load in loads]
+        return self._reader().schema(table.schema).parquet(*folders)
 
     def append(
         self, table: Table, rows: DataFrame, load: str | None = None, *, strict: bool = False
@@ -128,7 +133,7 @@ class Warehouse:
         """
         load = load or new_load_name()
         if self.has_load(table, load):
-            return self.read_load(table, load)
+            return self.read_loads(table, load)
         with self._draft() as draft:
             checked = _checked(table, rows).sortWithinPartitions("valid", *table.sort_key)
             checked.write.mode("append").partitionBy("valid").parquet(str(draft))
@@ -139,7 +144,7 @@ class Warehouse:
                 if strict:
                     raise LoadRefused(f"{table.name} refused {load}: see {rejects.name}")
             self._publish(draft / "valid=true", table, load)
-        return self.read_load(table, load)
+        return self.read_loads(table, load)
 
     def set_aside(self, table: Table, rows: DataFrame, load: str | None = None) -> None:
         """Add rows that carry a ``reason`` to the table's rejects."""
@@ -257,7 +262,7 @@ class Warehouse:
 
     def _refuse_other_types(self, table: Table, version: Folder) -> None:
         try:
-            stored = self._reader().parquet(str(version)).schema
+            stored = self._reader().parquet(literal_glob(version)).schema
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
                 return
