@@ -23,15 +23,23 @@ def day_part_shares(plays: DataFrame) -> DataFrame:
 
 
 def listener_segments(plays: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
-    """Each known user's shares with a ``segment`` from k-means, the best of several starts."""
+    """Each known user's shares with a ``segment`` from k-means, the best of several starts.
+
+    Users with equal shares are trained on as one weighted point.
+    """
     shares = materialize(day_part_shares(plays))
-    if shares.isEmpty():
+    habits = materialize(shares.groupBy(*DAY_PARTS).agg(F.count("*").alias("users")))
+    k = min(segments, habits.count())
+    if k < 2:
         return shares.withColumn("segment", F.lit(0))
-    points = VectorAssembler(inputCols=list(DAY_PARTS), outputCol="features").transform(shares)
+    as_vector = VectorAssembler(inputCols=list(DAY_PARTS), outputCol="features")
+    points = as_vector.transform(habits)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=60, tol=1e-3, predictionCol="segment").fit(points)
+        return KMeans(
+            k=k, initSteps=k, seed=seed, maxIter=60, weightCol="users", predictionCol="segment"
+        ).fit(points)
 
     models = side_by_side(plays.sparkSession, fit, range(starts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    return best.transform(as_vector.transform(shares)).drop("features")

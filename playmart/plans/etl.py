@@ -16,8 +16,9 @@ from playmart.plans import dimensions, facts, staging
 from playmart.schemas import ARTISTS, DIMENSIONS, SONGPLAYS, SONGS, TIME, USERS, Table, rejects_of
 from playmart.session import side_by_side
 from playmart.sources.files import read_lines, read_whole_files
+from playmart.storage.folders import Folder
 from playmart.storage.scratch import materialize
-from playmart.storage.warehouse import LoadRefused, Warehouse, new_load_name
+from playmart.storage.warehouse import LoadRefused, Warehouse, check_load_name, new_load_name
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,12 @@ class Delivery:
     log_paths: staging.Paths
     name: str = field(default_factory=new_load_name)
 
+    def __post_init__(self) -> None:
+        check_load_name(self.name)
+        columns = len(schemas.STAGING_EVENTS.columns)
+        if len(self.log_paths) != columns:
+            raise ValueError(f"the logs need {columns} paths, not {len(self.log_paths)}")
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -76,7 +83,14 @@ def reset(warehouse: Warehouse, decimals: int = 0) -> None:
 def rebuild(
     warehouse: Warehouse, delivery: Delivery, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
-    """Reset the warehouse, load one delivery into it and return the stored fact."""
+    """Reset the warehouse, load one delivery into it and return the stored fact.
+
+    The arguments are checked first, so that a typing error does not cost the stored rows.
+    """
+    _tables_to_load(options)
+    for folder in (delivery.log_folder, delivery.song_folder):
+        if not Folder(warehouse.spark, folder).exists():
+            raise ValueError(f"no such folder: {folder}")
     reset(warehouse, options.decimals)
     load_delivery(warehouse, delivery, options)
     return warehouse.read(SONGPLAYS)
@@ -91,8 +105,7 @@ def load_delivery(
     delivery before are skipped. Returns the names of the tables loaded by this call.
     """
     spark, load, strict = warehouse.spark, delivery.name, options.strict
-    tables = warehouse_tables(options.decimals)
-    events, songs = tables[:2]
+    events, songs = warehouse_tables(options.decimals)[:2]
     parsing = {"decimals": options.decimals, "strict": strict}
     steps: dict[Table, Callable[[], DataFrame]] = {
         events: lambda: staging.stage_logs(
@@ -119,7 +132,7 @@ def load_delivery(
             strict=strict,
         ),
     }
-    pending = [t for t in _up_to(tables, options.stop_after) if not warehouse.has_load(t, load)]
+    pending = [table for table in _tables_to_load(options) if not warehouse.has_load(table, load)]
     for layer in ((events, songs), DIMENSIONS, (SONGPLAYS,)):
         side_by_side(spark, lambda table: steps[table](), (t for t in layer if t in pending))
     return [table.name for table in pending]
@@ -186,7 +199,8 @@ def describe(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     return stacked(map(columns_of, tables))
 
 
-def _up_to(tables: tuple[Table, ...], last: str | None) -> tuple[Table, ...]:
+def _tables_to_load(options: LoadOptions) -> tuple[Table, ...]:
+    tables, last = warehouse_tables(options.decimals), options.stop_after
     names = [table.name for table in tables]
     if last is None:
         return tables

@@ -10,6 +10,9 @@ from playmart.storage.folders import Folder, literal_glob
 # Spark plans a task for every few dozen tiny files. This many of those are merged into one.
 _SMALL_FILE_TASKS_MERGED = 256
 
+# Left alone, a stream ignores files that are dated over a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def read_lines(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """One record per line of the files in ``folder``, or only of those in its subfolder ``prefix``.
@@ -42,7 +45,7 @@ def read_numbered_lines(spark: SparkSession, folder: str, prefix: str = "") -> D
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like ``read_lines``, as a stream of the files that land in ``folder``."""
-    reader = spark.readStream
+    reader = spark.readStream.options(**ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.text(literal_glob(folder), lineSep="\n", recursiveFileLookup=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.schemas import Table
+from playmart.sources.files import ANY_FILE_AGE
 from playmart.sources.json_paths import JsonPath, top_level_path
 from playmart.storage.folders import literal_glob
 from playmart.storage.warehouse import Warehouse
@@ -27,11 +28,12 @@ class Tables:
 
     def stream(self, table: Table) -> DataFrame:
         """The table's files as a stream with the declared schema."""
+        reader = self.spark.readStream.options(**ANY_FILE_AGE)
         if self._in_catalog:
-            return self.spark.readStream.table(f"`{self.source}`.`{table.name}`")
+            return reader.table(f"`{self.source}`.`{table.name}`")
         # Streams take a folder or a pattern, and an export may be a single file.
         pattern = self._export(f"{{{table.name}.parquet}}")
-        return self.spark.readStream.schema(table.schema).parquet(pattern)
+        return reader.schema(table.schema).parquet(pattern)
 
     def working_copy(self, *tables: Table) -> Warehouse:
         """A scratch warehouse with copies of ``tables``, for jobs that write."""

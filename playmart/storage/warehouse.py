@@ -17,6 +17,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -48,6 +49,12 @@ def new_load_name() -> str:
     return f"load-{uuid.uuid4().hex}"
 
 
+def check_load_name(load: str) -> None:
+    """Refuse a name that could not be a visible folder of its own."""
+    if not _LOAD_NAME.fullmatch(load):
+        raise ValueError(f"a load name is letters, digits and inner '._-': {load!r}")
+
+
 class Warehouse:
     """The target database. Tables are created on first use and can be queried with plain SQL.
 
@@ -63,7 +70,7 @@ class Warehouse:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {place}")
         self.spark = spark
         self.database = database
-        self.root = Folder(spark, spark.catalog.getDatabase(database).locationUri)
+        self.root = Folder(spark, unquote(spark.catalog.getDatabase(database).locationUri))
         if wanted not in (None, str(self.root)):
             raise ValueError(f"database {database} already lies in {self.root}")
         self._opened: dict[Table, Folder] = {}
@@ -224,8 +231,7 @@ class Warehouse:
         return versions / str(newest + ahead)
 
     def _load_folder(self, table: Table, load: str) -> Folder:
-        if not _LOAD_NAME.fullmatch(load):
-            raise ValueError(f"a load name is letters, digits and inner '._-': {load!r}")
+        check_load_name(load)
         return self._folder(table) / load
 
     def _folder(self, table: Table) -> Folder:
@@ -284,6 +290,7 @@ def _file_columns(table: Table, rows: DataFrame) -> list[Column]:
 
 def _checked(table: Table, rows: DataFrame) -> DataFrame:
     """The table's columns with a ``valid`` flag and, for invalid rows, what the rejects add."""
+    columns = _file_columns(table, rows)
     given = F.col("reason") if "reason" in rows.columns else F.lit(None)
     judged = rows.withColumn("reason", F.coalesce(given, violation(table)))
     valid = F.isnull("reason")
@@ -292,4 +299,4 @@ def _checked(table: Table, rows: DataFrame) -> DataFrame:
         for name in rejects_of(table).columns
         if name in judged.columns and name not in table.columns
     ]
-    return judged.select(*_file_columns(table, rows), *details, valid.alias("valid"))
+    return judged.select(*columns, *details, valid.alias("valid"))

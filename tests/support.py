@@ -36,13 +36,16 @@ def frame(spark: SparkSession, schema: Table | str, rows: Iterable[Mapping | tup
     return spark.createDataFrame(_arrow(columns, rows), columns)
 
 
+def write_parquet(file: Path, table: Table, rows: Iterable[Mapping | tuple]) -> None:
+    # Parquet's statistics leave out NaN, and DuckDB would drop filters on their word.
+    pq.write_table(_arrow(table.schema, rows), file, write_statistics=False)
+
+
 def export(folder: Path, contents: Mapping[Table, Iterable[Mapping | tuple]]) -> str:
     """Write a folder of Parquet exports, in which the tables left out are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in ALL_TABLES:
-        rows = _arrow(table.schema, contents.get(table, ()))
-        # Parquet's statistics leave out NaN, and DuckDB would drop filters on their word.
-        pq.write_table(rows, folder / f"{table.name}.parquet", write_statistics=False)
+        write_parquet(folder / f"{table.name}.parquet", table, contents.get(table, ()))
     return str(folder)
 
 
@@ -84,7 +87,10 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 def assert_matches_sql(result: DataFrame, sql: str, source: str) -> None:
     names, expected = run_sql(sql, source)
     assert result.columns == names, f"{result.columns} instead of {names}"
-    assert_rows(result, expected)
+    try:
+        assert_rows(result, expected)
+    except AssertionError as difference:
+        raise AssertionError(f"in {source}: {difference}") from None
 
 
 def assert_new_plays(result: DataFrame, sql: str, source: str, *, beside_stored: bool) -> None:
@@ -118,3 +124,12 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Write text files by their paths within ``folder``, exactly as given."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for path, text in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(text.encode())
+    return str(folder)
