@@ -24,6 +24,8 @@ from playmart.streaming.profiles import track_profiles
 
 QUERY_PACKAGES = ("plans", "quality", "matching", "reports", "discovery", "learning", "streaming")
 
+MAINTENANCE = ("upsert-users", "backfill-plays", "restore-parents", "compact-plays", "sort-plays")
+
 EVENT_STREAMS = {
     "time": loads.extend_time,
     "profiles": track_profiles,
@@ -101,14 +103,16 @@ def _stage_clean_files(options: argparse.Namespace) -> None:
 
 
 def _maintain(options: argparse.Namespace) -> None:
-    """Update users, recover late plays, or compact or sort the fact."""
+    """Update users, recover late plays, restore lost dimension rows, or rewrite the fact."""
     warehouse = _warehouse(options)
     events = warehouse.read(schemas.staging_events(options.decimals))
+    staged_songs = warehouse.read(schemas.staging_songs(options.decimals))
     if options.job == "upsert-users":
         profiles.upsert_users(warehouse, events)
     elif options.job == "backfill-plays":
-        staged_songs = warehouse.read(schemas.staging_songs(options.decimals))
         facts.backfill_plays(warehouse, events, staged_songs, options.name)
+    elif options.job == "restore-parents":
+        maintenance.restore_missing_parents(warehouse, events, staged_songs)
     elif options.job == "compact-plays":
         maintenance.compact_songplays(warehouse)
     else:
@@ -224,9 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     months.add_argument("--load-no", type=int, required=True, help="the number to mark rows with")
     command("stage-clean-files", _stage_clean_files, target, place, logs)
     maintain = command("maintain", _maintain, target, place)
-    maintain.add_argument(
-        "job", choices=["upsert-users", "backfill-plays", "compact-plays", "sort-plays"]
-    )
+    maintain.add_argument("job", choices=MAINTENANCE)
     maintain.add_argument("--name", help="a backfill's name, to finish it after a stop")
     command("stream-logs", _stream_logs, target, place, logs, timing)
     stream = command("stream", _stream, target, place, timing)

@@ -11,6 +11,7 @@ from playmart.operators.pagerank import pagerank
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import with_next
 from playmart.reports.sessions import SESSION, in_sessions
+from playmart.storage.scratch import materialize
 
 
 def successions(plays: DataFrame, column: str, reach: int = 1) -> DataFrame:
@@ -38,7 +39,7 @@ def successions(plays: DataFrame, column: str, reach: int = 1) -> DataFrame:
 def song_transitions(plays: DataFrame) -> DataFrame:
     """How often, as ``weight``, the song ``source`` is directly followed by the song ``target``."""
     steps = successions(plays, "song_id")
-    return steps.groupBy("source", "target").agg(F.count("*").alias("weight"))
+    return materialize(steps.groupBy("source", "target").agg(F.count("*").alias("weight")))
 
 
 def likely_next_songs(plays: DataFrame, k: int = 5) -> DataFrame:

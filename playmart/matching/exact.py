@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from playmart.functions.instants import utc_day
 from playmart.functions.text import listeners
-from playmart.operators.joins import lookup
+from playmart.operators.enrichment import enriched
+from playmart.operators.joins import lookup, narrowed
+from playmart.operators.ranking import first_per_group
+from playmart.storage.scratch import materialize
 
 SONG_KEY = ["artist_name", "title", "duration"]
 
@@ -51,8 +54,16 @@ def under_artist_names(
         "artist_name",
         "left_semi",
     )
-    alike = lookup(asked, lookup(songs, crowded, "artist_id", "left_semi"), on, "inner")
-    return listed.unionByName(lookup(alike, many_names, ["artist_id", "artist_name"], "left_semi"))
+    unlisted = lookup(songs, crowded, "artist_id", "left_semi")
+    return listed.unionByName(_confirmed_by_name(asked, unlisted, many_names, on))
+
+
+def _confirmed_by_name(
+    asked: DataFrame, songs: DataFrame, names: DataFrame, on: Sequence[str]
+) -> DataFrame:
+    """The songs that agree with an asked row in ``on``, and whose artist has the asked name."""
+    alike = lookup(asked, songs, on, "inner")
+    return lookup(alike, names, ["artist_id", "artist_name"], "left_semi")
 
 
 def song_catalog(songs: DataFrame, artists: DataFrame, events: DataFrame) -> DataFrame:
@@ -66,9 +77,20 @@ def song_catalog(songs: DataFrame, artists: DataFrame, events: DataFrame) -> Dat
     return listed.select(*SONG_KEY, "song_id", "artist_id").distinct()
 
 
+def dimensions_for(
+    events: DataFrame, songs: DataFrame, artists: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """At least the songs and artists that events can match, which for a small batch are few."""
+    size = events.count()
+    return (
+        narrowed(songs, with_song_key(events), size, ["title", "duration"]),
+        narrowed(artists, events.withColumnRenamed("artist_name", "name"), size, ["name"]),
+    )
+
+
 def matched_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each event once for every song that it matches, with ``song_id`` and ``artist_id``."""
-    return lookup(with_song_key(events), catalog, SONG_KEY, "inner").drop("title", "duration")
+    return enriched(with_song_key(events), catalog, SONG_KEY, "inner").drop("title", "duration")
 
 
 def daily_match_counts(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -85,7 +107,7 @@ def daily_match_counts(events: DataFrame, songs: DataFrame, artists: DataFrame)
         "ambiguous_events": F.count_if(F.col("songs") > 1),
     }
     per_user = (
-        lookup(with_song_key(events), song_counts, SONG_KEY)
+        enriched(with_song_key(events), song_counts, SONG_KEY)
         .groupBy(utc_day("ts").alias("day"), "user_id")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
@@ -124,12 +146,25 @@ def unmatched_songs(events: DataFrame, songs: DataFrame, artists: DataFrame) ->
 
 
 def ambiguous_song_keys(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """The song keys that several song ids share, and the number of events that hit each."""
-    recordings = songs.select("song_id", "artist_id", "title", "duration").distinct()
-    shared = recordings.groupBy("title", "duration").count().where("count > 1").drop("count")
-    suspects = lookup(recordings, shared, ["title", "duration"], "left_semi")
+    """The song keys that several song ids share, and the number of events that hit each.
+
+    It takes two songs to share a key. So of the songs with one title and duration, the one whose
+    artist has the most names is not listed under them all, but only checked against the others.
+    """
+    sound = ["title", "duration"]
+    names = artist_names(artists)
+    recordings = songs.select("song_id", "artist_id", *sound).dropna(subset=["artist_id"]).distinct()
+    shared = recordings.groupBy(*sound).count().where("count > 1").drop("count")
+    name_counts = names.groupBy("artist_id").agg(F.count("*").alias("names"))
+    suspects = materialize(
+        lookup(lookup(recordings, shared, sound, "left_semi"), name_counts, "artist_id", "inner")
+    )
+    passed_over = first_per_group(suspects, sound, [F.desc("names"), "artist_id", "song_id"])
+    others = lookup(suspects, passed_over, recordings.columns, "left_anti")
+    listed = lookup(others, names, "artist_id", "inner")
+    checked = _confirmed_by_name(listed.select(SONG_KEY).distinct(), passed_over, names, sound)
     ambiguous = (
-        lookup(suspects, artist_names(artists), "artist_id", "inner")
+        listed.unionByName(checked)
         .groupBy(*SONG_KEY)
         .agg(F.sort_array(F.collect_set("song_id")).alias("song_ids"))
         .where(F.size("song_ids") > 1)

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import new_keys
+from playmart.operators.enrichment import enriched
+from playmart.operators.joins import unseen_rows
 from playmart.schemas import Table
 
 
@@ -38,5 +39,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> Dat
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The rows whose foreign key has a value that no parent has."""
-    return new_keys(children.where(F.isnotnull(key)), parents, key)
+    """The rows whose foreign key has a value that no parent has.
+
+    Only distinct values are shuffled. The missing ones, usually few, then pick out their rows.
+    """
+    return enriched(children, unseen_rows(children.select(key), parents), [key], "inner")

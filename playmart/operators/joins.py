@@ -66,9 +66,15 @@ def narrowed(stored: DataFrame, batch: DataFrame, batch_rows: int, on: Sequence[
     """
     if batch_rows > MAX_BROADCAST_HASHES:
         return stored
-    key_hash = F.xxhash64(*on).alias("_key_hash")
-    hashes = F.broadcast(batch.select(key_hash))
-    return stored.select("*", key_hash).join(hashes, "_key_hash", "left_semi").drop("_key_hash")
+    return with_key_in(stored, on, batch.select(F.xxhash64(*on)))
+
+
+def with_key_in(
+    rows: DataFrame, on: Sequence[str], hashes: DataFrame, how: str = "left_semi"
+) -> DataFrame:
+    """Filter rows by the ``xxhash64`` of their key. The caller bounds the number of ``hashes``."""
+    listed = F.broadcast(hashes.toDF("_key_hash"))
+    return rows.join(listed, F.xxhash64(*on) == F.col("_key_hash"), how)
 
 
 def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:

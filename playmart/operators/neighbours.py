@@ -12,6 +12,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -117,25 +119,25 @@ def _with_every_tile(rows: DataFrame, side: str) -> DataFrame:
 
 
 def _score_tiles(queries: DataFrame, items: DataFrame, k: int, result: StructType) -> DataFrame:
-    def best_in_tile(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty or offered.empty:
-            return pd.DataFrame()
-        offered = offered.sort_values("item")
-        ids = offered["item"].to_numpy()
-        scores = np.stack(asked["vector"]).astype(float) @ np.stack(offered["vector"]).T
-        for row, barred in enumerate(asked["barred"]):
-            if barred is not None:
-                scores[row, ids.searchsorted(barred)] = -np.inf
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        found = pd.DataFrame(
-            {
-                "query": asked["query"].to_numpy().repeat(best.shape[1]),
-                "item": ids[best.ravel()],
-                "score": np.take_along_axis(scores, best, axis=1).ravel(),
-            }
-        )
-        return found[np.isfinite(found["score"])]
+    def matrix(rows: pa.Table) -> np.ndarray:
+        return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1).astype(float)
+
+    def best_in_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        rows = columns = np.empty(0, np.int64)
+        scores = np.empty((0, 0))
+        if len(asked) and len(offered):
+            offered = offered.sort_by("item")
+            scores = matrix(asked) @ matrix(offered).T
+            barred = asked["barred"].combine_chunks()
+            positions = pc.index_in(barred.flatten(), offered["item"])
+            scores[barred.value_parent_indices().to_numpy(), positions.to_numpy()] = -np.inf
+            kept = min(k, len(offered))
+            best = np.argpartition(scores, -kept, axis=1)[:, -kept:]
+            rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
+            columns = best[rows, places]
+        found = [asked["query"].take(rows), offered["item"].take(columns), scores[rows, columns]]
+        return pa.table(found, names=["query", "item", "score"])
 
     by_tile = queries.select(*_TILE, "query", "vector", "barred").groupBy(*_TILE)
     offers = items.select(*_TILE, "item", "vector").groupBy(*_TILE)
-    return by_tile.cogroup(offers).applyInPandas(best_in_tile, result)
+    return by_tile.cogroup(offers).applyInArrow(best_in_tile, result)

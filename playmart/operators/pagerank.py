@@ -1,94 +1,97 @@
 """Weighted PageRank, run until every score has converged.
 
 With uniform jumps, the scores are proportional to the solution of ``x = 1 + damping * P' x``, in
-which nodes without outgoing edges simply pass nothing on. A step is thus one join and one sum,
-and needs no total over the graph. After each series of steps the iterates are mixed by reduced rank
-extrapolation (Sidi, 2008), which about halves the number of steps.
+which nodes without outgoing edges simply pass nothing on. A step is thus one join and one sum, and
+needs no total over the graph, so a whole series of steps runs as a single job.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
 from playmart.storage.scratch import materialize
 
-_STEPS_PER_SERIES = 12
+LINKS_PER_PART = 20_000
+
+_LINKS_PER_TASK = 1_000_000
+_STEPS_PER_JOB = 10
 
 
 def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:
     """Each ``node`` with its ``score``; the scores add up to 1.
 
     Args:
         nodes: Distinct values in a column ``node``, including both ends of every edge.
         edges: Rows of ``source``, ``target`` and a positive ``weight``.
-        tolerance: The search ends once a step changes no score by more than this part of itself.
+        tolerance: About how far off each score may be, as a part of itself.
     """
     if not 0 <= damping < 1 or tolerance < 1e-12:
         raise ValueError("damping must be in [0, 1) and tolerance at least 1e-12")
     links = materialize(_links(nodes, edges, damping))
-    scores = nodes.select("node", F.lit(1.0).alias("x0"))
-    change = float("inf")
-    while change > tolerance:
-        for step in range(_STEPS_PER_SERIES):
-            scores = _step(scores, links, step)
-        scores, change = _extrapolate(materialize(scores))
-    return scores.select("node", (F.col("x0") / scores.agg(F.sum("x0")).scalar()).alias("score"))
+    size, most_parts = links.agg(F.count("*"), F.max("parts")).first()
+    key = ["node", "part"] if (most_parts or 1) > 1 else ["node"]
+    session = _fixed_plan_session(nodes.sparkSession, size)
+    links = materialize(links, into=session).repartition(*key).persist()
+
+    # Each job shrinks the error by this factor, so its change tells how much error is left.
+    shrink = damping**_STEPS_PER_JOB
+    error_left = F.abs(1 - F.col("earlier") / F.col("x")) * shrink / (1 - shrink)
+    scores = links.where("share IS NULL").select("node", "parts", F.lit(1.0).alias("x"))
+    converged = False
+    try:
+        while not converged:
+            earlier = scores.select("node", F.col("x").alias("earlier"))
+            for _ in range(_STEPS_PER_JOB):
+                scores = _step(scores, links, key)
+            scores = materialize(scores)
+            converged = scores.join(earlier, "node").where(error_left > tolerance).isEmpty()
+    finally:
+        links.unpersist()
+    shares = scores.select("node", (F.col("x") / scores.agg(F.sum("x")).scalar()).alias("score"))
+    return materialize(shares, into=nodes.sparkSession)
 
 
 def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
-    """The share that each edge passes on, and a loop without a share that keeps each node's past."""
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(edges, totals, "source", "inner").select(
-        "source", "target", damping * F.col("weight") / F.col("total")
-    )
-    return shares.union(nodes.select("node", "node", F.lit(None))).toDF("node", "target", "share")
+    """The ``share`` that each edge passes on, and a loop without one that keeps each node listed.
 
-
-def _step(scores: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Add the iterate that follows ``x<step>`` as a further column."""
-    past = [f"max(if(share IS NULL, x{i}, NULL)) AS x{i}" for i in range(step + 1)]
-    following = f"1 + coalesce(sum(share * x{step}), 0) AS x{step + 1}"
-    flows = lookup(links, scores, "node", "inner")
-    return flows.groupBy(F.col("target").alias("node")).agg(*map(F.expr, [*past, following]))
+    A node with very many edges has them in several ``parts``, which are joined in different tasks.
+    """
+    loops = nodes.select("node", "node", F.lit(None))
+    arcs = edges.select("source", "target", "weight").union(loops).toDF("node", "target", "weight")
+    totals = arcs.groupBy("node").agg(
+        F.sum("weight").alias("total"), F.ceil(F.count("*") / LINKS_PER_PART).alias("parts")
+    )
+    return lookup(arcs, totals, "node").select(
+        "node",
+        "parts",
+        F.pmod(F.xxhash64("target"), F.col("parts")).alias("part"),
+        "target",
+        (damping * F.col("weight") / F.col("total")).alias("share"),
+    )
 
 
-def _extrapolate(iterates: DataFrame) -> tuple[DataFrame, float]:
-    """The best mix of the iterates as ``x0``, and the largest relative change that it still had.
+def _fixed_plan_session(spark: SparkSession, links: int) -> SparkSession:
+    """A session in which the links stay where they are, and the caller's settings stay untouched.
 
-    The plain last iterate is taken if it is the better, so a series always makes progress.
+    Every step has the same, known size, so planning each anew at run time would only cost time.
     """
-    steps = range(_STEPS_PER_SERIES)
-    changes = iterates.selectExpr(*(f"(x{i + 1} - x{i}) / x{len(steps)} AS d{i}" for i in steps))
-    upper = np.triu_indices(len(steps))
-    products = changes.selectExpr(*(f"coalesce(sum(d{i} * d{j}), 0)" for i, j in zip(*upper)))
-    gram = np.zeros((len(steps), len(steps)))
-    gram[upper] = gram.T[upper] = products.first()
-
-    def mixed(weights: np.ndarray, shift: int) -> Column:
-        return F.expr(" + ".join(f"{w:.17e}D * x{i + shift}" for i, w in enumerate(weights)))
-
-    def quality(weights: np.ndarray) -> Column:
-        change = F.abs(mixed(weights, 1) - mixed(weights, 0))
-        relative = change / F.greatest(mixed(weights, 1), F.lit(1.0))
-        return F.array(*(F.coalesce(m, F.lit(0.0)) for m in (F.sum(change), F.max(relative))))
-
-    mixes = [np.eye(len(steps))[-1], _least_change_weights(gram)]
-    qualities = iterates.agg(*map(quality, mixes)).first()
-    best = min(range(len(mixes)), key=qualities.__getitem__)
-    scores = iterates.select("node", F.greatest(mixed(mixes[best], 1), F.lit(1.0)).alias("x0"))
-    return scores, qualities[best][1]
-
-
-def _least_change_weights(gram: np.ndarray) -> np.ndarray:
-    """The weights that add up to 1 and give the mixed changes the smallest sum of squares."""
-    scale = np.sqrt(gram.diagonal())
-    if not scale.all():
-        return np.eye(len(scale))[-1]
-    balanced = gram / np.outer(scale, scale) + 1e-14 * np.eye(len(scale))
-    weights = np.linalg.solve(balanced, 1 / scale) / scale
-    return weights / weights.sum()
+    busy_cores = min(spark.sparkContext.defaultParallelism, 2 + links // LINKS_PER_PART)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.codegen.useIdInClassName", False)
+    session.conf.set("spark.sql.shuffle.partitions", max(busy_cores, links // _LINKS_PER_TASK))
+    return session
+
+
+def _step(scores: DataFrame, links: DataFrame, key: list[str]) -> DataFrame:
+    if "part" in key:
+        scores = scores.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    flows = scores.hint("shuffle_hash").join(links.select(*key, "target", "share"), key)
+    return flows.groupBy(F.col("target").alias("node")).agg(
+        F.expr("max(parts) FILTER (WHERE share IS NULL) AS parts"),
+        F.expr("1 + coalesce(sum(share * x), 0) AS x"),
+    )

@@ -70,6 +70,29 @@ def _with_neighbours(
     return complete.drop("_period", "_looks_out", "_looked_at")
 
 
+def with_next_time(
+    rows: DataFrame, group: Sequence[str], time: str, period: Column, name: str
+) -> DataFrame:
+    """Add the group's smallest ``time`` after the row's own. Unlike ``with_next``, rows may tie."""
+
+    def next_time(window: WindowSpec) -> Column:
+        later = F.lag(time).over(window)
+        return F.min(F.when(later > F.col(time), later)).over(_up_to_row(window))
+
+    in_period = Window.partitionBy(*group, "_period").orderBy(F.desc(time))
+    marked = rows.withColumn("_period", period).withColumns(
+        {"_near": next_time(in_period), "_looked_at": F.lead(F.lit(False), 1, True).over(in_period)}
+    )
+    in_group = Window.partitionBy(*group).orderBy(F.desc(time))
+    across = marked.where("_near IS NULL OR _looked_at").withColumn(name, next_time(in_group))
+    within = marked.where("_near IS NOT NULL").withColumn(name, F.col("_near"))
+    return within.unionByName(across.where("_near IS NULL")).drop("_period", "_near", "_looked_at")
+
+
+def _up_to_row(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def with_running_total(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amount: Column
 ) -> DataFrame:
@@ -81,7 +104,7 @@ def with_running_total(
     # The cuts are sampled, so they are fixed on storage before two steps depend on them.
     ranged = materialize(
         rows.withColumn("_amount", amount)
-        .orderBy(*group, *order)
+        .repartitionByRange(*group, *order)
         .withColumn("_range", F.spark_partition_id())
     )
     ranges = Window.partitionBy(*group).orderBy("_range")
@@ -97,11 +120,7 @@ def with_running_total(
             F.sum("_subtotal").over(whole).alias("group_total"),
         )
     )
-    so_far = (
-        Window.partitionBy(*group, "_range")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    so_far = _up_to_row(Window.partitionBy(*group, "_range").orderBy(*order))
     summed = ranged.withColumn("_within", F.sum("_amount").over(so_far))
     return lookup(summed, offsets, [*group, "_range"], "inner").select(
         *rows.columns, (F.col("_offset") + F.col("_within")).alias("running_total"), "group_total"

@@ -21,6 +21,8 @@ _CHANCE_SIMILARITY = 0.05
 # A set's elements are hashed in slices of about this many.
 _SLICE_ELEMENTS = 2_000
 
+_HASHES_PER_PASS = 30
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -88,19 +90,23 @@ def _with_delegates(elements: DataFrame, min_size: int) -> DataFrame:
 
 def _buckets(sized_elements: DataFrame, banding: Banding) -> DataFrame:
     """Each set as a ``member`` of one ``group`` per band."""
-    element_hash = F.xxhash64("element")
-    part = F.pmod(element_hash, F.ceil(F.col("size") / _SLICE_ELEMENTS))
+    part = F.pmod(F.col("hash"), F.ceil(F.col("size") / _SLICE_ELEMENTS))
     tasks = int(sized_elements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    minima = [F.min(F.xxhash64("hash", "band", F.lit(index))) for index in range(banding.hashes)]
-    # With a set's elements side by side, the rows per band collapse before they are shuffled.
+    # Several bands share a pass over the elements, as many as keep the generated code small.
+    per_pass = _HASHES_PER_PASS // banding.hashes
+    passes = F.sequence(F.lit(1), F.lit(math.ceil(banding.bands / per_pass)))
+    minima = [F.min(F.xxhash64("hash", F.lit(seed))) for seed in range(per_pass * banding.hashes)]
+    buckets = [F.xxhash64(*minima[band::per_pass]) for band in range(per_pass)]
+    # With a set's elements side by side, the rows of each pass collapse before they are shuffled.
     return (
-        sized_elements.repartition(tasks, "set", part)
-        .select("set", element_hash.alias("hash"))
+        sized_elements.select("set", "size", F.xxhash64("element").alias("hash"))
+        .repartition(tasks, "set", part)
         .sortWithinPartitions("set")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(banding.bands))))
-        .groupBy(F.col("set").alias("member"), "band")
-        .agg(F.xxhash64("band", *minima).alias("group"))
-        .drop("band")
+        .withColumn("pass", F.explode(passes))
+        .withColumn("hash", F.xxhash64("hash", "pass"))
+        .groupBy("set", "pass")
+        .agg(F.array(*buckets).alias("buckets"))
+        .select(F.explode("buckets").alias("group"), F.col("set").alias("member"))
     )
 
 

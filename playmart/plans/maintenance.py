@@ -1,13 +1,20 @@
-"""Rewriting the fact: removing reloaded plays, and flattening the star for analysts."""
+"""Repairing the star, and flattening it for analysts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.functions.instants import calendar_fields
+from playmart.functions.text import key_text
+from playmart.operators.constraints import violation
+from playmart.operators.enrichment import enriched, salted_lookup
+from playmart.operators.joins import lookup, stacked, unseen_rows
 from playmart.operators.ranking import first_per_group
-from playmart.schemas import ARTISTS, PLAY_COLUMNS, SONGPLAYS, SONGS, TIME, USERS, Table
+from playmart.plans import dimensions
+from playmart.schemas import ARTISTS, DIMENSIONS, PLAY_COLUMNS, SONGPLAYS, SONGS, TIME, USERS, Table
+from playmart.session import side_by_side
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
 # The flat table's extra columns: for each dimension, its own column names and their flat names.
@@ -30,6 +37,42 @@ def compact_songplays(warehouse: Warehouse) -> DataFrame:
     return warehouse.replace(SONGPLAYS, first_copies(warehouse.read(SONGPLAYS)))
 
 
+def restore_missing_parents(
+    warehouse: Warehouse, events: DataFrame, staged_songs: DataFrame
+) -> DataFrame:
+    """Append a dimension row for every key that the fact refers to in vain.
+
+    Instants get their calendar fields. Users, songs and artists are taken from valid staged rows
+    where there are any, and otherwise get a placeholder that holds only the key. Returns one row
+    per restored key, with the rows added for it and whether they are ``described`` or a placeholder.
+    """
+    plays = warehouse.read(SONGPLAYS)
+    staged = {
+        USERS: dimensions.build_users(events),
+        SONGS: dimensions.build_songs(staged_songs),
+        ARTISTS: dimensions.build_artists(staged_songs),
+    }
+
+    def restore(table: Table) -> DataFrame:
+        missing = materialize(unseen_rows(plays.select(table.key), warehouse.read(table)))
+        if table in staged:
+            valid = staged[table].where(violation(table).isNull())
+            rows = lookup(missing, lookup(valid, missing, table.key, "left_semi"), table.key)
+        else:
+            rows = missing.withColumns(calendar_fields(table.key))
+        details = [F.isnotnull(name) for name in table.columns if name != table.key]
+        return (
+            warehouse.append(table, rows)
+            .groupBy(
+                F.lit(table.name).alias("table_name"),
+                key_text(table.schema[table.key]).alias("key_value"),
+            )
+            .agg(F.count("*").alias("rows_added"), F.max(F.greatest(*details)).alias("described"))
+        )
+
+    return stacked(side_by_side(warehouse.spark, restore, DIMENSIONS))
+
+
 def one_row_per_key(dimension: DataFrame, table: Table) -> DataFrame:
     """Of the rows that share a key, the one that sorts first in table order, nulls last."""
     order = [F.asc_nulls_last(name) for name in table.columns if name != table.key]
@@ -40,10 +83,14 @@ def flat_plays(
     plays: DataFrame, users: DataFrame, songs: DataFrame, artists: DataFrame, time: DataFrame
 ) -> DataFrame:
     """Every play exactly once with the columns of its four dimensions; null where one lacks it."""
-    flat = plays
-    for table, dimension in ((USERS, users), (SONGS, songs), (ARTISTS, artists), (TIME, time)):
+
+    def parents(dimension: DataFrame, table: Table) -> DataFrame:
         renamed = [F.col(own).alias(name) for own, name in FLAT_COLUMNS[table].items()]
-        parents = one_row_per_key(dimension, table).select(table.key, *renamed)
-        flat = lookup(flat, parents, table.key)
+        return one_row_per_key(dimension, table).select(table.key, *renamed)
+
+    flat = enriched(plays, parents(songs, SONGS), [SONGS.key])
+    # The narrow dimensions come first, because each further shuffle carries their columns too.
+    for dimension, table in ((time, TIME), (users, USERS), (artists, ARTISTS)):
+        flat = salted_lookup(flat, parents(dimension, table), table.key, SONGPLAYS.key, plays)
     added = [name for names in FLAT_COLUMNS.values() for name in names.values()]
     return flat.select(*SONGPLAYS.columns, *added)

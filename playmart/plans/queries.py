@@ -137,6 +137,13 @@ def compact_songplays(spark: SparkSession, source: str) -> DataFrame:
     return maintenance.compact_songplays(Tables(spark, source).working_copy(SONGPLAYS))
 
 
+def restore_missing_parents(spark: SparkSession, source: str) -> DataFrame:
+    """Add the dimension rows that plays refer to in vain, so that inner joins lose no play."""
+    tables = Tables(spark, source)
+    warehouse = tables.working_copy(*STAR_TABLES)
+    return maintenance.restore_missing_parents(warehouse, tables.events, tables.staged_songs)
+
+
 def wide_songplays(spark: SparkSession, source: str) -> DataFrame:
     """Store the fact joined to its four dimensions as one flat table."""
     tables = Tables(spark, source)

@@ -7,33 +7,34 @@ from playmart.sources.sql import PARSED_LOG_LINES, SONG_OBJECTS, TIMED_EVENTS
 
 _PLAY = "start_time, user_id, level, song_id, artist_id, session_id, location, user_agent"
 
-_USER_CANDIDATES = """
+STAGED_USERS = """
 SELECT DISTINCT user_id, first_name, last_name, gender, level
-FROM staging_events e
+FROM staging_events
 WHERE ts IS NOT NULL AND user_id IS NOT NULL
-  AND NOT EXISTS (FROM dim_users u WHERE u.user_id = e.user_id)
 QUALIFY ts = max(ts) OVER (PARTITION BY user_id)
 """
+_USER_CANDIDATES = f"FROM ({STAGED_USERS}) ANTI JOIN dim_users USING (user_id)"
 _USER_IS_VALID = """
 (strlen(user_id) > 18 OR strlen(first_name) > 128 OR strlen(last_name) > 128
  OR strlen(gender) > 1 OR strlen(level) > 4) IS NOT TRUE
 """
 
-_SONG_CANDIDATES = """
-SELECT DISTINCT song_id, title, artist_id, year, duration::DOUBLE AS duration
-FROM staging_songs ANTI JOIN dim_songs USING (song_id)
+STAGED_SONGS = """
+SELECT DISTINCT song_id, title, artist_id, year, duration::DOUBLE AS duration FROM staging_songs
 """
+_SONG_CANDIDATES = f"FROM ({STAGED_SONGS}) ANTI JOIN dim_songs USING (song_id)"
 _SONG_IS_VALID = """
 (song_id IS NULL OR strlen(song_id) > 18 OR strlen(title) > 1024 OR strlen(artist_id) > 1024)
 IS NOT TRUE
 """
 
-_ARTIST_CANDIDATES = """
+STAGED_ARTISTS = """
 SELECT artist_id, artist_name AS name, artist_location AS location,
        max(artist_latitude)::DOUBLE AS latitude, max(artist_longitude)::DOUBLE AS longitude
-FROM staging_songs ANTI JOIN dim_artists USING (artist_id)
+FROM staging_songs
 GROUP BY ALL
 """
+_ARTIST_CANDIDATES = f"FROM ({STAGED_ARTISTS}) ANTI JOIN dim_artists USING (artist_id)"
 _ARTIST_IS_VALID = """
 (artist_id IS NULL OR strlen(artist_id) > 18 OR strlen(name) > 1024 OR strlen(location) > 1024)
 IS NOT TRUE
@@ -167,6 +168,27 @@ FIRST_COPIES_OF_PLAYS = f"""
 FROM songplays QUALIFY row_number() OVER (PARTITION BY {_PLAY} ORDER BY songplay_id) = 1
 """
 
+RESTORED_PARENTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {key} AS key_value, count(*) AS rows_added,
+           count(coalesce({details})) > 0 AS described
+    FROM (SELECT {key} FROM songplays WHERE strlen({key}) <= 18 EXCEPT SELECT {key} FROM {table})
+    LEFT JOIN ({staged}) USING ({key})
+    GROUP BY {key}
+    """
+    for table, key, staged, details in (
+        ("dim_users", "user_id", NEW_USERS, "first_name, last_name, gender, level"),
+        ("dim_songs", "song_id", NEW_SONGS, "title, artist_id, year::TEXT, duration::TEXT"),
+        ("dim_artists", "artist_id", NEW_ARTISTS, "name, location, latitude::TEXT, longitude::TEXT"),
+    )
+) + (
+    """
+    UNION ALL
+    SELECT 'dim_time', epoch_us(start_time)::TEXT, 1, true
+    FROM (SELECT start_time FROM songplays EXCEPT SELECT start_time FROM dim_time)
+    """
+)
+
 FLAT_PLAYS = """
 SELECT p.*, u.first_name, u.last_name, u.gender, s.title, s.year AS release_year, s.duration,
        a.name AS artist_name, a.location AS artist_location,

@@ -81,7 +81,7 @@ def stage_clean_log_files(warehouse: Warehouse, records: DataFrame, paths: Paths
     ``rows_staged`` as counted in the table.
     """
     lines = _parse_once(warehouse, EVENTS_BY_FILE, records, paths)
-    refused = (
+    refused = materialize(
         lines.where(F.isnotnull("reason"))
         .groupBy("file_path")
         .agg(F.min("line_no").alias("first_bad_line"))

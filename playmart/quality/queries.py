@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.joins import labelled, stacked
-from playmart.quality import deliveries, staged, star
-from playmart.schemas import DIMENSIONS, STAGING_EVENTS, STAGING_SONGS, STAR_TABLES
+from playmart.plans import dimensions
+from playmart.quality import deliveries, reconciliation, staged, star
+from playmart.schemas import (
+    ARTISTS,
+    DIMENSIONS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAR_TABLES,
+    USERS,
+)
 from playmart.session import side_by_side
 from playmart.sources.json_paths import paths_by_name
 from playmart.sources.tables import Tables
@@ -69,6 +79,38 @@ def session_item_gaps(spark: SparkSession, source: str) -> DataFrame:
     return staged.item_gaps(Tables(spark, source).events)
 
 
+def account_staged_events(spark: SparkSession, source: str) -> DataFrame:
+    """Tell for every staged event what a fact load does with it, so that none goes unexplained."""
+    tables = Tables(spark, source)
+    return reconciliation.event_outcomes(tables.events, tables.songs, tables.artists, tables.plays)
+
+
+def audit_stale_dimensions(spark: SparkSession, source: str) -> DataFrame:
+    """Find the staged values of stored users, songs and artists that no load will ever take over."""
+    tables = Tables(spark, source)
+    staged_rows = {
+        USERS: dimensions.build_users(tables.events),
+        SONGS: dimensions.build_songs(tables.staged_songs),
+        ARTISTS: dimensions.build_artists(tables.staged_songs),
+    }
+    findings = {
+        table.name: reconciliation.ignored_changes(table, rows, tables.read(table))
+        for table, rows in staged_rows.items()
+    }
+    return labelled("table_name", findings)
+
+
+def audit_distribution_keys(spark: SparkSession, source: str) -> DataFrame:
+    """Compare how evenly each candidate key would spread the fact over 64 buckets."""
+    candidates = [SONGPLAYS.key, *(table.key for table in DIMENSIONS), "session_id"]
+    return star.bucket_balance(Tables(spark, source).plays, candidates)
+
+
+def check_daily_volumes(spark: SparkSession, source: str) -> DataFrame:
+    """Flag the days with far fewer or more events than usual, as after a lost or doubled file."""
+    return staged.daily_volumes(Tables(spark, source).events)
+
+
 def rejected_json_records(spark: SparkSession, source: str) -> DataFrame:
     """Store every log line and song file that staging refuses, so that it can be repaired."""
     tables = Tables(spark, source)

@@ -1,6 +1,7 @@
 """The checks' findings, stated independently in DuckDB's SQL for the tests to compare with."""
 
-from playmart.schemas import STAGING_EVENTS, STAGING_SONGS
+from playmart.plans.sql import STAGED_ARTISTS, STAGED_SONGS, STAGED_USERS
+from playmart.schemas import ARTISTS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
 from playmart.sources.sql import (
     LOG_KEYS,
     LOG_OBJECTS,
@@ -112,6 +113,51 @@ GROUP BY session_id
 HAVING missing_items > 0 OR surplus_rows > 0
 """
 
+DAILY_VOLUMES = f"""
+SELECT day, events, if(count(*) OVER earlier = 7, median(events) OVER earlier, NULL) AS usual_events,
+       CASE WHEN events * 2 < usual_events THEN 'low' WHEN events > usual_events * 2 THEN 'high'
+            WHEN usual_events IS NOT NULL THEN 'usual' END AS verdict,
+       (day - max(day) OVER earlier - 1)::INT AS silent_days_before
+FROM (SELECT instant::DATE AS day, count(*) AS events FROM ({TIMED_EVENTS}) GROUP BY ALL)
+WHERE day IS NOT NULL
+WINDOW earlier AS (ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+"""
+
+EVENT_OUTCOMES = f"""
+WITH matched AS (
+    SELECT *, (SELECT min([s.song_id, s.artist_id])
+               FROM dim_songs s JOIN dim_artists a ON a.artist_id = s.artist_id
+               WHERE a.name = e.artist_name AND s.title = e.song
+                 AND s.duration = e.length::DOUBLE) AS ids
+    FROM ({TIMED_EVENTS}) e
+)
+SELECT instant::DATE AS day, CASE
+    WHEN song IS NULL THEN 'no_song'
+    WHEN ids IS NULL THEN 'unmatched'
+    WHEN instant IS NULL OR user_id IS NULL OR strlen(level) > 4
+         OR greatest(strlen(user_id), strlen(ids[1]), strlen(ids[2])) > 18
+         OR greatest(strlen(location), strlen(user_agent)) > 1024 THEN 'set_aside'
+    WHEN EXISTS (FROM songplays p
+                 WHERE p.start_time = m.instant AND p.user_id = m.user_id
+                   AND [p.song_id, p.artist_id] = m.ids
+                   AND (p.level, p.session_id, p.location, p.user_agent) IS NOT DISTINCT FROM
+                       (m.level, m.session_id, m.location, m.user_agent)) THEN 'stored_play'
+    ELSE 'new_play' END AS outcome, count(*) AS events
+FROM matched m
+GROUP BY day, outcome
+"""
+
+IGNORED_CHANGES = " UNION ALL ".join(
+    f"""
+    SELECT DISTINCT '{table.name}' AS table_name, key_value, '{column}' AS column_name
+    FROM (SELECT {table.key} AS key_value, {column} FROM ({staged}) WHERE {column} IS NOT NULL
+          EXCEPT SELECT {table.key}, {column} FROM {table.name})
+    WHERE key_value IN (SELECT {table.key} FROM {table.name})
+    """
+    for table, staged in ((USERS, STAGED_USERS), (SONGS, STAGED_SONGS), (ARTISTS, STAGED_ARTISTS))
+    for column in table.columns[1:]
+)
+
 REJECTED_RECORDS = " UNION ALL ".join(
     f"""
     SELECT '{source}' AS source, file_path, line_no, reason, column_name, raw_text

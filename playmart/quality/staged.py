@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.instants import in_calendar, utc_day
+from playmart.operators.sequences import with_previous
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
 
 # The staged columns that feed a required column of the star.
@@ -93,6 +95,40 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def daily_volumes(events: DataFrame, days_back: int = 7, factor: float = 2.0) -> DataFrame:
+    """Each UTC day's events against ``usual_events``, the median of the active days before it.
+
+    The ``verdict`` is low or high beyond ``factor``, and null until ``days_back`` days are known.
+    ``silent_days_before`` counts the days without any event that directly precede the day.
+    """
+    daily = events.where(in_calendar("ts")).groupBy(utc_day("ts").alias("day")).count()
+    earlier = [f"events_{n}_back" for n in range(1, days_back + 1)]
+    # All days form one group, which is walked year by year.
+    history = with_previous(
+        daily.withColumns({"log": F.isnotnull("day"), "entry": F.struct("count", "day")}),
+        ["log"],
+        ["day"],
+        F.year("day"),
+        "entry",
+        earlier,
+    )
+    by_volume = F.sort_array(F.array(*earlier))["count"]
+    median = (by_volume[(days_back - 1) // 2] + by_volume[days_back // 2]) / 2
+    usual = F.when(F.isnotnull(earlier[-1]), median)
+    verdict = (
+        F.when(F.col("count") < usual / factor, "low")
+        .when(F.col("count") > usual * factor, "high")
+        .when(F.isnotnull(usual), "usual")
+    )
+    return history.select(
+        "day",
+        F.col("count").alias("events"),
+        usual.alias("usual_events"),
+        verdict.alias("verdict"),
+        (F.datediff("day", F.col(earlier[0])["day"]) - 1).alias("silent_days_before"),
+    )
+
+
 def item_gaps(events: DataFrame) -> DataFrame:
     """The sessions whose item counter has holes or repeats, which show lost and doubled records.
 

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.text import key_text
 from playmart.operators.constraints import orphans, repeated_keys
-from playmart.operators.joins import lookup, stacked
+from playmart.operators.enrichment import enriched
+from playmart.operators.joins import stacked
 from playmart.schemas import Table
-from playmart.storage.scratch import materialize
 
 
 def repeated_primary_keys(table: Table, rows: DataFrame) -> DataFrame:
@@ -19,9 +19,8 @@ def repeated_primary_keys(table: Table, rows: DataFrame) -> DataFrame:
 
     Repeats are found from the key column alone, and only their rows are then compared whole.
     """
-    repeated = materialize(repeated_keys(rows, [table.key]))
     return (
-        lookup(rows, repeated, table.key, "inner")
+        enriched(rows, repeated_keys(rows, [table.key]), [table.key], "inner")
         .distinct()
         .groupBy(table.key, "row_count")
         .agg(F.count("*").alias("distinct_rows"))
@@ -57,3 +56,21 @@ def missing_parents(plays: DataFrame, dimensions: Mapping[Table, DataFrame]) ->
         )
         for table, parents in dimensions.items()
     )
+
+
+def bucket_balance(rows: DataFrame, candidates: Sequence[str], buckets: int = 64) -> DataFrame:
+    """For each candidate bucketing column, how full the fullest bucket would be. One scan.
+
+    ``skew`` is that bucket's rows divided by an even share, and so the factor by which the slowest
+    task of a bucketed join would lag behind.
+    """
+    placements = [
+        F.struct(F.lit(c).alias("column_name"), F.pmod(F.hash(c), F.lit(buckets)).alias("bucket"))
+        for c in candidates
+    ]
+    sizes = rows.select(F.inline(F.array(*placements))).groupBy("column_name", "bucket").count()
+    return sizes.groupBy("column_name").agg(
+        F.count("*").alias("used_buckets"),
+        F.max("count").alias("largest_bucket_rows"),
+        (F.max("count") * buckets / F.sum("count")).alias("skew"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.instants import SECOND_MS, in_calendar, utc_day, week_start
 from playmart.functions.text import is_known_user, listeners
+from playmart.operators.enrichment import enriched
 from playmart.operators.joins import lookup, stacked
 from playmart.reports.charts import play_counts
 
@@ -28,7 +29,7 @@ def audience_cube(plays: DataFrame, users: DataFrame, songs: DataFrame) -> DataF
         .groupBy("song_id")
         .agg(F.min(F.col("year") - F.col("year") % 10).alias("decade"))
     )
-    per_user = play_counts(lookup(plays, decades, "song_id"), "user_id", "level", "decade")
+    per_user = play_counts(enriched(plays, decades, ["song_id"]), "user_id", "level", "decade")
     return (
         lookup(per_user, genders, "user_id")
         .cube("gender", "level", "decade")
@@ -159,11 +160,11 @@ def funnel(events: DataFrame, steps: Sequence[Column]) -> DataFrame:
     """
     usable = events.where(is_known_user() & F.isnotnull("ts"))
     reached = usable.where(steps[0]).groupBy("user_id").agg(F.min("ts").alias("reached"))
-    totals = [reached.agg(F.lit(1).alias("step"), F.count("*").alias("users"))]
+    totals = [reached.agg(F.lit(1).alias("step"), F.count("reached").alias("users"))]
     for number, step in enumerate(steps[1:], start=2):
         before = reached.select("user_id", F.col("reached").alias("before")).dropna()
         reached = (
-            lookup(usable.where(step).select("user_id", "ts"), before, "user_id", "inner")
+            enriched(usable.where(step).select("user_id", "ts"), before, ["user_id"], "inner")
             .where(F.col("ts") > F.col("before"))
             .groupBy("user_id")
             .agg(F.min("ts").alias("reached"), F.min("before").alias("before"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import week_start
@@ -10,9 +10,10 @@ from playmart.functions.text import listeners
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_group, top_ranked
 from playmart.operators.sequences import with_running_total
+from playmart.storage.scratch import materialize
 
 
-def play_counts(plays: DataFrame, *by) -> DataFrame:
+def play_counts(plays: DataFrame, *by: Column | str) -> DataFrame:
     """The number of fact rows in each group, as ``plays``."""
     return plays.groupBy(*by).agg(F.count("*").alias("plays"))
 
@@ -65,8 +66,9 @@ def weekly_artist_chart(plays: DataFrame, k: int = 20) -> DataFrame:
 
 def top_songs_by_location(plays: DataFrame, k: int = 3) -> DataFrame:
     """Each listener location's most played songs, with their share there and everywhere."""
+    counts = materialize(play_counts(plays, "location", "song_id"))
     # Wrapped in a struct, the null location joins like any other.
-    counts = play_counts(plays, "location", "song_id").withColumn("place", F.struct("location"))
+    counts = counts.withColumn("place", F.struct("location"))
     per_place = counts.groupBy("place").agg(F.sum("plays").alias("place_plays"))
     per_song = counts.groupBy("song_id").agg(F.sum("plays").alias("song_plays"))
     top = top_per_group(counts, ["location"], [F.desc("plays"), "song_id"], k)
@@ -76,5 +78,5 @@ def top_songs_by_location(plays: DataFrame, k: int = 3) -> DataFrame:
         "rank",
         "plays",
         (F.col("plays") / F.col("place_plays")).alias("local_share"),
-        (F.col("song_plays") / plays.agg(F.count("*")).scalar()).alias("overall_share"),
+        (F.col("song_plays") / counts.agg(F.sum("plays")).scalar()).alias("overall_share"),
     )

@@ -28,8 +28,14 @@ def load_totals(plays: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def preview(rows: DataFrame, size: int = 5) -> DataFrame:
-    """Any ``size`` rows as JSON text, numbered from 1, so that tables of any shape fit one list."""
-    shown = rows.limit(size).select(F.to_json(F.struct("*"), _ISO_INSTANTS).alias("row"))
+    """Any ``size`` rows of a stored table as JSON text, numbered from 1.
+
+    A limit inside a larger query would start a task for every file, so the first few files that
+    hold enough rows are picked beforehand.
+    """
+    file = F.col("_metadata.file_name")
+    first_files = rows.where(file.isin([name for (name,) in rows.select(file).take(size)]))
+    shown = first_files.limit(size).select(F.to_json(F.struct("*"), _ISO_INSTANTS).alias("row"))
     listed = shown.agg(F.collect_list("row").alias("rows"))
     numbered = listed.select(F.posexplode("rows").alias("position", "row_json"))
     return numbered.select((F.col("position") + 1).alias("row_no"), "row_json")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.operators.joins import labelled
 from playmart.reports import audience, catalog, charts, estimates, inspection, sessions, traffic
 from playmart.schemas import WAREHOUSE_TABLES
+from playmart.session import side_by_side
 from playmart.sources.tables import Tables
 from playmart.storage.warehouse import Warehouse
 
@@ -20,8 +21,10 @@ def inspect_warehouse(spark: SparkSession, source: str) -> DataFrame:
 def preview_tables(spark: SparkSession, source: str) -> DataFrame:
     """Show five rows of each of the seven tables."""
     tables = Tables(spark, source)
-    previews = {table.name: inspection.preview(tables.read(table)) for table in WAREHOUSE_TABLES}
-    return labelled("table_name", previews)
+    previews = side_by_side(
+        spark, lambda table: (table.name, inspection.preview(tables.read(table))), WAREHOUSE_TABLES
+    )
+    return labelled("table_name", dict(previews))
 
 
 def top_listeners(spark: SparkSession, source: str) -> DataFrame:

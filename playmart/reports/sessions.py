@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.instants import HOUR_MS, SECOND_MS, in_calendar, instant
 from playmart.functions.text import is_known_user
-from playmart.operators.joins import lookup
-from playmart.operators.sequences import with_next
+from playmart.operators.fingerprints import once_per_distinct_row
+from playmart.operators.sequences import with_next_time
 
 SESSION = ["user_id", "session_id"]
 
@@ -24,14 +24,16 @@ def session_summary(events: DataFrame) -> DataFrame:
     Events that are equal in all columns count once. Nothing is sorted by session: the first and
     last event are aggregates too.
     """
-    distinct_events = in_sessions(events).where(in_calendar("ts")).distinct()
-    position = F.struct("ts", "item_in_session", "page")
+    order = ["ts", "item_in_session", "page"]
+    timed = in_sessions(events).where(in_calendar("ts")).withColumn("is_song", F.isnotnull("song"))
+    distinct_events = once_per_distinct_row(timed, [*SESSION, *order, "is_song"])
+    position = F.struct(*order)
     return distinct_events.groupBy(*SESSION).agg(
         instant(F.min("ts")).alias("started"),
         instant(F.max("ts")).alias("ended"),
         (F.max("ts") - F.min("ts")).alias("duration_ms"),
         F.count("*").alias("events"),
-        F.count("song").alias("song_events"),
+        F.count_if("is_song").alias("song_events"),
         F.min(position)["page"].alias("entry_page"),
         F.max(position)["page"].alias("exit_page"),
     )
@@ -43,13 +45,12 @@ def skip_rates(events: DataFrame) -> DataFrame:
     Only plays that another one follows can tell. Plays at the same instant do not follow each
     other, and repeated events count once.
     """
-    moment = [*SESSION, "ts"]
-    plays = in_sessions(events).select(*moment, "artist_name", "song", "length").dropna().distinct()
+    columns = [*SESSION, "ts", "artist_name", "song", "length"]
+    plays = in_sessions(events).select(columns).dropna().distinct()
     hour = F.floor(F.col("ts") / HOUR_MS)
-    moments = with_next(plays.select(*moment).distinct(), SESSION, ["ts"], hour, "ts", ["next_ts"])
     heard_ms = F.col("next_ts").cast("decimal(20,0)") - F.col("ts")
     return (
-        lookup(plays, moments, moment)
+        with_next_time(plays, SESSION, "ts", hour, "next_ts")
         .groupBy("artist_name", "song")
         .agg(
             F.count("*").alias("plays"),

@@ -9,6 +9,7 @@ from playmart.functions.instants import (
     DAY_MS,
     HOUR_MS,
     SECOND_MS,
+    calendar_fields,
     floor_ms,
     in_calendar,
     instant,
@@ -16,6 +17,7 @@ from playmart.functions.instants import (
     weekday,
 )
 from playmart.functions.text import listeners, non_empty
+from playmart.operators.fingerprints import once_per_distinct_row
 from playmart.operators.joins import stacked
 
 _CALENDAR = ["year", "month", "day"]
@@ -40,32 +42,46 @@ def plays_by_weekday_hour(plays: DataFrame) -> DataFrame:
 def calendar_rollup(plays: DataFrame) -> DataFrame:
     """Plays and exact distinct listeners and songs per day, month, year and overall.
 
-    The fact is reduced to daily users and daily songs before the four grains multiply the rows.
+    A listener or song counts for a period on its first day in that period. Such counts add up, so
+    the four grains are rolled up from a few rows per day instead of from the fact.
     """
+    day = F.to_date("start_time").alias("date")
+    members = {"listeners": non_empty("user_id"), "songs": F.col("song_id")}
+    entries = [F.struct(F.lit(k).alias("kind"), m.alias("member")) for k, m in members.items()]
+    daily = plays.select(day, F.inline(F.array(*entries))).groupBy("kind", "member", "date").count()
+
+    seen = F.lag("date").over(Window.partitionBy("kind", "member").orderBy("date"))
+    # The number of leading calendar parts that a day shares with the member's day before it.
+    parts_shared = (
+        F.when(F.isnull(seen), -1)
+        .when(F.year(seen) != F.year("date"), 0)
+        .when(F.month(seen) != F.month("date"), 1)
+        .otherwise(2)
+    )
+    arrivals = (
+        daily.withColumn("parts_shared", parts_shared)
+        .groupBy("kind", "date", "parts_shared")
+        .agg(F.count("member").alias("members"), F.sum("count").alias("rows"))
+    )
+    parts = calendar_fields("date")
+    periods = arrivals.select("*", F.posexplode(F.lit(["all", *_CALENDAR])).alias("depth", "grain"))
+    periods = periods.withColumns(
+        {name: F.when(F.col("depth") > i, parts[name]) for i, name in enumerate(_CALENDAR)}
+    )
 
-    def distinct_per_period(member: Column, name: str) -> DataFrame:
-        daily = plays.groupBy(F.to_date("start_time").alias("date"), member.alias("member")).count()
-        parts = {"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")}
-        return (
-            daily.withColumns(parts)
-            .rollup(*_CALENDAR)
-            .agg(F.sum("count").alias("plays"), F.count_distinct("member").alias(name))
-        )
+    def total(column: str, kind: str, counts: Column) -> Column:
+        return F.sum(F.when((F.col("kind") == kind) & counts, F.col(column)).otherwise(0))
 
-    total_of_nothing = plays.sparkSession.range(0, 1, numPartitions=1).toDF("plays")
-    parts = stacked(
-        [
-            distinct_per_period(non_empty("user_id"), "listeners"),
-            distinct_per_period(F.col("song_id"), "songs").drop("plays"),
-            total_of_nothing,
-        ]
-    )
-    measures = ["plays", "listeners", "songs"]
-    totals = parts.groupBy(*_CALENDAR).agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures)
+    is_first = F.col("parts_shared") < F.col("depth")
+    even_if_empty = plays.sparkSession.range(0, 1, 1, 1).select(F.lit("all").alias("grain"))
+    return (
+        stacked([periods, even_if_empty])
+        .groupBy("grain", *_CALENDAR)
+        .agg(
+            total("rows", "songs", F.lit(True)).alias("plays"),
+            *(total("members", kind, is_first).alias(kind) for kind in members),
+        )
     )
-    finest = [F.when(F.isnotnull(name), name) for name in reversed(_CALENDAR)]
-    return totals.select(F.coalesce(*finest, F.lit("all")).alias("grain"), *_CALENDAR, *measures)
 
 
 def peak_concurrency(events: DataFrame) -> DataFrame:
@@ -76,7 +92,8 @@ def peak_concurrency(events: DataFrame) -> DataFrame:
     is counted again at that hour's start, so no task sees more than an hour of milliseconds.
     """
     lasts = F.col("length").between(1, DAY_MS // SECOND_MS)
-    plays = events.where(F.isnotnull("song") & in_calendar("ts") & lasts).distinct()
+    is_play = F.isnotnull("song") & in_calendar("ts") & lasts
+    plays = once_per_distinct_row(events.where(is_play), ["ts", "length"])
     start, end, hour = F.col("ts"), F.col("end"), F.col("hour")
     hours_touched = F.sequence(floor_ms(start, HOUR_MS), floor_ms(end, HOUR_MS), F.lit(HOUR_MS))
     pieces = plays.select(

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup
 from playmart.storage.folders import Folder, literal_glob
+from playmart.storage.scratch import materialize
 
 # Spark plans a task for every few dozen tiny files. This many of those are merged into one.
 _SMALL_FILE_TASKS_MERGED = 256
@@ -38,7 +40,7 @@ def read_numbered_lines(spark: SparkSession, folder: str, prefix: str = "") -> D
     splits = lines.groupBy(*split).agg(F.min("position").alias("first"), F.count("*").alias("n"))
     lines_so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = splits.select(*split, (lines_so_far - F.col("n") + 1 - F.col("first")).alias("shift"))
-    return lines.join(shifts, split).select(
+    return lookup(lines, materialize(shifts), split, "inner").select(
         "file_path", (F.col("position") + F.col("shift")).alias("line_no"), "raw_text"
     )
 
@@ -54,12 +56,13 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     """One record per file, in few enough tasks that what they write is not as many small files."""
-    files = spark.read.text(literal_glob(folder), wholetext=True, recursiveFileLookup=True)
+    # The binary reader opens a small file several times faster than the text reader does.
+    files = spark.read.load(literal_glob(folder), "binaryFile", recursiveFileLookup=True)
     tasks = files.rdd.getNumPartitions() // _SMALL_FILE_TASKS_MERGED
     return files.select(
         _relative_path(spark, folder),
         F.lit(1).cast("bigint").alias("line_no"),
-        F.col("value").alias("raw_text"),
+        F.col("content").cast("string").alias("raw_text"),
     ).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
 
 

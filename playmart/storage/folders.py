@@ -6,6 +6,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# Writer options for folders that nobody looks at before the write has returned.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def literal_glob(location: object) -> str:
     """A location escaped for Spark's readers, which would take ``[`` or ``*`` for a pattern."""

@@ -9,15 +9,19 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.storage.folders import OwnFolder, literal_glob
+from playmart.storage.folders import NO_SUCCESS_MARKER, OwnFolder, literal_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,27 +37,42 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, label: str) -> str:
     """A location in this run's scratch folder that nothing uses yet."""
-    shared = shared_folder(spark)
-    with _lock:
-        if shared not in _run_folders:
-            folder = OwnFolder(spark, f"{shared}/playmart-{uuid.uuid4().hex}")
-            folder.remove_at_exit()
-            _run_folders[shared] = str(folder)
-    return f"{_run_folders[shared]}/{label}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch files of a block when it ends, so that a stream does not pile them up."""
+    folder = OwnFolder(spark, scratch_location(spark, "block"))
+    token = _block_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
     """Give MLlib's iterative algorithms a folder to cut their lineage in, if they have none."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_location(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{_run_folder(spark)}/checkpoints")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the written result.
+def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the written result, in their session or ``into``.
 
     This cuts the lineage, and gives the planner the true size to choose joins by.
     """
-    spark = rows.sparkSession
-    location = scratch_location(spark, "rows")
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(literal_glob(location))
+    location = scratch_location(rows.sparkSession, "rows")
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(location)
+    return (into or rows.sparkSession).read.schema(rows.schema).parquet(literal_glob(location))
+
+
+def _run_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    with _lock:
+        if shared not in _run_folders:
+            folder = OwnFolder(spark, f"{shared}/playmart-{uuid.uuid4().hex}")
+            folder.remove_at_exit()
+            _run_folders[shared] = str(folder)
+    return _run_folders[shared]

@@ -28,7 +28,7 @@ from playmart.operators.constraints import conformed, violation
 from playmart.operators.day_spans import DaySpans
 from playmart.schemas import DATE, Table, rejects_of
 from playmart.session import side_by_side
-from playmart.storage.folders import Folder, OwnFolder, literal_glob
+from playmart.storage.folders import NO_SUCCESS_MARKER, Folder, OwnFolder, literal_glob
 from playmart.storage.scratch import scratch_location
 
 log = logging.getLogger(__name__)
@@ -143,7 +143,7 @@ class Warehouse:
             return self.read_loads(table, load)
         with self._draft() as draft:
             checked = _checked(table, rows).sortWithinPartitions("valid", *table.sort_key)
-            checked.write.mode("append").partitionBy("valid").parquet(str(draft))
+            _write(checked, draft, "valid")
             invalid = draft / "valid=false"
             if invalid.exists():
                 rejects = rejects_of(table)
@@ -157,7 +157,7 @@ class Warehouse:
         """Add rows that carry a ``reason`` to the table's rejects."""
         rejects = rejects_of(table)
         with self._draft() as draft:
-            rows.select(conformed(rejects, rows)).write.parquet(str(draft / "rejects"))
+            _write(rows.select(conformed(rejects, rows)), draft / "rejects")
             self._publish(draft / "rejects", rejects, load or new_load_name())
 
     def replace(self, table: Table, rows: DataFrame, load: str | None = None) -> DataFrame:
@@ -175,7 +175,7 @@ class Warehouse:
             content = content.sortWithinPartitions(*table.sort_key)
         with self._draft() as draft:
             version = OwnFolder(self.spark, str(draft / "version"))
-            content.write.parquet(str(version / (load or new_load_name())))
+            _write(content, version / (load or new_load_name()))
             for done in () if load else self._version(table).names():
                 (version / done).create()
             version.rename(self._version(table, ahead=1))
@@ -283,6 +283,10 @@ def _quoted(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _write(rows: DataFrame, folder: Folder, *split_by: str) -> None:
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(str(folder), "append", list(split_by))
+
+
 def _file_columns(table: Table, rows: DataFrame) -> list[Column]:
     day = [F.to_date(table.time_column).alias(_DAY_COLUMN)] if table.time_column else []
     return [*conformed(table, rows), *day]

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, BooleanType, DecimalType
+from pyspark.sql.types import BooleanType, DecimalType
 
 from playmart.functions.instants import DAY_MS, HOUR_MS, floor_ms, from_epoch, in_calendar, utc_day
 from playmart.operators.day_spans import DaySpans
+from playmart.operators.fingerprints import FINGERPRINT, fingerprinted
 from playmart.operators.joins import narrowed, unseen_rows
 from playmart.operators.ranking import top_per_group
-from playmart.schemas import BIGINT, INSTANT, INT, STAGING_EVENTS, TEXT, Table, schema_of
+from playmart.schemas import BIGINT, INSTANT, INT, TEXT, Table, schema_of
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.batches import Ledger, ledger_table, start_loads
 
@@ -25,11 +27,11 @@ HOURLY_ACTIVITY = Table(
 )
 COUNTED_EVENTS = ledger_table(
     "hourly_activity_ledger",
-    digest=BinaryType(),
     ts=BIGINT,
     level=TEXT,
     is_song=BooleanType(),
     seconds=_SECONDS,
+    **dict.fromkeys(FINGERPRINT, BIGINT),
 )
 
 TRENDING_SONGS = Table(
@@ -49,25 +51,18 @@ def count_hourly_activity(
 ) -> StreamingQuery:
     """Keep events, plays and played seconds per hour and level in ``hourly_activity``.
 
-    An event that is delivered again, equal in all columns, is known by its SHA-256 digest and
-    counts once.
+    An event that is delivered again, equal in all columns, is known by its time and fingerprint
+    and counts once.
     """
     ledger = Ledger(warehouse, COUNTED_EVENTS)
     measures = ["events", "song_events", "song_seconds"]
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        days = DaySpans.of(batch, utc_day("ts"))
-        entries = batch.select(
-            F.unhex(F.sha2(F.to_json(F.struct(*STAGING_EVENTS.columns)), 256)).alias("digest"),
-            "ts",
-            "level",
-            F.isnotnull("song").alias("is_song"),
-            F.when(F.isnotnull("song"), F.col("length")).cast(_SECONDS).alias("seconds"),
-            utc_day("ts").alias("day"),
-        )
+        batch = materialize(batch)
+        days = DaySpans.of(batch, F.col("day"))
         counted = narrowed(ledger.before(load, days), batch, days.rows, ["ts"])
         added = (
-            ledger.record(unseen_rows(entries, counted), load)
+            ledger.record(unseen_rows(batch, counted), load)
             .groupBy(from_epoch(floor_ms("ts", HOUR_MS)).alias("hour_start"), "level")
             .agg(
                 F.count("*").alias("events"),
@@ -82,7 +77,14 @@ def count_hourly_activity(
         )
         warehouse.replace(HOURLY_ACTIVITY, totals, load)
 
-    return start_loads(warehouse, "hourly", events.where(in_calendar("ts")), load_batch, interval)
+    derived = {
+        "is_song": F.isnotnull("song"),
+        "seconds": F.when(F.isnotnull("song"), F.col("length")).cast(_SECONDS),
+        "day": utc_day("ts"),
+    }
+    timed = events.where(in_calendar("ts")).withColumns(derived)
+    entries = fingerprinted(timed, ["ts", "level", *derived])
+    return start_loads(warehouse, "hourly", entries, load_batch, interval)
 
 
 def chart_trending_songs(
@@ -91,7 +93,8 @@ def chart_trending_songs(
     """Keep the most played songs of each 24-hour window in ``trending_songs``.
 
     A window starts every six hours. Plays are counted once per six-hour pane, and only the
-    windows around a batch's days are ranked again.
+    windows around a batch's days are ranked again. Panes are brought together by song before they
+    are copied into their four windows, so the copies are never shuffled.
     """
     ledger = Ledger(warehouse, SONG_COUNTS)
     song = ["artist_name", "song"]
@@ -109,6 +112,7 @@ def chart_trending_songs(
         is_affected = days.overlap(first_day, last_day)
         per_window = (
             ledger.on_days(days.widened(1))
+            .repartition(*song)
             .withColumn("start_ms", F.explode(window_starts))
             .groupBy(from_epoch("start_ms").alias("window_start"), *song)
             .agg(F.sum("plays").alias("plays"))

@@ -11,6 +11,7 @@ from playmart.operators.day_spans import DaySpans
 from playmart.operators.joins import lookup, narrowed, unseen_rows
 from playmart.reports.sessions import SESSION, in_sessions
 from playmart.schemas import BIGINT, INSTANT, TEXT, Table, schema_of
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.batches import Ledger, ledger_table, start_loads
 
@@ -37,6 +38,7 @@ def link_adverts_to_upgrades(
     ledger = Ledger(warehouse, TOUCHES)
 
     def load_batch(batch: DataFrame, load: str) -> None:
+        batch = materialize(batch)
         days = DaySpans.of(batch, F.col("day"))
         earlier = narrowed(ledger.before(load, days), batch, days.rows, SESSION)
         ledger.record(unseen_rows(batch, earlier), load)

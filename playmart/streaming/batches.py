@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType
 from playmart.functions.instants import week_start
 from playmart.operators.day_spans import DaySpans
 from playmart.schemas import DATE, TEXT, Table, schema_of
+from playmart.storage.scratch import short_lived_scratch
 from playmart.storage.warehouse import Warehouse
 
 
@@ -19,7 +20,7 @@ def start_loads(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    load_batch: Callable[[DataFrame, str], object],
+    load_batch: Callable[[DataFrame, str], None],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Call ``load_batch`` with each micro-batch and a load name that a replay gets again.
@@ -30,7 +31,8 @@ def start_loads(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The query's id lasts as long as its checkpoint, and so as long as its batch numbers do.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load_batch(batch, f"{name}-{query_id}-{batch_id}")
+        with short_lived_scratch(warehouse.spark):
+            load_batch(batch, f"{name}-{query_id}-{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

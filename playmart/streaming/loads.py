@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.matching.exact import dimensions_for
 from playmart.operators.keys import KeySequence
 from playmart.plans import dimensions, facts, staging
 from playmart.schemas import SONGPLAYS
@@ -54,7 +55,8 @@ def extend_songplays(
     keys = KeySequence(SONGPLAYS.key)
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        facts.load_songplays(warehouse, batch, songs, artists, load, skip_stored=True, keys=keys)
+        catalog = dimensions_for(batch, songs, artists)
+        facts.load_songplays(warehouse, batch, *catalog, load, skip_stored=True, keys=keys)
 
     song_events = events.dropna(subset=_SONG_COLUMNS).select(*_SONG_COLUMNS, *_PLAY_COLUMNS)
     return start_loads(warehouse, "songplays", song_events, load_batch, interval)

@@ -27,7 +27,7 @@ def test_loading_maintaining_and_reporting(spark, database, tmp_path, capsys):
     main(["rebuild", *target, *delivery])
     main(["load", *target, *delivery, "--name", "again"])
     assert spark.table(f"{database}.songplays").count() == 10
-    for job in ("compact-plays", "sort-plays", "upsert-users", "backfill-plays"):
+    for job in ("compact-plays", "sort-plays", "upsert-users", "backfill-plays", "restore-parents"):
         main(["maintain", job, *target])
     assert capsys.readouterr().out.split()[-14:][1::2] == ["22", "14", "4", "6", "4", "9", "5"]
 

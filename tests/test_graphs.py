@@ -35,8 +35,10 @@ def test_song_ranks_equal_the_solved_walk(spark, source):
     assert dict(rows_of(queries.song_pagerank(spark, source))) == pytest.approx(expected, rel=1e-6)
 
 
-def test_pagerank_converges_on_a_chain_into_a_cycle_with_loose_nodes(spark):
-    edges = [*((n, n + 1, 1) for n in range(20)), (20, 19, 1), (0, 21, 3), (22, 22, 1)]
+def test_pagerank_converges_on_a_chain_into_a_cycle_with_a_split_hub(spark, monkeypatch):
+    monkeypatch.setattr("playmart.operators.pagerank.LINKS_PER_PART", 6)
+    hub = [(21, n, n + 1) for n in range(20)]
+    edges = [*((n, n + 1, 1) for n in range(20)), (20, 19, 1), (0, 21, 3), (22, 22, 1), *hub]
     nodes = frame(spark, "node int", zip(range(24)))
     scores = pagerank(nodes, frame(spark, "source int, target int, weight int", edges))
     assert dict(rows_of(scores)) == pytest.approx(solved_pagerank(range(24), edges), rel=1e-6)

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 
 from playmart.operators import joins
 from playmart.operators.day_spans import DaySpans
+from playmart.operators.fingerprints import once_per_distinct_row
 from playmart.operators.keys import KeySequence
 from playmart.operators.ranking import latest_variants, top_ranked
-from playmart.operators.sequences import with_next, with_previous, with_running_total
+from playmart.operators.sequences import (
+    with_next,
+    with_next_time,
+    with_previous,
+    with_running_total,
+)
 from playmart.quality.staged import item_gaps
 from playmart.schemas import STAGING_EVENTS
 from tests.support import assert_rows, frame, rows_of, settings
@@ -82,6 +88,21 @@ def test_neighbours_across_periods_equal_those_of_a_plain_window(spark, sliced,
     assert_rows(sliced(rows, ["g"], ["t"], F.floor(F.col("t") / 10), "v", names), rows_of(expected))
 
 
+@given(st.lists(st.tuples(KEYS, st.integers(-12, 12)), min_size=60))
+def test_the_next_time_skips_ties_and_crosses_periods(spark, values):
+    rows = frame(spark, "g string, t int", values)
+    assert_rows(
+        with_next_time(rows, ["g"], "t", F.floor(F.col("t") / 4), "next"),
+        [(g, t, min((u for h, u in values if h == g and u > t), default=None)) for g, t in values],
+    )
+
+
+def test_fingerprints_tell_apart_rows_that_only_shift_their_values(spark):
+    variants = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc")]
+    rows = frame(spark, "k int, x string, y string", [(1, *variant) for variant in variants] * 2)
+    assert_rows(once_per_distinct_row(rows, ["k"]), [(1,)] * len(variants))
+
+
 def test_running_totals_across_ranges_equal_those_of_a_plain_window(spark):
     draw = random.Random(1)
     values = [(draw.choice("aaaaaabc"), n, draw.choice([0, 1, 1, 9])) for n in range(500)]

@@ -28,6 +28,7 @@ EXACT = {
     plans.upsert_users: plans_sql.MERGED_USERS,
     plans.user_level_history: plans_sql.LEVEL_HISTORY,
     plans.compact_songplays: plans_sql.FIRST_COPIES_OF_PLAYS,
+    plans.restore_missing_parents: plans_sql.RESTORED_PARENTS,
     plans.wide_songplays: plans_sql.FLAT_PLAYS,
     matching.reconcile_daily_matches: matching_sql.DAILY_MATCH_COUNTS,
     matching.unmatched_song_reasons: matching_sql.UNMATCHED_SONGS,
@@ -42,6 +43,9 @@ EXACT = {
     quality.check_text_widths: quality_sql.TEXT_WIDTH_COUNTS,
     quality.profile_staging_columns: quality_sql.COLUMN_PROFILES,
     quality.session_item_gaps: quality_sql.ITEM_GAPS,
+    quality.account_staged_events: quality_sql.EVENT_OUTCOMES,
+    quality.audit_stale_dimensions: quality_sql.IGNORED_CHANGES,
+    quality.check_daily_volumes: quality_sql.DAILY_VOLUMES,
     quality.rejected_json_records: quality_sql.REJECTED_RECORDS,
     quality.json_key_drift: quality_sql.KEY_USAGE,
     quality.late_log_records: quality_sql.ARRIVAL_DELAYS,

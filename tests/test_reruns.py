@@ -3,7 +3,18 @@
 import pytest
 
 from playmart.plans import dimensions, facts, maintenance, profiles
-from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, TIME, USERS
+from playmart.quality.star import missing_parents
+from playmart.schemas import (
+    ARTISTS,
+    DIMENSIONS,
+    SONGPLAYS,
+    SONGS,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    STAR_TABLES,
+    TIME,
+    USERS,
+)
 from playmart.sources.tables import Tables
 from tests.support import assert_rows, rows_of
 
@@ -48,6 +59,15 @@ def test_a_second_user_merge_changes_no_profile(tables):
     assert_rows(again, [(*profile, "unchanged") for profile in merged])
 
 
+def test_restoring_parents_leaves_only_keys_that_no_dimension_can_hold(tables):
+    warehouse = tables.working_copy(*STAR_TABLES)
+    inputs = (warehouse, tables.events, tables.staged_songs)
+    assert not maintenance.restore_missing_parents(*inputs).isEmpty()
+    assert_rows(maintenance.restore_missing_parents(*inputs), [])
+    orphans = missing_parents(tables.plays, {table: warehouse.read(table) for table in DIMENSIONS})
+    assert_rows(orphans.where("octet_length(missing_value) <= 18"), [])
+
+
 def test_a_second_compaction_removes_nothing(tables):
     warehouse = tables.working_copy(SONGPLAYS)
     kept = rows_of(maintenance.compact_songplays(warehouse))
