@@ -174,7 +174,8 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 def _delivery(warehouse: Warehouse, options: argparse.Namespace) -> etl.Delivery:
     paths = read_path_file(warehouse.spark, options.log_paths)
-    return etl.Delivery(options.logs, options.songs, paths, options.name or new_load_name())
+    name = options.name or new_load_name()
+    return etl.Delivery(options.logs, options.songs, paths, name, options.packed)
 
 
 def _load_options(options: argparse.Namespace) -> etl.LoadOptions:
@@ -182,6 +183,7 @@ def _load_options(options: argparse.Namespace) -> etl.LoadOptions:
         decimals=options.decimals,
         strict=options.strict,
         skip_stored_plays=options.skip_stored_plays,
+        new_rows_only=options.new_rows_only,
         stop_after=options.stop_after,
     )
 
@@ -208,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     delivery.add_argument("--name", help="the delivery's name; a table takes each name once")
     delivery.add_argument("--strict", action="store_true", help="fail on a bad record or row")
     delivery.add_argument("--skip-stored-plays", action="store_true", help="store no play twice")
+    delivery.add_argument("--new-rows-only", action="store_true", help="skip older staged rows")
+    delivery.add_argument("--packed", action="store_true", help="the texts are in Parquet tables")
     delivery.add_argument("--stop-after", metavar="TABLE", help="the last table to load")
     timing.add_argument("--interval", help="keep running, with a batch every '5 minutes' or such")
 

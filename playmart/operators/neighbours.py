@@ -29,7 +29,7 @@ _TILE = ["cell", "item_tile", "query_tile"]
 
 
 def best_matches(
-    queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int, min_cells: int = 16
+    queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int, min_cells: int = 10
 ) -> DataFrame:
     """For each query ``k`` items with ``score`` and ``rank``, or all allowed items if fewer.
 

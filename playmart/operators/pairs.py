@@ -5,7 +5,7 @@ Memberships are frames with the columns ``group`` and ``member``, and hold no ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup, stacked
@@ -24,6 +24,11 @@ def shared_groups(memberships: DataFrame) -> DataFrame:
     return lookup(memberships, sizes, "group", "inner")
 
 
+def is_large() -> Column:
+    """Whether a row of ``shared_groups`` belongs to a group too large to pair up as it is."""
+    return F.col("size") > BLOCK_MEMBERS
+
+
 def group_mates(sized: DataFrame) -> DataFrame:
     """Members ``a`` < ``b`` once for each group that holds both, from ``shared_groups`` rows.
 
@@ -49,7 +54,7 @@ def frequent_pairs(memberships: DataFrame, min_groups: int) -> DataFrame:
     meets in the smallest group that it shares, and is then looked up in the groups passed over.
     """
     sized = materialize(shared_groups(memberships))
-    large = sized.where(F.col("size") > BLOCK_MEMBERS)
+    large = sized.where(is_large())
     if large.isEmpty():
         counted = _count_pairs(sized)
     else:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
-from playmart.operators.pairs import group_mates, shared_groups
+from playmart.operators.pairs import group_mates, is_large, shared_groups
+from playmart.operators.sequences import with_running_total
 from playmart.storage.scratch import materialize
 
 # About how similar two unrelated sets are, because both hold a few popular elements.
@@ -57,13 +58,15 @@ def similar_sets(
     sets = materialize(_with_delegates(elements, min_size))
     delegates = sets.where(F.col("set") == F.col("delegate")).select("set", "size")
     banding = Banding.choose(delegates.count(), threshold, recall)
-    buckets = materialize(_buckets(lookup(elements, delegates, "set", "inner"), banding))
-    candidates = group_mates(shared_groups(buckets)).distinct()
+    searched = lookup(elements, delegates, "set", "inner")
+    buckets = materialize(shared_groups(_buckets(searched, banding)))
+    candidates = group_mates(_split_large(buckets, searched, threshold)).distinct()
     equal = delegates.select("set", "set", "size", F.lit(1.0)).toDF("a", "b", "shared", "jaccard")
     pairs = _verified(candidates, elements, delegates, threshold).unionByName(equal)
 
     for side in ("a", "b"):
-        pairs = lookup(pairs, sets.select("delegate", "set").toDF(side, f"set_{side}"), side, "inner")
+        represented = sets.select("delegate", "set").toDF(side, f"set_{side}")
+        pairs = lookup(pairs, represented, side, "inner")
     return pairs.where("a != b OR set_a < set_b").select(
         F.least("set_a", "set_b").alias("a"),
         F.greatest("set_a", "set_b").alias("b"),
@@ -110,6 +113,25 @@ def _buckets(sized_elements: DataFrame, banding: Banding) -> DataFrame:
     )
 
 
+def _split_large(buckets: DataFrame, sized_elements: DataFrame, threshold: float) -> DataFrame:
+    """Split the large buckets by their sets' rare elements, which parts no two similar sets.
+
+    A bucket grows large when many sets hold the same popular elements. But two similar sets share
+    so much that one shared element must be among the rarest of both: it cannot be that all of them
+    lie in the most popular ``threshold`` part of either set.
+    """
+    crowded = buckets.where(is_large()).select("group", F.col("member").alias("set"))
+    if crowded.isEmpty():
+        return buckets
+    held = lookup(sized_elements, crowded.select("set").distinct(), "set", "left_semi")
+    rated = lookup(held, held.groupBy("element").count(), "element")
+    rarest_first = with_running_total(rated, ["set"], ["count", "element"], F.lit(1))
+    from_here_on = F.col("size") - F.col("running_total") + 1
+    rare = rarest_first.where(from_here_on / F.col("size") >= threshold).select("set", "element")
+    smaller = lookup(crowded, rare, "set", "inner").select(F.xxhash64("group", "element"), "set")
+    return buckets.where(~is_large()).unionByName(shared_groups(smaller.toDF("group", "member")))
+
+
 def _verified(
     candidates: DataFrame, elements: DataFrame, sizes: DataFrame, threshold: float
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
@@ -15,7 +15,8 @@ from playmart.operators.keys import KeySequence
 from playmart.plans import dimensions, facts, staging
 from playmart.schemas import ARTISTS, DIMENSIONS, SONGPLAYS, SONGS, TIME, USERS, Table, rejects_of
 from playmart.session import side_by_side
-from playmart.sources.files import read_lines, read_whole_files
+from playmart.sources.files import packed_files, packed_lines, read_lines, read_whole_files
+from playmart.sources.json_paths import PathList
 from playmart.storage.folders import Folder
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import LoadRefused, Warehouse, check_load_name, new_load_name
@@ -31,12 +32,15 @@ class Delivery:
         log_paths: Where in a log line each staged event column is found.
         name: Identifies the delivery. A table takes each name once, so loading under the same
             name again finishes a load that was stopped and otherwise does nothing.
+        packed: The folders hold the files' texts in Parquet tables, shaped like ``log_lines`` and
+            ``song_files``. Many millions of song files are too many to list and open one by one.
     """
 
     log_folder: str
     song_folder: str
-    log_paths: staging.Paths
+    log_paths: PathList
     name: str = field(default_factory=new_load_name)
+    packed: bool = False
 
     def __post_init__(self) -> None:
         check_load_name(self.name)
@@ -44,6 +48,16 @@ class Delivery:
         if len(self.log_paths) != columns:
             raise ValueError(f"the logs need {columns} paths, not {len(self.log_paths)}")
 
+    def log_records(self, spark: SparkSession) -> DataFrame:
+        if self.packed:
+            return packed_lines(spark.read.parquet(self.log_folder))
+        return read_lines(spark, self.log_folder)
+
+    def song_records(self, spark: SparkSession) -> DataFrame:
+        if self.packed:
+            return packed_files(spark.read.parquet(self.song_folder))
+        return read_whole_files(spark, self.song_folder)
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -55,12 +69,15 @@ class LoadOptions:
         strict: Stop at a table with a bad record or invalid row, instead of setting these aside.
         skip_stored_plays: Leave out plays that the fact holds already. Otherwise every load
             appends the plays of all staged events, old and new.
+        new_rows_only: Extend the star from this delivery's staged rows alone, so that the cost of a
+            load does not grow with the history. Older events then need a backfill for new songs.
         stop_after: The name of the last table to load, for loading in parts.
     """
 
     decimals: int = 0
     strict: bool = False
     skip_stored_plays: bool = False
+    new_rows_only: bool = False
     stop_after: str | None = None
 
 
@@ -89,7 +106,7 @@ def rebuild(
     """
     _tables_to_load(options)
     for folder in (delivery.log_folder, delivery.song_folder):
-        if not Folder(warehouse.spark, folder).exists():
+        if not Folder.at(warehouse.spark, folder).exists():
             raise ValueError(f"no such folder: {folder}")
     reset(warehouse, options.decimals)
     load_delivery(warehouse, delivery, options)
@@ -99,37 +116,35 @@ def rebuild(
 def load_delivery(
     warehouse: Warehouse, delivery: Delivery, options: LoadOptions = LoadOptions()
 ) -> list[str]:
-    """Stage a delivery, then extend the star from all staged rows, old and new.
+    """Stage a delivery, then extend the star from the staged rows.
 
     Tables that do not depend on each other load at the same time, and tables that have taken the
     delivery before are skipped. Returns the names of the tables loaded by this call.
     """
-    spark, load, strict = warehouse.spark, delivery.name, options.strict
-    events, songs = warehouse_tables(options.decimals)[:2]
-    parsing = {"decimals": options.decimals, "strict": strict}
+    spark, load, decimals = warehouse.spark, delivery.name, options.decimals
+    events, songs = warehouse_tables(decimals)[:2]
+
+    def run(job: Callable[..., DataFrame], *inputs: object, **extra: object) -> DataFrame:
+        return job(warehouse, *inputs, load, strict=options.strict, **extra)
+
+    def staged(table: Table) -> DataFrame:
+        return warehouse.read_loads(table, load) if options.new_rows_only else warehouse.read(table)
+
     steps: dict[Table, Callable[[], DataFrame]] = {
-        events: lambda: staging.stage_logs(
-            warehouse, read_lines(spark, delivery.log_folder), delivery.log_paths, load, **parsing
-        ),
-        songs: lambda: staging.stage_songs(
-            warehouse, read_whole_files(spark, delivery.song_folder), load, **parsing
-        ),
-        USERS: lambda: dimensions.load_users(
-            warehouse, warehouse.read(events), load, strict=strict
-        ),
-        SONGS: lambda: dimensions.load_songs(warehouse, warehouse.read(songs), load, strict=strict),
-        ARTISTS: lambda: dimensions.load_artists(
-            warehouse, warehouse.read(songs), load, strict=strict
+        events: lambda: run(
+            staging.stage_logs, delivery.log_records(spark), delivery.log_paths, decimals=decimals
         ),
-        TIME: lambda: dimensions.load_time(warehouse, warehouse.read(events), load, strict=strict),
-        SONGPLAYS: lambda: facts.load_songplays(
-            warehouse,
-            warehouse.read(events),
+        songs: lambda: run(staging.stage_songs, delivery.song_records(spark), decimals=decimals),
+        USERS: lambda: run(dimensions.load_users, staged(events)),
+        SONGS: lambda: run(dimensions.load_songs, staged(songs)),
+        ARTISTS: lambda: run(dimensions.load_artists, staged(songs)),
+        TIME: lambda: run(dimensions.load_time, staged(events)),
+        SONGPLAYS: lambda: run(
+            facts.load_songplays,
+            staged(events),
             warehouse.read(SONGS),
             warehouse.read(ARTISTS),
-            load,
             skip_stored=options.skip_stored_plays,
-            strict=strict,
         ),
     }
     pending = [table for table in _tables_to_load(options) if not warehouse.has_load(table, load)]

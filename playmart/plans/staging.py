@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,13 +10,11 @@ from playmart import schemas
 from playmart.operators.joins import lookup
 from playmart.schemas import INT, STAGING_EVENTS, TEXT, Table, schema_of
 from playmart.sources.files import read_lines
-from playmart.sources.json_paths import JsonPath, paths_by_name
+from playmart.sources.json_paths import PathList, paths_by_name
 from playmart.sources.json_records import MALFORMED, parse_records
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
-Paths = Sequence[JsonPath | None]
-
 EVENTS_BY_FILE = Table(
     "staging_events_by_file", StructType([*STAGING_EVENTS.schema, *schema_of(file_path=TEXT)])
 )
@@ -36,7 +32,7 @@ _MONTH_FOLDER = r"(?s)^(.*?[0-9]{4}/[0-9]{2}/|.*/)"
 def stage_logs(
     warehouse: Warehouse,
     records: DataFrame,
-    paths: Paths,
+    paths: PathList,
     load: str | None = None,
     *,
     decimals: int = 0,
@@ -62,7 +58,7 @@ def stage_songs(
 
 
 def stage_paths(
-    warehouse: Warehouse, name: str, records: DataFrame, schema: StructType, paths: Paths
+    warehouse: Warehouse, name: str, records: DataFrame, schema: StructType, paths: PathList
 ) -> DataFrame:
     """Append values from anywhere inside JSON objects to the table ``name``, with their file.
 
@@ -74,7 +70,7 @@ def stage_paths(
     return warehouse.append(table, parsed.withColumn("reason", only_malformed))
 
 
-def stage_clean_log_files(warehouse: Warehouse, records: DataFrame, paths: Paths) -> DataFrame:
+def stage_clean_log_files(warehouse: Warehouse, records: DataFrame, paths: PathList) -> DataFrame:
     """Stage each log file whole, or not at all if it has a bad line. Lines must be numbered.
 
     Returns one row per file: whether it was ``loaded``, its ``first_bad_line``, and
@@ -97,7 +93,7 @@ def stage_clean_log_files(warehouse: Warehouse, records: DataFrame, paths: Paths
 
 
 def stage_log_months(
-    warehouse: Warehouse, folder: str, paths: Paths, load_no: int, prefix: str = ""
+    warehouse: Warehouse, folder: str, paths: PathList, load_no: int, prefix: str = ""
 ) -> None:
     """Replace the staged rows of the month folders under ``prefix`` with what they hold now.
 
@@ -131,7 +127,7 @@ def staged_file_summary(events_by_month: DataFrame) -> DataFrame:
     )
 
 
-def _parse_once(warehouse: Warehouse, table: Table, records: DataFrame, paths: Paths) -> DataFrame:
+def _parse_once(warehouse: Warehouse, table: Table, records: DataFrame, paths: PathList) -> DataFrame:
     """Parsed log lines that can be read several times. The bad ones are also kept as rejects."""
     parsed = parse_records(records, STAGING_EVENTS.schema, paths)
     is_bad = F.isnotnull("reason")

@@ -2,31 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.functions.instants import utc_day
 from playmart.schemas import REJECTED_RECORD, STAGING_EVENTS
-from playmart.sources.json_paths import JsonPath
+from playmart.sources.json_paths import PathList
 from playmart.sources.json_records import parse_records, top_level_entries
 from playmart.storage.scratch import materialize
 
-Paths = Sequence[JsonPath | None]
-
 # A date at the start of a file's name. There is no year 0.
 _FILE_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def rejected_records(records: DataFrame, schema: StructType, paths: Paths) -> DataFrame:
+def rejected_records(records: DataFrame, schema: StructType, paths: PathList) -> DataFrame:
     """The records that staging refuses, with their place, the cause and their unchanged text."""
     parsed = parse_records(records, schema, paths)
     return parsed.where(F.isnotnull("reason")).select(REJECTED_RECORD.fieldNames())
 
 
-def key_usage(records: DataFrame, paths: Paths) -> DataFrame:
+def key_usage(records: DataFrame, paths: PathList) -> DataFrame:
     """For each top-level key, the complete JSON objects that hold it, leave it null or lack it.
 
     ``mapped`` tells whether a path reads the key. Loads ignore all other keys without a word.
@@ -54,7 +50,7 @@ def file_date(path: str) -> Column:
     return F.regexp_substr(name, F.lit(_FILE_DATE)).try_cast("date")
 
 
-def arrival_delays(records: DataFrame, paths: Paths) -> DataFrame:
+def arrival_delays(records: DataFrame, paths: PathList) -> DataFrame:
     """For each log file date, how many of its good lines are how many days older than the file."""
     staged = parse_records(records, STAGING_EVENTS.schema, paths).where(F.isnull("reason"))
     delays = (

@@ -59,11 +59,19 @@ def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
     # The binary reader opens a small file several times faster than the text reader does.
     files = spark.read.load(literal_glob(folder), "binaryFile", recursiveFileLookup=True)
     tasks = files.rdd.getNumPartitions() // _SMALL_FILE_TASKS_MERGED
-    return files.select(
-        _relative_path(spark, folder),
-        F.lit(1).cast("bigint").alias("line_no"),
-        F.col("content").cast("string").alias("raw_text"),
-    ).coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    records = packed_files(files.select(_relative_path(spark, folder), "content"))
+    return records.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+
+
+def packed_lines(lines: DataFrame) -> DataFrame:
+    """The records of a table with a ``file_path``, ``line_no`` and ``line`` for each line."""
+    return lines.select("file_path", "line_no", F.col("line").alias("raw_text"))
+
+
+def packed_files(files: DataFrame) -> DataFrame:
+    """The records of a table with a ``file_path`` and ``content`` for each file."""
+    text = F.col("content").cast("string").alias("raw_text")
+    return files.select("file_path", F.lit(1).cast("bigint").alias("line_no"), text)
 
 
 def _scan_lines(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
@@ -80,7 +88,7 @@ def _line_records(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _relative_path(spark: SparkSession, folder: str) -> Column:
-    root = Folder(spark, folder).url.rstrip("/") + "/"
+    root = Folder.at(spark, folder).url.rstrip("/") + "/"
     encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(root) + 1))
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_path")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -14,6 +15,9 @@ log = logging.getLogger(__name__)
 # Object keys and array positions, from the outside in. The first step is always a key.
 JsonPath = tuple[str | int, ...]
 
+# A path for each column of a table, or None for a column that stays null.
+PathList = Sequence[JsonPath | None]
+
 _STEP = re.compile(r"""\['(.*?)'\]|\["(.*?)"\]|\.([^.\[\]*]+)|\[([0-9]+)\]""", re.DOTALL)
 
 

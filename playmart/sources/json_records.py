@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, VariantType
 
 from playmart.schemas import TEXT
-from playmart.sources.json_paths import JsonPath
+from playmart.sources.json_paths import PathList
 
 MALFORMED = "malformed"
 BAD_VALUE = "bad_value"
@@ -31,12 +31,11 @@ def non_blank(records: DataFrame) -> DataFrame:
 
 def top_level_entries(text: Column) -> Column:
     """A JSON object's keys with their values as text; null if it is no complete object."""
-    return F.from_json(text, "map<string,string>", _STANDARD_JSON)
+    entries = F.from_json(text, "map<string,string>", _STANDARD_JSON)
+    return F.when(~_is_malformed(text), entries)
 
 
-def parse_records(
-    records: DataFrame, schema: StructType, paths: Sequence[JsonPath | None]
-) -> DataFrame:
+def parse_records(records: DataFrame, schema: StructType, paths: PathList) -> DataFrame:
     """Add the columns of ``schema`` to records, the i-th one read from the i-th path.
 
     Keys are case-sensitive. A path that is None, leads nowhere or leads to JSON null gives null.
@@ -74,7 +73,7 @@ def parse_records(
         values.append(value.alias(column.name))
 
     no_text = F.lit(None).cast("string")
-    malformed = unread & F.isnotnull(_read(raw, {})["unread"])
+    malformed = unread & _is_malformed(raw)
     refused = unread | F.isnotnull(F.coalesce(*inner_refusals, no_text))
     reason = F.when(malformed, MALFORMED).when(refused, BAD_VALUE)
     culprit = F.when(reason == BAD_VALUE, F.coalesce(*refusals, no_text))
@@ -83,9 +82,11 @@ def parse_records(
     )
 
 
-def _top_level_types(
-    schema: StructType, paths: Sequence[JsonPath | None]
-) -> dict[str, DataType]:
+def _is_malformed(text: Column) -> Column:
+    return F.isnotnull(_read(text, {})["unread"])
+
+
+def _top_level_types(schema: StructType, paths: PathList) -> dict[str, DataType]:
     """The type to read each top-level key as: its column's, or a variant to look further into."""
     types: dict[str, DataType] = {}
     for column, path in zip(schema, paths):

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.schemas import Table
-from playmart.sources.files import ANY_FILE_AGE
-from playmart.sources.json_paths import JsonPath, top_level_path
+from playmart.sources.files import ANY_FILE_AGE, packed_files, packed_lines
+from playmart.sources.json_paths import PathList, top_level_path
 from playmart.storage.folders import literal_glob
 from playmart.storage.warehouse import Warehouse
 
@@ -73,18 +73,14 @@ class Tables:
     @property
     def log_records(self) -> DataFrame:
         """The packed activity logs, one record per line."""
-        return self.read(schemas.LOG_LINES).withColumnRenamed("line", "raw_text")
+        return packed_lines(self.read(schemas.LOG_LINES))
 
     @property
     def song_records(self) -> DataFrame:
         """The packed song files, one record per file."""
-        return self.read(schemas.SONG_FILES).select(
-            "file_path",
-            F.lit(1).cast("bigint").alias("line_no"),
-            F.col("content").alias("raw_text"),
-        )
+        return packed_files(self.read(schemas.SONG_FILES))
 
-    def log_paths(self) -> list[JsonPath | None]:
+    def log_paths(self) -> PathList:
         """The JSON key of each staged event column; None where the list has no usable entry."""
         ordinals = range(1, len(schemas.STAGING_EVENTS.columns) + 1)
         entries = self.read(schemas.LOG_PATHS).where(F.col("ordinal").between(1, ordinals[-1]))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Writer options for folders that nobody looks at before the write has returned.
@@ -18,22 +20,26 @@ def literal_glob(location: object) -> str:
 class Folder:
     """A folder, addressed through Hadoop's file system API. ``str`` gives its full location."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._spark = spark
-        path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._system.makeQualified(path)
+    def __init__(self, system: JavaObject, path: JavaObject):
+        self._system = system
+        self._path = path
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Folder:
+        path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        system = path_of(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        return cls(system, path_of(system.makeQualified(path_of(location)).toString()))
 
     def __str__(self) -> str:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self}/{name}")
+        return Folder(self._system, self._path.suffix(f"/{name}"))
 
     @property
     def url(self) -> str:
         """The percent-encoded location, as it appears in the file metadata of a scan."""
-        return self._spark._jvm.org.apache.hadoop.fs.Path(str(self)).toUri().toString()
+        return self._path.toUri().toString()
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -48,26 +54,23 @@ class Folder:
         if not self._system.mkdirs(self._path):
             raise OSError(f"could not create {self}")
 
+    def new_subfolder(self, label: str) -> OwnFolder:
+        """Create a subfolder under a name that nothing else can have."""
+        subfolder = OwnFolder(self._system, (self / f"{label}-{uuid.uuid4().hex}")._path)
+        subfolder.create()
+        return subfolder
+
     def rename(self, target: Folder) -> None:
         """Give the folder a location that is not taken yet."""
         self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
+        self._path = target._path
 
 
 class OwnFolder(Folder):
     """A folder that this run created, and therefore the only kind that can be removed."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        if self.exists():
-            raise FileExistsError(location)
-        self.create()
-
-    def rename(self, target: Folder) -> None:
-        super().rename(target)
-        self._path = target._path
-
     def remove(self) -> None:
         self._system.delete(self._path, True)
 

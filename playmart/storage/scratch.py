@@ -15,12 +15,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.storage.folders import NO_SUCCESS_MARKER, OwnFolder, literal_glob
+from playmart.storage.folders import NO_SUCCESS_MARKER, Folder, literal_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
-_lock = threading.Lock()
+_run_folders_lock = threading.Lock()
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
@@ -40,10 +40,20 @@ def scratch_location(spark: SparkSession, label: str) -> str:
     return f"{_block_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return a scan of the written result, in their session or ``into``.
+
+    This cuts the lineage, and gives the planner the true size to choose joins by.
+    """
+    location = scratch_location(rows.sparkSession, "rows")
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(location)
+    return (into or rows.sparkSession).read.schema(rows.schema).parquet(literal_glob(location))
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch files of a block when it ends, so that a stream does not pile them up."""
-    folder = OwnFolder(spark, scratch_location(spark, "block"))
+    folder = Folder.at(spark, _run_folder(spark)).new_subfolder("block")
     token = _block_folder.set(str(folder))
     try:
         yield
@@ -58,21 +68,11 @@ def enable_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{_run_folder(spark)}/checkpoints")
 
 
-def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once and return a scan of the written result, in their session or ``into``.
-
-    This cuts the lineage, and gives the planner the true size to choose joins by.
-    """
-    location = scratch_location(rows.sparkSession, "rows")
-    rows.write.options(**NO_SUCCESS_MARKER).parquet(location)
-    return (into or rows.sparkSession).read.schema(rows.schema).parquet(literal_glob(location))
-
-
 def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
-    with _lock:
+    with _run_folders_lock:
         if shared not in _run_folders:
-            folder = OwnFolder(spark, f"{shared}/playmart-{uuid.uuid4().hex}")
+            folder = Folder.at(spark, shared).new_subfolder("playmart")
             folder.remove_at_exit()
             _run_folders[shared] = str(folder)
     return _run_folders[shared]

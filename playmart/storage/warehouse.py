@@ -11,6 +11,7 @@ takes one writer at a time.
 
 from __future__ import annotations
 
+import atexit
 import logging
 import re
 import uuid
@@ -65,12 +66,12 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         if not _DATABASE_NAME.fullmatch(database):
             raise ValueError(f"a database name is letters, digits and underscores: {database!r}")
-        wanted = str(Folder(spark, location)) if location else None
+        wanted = str(Folder.at(spark, location)) if location else None
         place = f"LOCATION {_quoted(wanted)}" if wanted else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {place}")
         self.spark = spark
         self.database = database
-        self.root = Folder(spark, unquote(spark.catalog.getDatabase(database).locationUri))
+        self.root = Folder.at(spark, unquote(spark.catalog.getDatabase(database).locationUri))
         if wanted not in (None, str(self.root)):
             raise ValueError(f"database {database} already lies in {self.root}")
         self._opened: dict[Table, Folder] = {}
@@ -83,6 +84,7 @@ class Warehouse:
         """A database for trial runs that lasts as long as the application, holding ``contents``."""
         name = f"playmart_{uuid.uuid4().hex}"
         warehouse = cls(spark, name, scratch_location(spark, "warehouse"))
+        atexit.register(_drop_database, spark, name)
         side_by_side(spark, lambda copy: warehouse.replace(*copy), (contents or {}).items())
         return warehouse
 
@@ -95,9 +97,12 @@ class Warehouse:
         self._folder(table)
 
     def drop(self, table: Table) -> None:
-        """Drop the table with its rows, if it exists."""
+        """Drop the table with its rows, if it exists.
+
+        Spark removes the files of a table that its catalog knows. Without a metastore, an earlier
+        run's files stay behind as a replaced version.
+        """
         if self._version(table).exists():
-            self._register(table, self._version(table))
             # An empty newest version keeps replaced rows from coming back with the table's name.
             self._version(table, ahead=1).create()
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
@@ -153,12 +158,12 @@ class Warehouse:
             self._publish(draft / "valid=true", table, load)
         return self.read_loads(table, load)
 
-    def set_aside(self, table: Table, rows: DataFrame, load: str | None = None) -> None:
+    def set_aside(self, table: Table, rows: DataFrame) -> None:
         """Add rows that carry a ``reason`` to the table's rejects."""
         rejects = rejects_of(table)
         with self._draft() as draft:
             _write(rows.select(conformed(rejects, rows)), draft / "rejects")
-            self._publish(draft / "rejects", rejects, load or new_load_name())
+            self._publish(draft / "rejects", rejects, new_load_name())
 
     def replace(self, table: Table, rows: DataFrame, load: str | None = None) -> DataFrame:
         """Make ``rows``, which may be read from the table itself, its whole content.
@@ -169,12 +174,12 @@ class Warehouse:
         """
         if load and self.has_load(table, load):
             return self.read(table)
-        self._refuse_foreign(table)
+        self._refuse_mismatch(table)
         content = rows.select(_file_columns(table, rows))
         if table.sort_key:
             content = content.sortWithinPartitions(*table.sort_key)
         with self._draft() as draft:
-            version = OwnFolder(self.spark, str(draft / "version"))
+            version = draft.new_subfolder("version")
             _write(content, version / (load or new_load_name()))
             for done in () if load else self._version(table).names():
                 (version / done).create()
@@ -211,7 +216,7 @@ class Warehouse:
 
     @contextmanager
     def _draft(self) -> Iterator[Folder]:
-        draft = OwnFolder(self.spark, f"{self.root}/unpublished.drafts/{uuid.uuid4().hex}")
+        draft = self.root.new_subfolder("draft")
         try:
             yield draft
         finally:
@@ -236,10 +241,8 @@ class Warehouse:
 
     def _folder(self, table: Table) -> Folder:
         if table not in self._opened:
-            self._refuse_foreign(table)
+            self._refuse_mismatch(table)
             version = self._version(table)
-            if version.names():
-                self._refuse_other_types(table, version)
             version.create()
             self._register(table, version)
         return self._opened[table]
@@ -261,22 +264,31 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
         self._opened[table] = version
 
-    def _refuse_foreign(self, table: Table) -> None:
-        name = self.name_of(table)
-        if not self._version(table).exists() and self.spark.catalog.tableExists(name):
+    def _refuse_mismatch(self, table: Table) -> None:
+        """Refuse to work on a table that exists, but not as declared."""
+        name, version = self.name_of(table), self._version(table)
+        if not self.spark.catalog.tableExists(name):
+            stored = self._types_in_files(version) if version.names() else {}
+        elif version.exists():
+            stored = dict(self.spark.table(name).dtypes)
+        else:
             raise ValueError(f"{name} was not created as a warehouse table; drop it first")
+        for column in table.schema:
+            if stored.get(column.name) not in (None, column.dataType.simpleString()):
+                raise ValueError(f"{name} already stores {column.name} as {stored[column.name]}")
 
-    def _refuse_other_types(self, table: Table, version: Folder) -> None:
+    def _types_in_files(self, version: Folder) -> dict[str, str]:
         try:
-            stored = self._reader().parquet(literal_glob(version)).schema
+            return dict(self._reader().parquet(literal_glob(version)).dtypes)
         except AnalysisException as error:
             if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return
+                return {}
             raise
-        for column in stored:
-            if column.name in table.columns and column != table.schema[column.name]:
-                found = column.dataType.simpleString()
-                raise ValueError(f"{table.name} already stores {column.name} as {found}")
+
+
+def _drop_database(spark: SparkSession, name: str) -> None:
+    if spark.sparkContext._jsc is not None:
+        spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")
 
 
 def _quoted(value: object) -> str:

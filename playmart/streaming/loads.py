@@ -9,6 +9,7 @@ from playmart.matching.exact import dimensions_for
 from playmart.operators.keys import KeySequence
 from playmart.plans import dimensions, facts, staging
 from playmart.schemas import SONGPLAYS
+from playmart.sources.json_paths import PathList
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.batches import start_loads
 
@@ -19,7 +20,7 @@ _PLAY_COLUMNS = ["ts", "user_id", "level", "session_id", "location", "user_agent
 def stage_logs(
     warehouse: Warehouse,
     records: DataFrame,
-    paths: staging.Paths,
+    paths: PathList,
     *,
     decimals: int = 0,
     interval: str | None = None,

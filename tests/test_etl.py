@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from playmart.storage.folders import Folder
 from playmart.storage.warehouse import LoadRefused, Warehouse
 from tests.small_delivery import EVENTS, LATER_EVENTS, LOG_PATHS, T0, log_text, write_delivery
 from tests.small_delivery import SONGS as SONG_RECORDS
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, export, write_files
 
 FIRST_RUN = [11, 7, 5, 6, 4, 9, 5]
 
@@ -84,11 +85,25 @@ def test_a_rebuild_with_fractions_matches_on_exact_durations(warehouse, tmp_path
     assert_rows(warehouse.read(ARTISTS).where("name = 'Ann'").select("latitude"), [(59.91,)])
 
 
-@pytest.mark.parametrize(("skip_stored_plays", "plays"), [(False, 11), (True, 6)])
-def test_a_second_delivery_adds_only_new_keys(warehouse, tmp_path, skip_stored_plays, plays):
+def test_a_packed_delivery_loads_like_its_files(warehouse, tmp_path):
+    files = write_delivery(tmp_path)
+    songs = [(path.name, path.read_text()) for path in Path(files.song_folder).rglob("*.json")]
+    lines = [("log", n, line) for n, line in enumerate(log_text(EVENTS).splitlines(), start=1)]
+    folder = export(tmp_path / "packed", {schemas.LOG_LINES: lines, schemas.SONG_FILES: songs})
+    tables = (f"{folder}/log_lines.parquet", f"{folder}/song_files.parquet")
+    etl.rebuild(warehouse, etl.Delivery(*tables, LOG_PATHS, packed=True))
+    assert counts(warehouse) == FIRST_RUN
+
+
+@pytest.mark.parametrize(
+    ("options", "plays"),
+    [({}, 11), ({"skip_stored_plays": True}, 6), ({"new_rows_only": True}, 6)],
+    ids=["all staged rows", "skipping stored plays", "new rows only"],
+)
+def test_a_second_delivery_adds_only_new_keys(warehouse, tmp_path, options, plays):
     etl.rebuild(warehouse, write_delivery(tmp_path / "first"))
     second = write_delivery(tmp_path / "second", LATER_EVENTS, [])
-    etl.load_delivery(warehouse, second, LoadOptions(skip_stored_plays=skip_stored_plays))
+    etl.load_delivery(warehouse, second, LoadOptions(**options))
 
     assert counts(warehouse) == [13, 7, 6, 6, 4, 11, plays]
     assert_rows(warehouse.read(USERS).where("user_id = '1'").select("level"), [("paid",)])

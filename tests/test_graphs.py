@@ -110,7 +110,15 @@ def test_similar_listeners_are_true_pairs_and_nearly_all_of_them(spark, source):
     assert len(expected) - len(found) <= math.ceil(0.02 * len(expected))
 
 
-def test_equal_sets_and_sets_at_the_threshold_are_found(spark):
+def test_sets_that_share_only_popular_elements_are_not_all_paired(spark):
+    own = "if(id % 11 < 5, id % 11, if(id div 11 = 1, id - 11, id))"
+    elements = spark.range(11 * 20_000).selectExpr("id div 11 AS `set`", f"{own} AS element")
+    assert_rows(similar_sets(elements, 0.5), [(0, 1, 11, 1.0)])
+
+
+@pytest.mark.parametrize("block_members", [1, 200], ids=["large buckets", "small buckets"])
+def test_equal_sets_and_sets_at_the_threshold_are_found(spark, monkeypatch, block_members):
+    monkeypatch.setattr(pairs, "BLOCK_MEMBERS", block_members)
     sets = defaultdict(set)
     for n in range(200):
         sets[f"a{n}"] = set(range(100 * n, 100 * n + 15))

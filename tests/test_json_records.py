@@ -1,17 +1,20 @@
 """Typed JSON parsing. The broken records are deliberately corrupted and made up for the tests."""
 
+import json
+import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from playmart.plans import staging
 from playmart.schemas import BIGINT, INT, TEXT, schema_of
 from playmart.sources import sql
 from playmart.sources.json_paths import parse_path, paths_by_name, top_level_path
-from playmart.sources.json_records import parse_records
+from playmart.sources.json_records import parse_records, top_level_entries
 from playmart.sources.tables import Tables
-from tests.support import assert_matches_sql, frame
+from tests.support import assert_matches_sql, assert_rows, frame
 
 SCHEMA = schema_of(name=TEXT, item=INT, length=DecimalType(18, 0), ts=BIGINT)
 
@@ -78,6 +81,30 @@ def test_anything_but_a_complete_object_is_malformed(spark):
     assert [(rows[t].reason, rows[t].column_name) for t in texts] == [("malformed", None)] * 11
 
 
+def test_randomly_corrupted_records_are_judged_as_a_strict_parser_judges_them(spark):
+    draw = random.Random(1)
+    whole = '{"name": "a\\u00e9", "item": -12, "length": 2.5e1, "x": {"y": [true, null], "z": "w"}}'
+    texts = set()
+    for _ in range(4_000):
+        at = draw.randrange(len(whole) - 1)
+        junk = "".join(draw.choices('{}[]",:\\ \t0.e-+ntN\'/', k=draw.randrange(3)))
+        texts.add(whole[:at] + junk + whole[at + draw.randrange(3) :])
+
+    def keys(text):
+        """The keys of the object that the text starts with, or None."""
+        try:
+            value, _ = json.JSONDecoder().raw_decode(text.lstrip())
+        except ValueError:
+            return None
+        return list(value) if isinstance(value, dict) else None
+
+    rows = parsed(spark, texts)
+    assert {t for t in texts if rows[t].reason == "malformed"} == {t for t in texts if keys(t) is None}
+    records = frame(spark, "raw_text string", zip(texts))
+    found = records.select("raw_text", F.map_keys(top_level_entries(F.col("raw_text"))))
+    assert_rows(found, [(text, keys(text)) for text in texts])
+
+
 def test_blank_records_are_skipped(spark):
     assert parsed(spark, ["", " ", "\t\r\n"]) == {}
 

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.operators.day_spans import DaySpans
 from playmart.schemas import INT, TEXT, TIME, USERS, Table, rejects_of, schema_of
-from playmart.storage.folders import OwnFolder
 from playmart.storage.scratch import materialize, shared_folder
 from playmart.storage.warehouse import LoadRefused, Warehouse
 from tests.support import assert_rows, frame
@@ -98,10 +97,19 @@ def test_replacing_removes_only_old_versions_of_the_same_run(spark, warehouse):
 def test_dropping_removes_the_rows_and_no_replaced_rows_return(spark, warehouse):
     warehouse.append(USERS, users(spark, ANN))
     files = warehouse.replace(USERS, users(spark, BO)).inputFiles()
+    warehouse.drop(USERS)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert_rows(reopened(warehouse).read(USERS), [])
+
+
+def test_dropping_a_table_that_the_catalog_never_knew_empties_it_but_removes_no_file(
+    spark, warehouse
+):
+    files = warehouse.append(USERS, users(spark, ANN)).inputFiles()
     later_run = reopened(warehouse)
     later_run.drop(USERS)
-    assert not any(Path(file.removeprefix("file:")).exists() for file in files)
     assert_rows(later_run.read(USERS), [])
+    assert all(Path(file.removeprefix("file:")).exists() for file in files)
 
 
 def test_partitions_are_replaced_and_dropped_one_by_one(spark, warehouse):
@@ -146,6 +154,9 @@ def test_a_table_keeps_its_number_of_decimals(spark, warehouse):
     warehouse.append(schemas.STAGING_SONGS, frame(spark, schemas.STAGING_SONGS, [{"year": 1}]))
     with pytest.raises(ValueError, match=r"decimal\(18,0\)"):
         reopened(warehouse).read(schemas.staging_songs(decimals=5))
+    warehouse.create(schemas.STAGING_EVENTS)
+    with pytest.raises(ValueError, match=r"decimal\(18,0\)"):
+        warehouse.read(schemas.staging_events(decimals=5))
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):
@@ -159,8 +170,3 @@ def test_a_cluster_never_falls_back_to_a_machine_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        OwnFolder(spark, str(tmp_path))
