@@ -153,7 +153,7 @@ def ambiguous_song_keys(events: DataFrame, songs: DataFrame, artists: DataFrame)
     """
     sound = ["title", "duration"]
     names = artist_names(artists)
-    recordings = songs.select("song_id", "artist_id", *sound).dropna(subset=["artist_id"]).distinct()
+    recordings = songs.select("song_id", "artist_id", *sound).distinct()
     shared = recordings.groupBy(*sound).count().where("count > 1").drop("count")
     name_counts = names.groupBy("artist_id").agg(F.count("*").alias("names"))
     suspects = materialize(

@@ -78,7 +78,7 @@ def _move_nodes(graph: DataFrame, sweeps: int, size_penalty: float) -> DataFrame
     # A loop without weight makes a node's own community one of its options.
     loops = degrees.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("weight"))
     arcs = materialize(lookup(graph.where("node != neighbour").union(loops), degrees, "node"))
-    state = arcs.where("node = neighbour").select("node", "degree", F.col("node").alias("community"))
+    state = arcs.where("node = neighbour").selectExpr("node", "degree", "node AS community")
     for sweep in range(sweeps):
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
         homes = state.select(F.col("node").alias("neighbour"), "community")

@@ -1,4 +1,4 @@
-"""Joining a huge table to a much smaller one while shuffling as little of the huge one as can be."""
+"""Joining a huge, skewed table to a much smaller one, moving as little of it as possible."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from playmart.storage.scratch import materialize
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_POPULAR_KEYS = 250_000
 
+# This many of the hottest keys are each spread over this many join keys.
 SALTED_KEYS = 100
 SALTS = 256
 

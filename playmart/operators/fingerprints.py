@@ -14,7 +14,8 @@ def fingerprinted(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns ``keep``, and 128 bits that stand for the values of all other columns."""
     # The hash skips nulls, so without the flags a value could move to the next column unnoticed.
     others = [part for c in rows.columns if c not in keep for part in (F.isnull(c), F.col(c))]
-    return rows.select(*keep, *(F.xxhash64(F.lit(half), *others).alias(half) for half in FINGERPRINT))
+    halves = [F.xxhash64(F.lit(name), *others).alias(name) for name in FINGERPRINT]
+    return rows.select(*keep, *halves)
 
 
 def once_per_distinct_row(rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -35,6 +35,9 @@ def lookup(
     Nothing is forced to broadcast: Spark does that by itself when it measures a side as small.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    types, other_types = dict(rows.dtypes), dict(other.dtypes)
+    if any(types[key] != other_types[key] for key in keys):
+        raise TypeError(f"equal keys hash alike only if both sides give {keys} the same types")
     route = F.hash(*keys)
     joined = rows.withColumn("_route", route).join(
         other.withColumn("_route", route), [*keys, "_route"], how

@@ -55,9 +55,9 @@ def best_matches(
         "query", "vector", F.explode("cells").alias("cell")
     )
 
-    tile_counts = F.broadcast(_tile_counts(placed, "item").join(_tile_counts(probes, "query"), "cell"))
-    tiled_items = _with_own_tile(placed.join(tile_counts, "cell"), "item")
-    tiled_queries = _with_every_tile(_with_own_tile(probes.join(tile_counts, "cell"), "query"), "item")
+    tiles = F.broadcast(_tile_counts(placed, "item").join(_tile_counts(probes, "query"), "cell"))
+    tiled_items = _with_own_tile(placed.join(tiles, "cell"), "item")
+    tiled_queries = _with_every_tile(_with_own_tile(probes.join(tiles, "cell"), "query"), "item")
     barred = (
         lookup(excluded, tiled_items.select("item", "cell", "item_tile"), "item", "inner")
         .groupBy("query", "cell", "item_tile")

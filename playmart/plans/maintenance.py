@@ -44,7 +44,7 @@ def restore_missing_parents(
 
     Instants get their calendar fields. Users, songs and artists are taken from valid staged rows
     where there are any, and otherwise get a placeholder that holds only the key. Returns one row
-    per restored key, with the rows added for it and whether they are ``described`` or a placeholder.
+    per restored key, with the rows added for it and whether they are ``described`` or just a key.
     """
     plays = warehouse.read(SONGPLAYS)
     staged = {

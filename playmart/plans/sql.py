@@ -179,7 +179,12 @@ RESTORED_PARENTS = " UNION ALL ".join(
     for table, key, staged, details in (
         ("dim_users", "user_id", NEW_USERS, "first_name, last_name, gender, level"),
         ("dim_songs", "song_id", NEW_SONGS, "title, artist_id, year::TEXT, duration::TEXT"),
-        ("dim_artists", "artist_id", NEW_ARTISTS, "name, location, latitude::TEXT, longitude::TEXT"),
+        (
+            "dim_artists",
+            "artist_id",
+            NEW_ARTISTS,
+            "name, location, latitude::TEXT, longitude::TEXT",
+        ),
     )
 ) + (
     """

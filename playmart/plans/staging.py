@@ -127,7 +127,9 @@ def staged_file_summary(events_by_month: DataFrame) -> DataFrame:
     )
 
 
-def _parse_once(warehouse: Warehouse, table: Table, records: DataFrame, paths: PathList) -> DataFrame:
+def _parse_once(
+    warehouse: Warehouse, table: Table, records: DataFrame, paths: PathList
+) -> DataFrame:
     """Parsed log lines that can be read several times. The bad ones are also kept as rejects."""
     parsed = parse_records(records, STAGING_EVENTS.schema, paths)
     is_bad = F.isnotnull("reason")

@@ -86,7 +86,7 @@ def account_staged_events(spark: SparkSession, source: str) -> DataFrame:
 
 
 def audit_stale_dimensions(spark: SparkSession, source: str) -> DataFrame:
-    """Find the staged values of stored users, songs and artists that no load will ever take over."""
+    """Find the staged values of stored users, songs and artists that no load takes over."""
     tables = Tables(spark, source)
     staged_rows = {
         USERS: dimensions.build_users(tables.events),

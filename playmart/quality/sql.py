@@ -114,7 +114,8 @@ HAVING missing_items > 0 OR surplus_rows > 0
 """
 
 DAILY_VOLUMES = f"""
-SELECT day, events, if(count(*) OVER earlier = 7, median(events) OVER earlier, NULL) AS usual_events,
+SELECT day, events,
+       if(count(*) OVER earlier = 7, median(events) OVER earlier, NULL) AS usual_events,
        CASE WHEN events * 2 < usual_events THEN 'low' WHEN events > usual_events * 2 THEN 'high'
             WHEN usual_events IS NOT NULL THEN 'usual' END AS verdict,
        (day - max(day) OVER earlier - 1)::INT AS silent_days_before

@@ -36,7 +36,8 @@ WHERE rank <= 100
 WEEKLY_ARTIST_CHART = """
 WITH ranked AS (
     SELECT week_start, artist_id,
-           (row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, artist_id))::INT AS rank,
+           (row_number() OVER (PARTITION BY week_start ORDER BY plays DESC, artist_id))::INT
+               AS rank,
            plays
     FROM (SELECT date_trunc('week', start_time)::DATE AS week_start, artist_id, count(*) AS plays
           FROM songplays GROUP BY ALL)

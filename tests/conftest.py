@@ -11,6 +11,9 @@ from playmart.storage.warehouse import Warehouse
 from tests.odd_tables import odd_tables
 from tests.support import export, sample_folder
 
+# The tests run thousands of tiny jobs, which never repay the optimizing compiler's work.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 settings.register_profile(
     "spark",
     max_examples=6,
@@ -30,7 +33,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("databases")),
         },

@@ -1,4 +1,4 @@
-"""A small warehouse full of awkward rows. Every name, id and broken record is made up for the tests.
+"""A small warehouse full of awkward rows. Its names, ids and broken records are made up for tests.
 
 Values are drawn from short lists, so that ties, repeats and near misses are common.
 """
@@ -46,7 +46,8 @@ class _Draw(random.Random):
     def usual_ms(self) -> int:
         day = self.choice([NEW_YEAR_MS + n * DAY_MS for n in (0, 0, 0, 1, 2, 7, 9, 28, 40)])
         start = self.choice([day] * 8 + [CLOCK_CHANGE_MS, -HOUR_MS])
-        return start + self.choice([0, 1, 30, 60, 61, 90]) * MINUTE_MS + self.choice([0, 0, 1, 50_000])
+        minutes = self.choice([0, 1, 30, 60, 61, 90])
+        return start + minutes * MINUTE_MS + self.choice([0, 0, 1, 50_000])
 
     def any_ms(self) -> int | None:
         extremes = [0, FIRST_MS - 1, FIRST_MS + 2 * DAY_MS, LAST_MS, LAST_MS + 1]
@@ -162,7 +163,8 @@ def _song_files(draw: _Draw) -> list[tuple]:
     files = []
     for n in range(70):
         record = {**_staged_song(draw), "release": draw.of(releases, nulls=0.3)}
-        files.append((f"song_data/A/{n % 3}/C/TR{n}.json", _as_json(draw, record, draw.of([2], 0.5))))
+        content = _as_json(draw, record, indent=draw.of([2], nulls=0.5))
+        files.append((f"song_data/A/{n % 3}/C/TR{n}.json", content))
     return files
 
 

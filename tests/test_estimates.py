@@ -90,5 +90,5 @@ def test_heavy_songs_are_all_found_with_their_counts(spark, source):
 
 def test_a_song_exactly_at_the_share_is_found_among_many_that_play_once(spark):
     song = F.when(F.col("id") % 500 == 0, "heavy").otherwise(F.col("id").cast("string"))
-    events = spark.range(0, 100_000, 1, 7).select(F.lit("Ann").alias("artist_name"), song.alias("song"))
+    events = spark.range(0, 100_000, 1, 7).withColumns({"artist_name": F.lit("Ann"), "song": song})
     assert_rows(estimates.heavy_songs(events), [("Ann", "heavy", 200, 100_000)])

@@ -253,7 +253,10 @@ def test_reloading_a_month_replaces_it_and_rewrites_no_other(warehouse, tmp_path
     summary = staging.staged_file_summary(warehouse.read(staging.EVENTS_BY_MONTH))
     assert_rows(
         summary,
-        [("2018/10/a", 1, 2, 1, T0 + 123, T0 + 123), ("2018/11/b", 2, 2, 2, T0 + 480_000, T0 + 540_000)],
+        [
+            ("2018/10/a", 1, 2, 1, T0 + 123, T0 + 123),
+            ("2018/11/b", 2, 2, 2, T0 + 480_000, T0 + 540_000),
+        ],
     )
     assert files_of("2018/10/") == october_files
 

@@ -29,9 +29,8 @@ def test_a_prefix_reads_only_its_subfolder(spark, tmp_path):
 
 def test_compressed_logs_are_read(spark, tmp_path):
     (tmp_path / "a.json.gz").write_bytes(gzip.compress(b"one\ntwo\n"))
-    assert_rows(
-        read_numbered_lines(spark, str(tmp_path)), [("a.json.gz", 1, "one"), ("a.json.gz", 2, "two")]
-    )
+    records = read_numbered_lines(spark, str(tmp_path))
+    assert_rows(records, [("a.json.gz", 1, "one"), ("a.json.gz", 2, "two")])
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

@@ -99,7 +99,8 @@ def test_randomly_corrupted_records_are_judged_as_a_strict_parser_judges_them(sp
         return list(value) if isinstance(value, dict) else None
 
     rows = parsed(spark, texts)
-    assert {t for t in texts if rows[t].reason == "malformed"} == {t for t in texts if keys(t) is None}
+    malformed = {text for text in texts if rows[text].reason == "malformed"}
+    assert malformed == {text for text in texts if keys(text) is None}
     records = frame(spark, "raw_text string", zip(texts))
     found = records.select("raw_text", F.map_keys(top_level_entries(F.col("raw_text"))))
     assert_rows(found, [(text, keys(text)) for text in texts])

@@ -77,7 +77,7 @@ def test_similar_songs_foretell_which_songs_share_later_sessions(spark, large_sa
     """
     later = [(a, b) for a, b in run_sql(together, large_sample)[1] if {a, b} <= similar.keys()]
     by_chance = 10 / len(similar)
-    assert np.mean([b in similar[a] for a, b in later]) > 5 * by_chance
+    assert np.mean([b in similar[a] for a, b in later]) > 15 * by_chance
 
 
 def test_searching_all_cells_in_small_tiles_equals_brute_force(spark, monkeypatch):
@@ -194,16 +194,16 @@ def test_every_song_gets_an_estimate_that_no_held_out_year_affects(spark, odd):
         FROM dim_songs GROUP BY song_id
     """
     result = queries.estimate_release_years(spark, odd)
-    assert_rows(result.dropna(subset=["estimated_year"]).drop("estimated_year"), run_sql(known, odd)[1])
+    estimated = result.dropna(subset=["estimated_year"]).drop("estimated_year")
+    assert_rows(estimated, run_sql(known, odd)[1])
 
     hold_out = F.col("song_id").rlike("[012]$")
     altered = Tables(spark, odd).songs.withColumn(
         "year", F.when(hold_out, 1234).otherwise(F.col("year"))
     )
     again = release_years.estimate_release_years(altered, hold_out)
-    assert_rows(
-        again.select("song_id", "estimated_year"), rows_of(result.select("song_id", "estimated_year"))
-    )
+    estimates = ["song_id", "estimated_year"]
+    assert_rows(again.select(estimates), rows_of(result.select(estimates)))
 
 
 def test_there_is_no_estimate_without_a_known_year(spark):

@@ -21,6 +21,11 @@ def event(artist_name, song, length):
     return {"artist_name": artist_name, "song": song, "length": Decimal(length)}
 
 
+def tolerant_matches(spark, events, songs, artists):
+    tables = ((STAGING_EVENTS, events), (SONGS, songs), (ARTISTS, artists))
+    return tolerant.tolerant_matches(*(frame(spark, table, rows) for table, rows in tables))
+
+
 def test_one_edit_at_any_position_of_any_title_is_found(spark):
     titles = ["abcdéfghijk"[:size] for size in range(12)]
     songs = [(f"SO-{title}", title, title, None, 100.0) for title in titles]
@@ -28,9 +33,7 @@ def test_one_edit_at_any_position_of_any_title_is_found(spark):
     near = [(f"by-{t}", played, f"SO-{t}") for t in titles for played in single_edits(t)]
     far = [(f"by-{title}", f"x{title}y", None) for title in titles]
     events = [event(name, played, 100) for name, played, _ in near + far]
-    matches = tolerant.tolerant_matches(
-        frame(spark, STAGING_EVENTS, events), frame(spark, SONGS, songs), frame(spark, ARTISTS, artists)
-    )
+    matches = tolerant_matches(spark, events, songs, artists)
     assert_rows(
         matches.select("artist_name", "song", "song_id", "title_edits"), [(*m, 1) for m in near]
     )
@@ -41,9 +44,7 @@ def test_a_length_two_seconds_off_is_found_at_any_duration(spark):
     songs = [(f"SO{d}", "Alpha", f"AR{d}", None, float(d)) for d in durations]
     artists = [{"artist_id": f"AR{d}", "name": f" CAFÉ {d}"} for d in durations]
     events = [event(f"café {d}", "alpha ", d + off) for d in durations for off in range(-3, 4)]
-    matches = tolerant.tolerant_matches(
-        frame(spark, STAGING_EVENTS, events), frame(spark, SONGS, songs), frame(spark, ARTISTS, artists)
-    )
+    matches = tolerant_matches(spark, events, songs, artists)
     assert_rows(
         matches.select("song_id", "title_edits", "seconds_off"),
         [(f"SO{d}", 0, float(abs(off))) for d in durations for off in range(-2, 3)],
@@ -68,4 +69,5 @@ def test_a_catch_all_artist_is_not_listed_under_every_name_for_every_song(spark)
     songs = frame(spark, SONGS, [(f"SO{n}", f"title {n}", "AR", None, 9.0) for n in range(500)])
     artists = frame(spark, ARTISTS, [{"artist_id": "AR", "name": f"name {n}"} for n in range(500)])
     events = frame(spark, STAGING_EVENTS, [event("name 1", "title 2", 9), event("x", "title 3", 9)])
-    assert_rows(exact.song_catalog(songs, artists, events), [("name 1", "title 2", 9.0, "SO2", "AR")])
+    catalog = exact.song_catalog(songs, artists, events)
+    assert_rows(catalog, [("name 1", "title 2", 9.0, "SO2", "AR")])

@@ -59,6 +59,11 @@ def test_lookup_equals_a_plain_join(spark, how):
     assert_rows(joins.lookup(rows, other, "k", how), rows_of(rows.join(other, "k", how)))
 
 
+def test_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError):
+        joins.lookup(frame(spark, "k int", [(1,)]), frame(spark, "k bigint", [(1,)]), "k")
+
+
 def test_narrowing_keeps_every_partner_and_gives_way_for_a_large_batch(spark):
     stored = frame(spark, "k string", [("a",), ("a",), (None,), ("b",)])
     batch = frame(spark, "k string", [("a",), ("a",), (None,)])
@@ -127,7 +132,8 @@ def test_surrogate_keys_stay_unique_over_several_loads(spark, stored_ids):
 
 
 def test_a_load_with_many_tasks_uses_up_few_keys(spark):
-    numbered = KeySequence("key").number(spark.range(0, 200, 1, 100), frame(spark, "key bigint", []))
+    nothing_stored = frame(spark, "key bigint", [])
+    numbered = KeySequence("key").number(spark.range(0, 200, 1, 100), nothing_stored)
     assert numbered.agg(F.max("key")).first()[0] < 2**21
 
 
