@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
 from playmart.operators.sequences import with_running_total
+from playmart.session import task_count
 from playmart.storage.scratch import enable_checkpoints, materialize
 
 _SIDES = ("query", "item")
-_ENTRIES_PER_BLOCK = 5_000_000
 
 
 def factorize(
@@ -38,7 +38,7 @@ def factorize(
     numbered = entries
     for side in _SIDES:
         numbered = lookup(numbered, numbers[side].toDF(side, f"{side}_no"), side, "inner")
-    blocks = max(size // _ENTRIES_PER_BLOCK, min(spark.sparkContext.defaultParallelism, 4))
+    blocks = task_count(spark, size, fewest_per_task=50_000, most_per_task=5_000_000)
     enable_checkpoints(spark)
     model = ALS(
         userCol="query_no",

@@ -68,9 +68,7 @@ def _confirmed_by_name(
 
 def song_catalog(songs: DataFrame, artists: DataFrame, events: DataFrame) -> DataFrame:
     """The distinct ``song_id`` and ``artist_id`` for every song key that events can match."""
-    recordings = songs.select("song_id", "artist_id", "title", "duration").dropna(
-        subset=["artist_id", "title"]
-    )
+    recordings = songs.select("song_id", "artist_id", "title", "duration").distinct()
     listed = under_artist_names(
         recordings, artist_names(artists), with_song_key(events), ["title", "duration"]
     )
@@ -120,18 +118,20 @@ def daily_match_counts(events: DataFrame, songs: DataFrame, artists: DataFrame)
 
 def unmatched_songs(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """The played songs without a match, each with the first thing that the catalog lacks for it."""
-    plays = events.where(F.isnotnull("song"))
-    played = plays.groupBy("artist_name", "song", "length").agg(
-        F.count("*").alias("events"), listeners().alias("users")
-    )
+    plays = with_song_key(events.where(F.isnotnull("song")))
     names = artist_names(artists)
-    listed = under_artist_names(
-        songs.select("artist_id", "title", "duration"), names, with_song_key(plays), ["title"]
+    recordings = songs.select("artist_id", "title", "duration").distinct()
+    listed = materialize(
+        under_artist_names(recordings, names, plays, ["title"]).select(SONG_KEY).distinct()
+    )
+    unmatched = (
+        enriched(plays, listed, SONG_KEY, "left_anti")
+        .groupBy("artist_name", "song", "length")
+        .agg(F.count("*").alias("events"), listeners().alias("users"))
     )
 
-    probed = with_song_key(played)
+    probed = with_song_key(unmatched)
     for flag, known, key in (
-        ("has_match", listed, SONG_KEY),
         ("has_title", listed, ["artist_name", "title"]),
         ("has_artist", names, ["artist_name"]),
     ):
@@ -142,7 +142,7 @@ def unmatched_songs(events: DataFrame, songs: DataFrame, artists: DataFrame) ->
         .when(F.isnull("has_title"), "unknown_title")
         .otherwise("other_duration")
     )
-    return probed.where(F.isnull("has_match")).select(*played.columns, reason.alias("reason"))
+    return probed.select(*unmatched.columns, reason.alias("reason"))
 
 
 def ambiguous_song_keys(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
@@ -169,7 +169,8 @@ def ambiguous_song_keys(events: DataFrame, songs: DataFrame, artists: DataFrame)
         .agg(F.sort_array(F.collect_set("song_id")).alias("song_ids"))
         .where(F.size("song_ids") > 1)
     )
-    hits = with_song_key(events).groupBy(*SONG_KEY).count()
+    alike = enriched(with_song_key(events), suspects.select(sound).distinct(), sound, "inner")
+    hits = alike.groupBy(*SONG_KEY).count()
     return lookup(ambiguous, hits, SONG_KEY).select(
         *SONG_KEY,
         F.size("song_ids").cast("bigint").alias("song_count"),

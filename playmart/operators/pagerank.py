@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
+from playmart.session import task_count
 from playmart.storage.scratch import materialize
 
 LINKS_PER_PART = 20_000
 
-_LINKS_PER_TASK = 1_000_000
 _STEPS_PER_JOB = 10
 
 
@@ -79,11 +79,11 @@ def _fixed_plan_session(spark: SparkSession, links: int) -> SparkSession:
 
     Every step has the same, known size, so planning each anew at run time would only cost time.
     """
-    busy_cores = min(spark.sparkContext.defaultParallelism, 2 + links // LINKS_PER_PART)
+    tasks = task_count(spark, links, fewest_per_task=20_000, most_per_task=1_000_000)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.codegen.useIdInClassName", False)
-    session.conf.set("spark.sql.shuffle.partitions", max(busy_cores, links // _LINKS_PER_TASK))
+    session.conf.set("spark.sql.shuffle.partitions", tasks)
     return session
 
 

@@ -78,13 +78,12 @@ def similar_sets(
 def _with_delegates(elements: DataFrame, min_size: int) -> DataFrame:
     """Each set with its size and the ``delegate`` that is searched in place of all equal sets.
 
-    Equal sets are known by their size and a 256-bit fingerprint that ignores order.
+    Equal sets are known by their size and a 128-bit fingerprint that ignores order.
     """
-    digest = F.sha2(F.col("element").cast("string"), 256)
-    words = [F.conv(F.substring(digest, at, 16), 16, -10).cast("bigint") for at in (1, 17, 33, 49)]
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "element")) for half in ("high", "low")]
     sets = (
         elements.groupBy("set")
-        .agg(F.count("*").alias("size"), F.array(*map(F.bit_xor, words)).alias("fingerprint"))
+        .agg(F.count("*").alias("size"), F.array(*halves).alias("fingerprint"))
         .where(F.col("size") >= min_size)
     )
     delegates = sets.groupBy("size", "fingerprint").agg(F.min("set").alias("delegate"))
@@ -116,9 +115,9 @@ def _buckets(sized_elements: DataFrame, banding: Banding) -> DataFrame:
 def _split_large(buckets: DataFrame, sized_elements: DataFrame, threshold: float) -> DataFrame:
     """Split the large buckets by their sets' rare elements, which parts no two similar sets.
 
-    A bucket grows large when many sets hold the same popular elements. But two similar sets share
-    so much that one shared element must be among the rarest of both: it cannot be that all of them
-    lie in the most popular ``threshold`` part of either set.
+    A bucket grows large when many sets hold the same popular elements. But what two similar sets
+    share is at least the ``threshold`` part of each. So with the rarest elements first, the first
+    shared one still has that part of either set from itself onwards, and only those need a look.
     """
     crowded = buckets.where(is_large()).select("group", F.col("member").alias("set"))
     if crowded.isEmpty():

@@ -1,4 +1,4 @@
-"""Creating a Spark session, and running independent jobs side by side in one."""
+"""Creating a Spark session, and sharing out its cores."""
 
 from __future__ import annotations
 
@@ -35,6 +35,12 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def task_count(spark: SparkSession, rows: int, fewest_per_task: int, most_per_task: int) -> int:
+    """The tasks for work of a known size: one per core if that is worth it, and more if needed."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, 2 + rows // fewest_per_task)
+    return max(busy_cores, rows // most_per_task)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
