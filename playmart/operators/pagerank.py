@@ -16,7 +16,7 @@ from playmart.storage.scratch import materialize
 
 LINKS_PER_PART = 20_000
 
-_STEPS_PER_JOB = 10
+_STEPS_PER_JOB = 8
 
 
 def pagerank(
@@ -36,29 +36,44 @@ def pagerank(
     key = ["node", "part"] if (most_parts or 1) > 1 else ["node"]
     session = _fixed_plan_session(nodes.sparkSession, size)
     links = materialize(links, into=session).repartition(*key).persist()
-
-    # Each job shrinks the error by this factor, so its change tells how much error is left.
-    shrink = damping**_STEPS_PER_JOB
-    error_left = F.abs(1 - F.col("earlier") / F.col("x")) * shrink / (1 - shrink)
-    scores = links.where("share IS NULL").select("node", "parts", F.lit(1.0).alias("x"))
-    converged = False
     try:
-        while not converged:
-            earlier = scores.select("node", F.col("x").alias("earlier"))
-            for _ in range(_STEPS_PER_JOB):
-                scores = _step(scores, links, key)
-            scores = materialize(scores)
-            converged = scores.join(earlier, "node").where(error_left > tolerance).isEmpty()
+        scores = _converged_scores(links, key, damping, tolerance)
     finally:
         links.unpersist()
     shares = scores.select("node", (F.col("x") / scores.agg(F.sum("x")).scalar()).alias("score"))
     return materialize(shares, into=nodes.sparkSession)
 
 
+def _converged_scores(
+    links: DataFrame, key: list[str], damping: float, tolerance: float
+) -> DataFrame:
+    # A job shrinks the error by about this factor or more, so its change tells what error is left.
+    shrink = damping**_STEPS_PER_JOB
+    error_left = F.max(F.abs(1 - F.col("earlier") / F.col("x"))) * shrink / (1 - shrink)
+    # In the solution the nodes keep, in total, just the 1 that each is given. Scaling the scores
+    # to that balance between jobs removes the slowest part of the error, and halves the steps.
+    to_balance = F.count("*") / F.sum(F.col("kept") * F.col("x"))
+
+    loops = links.where("share IS NULL")
+    scores = loops.select("node", "parts", "kept", F.lit(1.0).alias("x"))
+    scale = scores.agg(to_balance).first()[0] or 1.0
+    while True:
+        scores = scores.withColumn("x", F.col("x") * scale)
+        earlier = scores.select("node", F.col("x").alias("earlier"))
+        for _ in range(_STEPS_PER_JOB):
+            scores = _step(scores, links, key)
+        scores = materialize(scores)
+        compared = scores.join(earlier, "node").join(loops.select("node", "kept"), "node")
+        error, scale = compared.agg(error_left, to_balance).first()
+        if error is None or error <= tolerance:
+            return scores
+
+
 def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
     """The ``share`` that each edge passes on, and a loop without one that keeps each node listed.
 
     A node with very many edges has them in several ``parts``, which are joined in different tasks.
+    ``kept`` is the share that a node passes to none of its edges.
     """
     loops = nodes.select("node", "node", F.lit(None))
     arcs = edges.select("source", "target", "weight").union(loops).toDF("node", "target", "weight")
@@ -71,6 +86,7 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
         F.pmod(F.xxhash64("target"), F.col("parts")).alias("part"),
         "target",
         (damping * F.col("weight") / F.col("total")).alias("share"),
+        F.when(F.isnull("total"), 1.0).otherwise(1 - damping).alias("kept"),
     )
 
 
@@ -82,6 +98,7 @@ def _fixed_plan_session(spark: SparkSession, links: int) -> SparkSession:
     tasks = task_count(spark, links, fewest_per_task=20_000, most_per_task=1_000_000)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.codegen.useIdInClassName", False)
     session.conf.set("spark.sql.shuffle.partitions", tasks)
     return session

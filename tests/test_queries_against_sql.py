@@ -1,5 +1,7 @@
 """Every exact query gives the rows that DuckDB computes from an independent statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playmart.discovery import queries as discovery
@@ -12,7 +14,6 @@ from playmart.quality import queries as quality
 from playmart.quality import sql as quality_sql
 from playmart.reports import queries as reports
 from playmart.reports import sql as reports_sql
-from playmart.session import side_by_side
 from playmart.streaming import queries as streaming
 from playmart.streaming import sql as streaming_sql
 from tests.support import assert_matches_sql, assert_new_plays
@@ -78,6 +79,7 @@ EXACT = {
     discovery.artists_heard_together: discovery_sql.ARTIST_PAIRS,
 }
 
+# These are compared without their arbitrary ids, which must only be new.
 NEW_PLAYS = {
     plans.load_songplays: plans_sql.MATCHED_PLAYS,
     plans.load_unseen_songplays: plans_sql.UNSEEN_PLAYS,
@@ -86,17 +88,30 @@ NEW_PLAYS = {
 }
 
 
-@pytest.mark.parametrize("query", EXACT, ids=lambda query: query.__name__)
-def test_query_equals_its_sql(spark, query, sample, odd, empty):
-    def compare(source):
-        assert_matches_sql(query(spark, source), EXACT[query], source)
+def compare(spark, query, source):
+    result = query(spark, source)
+    if query in EXACT:
+        assert_matches_sql(result, EXACT[query], source)
+    else:
+        assert_new_plays(result, NEW_PLAYS[query], source, beside_stored=True)
 
-    side_by_side(spark, compare, [sample, odd, empty])
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """All selected comparisons, started together because each alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            compare, spark, case["query"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("query", NEW_PLAYS, ids=lambda query: query.__name__)
-def test_appended_plays_equal_their_sql_and_have_new_ids(spark, query, sample, odd, empty):
-    def compare(source):
-        assert_new_plays(query(spark, source), NEW_PLAYS[query], source, beside_stored=True)
 
-    side_by_side(spark, compare, [sample, odd, empty])
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("query", [*EXACT, *NEW_PLAYS], ids=lambda query: query.__name__)
+def test_query_equals_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
