@@ -86,6 +86,13 @@ def _import(options: argparse.Namespace) -> None:
     _print_row_counts(warehouse, options)
 
 
+def _views(options: argparse.Namespace) -> None:
+    """Create the views users, songs, artists and time over the dimensions."""
+    warehouse = _warehouse(options)
+    side_by_side(warehouse.spark, warehouse.create, schemas.DIMENSIONS)
+    maintenance.create_short_names(warehouse)
+
+
 def _stage_months(options: argparse.Namespace) -> None:
     """Stage month folders of logs, replacing what was staged from them before."""
     warehouse = _warehouse(options)
@@ -227,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild, target, place, logs, delivery)
     command("load", _load, target, place, logs, delivery)
     command("import", _import, target, place).add_argument("exports", help="the folder to read")
+    command("views", _views, target, place)
     months = command("stage-months", _stage_months, target, place, logs)
     months.add_argument("--prefix", default="", help="the subfolder to load, such as 2025/02")
     months.add_argument("--load-no", type=int, required=True, help="the number to mark rows with")

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.discovery.transitions import successions
-from playmart.functions.text import is_known_user
+from playmart.functions.listening import SESSION, in_sessions, is_known_user, play_counts
 from playmart.operators.communities import communities
 from playmart.operators.joins import lookup
 from playmart.operators.pairs import frequent_pairs
 from playmart.operators.set_similarity import similar_sets
-from playmart.reports.charts import play_counts
-from playmart.reports.sessions import SESSION, in_sessions
 from playmart.storage.scratch import materialize
 
 

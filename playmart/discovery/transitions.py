@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import epoch_hour
+from playmart.functions.listening import SESSION, in_sessions
 from playmart.operators.joins import lookup
 from playmart.operators.pagerank import pagerank
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import with_next
-from playmart.reports.sessions import SESSION, in_sessions
 from playmart.storage.scratch import materialize
 
 

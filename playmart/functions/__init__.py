@@ -1 +1 @@
-"""Column expressions shared by loads and reports. All of them run inside the JVM."""
+"""Expressions shared by loads and reports. All of them run inside the JVM."""

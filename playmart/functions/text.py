@@ -14,16 +14,6 @@ def non_empty(name: str) -> Column:
     return F.when(F.col(name) != "", F.col(name))
 
 
-def is_known_user() -> Column:
-    """Whether a row has a ``user_id``. Logged-out activity carries an empty one."""
-    return F.col("user_id") != ""
-
-
-def listeners() -> Column:
-    """Aggregate: the exact number of distinct known users."""
-    return F.count_distinct(non_empty("user_id"))
-
-
 def fold_case(text: Column | str) -> Column:
     """Text in lower case, without spaces at either end."""
     return F.trim(F.lower(text))

@@ -26,7 +26,7 @@ def factorize(
 
     ``entries`` has one positive ``weight`` per pair of ``query`` and ``item``, and is read several
     times. Training is alternating least squares (Hu, Koren and Volinsky, 2008), in which the
-    vectors of both sides stay distributed. The result does not depend on the order of the entries.
+    vectors of both sides stay distributed.
     """
     spark = entries.sparkSession
     size = entries.count()
@@ -53,7 +53,7 @@ def factorize(
         numItemBlocks=blocks,
         checkpointInterval=4,
         seed=1,
-    ).fit(materialize(numbered.select("query_no", "item_no", "weight").sort("query_no", "item_no")))
+    ).fit(materialize(numbered.select("query_no", "item_no", "weight")))
 
     def by_id(factors: DataFrame, side: str) -> DataFrame:
         named = factors.join(numbers[side].toDF(side, "id"), "id")

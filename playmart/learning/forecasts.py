@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import DAY_MS
-from playmart.functions.text import is_known_user
+from playmart.functions.listening import is_known_user
 from playmart.storage.scratch import materialize
 
 COUNTED_PAGES = ("Plans", "Advert", "Like", "Dislike", "Error", "Cancel")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.discovery.transitions import successions
-from playmart.functions.text import is_known_user
+from playmart.functions.listening import is_known_user
 from playmart.learning.factorization import factorize
 from playmart.operators.joins import lookup
 from playmart.operators.neighbours import best_matches

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.text import is_known_user
+from playmart.functions.listening import is_known_user
 from playmart.session import side_by_side
 from playmart.storage.scratch import materialize
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import utc_day
-from playmart.functions.text import listeners
+from playmart.functions.listening import listeners
 from playmart.operators.enrichment import enriched
 from playmart.operators.joins import lookup, narrowed
 from playmart.operators.ranking import first_per_group

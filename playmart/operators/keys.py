@@ -18,9 +18,10 @@ class KeySequence:
     uses up keys in proportion to its rows per task, not to its tasks, and millions of loads fit.
     """
 
-    def __init__(self, key: str):
+    def __init__(self, key: str, recent: DataFrame | None = None):
+        """``recent`` are stored rows with large keys. They spare a scan of all the others."""
         self._key = key
-        self._largest: int | None = None
+        self._largest = None if recent is None else recent.agg(F.max(key)).first()[0]
 
     def number(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         """Prepend keys that are unique among ``rows`` and ``stored``.
@@ -37,7 +38,7 @@ class KeySequence:
     def _first_free(self, stored: DataFrame) -> int:
         """The start of a run of unused keys that is long enough for any load."""
         key = F.col(self._key)
-        # From the second load on, the filter lets the scan skip every file that it saw before.
+        # The filter lets the scan skip every file whose keys are known to be smaller.
         recent = stored if self._largest is None else stored.where(key >= self._largest)
         self._largest = recent.agg(F.max(key)).first()[0]
         if self._largest is None:

@@ -19,7 +19,7 @@ from playmart.sources.files import packed_files, packed_lines, read_lines, read_
 from playmart.sources.json_paths import PathList
 from playmart.storage.folders import Folder
 from playmart.storage.scratch import materialize
-from playmart.storage.warehouse import LoadRefused, Warehouse, check_load_name, new_load_name
+from playmart.storage.warehouse import Warehouse, check_load_name, new_load_name
 
 
 @dataclass(frozen=True)
@@ -69,8 +69,8 @@ class LoadOptions:
         strict: Stop at a table with a bad record or invalid row, instead of setting these aside.
         skip_stored_plays: Leave out plays that the fact holds already. Otherwise every load
             appends the plays of all staged events, old and new.
-        new_rows_only: Extend the star from this delivery's staged rows alone, so that the cost of a
-            load does not grow with the history. Older events then need a backfill for new songs.
+        new_rows_only: Extend the star from this delivery's staged rows alone, without reading the
+            older ones again. Those then need a backfill to match the delivery's new songs.
         stop_after: The name of the last table to load, for loading in parts.
     """
 
@@ -172,15 +172,17 @@ def insert_strictly(warehouse: Warehouse, events: DataFrame, staged_songs: DataF
     candidates = dict(zip(inserts, side_by_side(warehouse.spark, materialize, inserts.values())))
 
     def attempt(table: Table) -> DataFrame:
-        try:
-            warehouse.append(table, candidates[table], strict=True)
-            accepted = True
-        except LoadRefused:
-            accepted = False
-        return candidates[table].select(
+        checked = candidates[table].withColumn("reason", violation(table))
+        offenders = checked.where(F.isnotnull("reason"))
+        accepted = offenders.isEmpty()
+        if accepted:
+            warehouse.append(table, checked)
+        else:
+            warehouse.set_aside(table, offenders)
+        return checked.select(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("candidate_rows"),
-            F.count(violation(table)).alias("offending_rows"),
+            F.count("reason").alias("offending_rows"),
             F.lit(accepted).alias("accepted"),
             F.lit(warehouse.read(table).count()).cast("bigint").alias("rows_after"),
         )

@@ -45,7 +45,8 @@ def load_songplays(
         plays = unseen_rows(event_plays(events, songs, artists), stored)
     else:
         plays = build_songplays(events, songs, artists)
-    numbered = (keys or KeySequence(SONGPLAYS.key)).number(plays, warehouse.read(SONGPLAYS))
+    keys = keys or KeySequence(SONGPLAYS.key, warehouse.read_newest_load(SONGPLAYS))
+    numbered = keys.number(plays, warehouse.read(SONGPLAYS))
     return warehouse.append(SONGPLAYS, numbered, load, strict=strict)
 
 

@@ -73,6 +73,13 @@ def restore_missing_parents(
     return stacked(side_by_side(warehouse.spark, restore, DIMENSIONS))
 
 
+def create_short_names(warehouse: Warehouse) -> None:
+    """Let SQL call the dimensions users, songs, artists and time, unless those names are taken."""
+    for table in DIMENSIONS:
+        view = f"`{warehouse.database}`.`{table.name.removeprefix('dim_')}`"
+        warehouse.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS TABLE {warehouse.name_of(table)}")
+
+
 def one_row_per_key(dimension: DataFrame, table: Table) -> DataFrame:
     """Of the rows that share a key, the one that sorts first in table order, nulls last."""
     order = [F.asc_nulls_last(name) for name in table.columns if name != table.key]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import HOUR_MS, floor_ms, in_calendar, instant
-from playmart.functions.text import is_known_user
+from playmart.functions.listening import is_known_user
 from playmart.operators.constraints import violation
 from playmart.operators.joins import lookup, stacked
 from playmart.operators.ranking import first_per_group

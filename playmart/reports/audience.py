@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import SECOND_MS, in_calendar, utc_day, week_start
-from playmart.functions.text import is_known_user, listeners
+from playmart.functions.listening import is_known_user, listeners, play_counts
 from playmart.operators.enrichment import enriched
 from playmart.operators.joins import lookup, stacked
-from playmart.reports.charts import play_counts
 
 
 def audience_cube(plays: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import month_start
-from playmart.functions.text import listeners
+from playmart.functions.listening import listeners, play_counts
 from playmart.matching.artists import on_globe
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import first_per_group
 from playmart.operators.sequences import with_running_total
-from playmart.reports.charts import play_counts
 
 
 def listening_shares(plays: DataFrame, songs: DataFrame) -> DataFrame:

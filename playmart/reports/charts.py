@@ -2,22 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import week_start
-from playmart.functions.text import listeners
+from playmart.functions.listening import listeners, play_counts
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_group, top_ranked
 from playmart.operators.sequences import with_running_total
 from playmart.storage.scratch import materialize
 
 
-def play_counts(plays: DataFrame, *by: Column | str) -> DataFrame:
-    """The number of fact rows in each group, as ``plays``."""
-    return plays.groupBy(*by).agg(F.count("*").alias("plays"))
-
-
 def top_listeners(plays: DataFrame, k: int = 10) -> DataFrame:
     """The pairs of user and level with the most plays. A user who changed level can be in twice."""
     counts = play_counts(plays, "user_id", "level")

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import in_calendar, month_start, utc_day, week_start
-from playmart.functions.text import is_known_user
-from playmart.reports.sessions import SESSION, in_sessions
+from playmart.functions.listening import SESSION, in_sessions, is_known_user
 
 # A sketch with 2 ** n registers takes at most 2 ** n bytes and is off by about 1.04 / 2 ** (n / 2).
 DAY_SKETCH_BITS = 15

@@ -6,17 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import HOUR_MS, SECOND_MS, in_calendar, instant
-from playmart.functions.text import is_known_user
+from playmart.functions.listening import SESSION, in_sessions
 from playmart.operators.fingerprints import once_per_distinct_row
 from playmart.operators.sequences import with_next_time
 
-SESSION = ["user_id", "session_id"]
-
-
-def in_sessions(rows: DataFrame) -> DataFrame:
-    """The events or plays that belong to a session."""
-    return rows.where(is_known_user() & F.isnotnull("session_id"))
-
 
 def session_summary(events: DataFrame) -> DataFrame:
     """One row per session with its span, its counts and its first and last page.

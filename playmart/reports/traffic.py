@@ -16,7 +16,8 @@ from playmart.functions.instants import (
     utc_day,
     weekday,
 )
-from playmart.functions.text import listeners, non_empty
+from playmart.functions.listening import listeners
+from playmart.functions.text import non_empty
 from playmart.operators.fingerprints import once_per_distinct_row
 from playmart.operators.joins import stacked
 

@@ -12,10 +12,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings. Joins rely on adaptive execution to split hot keys.
+# No result depends on these settings. Joins rely on adaptive execution to split hot keys, and song
+# folders branch by letter, which by default is too narrow for the executors to list them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "16",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from playmart.operators.joins import lookup
 from playmart.storage.folders import Folder, literal_glob
@@ -12,8 +13,8 @@ from playmart.storage.scratch import materialize
 # Spark plans a task for every few dozen tiny files. This many of those are merged into one.
 _SMALL_FILE_TASKS_MERGED = 256
 
-# Left alone, a stream ignores files that are dated over a week before the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# A stream works off its backlog in batches of this size, so a stop never costs more than one.
+BYTES_PER_BATCH = 256 << 30
 
 
 def read_lines(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
@@ -45,11 +46,16 @@ def read_numbered_lines(spark: SparkSession, folder: str, prefix: str = "") -> D
     )
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    """A reader for files as they land, which unlike Spark's default ignores none for its age."""
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=bytes_per_batch)
+
+
+def stream_lines(
+    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Like ``read_lines``, as a stream of the files that land in ``folder``."""
-    reader = spark.readStream.options(**ANY_FILE_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, bytes_per_batch)
     lines = reader.text(literal_glob(folder), lineSep="\n", recursiveFileLookup=True)
     return _line_records(lines, folder)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.schemas import Table
-from playmart.sources.files import ANY_FILE_AGE, packed_files, packed_lines
+from playmart.sources.files import file_stream, packed_files, packed_lines
 from playmart.sources.json_paths import PathList, top_level_path
 from playmart.storage.folders import literal_glob
 from playmart.storage.warehouse import Warehouse
@@ -28,7 +28,7 @@ class Tables:
 
     def stream(self, table: Table) -> DataFrame:
         """The table's files as a stream with the declared schema."""
-        reader = self.spark.readStream.options(**ANY_FILE_AGE)
+        reader = file_stream(self.spark)
         if self._in_catalog:
             return reader.table(f"`{self.source}`.`{table.name}`")
         # Streams take a folder or a pattern, and an export may be a single file.

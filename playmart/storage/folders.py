@@ -45,10 +45,11 @@ class Folder:
         return self._system.exists(self._path)
 
     def names(self) -> list[str]:
-        """The names of the folder's entries; none if the folder is absent."""
+        """The names of the folder's entries, oldest first; none if the folder is absent."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+        entries = sorted(self._system.listStatus(self._path), key=lambda e: e.getModificationTime())
+        return [entry.getPath().getName() for entry in entries]
 
     def create(self) -> None:
         if not self._system.mkdirs(self._path):

@@ -17,10 +17,11 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -132,6 +133,9 @@ class Warehouse:
         folders = [literal_glob(self._load_folder(table, load)) for load in loads]
         return self._reader().schema(table.schema).parquet(*folders)
 
+    def read_newest_load(self, table: Table) -> DataFrame:
+        return self.read_loads(table, *self._folder(table).names()[-1:])
+
     def append(
         self, table: Table, rows: DataFrame, load: str | None = None, *, strict: bool = False
     ) -> DataFrame:
@@ -287,7 +291,10 @@ class Warehouse:
 
 
 def _drop_database(spark: SparkSession, name: str) -> None:
-    if spark.sparkContext._jsc is not None:
+    """Drop a scratch database, unless its session has ended first."""
+    if spark.sparkContext._jsc is None:
+        return
+    with suppress(Py4JError, PySparkException, ConnectionError):
         spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.instants import MINUTE_MS, floor_ms, in_calendar, instant, utc_day
+from playmart.functions.listening import SESSION, in_sessions
 from playmart.operators.day_spans import DaySpans
 from playmart.operators.joins import lookup, narrowed, unseen_rows
-from playmart.reports.sessions import SESSION, in_sessions
 from playmart.schemas import BIGINT, INSTANT, TEXT, Table, schema_of
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse

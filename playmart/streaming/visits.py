@@ -14,7 +14,7 @@ from playmart.functions.instants import (
     utc_day,
     week_start,
 )
-from playmart.functions.text import is_known_user
+from playmart.functions.listening import is_known_user
 from playmart.operators.day_spans import DaySpans
 from playmart.operators.joins import narrowed
 from playmart.schemas import BIGINT, DATE, INSTANT, INT, TEXT, Table, schema_of

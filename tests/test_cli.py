@@ -7,7 +7,7 @@ import pytest
 
 from playmart.cli import main, named_queries
 from tests.small_delivery import EVENTS, LATER_EVENTS, log_text, write_delivery
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, rows_of, write_files
 
 PATH_LIST = ["--log-paths", str(Path(__file__).parents[1] / "examples" / "log_paths.json")]
 
@@ -52,10 +52,14 @@ def test_streamed_logs_flow_on_into_the_fact(spark, database, tmp_path):
     assert spark.table(f"{database}.dim_time").count() == 11
 
 
-def test_importing_exports(spark, database, odd):
+def test_imported_exports_can_be_queried_by_short_names(spark, database, odd):
     main(["import", odd, "--database", database])
     exported = spark.read.parquet(f"{odd}/songplays.parquet")
     assert spark.table(f"{database}.songplays").count() == exported.count()
+    main(["views", "--database", database])
+    for name in ("users", "songs", "artists", "time"):
+        dimension = spark.table(f"{database}.dim_{name}")
+        assert_rows(spark.sql(f"SELECT * FROM {database}.{name}"), rows_of(dimension))
 
 
 def test_staging_by_month_and_by_clean_file(spark, database, tmp_path, capsys):

@@ -131,6 +131,12 @@ def test_surrogate_keys_stay_unique_over_several_loads(spark, stored_ids):
     assert len(set(ids)) == len(stored_ids) + 150
 
 
+def test_recent_rows_need_not_hold_the_largest_key(spark):
+    stored = frame(spark, "key bigint", [(3,), (9,)])
+    numbered = KeySequence("key", stored.where("key = 3")).number(spark.range(0, 1, 1, 1), stored)
+    assert_rows(numbered, [(10, 0)])
+
+
 def test_a_load_with_many_tasks_uses_up_few_keys(spark):
     nothing_stored = frame(spark, "key bigint", [])
     numbered = KeySequence("key").number(spark.range(0, 200, 1, 100), nothing_stored)

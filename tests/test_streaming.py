@@ -132,7 +132,7 @@ def test_each_play_is_appended_once(spark, arrivals, odd):
 
 def test_each_log_line_is_staged_or_set_aside_once(spark, warehouse, tmp_path):
     def run(target):
-        records = stream_lines(spark, str(tmp_path), files_per_batch=1)
+        records = stream_lines(spark, str(tmp_path), bytes_per_batch=1)
         loads.stage_logs(target, records, LOG_PATHS).awaitTermination()
 
     # The cut-off line is made up for the test.
@@ -143,6 +143,7 @@ def test_each_log_line_is_staged_or_set_aside_once(spark, warehouse, tmp_path):
     run(warehouse)
     run(warehouse)
 
+    assert len(warehouse.loads(STAGING_EVENTS)) == 3
     staged = warehouse.read(STAGING_EVENTS).select("user_id", "level", "ts")
     assert_rows(staged, [event[:3] for event in [*EVENTS, *LATER_EVENTS, *EVENTS]])
     rejects = warehouse.read(rejects_of(STAGING_EVENTS)).select("file_path", "raw_text")

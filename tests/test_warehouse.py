@@ -165,7 +165,7 @@ def test_intermediate_results_go_to_the_configured_shared_folder(spark):
     assert_rows(rows, [ANN])
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]", "k8s://cluster"])
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster:7077", "k8s://cluster"])
 def test_a_cluster_never_falls_back_to_a_machine_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
