@@ -22,10 +22,10 @@ def rejected_records(records: DataFrame, schema: StructType, paths: PathList) ->
     return parsed.where(F.isnotnull("reason")).select(REJECTED_RECORD.fieldNames())
 
 
-def key_usage(records: DataFrame, paths: PathList) -> DataFrame:
+def key_usage(records: DataFrame, is_mapped: Column) -> DataFrame:
     """For each top-level key, the complete JSON objects that hold it, leave it null or lack it.
 
-    ``mapped`` tells whether a path reads the key. Loads ignore all other keys without a word.
+    ``is_mapped`` tells whether loads read a ``json_key``. They ignore all others without a word.
     """
     entries = F.map_entries(top_level_entries(F.col("raw_text")))
     # Each object also counts once under the null key, which gives the number of objects.
@@ -37,10 +37,7 @@ def key_usage(records: DataFrame, paths: PathList) -> DataFrame:
     )
     objects = counts.where(F.isnull("json_key")).select("records").scalar()
     return counts.where(F.isnotnull("json_key")).withColumns(
-        {
-            "absent": objects - F.col("records"),
-            "mapped": F.col("json_key").isin([path[0] for path in paths if path]),
-        }
+        {"absent": objects - F.col("records"), "mapped": is_mapped}
     )
 
 

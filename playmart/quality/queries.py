@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playmart.operators.joins import labelled, stacked
 from playmart.plans import dimensions
@@ -10,6 +11,7 @@ from playmart.quality import deliveries, reconciliation, staged, star
 from playmart.schemas import (
     ARTISTS,
     DIMENSIONS,
+    LOG_PATHS,
     SONGPLAYS,
     SONGS,
     STAGING_EVENTS,
@@ -22,8 +24,6 @@ from playmart.sources.json_paths import paths_by_name
 from playmart.sources.tables import Tables
 from playmart.storage.warehouse import Warehouse
 
-_SONG_PATHS = paths_by_name(STAGING_SONGS.schema)
-
 
 def audit_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find the values of the star's five primary keys that occur more than once."""
@@ -114,11 +114,10 @@ def check_daily_volumes(spark: SparkSession, source: str) -> DataFrame:
 def rejected_json_records(spark: SparkSession, source: str) -> DataFrame:
     """Store every log line and song file that staging refuses, so that it can be repaired."""
     tables = Tables(spark, source)
+    events, songs = STAGING_EVENTS.schema, STAGING_SONGS.schema
     rejects = {
-        "log": deliveries.rejected_records(
-            tables.log_records, STAGING_EVENTS.schema, tables.log_paths()
-        ),
-        "song": deliveries.rejected_records(tables.song_records, STAGING_SONGS.schema, _SONG_PATHS),
+        "log": deliveries.rejected_records(tables.log_records, events, tables.log_paths()),
+        "song": deliveries.rejected_records(tables.song_records, songs, paths_by_name(songs)),
     }
     return Warehouse.scratch(spark).save("rejected_records", labelled("source", rejects))
 
@@ -126,9 +125,11 @@ def rejected_json_records(spark: SparkSession, source: str) -> DataFrame:
 def json_key_drift(spark: SparkSession, source: str) -> DataFrame:
     """Show the JSON keys that the sources really send, to catch new, miscased or lost ones."""
     tables = Tables(spark, source)
+    key = F.col("json_key")
+    in_path_list = F.format_string("$['%s']", key).isin(tables.read(LOG_PATHS).select("json_path"))
     usage = {
-        "log": deliveries.key_usage(tables.log_records, tables.log_paths()),
-        "song": deliveries.key_usage(tables.song_records, _SONG_PATHS),
+        "log": deliveries.key_usage(tables.log_records, in_path_list),
+        "song": deliveries.key_usage(tables.song_records, key.isin(STAGING_SONGS.columns)),
     }
     return labelled("source", usage)
 

@@ -16,7 +16,7 @@ FROM staging_events
 LOG_KEYS = r"""
 SELECT ordinal, json_path[4:-3] AS json_key
 FROM log_paths
-WHERE ordinal BETWEEN 1 AND 18 AND regexp_full_match(json_path, '\$\[''.*''\]')
+WHERE regexp_full_match(json_path, '\$\[''.*''\]')
 """
 
 _AS_OBJECT = """

@@ -151,6 +151,14 @@ def _log_lines(draw: _Draw) -> list[tuple]:
     return [*lines, ("log_data/2025/03/blank.json", 1, "")]
 
 
+def _log_paths() -> list[tuple]:
+    """Out of order, with an unusable, a missing, a repeated and a surplus entry."""
+    paths = {ordinal: f"$['{key}']" for ordinal, key in enumerate(LOG_KEYS, start=1)}
+    paths |= {2: "auth", 6: paths[3], 19: "$['extra']"}
+    del paths[10]
+    return sorted(paths.items(), reverse=True)
+
+
 def _song_files(draw: _Draw) -> list[tuple]:
     releases = [
         {"title": "Box", "discs": [1, 2, "more"]},
@@ -204,6 +212,6 @@ def odd_tables(seed: int) -> dict[schemas.Table, list]:
         schemas.ARTISTS: draw.repeated(artists),
         schemas.TIME: draw.repeated(instants),
         schemas.LOG_LINES: _log_lines(draw),
-        schemas.LOG_PATHS: [(n, f"$['{key}']") for n, key in enumerate(LOG_KEYS, start=1)][::-1],
+        schemas.LOG_PATHS: _log_paths(),
         schemas.SONG_FILES: _song_files(draw),
     }

@@ -2,17 +2,20 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 from itertools import groupby
 
 from pyspark.sql import functions as F
 
 from playmart.plans import queries as plans
+from playmart.quality import star
+from playmart.quality.queries import audit_distribution_keys
 from playmart.reports import queries as reports
-from playmart.schemas import SONGPLAYS, SONGS, USERS, WAREHOUSE_TABLES
+from playmart.schemas import SONGPLAYS, SONGS, TIME, USERS, WAREHOUSE_TABLES
 from playmart.sources.tables import Tables
 from playmart.storage import layout
-from tests.support import assert_rows, executed_plan, rows_of, run_sql, settings
+from tests.support import assert_rows, executed_plan, export, rows_of, run_sql, settings
 
 SMALL_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -96,3 +99,31 @@ def test_a_preview_shows_rows_that_the_tables_really_hold(spark, sample, empty):
         previewed = Counter(tuple(row[name] for name in table.columns) for row in rows)
         assert previewed <= Counter(run_sql(f"FROM {table.name}", sample)[1])
     assert_rows(reports.preview_tables(spark, empty), [])
+
+
+def test_a_preview_of_a_short_table_shows_all_of_its_awkward_rows(spark, tmp_path):
+    users = [("", None, 'a "b"\n', "é", "free")] * 2
+    source = export(tmp_path, {USERS: users, TIME: [{"start_time": datetime.min}]})
+    shown = sorted(reports.preview_tables(spark, source).collect())
+    assert [(row.row_no, *json.loads(row.row_json).values()) for row in shown] == [
+        (1, "0001-01-01T00:00:00.000000", *[None] * 6),
+        (1, *users[0]),
+        (2, *users[1]),
+    ]
+
+
+def test_the_predicted_fullest_bucket_is_that_of_a_real_bucketed_write(spark, warehouse, odd):
+    by_user = replace(SONGPLAYS, key="user_id")
+    stored = layout.write_bucketed(warehouse, by_user, Tables(spark, odd).plays, buckets=64)
+    sizes = [size for _, size in stored.groupBy(layout.stored_bucket()).count().collect()]
+    assert_rows(
+        audit_distribution_keys(spark, odd).where("column_name = 'user_id'"),
+        [("user_id", len(sizes), max(sizes), max(sizes) * 64 / sum(sizes))],
+    )
+
+
+def test_bucket_balance_tells_a_hot_key_from_an_even_one(spark):
+    rows = spark.range(8_000).selectExpr("id", "'same' AS constant")
+    balance = star.bucket_balance(rows, ["id", "constant"], buckets=8)
+    assert_rows(balance.where("column_name = 'constant'"), [("constant", 1, 8_000, 8.0)])
+    assert 1 <= balance.where("column_name = 'id'").first().skew < 1.1

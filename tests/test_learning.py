@@ -1,5 +1,6 @@
 """Models beat simple baselines on held-out data, and never see that data."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
@@ -80,6 +81,23 @@ def test_similar_songs_foretell_which_songs_share_later_sessions(spark, large_sa
     assert np.mean([b in similar[a] for a, b in later]) > 15 * by_chance
 
 
+def test_a_song_is_most_similar_to_songs_of_its_own_sessions(spark):
+    draw = random.Random(1)
+    sessions = [
+        ("1", n, [f"{'abc'[n % 3]}{song}" for song in draw.sample(range(8), 5)]) for n in range(90)
+    ]
+    outside_sessions = [("", 1, ["a0", "b0"] * 20), ("1", None, ["a1", "c1"] * 20)]
+    plays = [
+        dict(user_id=user, session_id=n, song_id=song, start_time=datetime(2025, 1, 1, 0, i))
+        for user, n, songs in [*sessions, *outside_sessions, ("2", 1, ["alone"] * 3)]
+        for i, song in enumerate(songs)
+    ]
+    vectors = recommendations.song_vectors(frame(spark, SONGPLAYS, plays * 2))
+    rows = recommendations.similar_songs(vectors, k=7).collect()
+    assert len(rows) == 24 * 7
+    assert all(row.song_id[0] == row.similar_song_id[0] for row in rows)
+
+
 def test_searching_all_cells_in_small_tiles_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 12)
     draw = np.random.default_rng(1)

@@ -6,12 +6,11 @@ import pytest
 
 from playmart.discovery import transitions
 from playmart.plans import dimensions, facts, maintenance, profiles
-from playmart.quality import star
 from playmart.reports import audience, charts, sessions, traffic
 from playmart.schemas import STAGING_EVENTS
 from playmart.sources.json_records import parse_records
 from playmart.sources.tables import Tables
-from tests.support import assert_rows, executed_plan, settings
+from tests.support import executed_plan, settings
 
 JOBS = {
     "parsing": lambda t: parse_records(t.log_records, STAGING_EVENTS.schema, t.log_paths()),
@@ -75,10 +74,3 @@ def test_summarizing_sessions_shuffles_no_long_text(tables):
 def test_jobs_with_several_branches_scan_their_table_once(tables, job):
     plan = final_plan(job(tables))
     assert plan.count("FileScan") == 1
-
-
-def test_bucket_balance_tells_a_hot_key_from_an_even_one(spark):
-    rows = spark.range(8_000).selectExpr("id", "'same' AS constant")
-    balance = star.bucket_balance(rows, ["id", "constant"], buckets=8)
-    assert_rows(balance.where("column_name = 'constant'"), [("constant", 1, 8_000, 8.0)])
-    assert 1 <= balance.where("column_name = 'id'").first().skew < 1.1
