@@ -1,4 +1,4 @@
-"""Exact matching of events to songs, and reports on where it fails.
+"""Exact matching of events to songs.
 
 An event names a song by artist name, title and length. It matches a stored song with that title
 and duration whose artist is stored under that name, among any others. Null matches nothing.
@@ -11,12 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.instants import utc_day
-from playmart.functions.listening import listeners
 from playmart.operators.enrichment import enriched
 from playmart.operators.joins import lookup, narrowed
-from playmart.operators.ranking import first_per_group
-from playmart.storage.scratch import materialize
 
 SONG_KEY = ["artist_name", "title", "duration"]
 
@@ -54,16 +50,8 @@ def under_artist_names(
         "artist_name",
         "left_semi",
     )
-    unlisted = lookup(songs, crowded, "artist_id", "left_semi")
-    return listed.unionByName(_confirmed_by_name(asked, unlisted, many_names, on))
-
-
-def _confirmed_by_name(
-    asked: DataFrame, songs: DataFrame, names: DataFrame, on: Sequence[str]
-) -> DataFrame:
-    """The songs that agree with an asked row in ``on``, and whose artist has the asked name."""
-    alike = lookup(asked, songs, on, "inner")
-    return lookup(alike, names, ["artist_id", "artist_name"], "left_semi")
+    alike = lookup(asked, lookup(songs, crowded, "artist_id", "left_semi"), on, "inner")
+    return listed.unionByName(lookup(alike, many_names, ["artist_id", "artist_name"], "left_semi"))
 
 
 def song_catalog(songs: DataFrame, artists: DataFrame, events: DataFrame) -> DataFrame:
@@ -89,91 +77,3 @@ def dimensions_for(
 def matched_events(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each event once for every song that it matches, with ``song_id`` and ``artist_id``."""
     return enriched(with_song_key(events), catalog, SONG_KEY, "inner").drop("title", "duration")
-
-
-def daily_match_counts(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """Per UTC day, how many events and users there are and how many find one or several songs."""
-    song_counts = (
-        song_catalog(songs, artists, events)
-        .groupBy(*SONG_KEY)
-        .agg(F.count_distinct("song_id").alias("songs"))
-    )
-    counts = {
-        "events": F.count("*"),
-        "song_events": F.count("song"),
-        "matched_events": F.count("songs"),
-        "ambiguous_events": F.count_if(F.col("songs") > 1),
-    }
-    per_user = (
-        enriched(with_song_key(events), song_counts, SONG_KEY)
-        .groupBy(utc_day("ts").alias("day"), "user_id")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
-    return per_user.groupBy("day").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        F.count("user_id").alias("users"),
-        F.count_if(F.isnotnull("user_id") & (F.col("matched_events") > 0)).alias("matched_users"),
-    )
-
-
-def unmatched_songs(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """The played songs without a match, each with the first thing that the catalog lacks for it."""
-    plays = with_song_key(events.where(F.isnotnull("song")))
-    names = artist_names(artists)
-    recordings = songs.select("artist_id", "title", "duration").distinct()
-    listed = materialize(
-        under_artist_names(recordings, names, plays, ["title"]).select(SONG_KEY).distinct()
-    )
-    unmatched = (
-        enriched(plays, listed, SONG_KEY, "left_anti")
-        .groupBy("artist_name", "song", "length")
-        .agg(F.count("*").alias("events"), listeners().alias("users"))
-    )
-
-    probed = with_song_key(unmatched)
-    for flag, known, key in (
-        ("has_title", listed, ["artist_name", "title"]),
-        ("has_artist", names, ["artist_name"]),
-    ):
-        probed = lookup(probed, known.select(*key, F.lit(True).alias(flag)).distinct(), key)
-    reason = (
-        F.when(F.isnull("artist_name") | F.isnull("length"), "incomplete")
-        .when(F.isnull("has_artist"), "unknown_artist")
-        .when(F.isnull("has_title"), "unknown_title")
-        .otherwise("other_duration")
-    )
-    return probed.select(*unmatched.columns, reason.alias("reason"))
-
-
-def ambiguous_song_keys(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """The song keys that several song ids share, and the number of events that hit each.
-
-    It takes two songs to share a key. So of the songs with one title and duration, the one whose
-    artist has the most names is not listed under them all, but only checked against the others.
-    """
-    sound = ["title", "duration"]
-    names = artist_names(artists)
-    recordings = songs.select("song_id", "artist_id", *sound).distinct()
-    shared = recordings.groupBy(*sound).count().where("count > 1").drop("count")
-    name_counts = names.groupBy("artist_id").agg(F.count("*").alias("names"))
-    suspects = materialize(
-        lookup(lookup(recordings, shared, sound, "left_semi"), name_counts, "artist_id", "inner")
-    )
-    passed_over = first_per_group(suspects, sound, [F.desc("names"), "artist_id", "song_id"])
-    others = lookup(suspects, passed_over, recordings.columns, "left_anti")
-    listed = lookup(others, names, "artist_id", "inner")
-    checked = _confirmed_by_name(listed.select(SONG_KEY).distinct(), passed_over, names, sound)
-    ambiguous = (
-        listed.unionByName(checked)
-        .groupBy(*SONG_KEY)
-        .agg(F.sort_array(F.collect_set("song_id")).alias("song_ids"))
-        .where(F.size("song_ids") > 1)
-    )
-    alike = enriched(with_song_key(events), suspects.select(sound).distinct(), sound, "inner")
-    hits = alike.groupBy(*SONG_KEY).count()
-    return lookup(ambiguous, hits, SONG_KEY).select(
-        *SONG_KEY,
-        F.size("song_ids").cast("bigint").alias("song_count"),
-        "song_ids",
-        F.coalesce("count", F.lit(0)).alias("events"),
-    )

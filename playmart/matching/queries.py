@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.matching import artists, exact, tolerant
+from playmart.matching import artists, diagnosis, tolerant
 from playmart.sources.tables import Tables
 from playmart.storage.warehouse import Warehouse
 
@@ -12,19 +12,19 @@ from playmart.storage.warehouse import Warehouse
 def reconcile_daily_matches(spark: SparkSession, source: str) -> DataFrame:
     """Count, day by day, the staged events and users that do and do not find a stored song."""
     tables = Tables(spark, source)
-    return exact.daily_match_counts(tables.events, tables.songs, tables.artists)
+    return diagnosis.daily_match_counts(tables.events, tables.songs, tables.artists)
 
 
 def unmatched_song_reasons(spark: SparkSession, source: str) -> DataFrame:
     """List the played songs that the fact load drops, and why, to direct catalog repairs."""
     tables = Tables(spark, source)
-    return exact.unmatched_songs(tables.events, tables.songs, tables.artists)
+    return diagnosis.unmatched_songs(tables.events, tables.songs, tables.artists)
 
 
 def ambiguous_catalog_keys(spark: SparkSession, source: str) -> DataFrame:
     """Find the artist, title and duration combinations that turn one event into several plays."""
     tables = Tables(spark, source)
-    return exact.ambiguous_song_keys(tables.events, tables.songs, tables.artists)
+    return diagnosis.ambiguous_song_keys(tables.events, tables.songs, tables.artists)
 
 
 def tolerant_song_match(spark: SparkSession, source: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most 8-byte key hashes that are broadcast to narrow down a stored table.
@@ -45,6 +45,15 @@ def lookup(
     return joined.drop("_route")
 
 
+def spread_out(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Partition rows that are about to be multiplied.
+
+    The fixed number of tasks keeps Spark from merging them by their input, which is small for the
+    work that it causes.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+
+
 def new_keys(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not among the stored keys. A null key is never among them."""
     return lookup(rows, stored.select(key).distinct(), key, "left_anti").select(rows.columns)

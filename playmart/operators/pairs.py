@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup, stacked
+from playmart.operators.joins import lookup, spread_out, stacked
 from playmart.operators.ranking import top_per_group
 from playmart.storage.scratch import materialize
 
@@ -39,11 +39,9 @@ def group_mates(sized: DataFrame) -> DataFrame:
     own_block = F.pmod(F.xxhash64("member"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
     tile = ["group", "block_a", "block_b"]
-    # A fixed task count keeps Spark from merging tasks by their input, which is small for its work.
-    tasks = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left = sized.select("group", own_block, every_block, "member").toDF(*tile, "a")
     right = sized.select("group", every_block, own_block, "member").toDF(*tile, "b")
-    return left.repartition(tasks, *tile).join(right, tile).where("a < b").select("a", "b")
+    return spread_out(left, *tile).join(right, tile).where("a < b").select("a", "b")
 
 
 def frequent_pairs(memberships: DataFrame, min_groups: int) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup
+from playmart.operators.joins import lookup, spread_out
 from playmart.operators.pairs import group_mates, is_large, shared_groups
 from playmart.operators.sequences import with_running_total
 from playmart.storage.scratch import materialize
@@ -92,8 +92,8 @@ def _with_delegates(elements: DataFrame, min_size: int) -> DataFrame:
 
 def _buckets(sized_elements: DataFrame, banding: Banding) -> DataFrame:
     """Each set as a ``member`` of one ``group`` per band."""
+    hashed = sized_elements.select("set", "size", F.xxhash64("element").alias("hash"))
     part = F.pmod(F.col("hash"), F.ceil(F.col("size") / _SLICE_ELEMENTS))
-    tasks = int(sized_elements.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Several bands share a pass over the elements, as many as keep the generated code small.
     per_pass = _HASHES_PER_PASS // banding.hashes
     passes = F.sequence(F.lit(1), F.lit(math.ceil(banding.bands / per_pass)))
@@ -101,8 +101,7 @@ def _buckets(sized_elements: DataFrame, banding: Banding) -> DataFrame:
     buckets = [F.xxhash64(*minima[band::per_pass]) for band in range(per_pass)]
     # With a set's elements side by side, the rows of each pass collapse before they are shuffled.
     return (
-        sized_elements.select("set", "size", F.xxhash64("element").alias("hash"))
-        .repartition(tasks, "set", part)
+        spread_out(hashed, "set", part)
         .sortWithinPartitions("set")
         .withColumn("pass", F.explode(passes))
         .withColumn("hash", F.xxhash64("hash", "pass"))

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from playmart.matching import exact, queries, sql, tolerant
+from playmart.matching import diagnosis, exact, queries, sql, tolerant
 from playmart.schemas import ARTISTS, SONGS, STAGING_EVENTS
 from tests.support import assert_matches_sql, assert_rows, frame
 
@@ -56,12 +56,14 @@ def test_a_length_two_seconds_off_is_found_at_any_duration(spark):
     [
         (queries.reconcile_daily_matches, sql.DAILY_MATCH_COUNTS),
         (queries.unmatched_song_reasons, sql.UNMATCHED_SONGS),
+        (queries.ambiguous_catalog_keys, sql.AMBIGUOUS_SONG_KEYS),
         (queries.tolerant_song_match, sql.TOLERANT_MATCHES),
     ],
-    ids=["exact", "unmatched", "tolerant"],
+    ids=["exact", "unmatched", "ambiguous", "tolerant"],
 )
 def test_artists_with_many_names_match_like_any_other(spark, odd, monkeypatch, query, expected):
-    monkeypatch.setattr(exact, "FEW_NAMES", 2)
+    for module in (exact, diagnosis):
+        monkeypatch.setattr(module, "FEW_NAMES", 2)
     assert_matches_sql(query(spark, odd), expected, odd)
 
 
@@ -71,3 +73,15 @@ def test_a_catch_all_artist_is_not_listed_under_every_name_for_every_song(spark)
     events = frame(spark, STAGING_EVENTS, [event("name 1", "title 2", 9), event("x", "title 3", 9)])
     catalog = exact.song_catalog(songs, artists, events)
     assert_rows(catalog, [("name 1", "title 2", 9.0, "SO2", "AR")])
+
+
+def test_a_catch_all_artist_that_copies_every_song_is_only_checked_not_listed(spark):
+    pairs = spark.range(60_000).selectExpr(
+        "concat('SO', id) AS song_id",
+        "if(id % 2 = 0, 'various', concat('AR', id)) AS artist_id",
+        "concat('title ', id div 2) AS title",
+        "concat('name ', greatest(id, 1)) AS name",
+        "9D AS duration",
+    )
+    ambiguous = diagnosis.ambiguous_song_keys(frame(spark, STAGING_EVENTS, []), pairs, pairs)
+    assert_rows(ambiguous, [("name 1", "title 0", 9.0, 2, ["SO0", "SO1"], 0)])
