@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +39,22 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the application found it.
+
+    That is enough on one machine or with a shared mount. Other clusters need ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    home = str(Path(__file__).resolve().parents[1])
+    if home not in known:
+        environment["PYTHONPATH"] = os.pathsep.join([*known, home])
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, rows: int, fewest_per_task: int, most_per_task: int) -> int:
     """The tasks for work of a known size: one per core if that is worth it, and more if needed."""
     busy_cores = min(spark.sparkContext.defaultParallelism, 2 + rows // fewest_per_task)
