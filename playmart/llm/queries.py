@@ -10,12 +10,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.bpe import encode_documents
-from playmart.llm.corpus import or_empty, read_table
+from playmart.llm.corpus import is_held_out, or_empty, read_table
+from playmart.llm.decontamination import contamination
+from playmart.llm.extraction import extract_main_text
+from playmart.llm.minhash import near_duplicate_classes
+from playmart.llm.quality import grade_documents
 from playmart.llm.sharding import assign_shards
 from playmart.llm.substrings import remove_repeated_passages
+from playmart.llm.toxicity import fit_toxicity
 from playmart.llm.warc import Archive
 from playmart.storage.scratch import scratch_location
 
+# For each kind of label: the number of folds, and the one that is never learned from.
+HELD_OUT = {"toxic": (3, 1), "quality": (5, 0)}
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
+
+
+def training_labels(spark: SparkSession, source: str, kind: str) -> DataFrame:
+    """The ``doc_id`` and ``label`` of the labelled documents that are not held out."""
+    labels = read_table(spark, source, "labels").where(~is_held_out(*HELD_OUT[kind]))
+    return labels.select("doc_id", F.col(kind).alias("label"))
+
+
+def _with_verdicts(scored: DataFrame, kind: str, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    held_out = is_held_out(*HELD_OUT[kind]).alias("held_out")
+    return scored.select("doc_id", held_out, "score", predicted)
+
+
+def score_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for toxicity, with a classifier trained by weak supervision."""
+    docs = read_table(spark, source, "documents")
+    model = fit_toxicity(docs, training_labels(spark, source, "toxic"))
+    return _with_verdicts(model.with_scores(docs), "toxic", TOXIC_FROM)
+
+
+def score_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document for quality, with a ranking learned from pairs of good and bad ones."""
+    docs, labels = read_table(spark, source, "documents"), training_labels(spark, source, "quality")
+    return _with_verdicts(grade_documents(docs, labels, pass_mark=GOOD_FROM), "quality", GOOD_FROM)
+
+
+def extract_articles(spark: SparkSession, source: str) -> DataFrame:
+    """Extract the main text of every page."""
+    texts = extract_main_text(read_table(spark, source, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def flag_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Tell for every document whether it contains a benchmark item, and which."""
+    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark)
+
+
+def group_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Give every document the class of its near duplicates, of which the first one is kept."""
+    classes = near_duplicate_classes(read_table(spark, source, "documents"))
+    return classes.withColumn("keep", F.col("doc_id") == F.col("class_id"))
+
 
 def archive_pages(spark: SparkSession, source: str) -> DataFrame:
     """Write every page into a web archive, and read each record back through the archive's index."""

@@ -90,10 +90,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     else stays as it was, so null, empty and short texts are unchanged. Rows without an id are left
     out. Rows that share an id are each returned, and do not count as earlier than one another.
     """
+    result = unused_name(docs, "_result")
+    fields = {name: F.col(result)[name] for name in RESULT_COLUMNS}
+    return _with_result(docs, window, result).withColumns(fields).drop(result)
+
+
+def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+    """As ``remove_repeated_passages``, but adds no column and drops the rows that lose all words."""
+    result = unused_name(docs, "_result")
+    words, removed = F.col(result)["n_words"], F.col(result)["n_removed"]
+    remaining = _with_result(docs, window, result).where((removed == 0) | (removed < words))
+    return remaining.withColumn("text", F.col(result)["text"]).drop(result)
+
+
+def _with_result(docs: DataFrame, window: int, result: str) -> DataFrame:
+    """The rows that have an id, with the ``RESULT_COLUMNS`` as a struct named ``result``."""
     if window < 1:
         raise ValueError("a window has at least one word")
     anchoring, docs = Anchoring(window), identified(docs)
-    is_copy, hashes, result = (unused_name(docs, name) for name in ("_copy", "_hashes", "_result"))
+    is_copy, hashes = unused_name(docs, "_copy"), unused_name(docs, "_hashes")
     flagged = docs.join(_later_copies(docs).withColumn(is_copy, F.lit(True)), "doc_id", "left")
     # Copies are blanked, not filtered, so that both joins below can share one shuffle of the texts.
     originals = flagged.select("doc_id", "text", F.col(is_copy).alias("is_copy"))
@@ -110,12 +125,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
     # Spark would evaluate a deterministic function once more for any filter on its result.
     outcome = cut.asNondeterministic()("text", hashes, F.isnotnull(is_copy))
-    return (
-        flagged.join(repeated, "doc_id", "left")
-        .select(*own_columns(docs), outcome.alias(result))
-        .withColumns({name: F.col(result)[name] for name in RESULT_COLUMNS})
-        .drop(result)
-    )
+    return flagged.join(repeated, "doc_id", "left").select(*own_columns(docs), outcome.alias(result))
 
 
 def _later_copies(docs: DataFrame) -> DataFrame:
