@@ -91,8 +91,10 @@ def main_texts(pages: pa.ListArray, templates: Templates) -> list[str]:
     path, container, in_article, is_heading, is_links = (each.to_numpy(False) for each in fields)
     words, texts = Words.of(texts), texts.to_numpy(zero_copy_only=False)
     support, distinct_pages = _block_support(words, path, bounds, templates)
-    is_template = support >= max(templates.template_pages, templates.template_share * distinct_pages)
-    own_words = np.where(is_template | is_links, 0, words.counts)
+    is_everywhere = support >= max(2, templates.template_share * distinct_pages)
+    is_template = is_everywhere & (support >= templates.template_pages)
+    # Even on too few pages to be called the template, what they all have is hardly their article.
+    own_words = np.where(is_template | is_links, 0, words.counts) * np.where(is_everywhere, 0.01, 1)
 
     def kept(page: slice) -> np.ndarray:
         if in_article[page].any():
