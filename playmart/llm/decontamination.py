@@ -181,7 +181,7 @@ def _class_of_item() -> Column:
 def _item_fingerprints(items: DataFrame, longest: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.size("words") - F.col("window"))
     windows = _with_votes(items).withColumn("start", F.explode(starts))
-    return _with_fingerprint(windows, longest).select(
+    return with_fingerprint(windows, longest).select(
         "item",
         "size_class",
         F.size("words").alias("item_words"),
@@ -196,10 +196,10 @@ def _document_fingerprints(docs: DataFrame, classes: list[SizeClass]) -> DataFra
     last_start = F.size("words") - F.col("window")
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, "stride"))
     windows = _with_votes(docs).select("*", F.inline(shapes)).withColumn("start", F.explode(starts))
-    return _with_fingerprint(windows, classes[-1].window)
+    return with_fingerprint(windows, classes[-1].window)
 
 
-def _with_fingerprint(windows: DataFrame, longest: int) -> DataFrame:
+def with_fingerprint(windows: DataFrame, longest: int) -> DataFrame:
     """Add the bitwise majority of the ``window`` hashes in ``votes`` from ``start``.
 
     The votes on all 64 bits are counted at once, in binary numbers whose digits are whole longs.
