@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.discovery.transitions import successions
 from playmart.functions.listening import SESSION, in_sessions, is_known_user, play_counts
 from playmart.operators.communities import communities
 from playmart.operators.joins import lookup
@@ -40,25 +39,21 @@ def artist_pairs(plays: DataFrame, min_sessions: int = 3) -> DataFrame:
     )
 
 
-def artist_scenes(plays: DataFrame, reach: int = 3) -> DataFrame:
+def artist_scenes(plays: DataFrame) -> DataFrame:
     """Put every played artist into one scene of artists that share sessions.
 
-    Two artists are tied by the number of sessions that play them at most ``reach`` plays apart,
-    which keeps the graph in proportion to the plays however long a session is. A scene is known by
-    its smallest artist id, and an artist without ties is a scene of one.
+    Artists and sessions are both nodes, with an edge wherever a session plays an artist. So every
+    membership counts, yet the graph stays in proportion to the plays however long a session is. A
+    scene is known by its smallest artist id, and an artist outside all sessions is a scene of one.
     """
-    ends = [F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")]
-    ties = (
-        successions(plays, "artist_id", reach)
-        .select(*SESSION, *ends)
-        .distinct()
-        .groupBy("a", "b")
-        .count()
-    )
-    found = communities(ties).toDF("artist_id", "community_id")
+    artist = F.concat(F.lit("artist:"), "artist_id")
+    session = F.concat_ws(":", F.lit("session"), *SESSION)
+    found = communities(in_sessions(plays).select(artist, session, F.lit(1)).distinct())
+    # Artists sort before sessions, so a community with any artist is named after one.
+    named_after = F.substr("community", F.lit(len("artist:") + 1))
     artists = materialize(
-        lookup(play_counts(plays, "artist_id"), found, "artist_id").withColumn(
-            "community_id", F.coalesce("community_id", "artist_id")
+        lookup(play_counts(plays, "artist_id").withColumn("node", artist), found, "node").select(
+            "artist_id", "plays", F.coalesce(named_after, "artist_id").alias("community_id")
         )
     )
     scenes = artists.groupBy("community_id").agg(

@@ -24,9 +24,12 @@ def recommend_songs(
     return Warehouse.scratch(spark).save("recommendations", recommended)
 
 
-def learn_similar_songs(spark: SparkSession, source: str) -> DataFrame:
-    """Store a vector for each song, learned from play order, and list its ten nearest songs."""
-    vectors = recommendations.song_vectors(Tables(spark, source).plays)
+def learn_similar_songs(spark: SparkSession, source: str, reach: int = 4) -> DataFrame:
+    """Store a vector for each song, learned from play order, and list its ten nearest songs.
+
+    Every play is learned from, with the ``reach`` plays on either side of it as its context.
+    """
+    vectors = recommendations.song_vectors(Tables(spark, source).plays, reach)
     return recommendations.similar_songs(Warehouse.scratch(spark).save("song_vectors", vectors))
 
 

@@ -1,45 +1,55 @@
 """Community detection by a parallel form of the Louvain method (Blondel et al., 2008).
 
-Nodes move to the neighbouring community that raises modularity most. Then each community becomes
-one node of a much smaller graph, and the moving starts again. Modularity charges a community for
-its size, so unlike plain label propagation this does not let a few hubs swallow the graph.
+Nodes move to the neighbouring community that raises modularity most, until they have settled. Then
+each community becomes one node of a much smaller graph, and the moving starts again, until no two
+communities gain by merging. Modularity charges a community for its size, so unlike plain label
+propagation this does not let a few hubs swallow the graph.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import Iterations, materialize
 
 # If all nodes moved at once, neighbours would keep swapping places.
-_PERCENT_MOVING = 70
+_SHARE_MOVING = 0.75
+
+
+@dataclass(frozen=True)
+class _Standing:
+    """Each node's ``community`` and ``best`` one, the modularity, and what moves could add to it."""
 
+    nodes: DataFrame
+    modularity: float
+    open_gain: float
+    keenest: object
 
-def communities(
-    edges: DataFrame, sweeps: int = 5, resolution: float = 1.0, min_gain: float = 0.02
-) -> DataFrame:
+
+def communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = 0.002) -> DataFrame:
     """Each ``node`` that has an edge, with its community's smallest node as ``community``.
 
     Args:
         edges: Undirected edges as rows of two nodes and a positive weight.
-        sweeps: How often the nodes may move before the graph is shrunk.
         resolution: Above 1 gives more and smaller communities.
-        min_gain: The graph is shrunk again as long as modularity has grown by this much.
+        tolerance: Nodes have settled once all their moves together would add less modularity.
     """
     forward = edges.toDF("node", "neighbour", "weight")
     graph = materialize(_summed(forward.union(forward.select("neighbour", "node", "weight"))))
-    total_weight, quality = _weight_and_modularity(graph, resolution)
+    total_weight = graph.agg(F.sum("weight")).first()[0]
     members = graph.select("node", F.col("node").alias("community")).distinct()
-    gain = float("inf") if total_weight else 0.0
-    while gain >= min_gain and gain > 0:
-        moved = _move_nodes(graph, sweeps, resolution / total_weight)
-        graph = materialize(_shrink(graph, moved))
-        gain = _weight_and_modularity(graph, resolution)[1] - quality
-        if gain > 0:
-            quality += gain
-            members = _relabel(members, "community", moved)
+    while total_weight:
+        moved = _settled(graph, total_weight, resolution, tolerance)
+        if moved is None:
+            break
+        graph = materialize(_summed(_relabel(_relabel(graph, "node", moved), "neighbour", moved)))
+        members = _relabel(members, "community", moved)
+    members = materialize(members)
     smallest = members.groupBy("community").agg(F.min("node"))
     return _relabel(members, "community", smallest).select("node", "community")
 
@@ -54,48 +64,68 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return mapped.drop(column).withColumnRenamed("_label", column)
 
 
-def _shrink(graph: DataFrame, moved: DataFrame) -> DataFrame:
-    return _summed(_relabel(_relabel(graph, "node", moved), "neighbour", moved))
-
+def _settled(
+    graph: DataFrame, total_weight: float, resolution: float, tolerance: float
+) -> DataFrame | None:
+    """Start with each node alone, and return its final ``community``; None if none gains by moving.
 
-def _weight_and_modularity(graph: DataFrame, resolution: float) -> tuple[float, float]:
-    """The weight of all arcs, and the modularity with each node as a community of its own."""
-    nodes = graph.groupBy("node").agg(
-        F.sum("weight").alias("degree"),
-        F.sum(F.when(F.col("node") == F.col("neighbour"), F.col("weight"))).alias("inner"),
-    )
-    total, inner, squares = nodes.agg(
-        F.sum("degree"), F.sum("inner"), F.sum(F.col("degree") ** 2)
-    ).first()
-    if not total:
-        return 0.0, 0.0
-    return total, (inner or 0.0) / total - resolution * squares / total**2
-
-
-def _move_nodes(graph: DataFrame, sweeps: int, size_penalty: float) -> DataFrame:
-    """Start with each node alone, and return its ``community`` after the sweeps."""
+    A sweep in which the moves spoil each other is undone and tried again with fewer of them. The
+    keenest node always moves, and alone it is sure to gain, so modularity rises until it settles.
+    """
     degrees = graph.groupBy("node").agg(F.sum("weight").alias("degree"))
     # A loop without weight makes a node's own community one of its options.
     loops = degrees.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("weight"))
     arcs = materialize(lookup(graph.where("node != neighbour").union(loops), degrees, "node"))
-    state = arcs.where("node = neighbour").selectExpr("node", "degree", "node AS community")
-    for sweep in range(sweeps):
-        volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-        homes = state.select(F.col("node").alias("neighbour"), "community")
-        options = (
-            lookup(arcs, homes, "neighbour", "inner")
-            .groupBy("node", "degree", "community")
-            .agg(
-                F.sum("weight").alias("weight"),
-                F.bool_or(F.col("node") == F.col("neighbour")).alias("is_home"),
-            )
+    sweeps = Iterations(graph.sparkSession, kept=2)
+
+    def judged(state: DataFrame) -> _Standing:
+        nodes = sweeps.materialize(_best_moves(arcs, state, resolution / total_weight))
+        sums = nodes.agg(F.sum("worth"), F.sum("gain"), F.max(F.struct("gain", "node"))["node"])
+        worth, gain, keenest = sums.first()
+        return _Standing(nodes, worth / total_weight, 2 * gain / total_weight, keenest)
+
+    now = judged(arcs.where("node = neighbour").selectExpr("node", "degree", "node AS community"))
+    if now.open_gain < tolerance:
+        return None
+    share = _SHARE_MOVING
+    for sweep in count():
+        drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1 << 30)) < int(share * (1 << 30))
+        chosen = F.when(drawn | (F.col("node") == F.lit(now.keenest)), F.col("best"))
+        after = judged(now.nodes.withColumn("community", F.coalesce(chosen, "community")))
+        if after.modularity > now.modularity:
+            now, share = after, min(2 * share, _SHARE_MOVING)
+        else:
+            sweeps.undo()
+            share /= 2
+        if now.open_gain < tolerance:
+            return now.nodes.select("node", "community")
+
+
+def _best_moves(arcs: DataFrame, state: DataFrame, size_penalty: float) -> DataFrame:
+    """Each node with the ``worth`` of its place, its ``best`` community and the ``gain`` there."""
+    volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
+    homes = state.select(F.col("node").alias("neighbour"), "community")
+    options = (
+        lookup(arcs, homes, "neighbour", "inner")
+        .groupBy("node", "degree", "community")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.bool_or(F.col("node") == F.col("neighbour")).alias("is_home"),
         )
-        may_move = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(100)) < _PERCENT_MOVING
-        others = F.col("volume") - F.when(F.col("is_home"), F.col("degree")).otherwise(0)
-        gain = F.col("weight") - size_penalty * F.col("degree") * others
-        state = materialize(
-            lookup(options.where(F.col("is_home") | may_move), volumes, "community", "inner")
-            .groupBy("node", "degree")
-            .agg(F.max(F.struct(gain, "is_home", "community"))["community"].alias("community"))
+    )
+    others = F.col("volume") - F.when(F.col("is_home"), F.col("degree")).otherwise(0)
+    worth = (F.col("weight") - size_penalty * F.col("degree") * others).alias("worth")
+    option = F.struct(worth, "is_home", "community")
+    return (
+        lookup(options, volumes, "community", "inner")
+        .groupBy("node", "degree")
+        .agg(F.max(option).alias("top"), F.max(F.when(F.col("is_home"), option)).alias("home"))
+        .selectExpr(
+            "node",
+            "degree",
+            "home.community",
+            "home.worth",
+            "top.community AS best",
+            "top.worth - home.worth AS gain",
         )
-    return state.select("node", "community")
+    )

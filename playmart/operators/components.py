@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import Iterations
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,13 +20,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     That smallest node is the ``component``; it has no row of its own.
     """
     one, other = links.columns
-    edges = materialize(
+    steps = Iterations(links.sparkSession)
+    edges = steps.materialize(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = steps.materialize(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -1,17 +1,19 @@
-"""Approximate search for the items with the largest dot product, through an inverted file index.
+"""Exact search for the items with the largest dot product, through cells with score bounds.
 
-Each item belongs to the cell of the leader that points most nearly its way, and a query is scored
-against every item of its most promising cells. Leaders are the longest vectors, so a leader's own
-score says well what its cell can offer. Only the leaders, a few thousand at most, are broadcast.
-Crowded cells are cut into tiles of items and of queries, each scored by one matrix product.
+Items are clustered into cells. A cell's centre and extent bound the score that any of its items can
+reach for a query (Ram and Gray, "Maximum Inner-Product Search Using Cone Trees", 2012). A query
+first scores its most promising cells, and then only those whose bound reaches its k-th score so far.
+Only the cells' descriptions are broadcast; their number affects the work, never the result. Crowded
+cells are cut into tiles of items and of queries, each scored by one matrix product.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,41 +22,123 @@ from pyspark.sql.types import StructType
 
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_group
+from playmart.session import share_package
 from playmart.storage.scratch import materialize
 
 MAX_CELLS = 8_192
 TILE_ROWS = 2_000
 
+_FIRST_CELLS = 3
+_ROWS_AT_ONCE = 512
 _TILE = ["cell", "item_tile", "query_tile"]
 
 
-def best_matches(
-    queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int, min_cells: int = 10
-) -> DataFrame:
-    """For each query ``k`` items with ``score`` and ``rank``, or all allowed items if fewer.
+@dataclass(frozen=True)
+class Cells:
+    """Each cell's centre and size, and the largest distance, angle and length among its items."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    distances: np.ndarray
+    angles: np.ndarray
+    lengths: np.ndarray
+
+    def bounds(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and cell, a score that no item exceeds: the lower of a ball's and a cone's."""
+        lengths, products = np.linalg.norm(queries, axis=1, keepdims=True), queries @ self.centres.T
+        apart = _angles(products, lengths * np.linalg.norm(self.centres, axis=1))
+        cone = self.lengths * np.maximum(np.cos(np.maximum(apart - self.angles, 0)), 0)
+        rounding = 1e-6 * self.lengths
+        return np.minimum(products + lengths * self.distances, lengths * cone) + lengths * rounding
+
+    def promising(self, queries: np.ndarray, needs: np.ndarray) -> np.ndarray:
+        """For each query, the few cells with the best centres, and enough to hold what it needs."""
+        best_first = np.argsort(-(queries @ self.centres.T), axis=1)
+        held_before = self.sizes[best_first].cumsum(axis=1) - self.sizes[best_first]
+        wanted = (held_before < needs[:, None]) | (np.arange(len(self.sizes)) < _FIRST_CELLS)
+        chosen = np.empty_like(wanted)
+        np.put_along_axis(chosen, best_first, wanted, axis=1)
+        return chosen
+
+
+def best_matches(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
+    """For each query its ``k`` best items with ``score`` and ``rank``, or all allowed ones if fewer.
 
     Args:
         queries: Rows of ``query`` and ``vector``.
         items: Rows of ``item`` and ``vector``.
         excluded: Distinct pairs of ``query`` and ``item`` that must not be returned.
-        min_cells: The cells that each query searches. It takes more if it needs them for ``k``.
     """
+    share_package(queries.sparkSession)
     result = StructType([queries.schema["query"], items.schema["item"]]).add("score", "double")
-    leaders = _leaders(items)
-    if not len(leaders):
+    size = items.count()
+    if not size:
         return queries.sparkSession.createDataFrame([], result.add("rank", "integer"))
-
-    placed = materialize(_place(items, leaders))
-    cell_sizes = np.zeros(len(leaders), np.int64)
-    for cell, size in placed.groupBy("cell").count().collect():
-        cell_sizes[cell] = size
-    needs = lookup(queries, excluded.groupBy("query").count(), "query").select(
-        "query", "vector", (F.coalesce("count", F.lit(0)) + k).alias("need")
-    )
-    probes = materialize(_probe(needs, leaders, cell_sizes, min_cells)).select(
-        "query", "vector", F.explode("cells").alias("cell")
-    )
-
+    placed, cells = clustered(items, min(math.ceil(math.sqrt(size)), MAX_CELLS))
+
+    @F.arrow_udf("array<int>")
+    def first_cells(vectors: pa.Array, needs: pa.Array) -> pa.Array:
+        parts = (cells.promising(part, needs[at].to_numpy()) for at, part in _matrices(vectors))
+        return pa.concat_arrays([_positions(part) for part in parts])
+
+    @F.arrow_udf("array<int>")
+    def further_cells(vectors: pa.Array, done: pa.Array, to_beat: pa.Array) -> pa.Array:
+        parts = []
+        for at, part in _matrices(vectors):
+            may_win = cells.bounds(part) >= to_beat[at].fill_null(-np.inf).to_numpy()[:, None]
+            may_win[done[at].value_parent_indices().to_numpy(), done[at].flatten().to_numpy()] = False
+            parts.append(_positions(may_win))
+        return pa.concat_arrays(parts)
+
+    def best(scored: DataFrame) -> DataFrame:
+        return top_per_group(scored, ["query"], [F.desc("score"), "item"], k)
+
+    need = F.coalesce("count", F.lit(0)) + k
+    asked = lookup(queries, excluded.groupBy("query").count(), "query")
+    asked = materialize(asked.select("query", "vector", first_cells("vector", need).alias("cells")))
+    unbeaten = asked.withColumn("to_beat", F.lit(None).cast("double"))
+    so_far = materialize(best(_search(unbeaten, placed, excluded, k, result)))
+    kth = so_far.where(F.col("rank") == k).select("query", F.col("score").alias("to_beat"))
+    asked = lookup(asked, kth, "query")
+    asked = materialize(asked.withColumn("cells", further_cells("vector", "cells", "to_beat")))
+    return best(so_far.drop("rank").union(_search(asked, placed, excluded, k, result)))
+
+
+def clustered(items: DataFrame, count: int) -> tuple[DataFrame, Cells]:
+    """The items with their ``cell``, around sampled centres that took two steps of k-means."""
+    sampled = items.orderBy(F.xxhash64("item")).limit(count).select("vector")
+    centres = _matrix(sampled.toArrow()["vector"])
+    mean = F.array(*(F.avg(F.col("vector")[at]) for at in range(centres.shape[1])))
+    for _ in range(2):
+        means = _placed(items, centres).groupBy("cell").agg(mean.alias("mean")).toArrow()
+        centres = _matrix(means.sort_by("cell")["mean"])
+    placed = materialize(_placed(items, centres))
+    extents = placed.groupBy("cell").agg(F.count("*"), *map(F.max, ("distance", "angle", "length")))
+    numbers, *columns = (column.to_numpy() for column in extents.toArrow().columns)
+    described = np.zeros((len(columns), len(centres)))
+    described[:, numbers] = columns
+    return placed.select("item", "vector", "cell"), Cells(centres, *described)
+
+
+def _placed(items: DataFrame, centres: np.ndarray) -> DataFrame:
+    @F.arrow_udf("cell int, distance double, angle double, length double")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        norms = np.linalg.norm(centres, axis=1)
+        found = [(part @ centres.T - norms**2 / 2).argmax(axis=1) for _, part in _matrices(vectors)]
+        cell, points = np.concatenate(found).astype(np.int32), _matrix(vectors)
+        length = np.linalg.norm(points, axis=1)
+        angle = _angles((points * centres[cell]).sum(axis=1), length * norms[cell])
+        columns = [cell, np.linalg.norm(points - centres[cell], axis=1), angle, length]
+        return pa.StructArray.from_arrays(columns, ["cell", "distance", "angle", "length"])
+
+    return items.withColumn("place", nearest("vector")).select("item", "vector", "place.*")
+
+
+def _search(
+    queries: DataFrame, placed: DataFrame, excluded: DataFrame, k: int, result: StructType
+) -> DataFrame:
+    """Score each query in its ``cells``; each tile gives at most ``k`` that reach ``to_beat``."""
+    probes = queries.withColumn("cell", F.explode("cells")).drop("cells")
     tiles = F.broadcast(_tile_counts(placed, "item").join(_tile_counts(probes, "query"), "cell"))
     tiled_items = _with_own_tile(placed.join(tiles, "cell"), "item")
     tiled_queries = _with_every_tile(_with_own_tile(probes.join(tiles, "cell"), "query"), "item")
@@ -63,46 +147,27 @@ def best_matches(
         .groupBy("query", "cell", "item_tile")
         .agg(F.collect_list("item").alias("barred"))
     )
-    scored = _score_tiles(
-        lookup(tiled_queries, barred, ["query", "cell", "item_tile"]),
-        _with_every_tile(tiled_items, "query"),
-        k,
-        result,
-    )
-    return top_per_group(scored, ["query"], [F.desc("score"), "item"], k)
+    tiled_queries = lookup(tiled_queries, barred, ["query", "cell", "item_tile"])
+    return _score_tiles(tiled_queries, _with_every_tile(tiled_items, "query"), k, result)
 
 
-def _leaders(items: DataFrame) -> np.ndarray:
-    cells = min(math.ceil(math.sqrt(items.count())), MAX_CELLS)
-    length = F.round(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x), 4)
-    chosen = items.orderBy(length.desc(), F.xxhash64("item")).limit(cells).select("vector")
-    return np.array([row.vector for row in chosen.collect()], np.float32)
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(float)
 
 
-def _place(items: DataFrame, leaders: np.ndarray) -> DataFrame:
-    lengths = np.linalg.norm(leaders, axis=1, keepdims=True)
-    directions = leaders / np.where(lengths > 0, lengths, 1)
+def _matrices(vectors: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+    for start in range(0, len(vectors), _ROWS_AT_ONCE):
+        rows = slice(start, start + _ROWS_AT_ONCE)
+        yield rows, _matrix(vectors[rows])
 
-    @F.pandas_udf("int")
-    def nearest_cell(vectors: pd.Series) -> pd.Series:
-        return pd.Series([(directions @ vector).argmax() for vector in vectors], dtype="int32")
 
-    return items.select("item", "vector", nearest_cell("vector").alias("cell"))
+def _angles(products: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(products / np.maximum(lengths, 1e-300), -1, 1))
 
 
-def _probe(
-    queries: DataFrame, leaders: np.ndarray, cell_sizes: np.ndarray, min_cells: int
-) -> DataFrame:
-    @F.pandas_udf("array<int>")
-    def promising_cells(vectors: pd.Series, needs: pd.Series) -> pd.Series:
-        chosen = []
-        for vector, need in zip(vectors, needs):
-            best_first = np.argsort(-(leaders @ vector))
-            enough = np.searchsorted(cell_sizes[best_first].cumsum(), need) + 1
-            chosen.append(best_first[: max(enough, min_cells)].astype(np.int32))
-        return pd.Series(chosen)
-
-    return queries.select("query", "vector", promising_cells("vector", "need").alias("cells"))
+def _positions(flags: np.ndarray) -> pa.ListArray:
+    bounds = np.concatenate([[0], flags.sum(axis=1).cumsum()])
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), np.nonzero(flags)[1].astype(np.int32))
 
 
 def _tile_counts(rows: DataFrame, side: str) -> DataFrame:
@@ -119,18 +184,16 @@ def _with_every_tile(rows: DataFrame, side: str) -> DataFrame:
 
 
 def _score_tiles(queries: DataFrame, items: DataFrame, k: int, result: StructType) -> DataFrame:
-    def matrix(rows: pa.Table) -> np.ndarray:
-        return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1).astype(float)
-
     def best_in_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
         rows = columns = np.empty(0, np.int64)
         scores = np.empty((0, 0))
         if len(asked) and len(offered):
             offered = offered.sort_by("item")
-            scores = matrix(asked) @ matrix(offered).T
+            scores = _matrix(asked["vector"]) @ _matrix(offered["vector"]).T
             barred = asked["barred"].combine_chunks()
             positions = pc.index_in(barred.flatten(), offered["item"])
             scores[barred.value_parent_indices().to_numpy(), positions.to_numpy()] = -np.inf
+            scores[scores < asked["to_beat"].fill_null(-np.inf).to_numpy()[:, None]] = -np.inf
             kept = min(k, len(offered))
             best = np.argpartition(scores, -kept, axis=1)[:, -kept:]
             rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
@@ -138,6 +201,6 @@ def _score_tiles(queries: DataFrame, items: DataFrame, k: int, result: StructTyp
         found = [asked["query"].take(rows), offered["item"].take(columns), scores[rows, columns]]
         return pa.table(found, names=["query", "item", "score"])
 
-    by_tile = queries.select(*_TILE, "query", "vector", "barred").groupBy(*_TILE)
+    by_tile = queries.select(*_TILE, "query", "vector", "to_beat", "barred").groupBy(*_TILE)
     offers = items.select(*_TILE, "item", "vector").groupBy(*_TILE)
     return by_tile.cogroup(offers).applyInArrow(best_in_tile, result)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
 from playmart.session import task_count
-from playmart.storage.scratch import materialize
+from playmart.storage.scratch import Iterations, materialize
 
 LINKS_PER_PART = 20_000
 
@@ -57,12 +57,13 @@ def _converged_scores(
     loops = links.where("share IS NULL")
     scores = loops.select("node", "parts", "kept", F.lit(1.0).alias("x"))
     scale = scores.agg(to_balance).first()[0] or 1.0
+    jobs = Iterations(links.sparkSession, kept=2)
     while True:
         scores = scores.withColumn("x", F.col("x") * scale)
         earlier = scores.select("node", F.col("x").alias("earlier"))
         for _ in range(_STEPS_PER_JOB):
             scores = _step(scores, links, key)
-        scores = materialize(scores)
+        scores = jobs.materialize(scores)
         compared = scores.join(earlier, "node").join(loops.select("node", "kept"), "node")
         error, scale = compared.agg(error_left, to_balance).first()
         if error is None or error <= tolerance:

@@ -1,55 +1,27 @@
-"""Pairs of similar sets, found by MinHash banding and then verified exactly.
+"""All pairs of similar sets, found through their rarest elements and then verified.
 
-Sets stay as one row per element from start to end, so no set has to fit into one row or task.
+This is the prefix and position filter of Xiao et al., "Efficient Similarity Joins for Near
+Duplicate Detection" (2008). It loses no pair, and works alike at every size. Sets stay as one row
+per element from start to end, so no set has to fit into one row or task.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.joins import lookup, spread_out
-from playmart.operators.pairs import group_mates, is_large, shared_groups
+from playmart.operators.joins import lookup
+from playmart.operators.pairs import group_mates, shared_groups
 from playmart.operators.sequences import with_running_total
 from playmart.storage.scratch import materialize
 
-# About how similar two unrelated sets are, because both hold a few popular elements.
-_CHANCE_SIMILARITY = 0.05
-
-# A set's elements are hashed in slices of about this many.
-_SLICE_ELEMENTS = 2_000
-
-_HASHES_PER_PASS = 30
-
-
-@dataclass(frozen=True)
-class Banding:
-    """Two sets become candidates if all ``hashes`` MinHashes of one of ``bands`` bands agree."""
-
-    bands: int
-    hashes: int
-
-    @classmethod
-    def choose(cls, sets: int, threshold: float, recall: float) -> Banding:
-        """Longer bands for more sets, to keep chance meetings rare, and enough for ``recall``."""
-        hashes = min(max(math.ceil(math.log(max(sets, 1), 1 / _CHANCE_SIMILARITY)), 3), 5)
-        miss_per_band = 1 - threshold**hashes
-        return cls(math.ceil(math.log(1 - recall, miss_per_band)) if miss_per_band else 1, hashes)
-
 
-def similar_sets(
-    elements: DataFrame, threshold: float, min_size: int = 1, recall: float = 0.995
-) -> DataFrame:
+def similar_sets(elements: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
     """The sets ``a`` < ``b`` whose Jaccard similarity is at least ``threshold``.
 
     Args:
         elements: Rows of ``set`` and ``element``. Repeats do not matter.
         min_size: Smaller sets are ignored.
-        recall: The chance of finding a pair that is exactly at the threshold. More similar pairs
-            are found more surely, and equal sets always.
 
     Returns:
         ``a``, ``b`` and the exact ``shared`` elements and ``jaccard``.
@@ -57,12 +29,9 @@ def similar_sets(
     elements = materialize(elements.distinct())
     sets = materialize(_with_delegates(elements, min_size))
     delegates = sets.where(F.col("set") == F.col("delegate")).select("set", "size")
-    banding = Banding.choose(delegates.count(), threshold, recall)
-    searched = lookup(elements, delegates, "set", "inner")
-    buckets = materialize(shared_groups(_buckets(searched, banding)))
-    candidates = group_mates(_split_large(buckets, searched, threshold)).distinct()
+    candidates = _candidates(lookup(elements, delegates, "set", "inner"), threshold)
     equal = delegates.select("set", "set", "size", F.lit(1.0)).toDF("a", "b", "shared", "jaccard")
-    pairs = _verified(candidates, elements, delegates, threshold).unionByName(equal)
+    pairs = _verified(candidates, elements, threshold).unionByName(equal)
 
     for side in ("a", "b"):
         represented = sets.select("delegate", "set").toDF(side, f"set_{side}")
@@ -90,55 +59,31 @@ def _with_delegates(elements: DataFrame, min_size: int) -> DataFrame:
     return lookup(sets, delegates, ["size", "fingerprint"], "inner").drop("fingerprint")
 
 
-def _buckets(sized_elements: DataFrame, banding: Banding) -> DataFrame:
-    """Each set as a ``member`` of one ``group`` per band."""
-    hashed = sized_elements.select("set", "size", F.xxhash64("element").alias("hash"))
-    part = F.pmod(F.col("hash"), F.ceil(F.col("size") / _SLICE_ELEMENTS))
-    # Several bands share a pass over the elements, as many as keep the generated code small.
-    per_pass = _HASHES_PER_PASS // banding.hashes
-    passes = F.sequence(F.lit(1), F.lit(math.ceil(banding.bands / per_pass)))
-    minima = [F.min(F.xxhash64("hash", F.lit(seed))) for seed in range(per_pass * banding.hashes)]
-    buckets = [F.xxhash64(*minima[band::per_pass]) for band in range(per_pass)]
-    # With a set's elements side by side, the rows of each pass collapse before they are shuffled.
-    return (
-        spread_out(hashed, "set", part)
-        .sortWithinPartitions("set")
-        .withColumn("pass", F.explode(passes))
-        .withColumn("hash", F.xxhash64("hash", "pass"))
-        .groupBy("set", "pass")
-        .agg(F.array(*buckets).alias("buckets"))
-        .select(F.explode("buckets").alias("group"), F.col("set").alias("member"))
-    )
-
-
-def _split_large(buckets: DataFrame, sized_elements: DataFrame, threshold: float) -> DataFrame:
-    """Split the large buckets by their sets' rare elements, which parts no two similar sets.
+def _candidates(sized_elements: DataFrame, threshold: float) -> DataFrame:
+    """The sets ``a`` and ``b``, the smaller first, that may be similar, with their sizes.
 
-    A bucket grows large when many sets hold the same popular elements. But what two similar sets
-    share is at least the ``threshold`` part of each. So with the rarest elements first, the first
-    shared one still has that part of either set from itself onwards, and only those need a look.
+    With the rarest elements first, two sets can share only what follows their first common element
+    in both. That must be enough for the threshold, so popular elements, which come last, pair nobody.
     """
-    crowded = buckets.where(is_large()).select("group", F.col("member").alias("set"))
-    if crowded.isEmpty():
-        return buckets
-    held = lookup(sized_elements, crowded.select("set").distinct(), "set", "left_semi")
-    rated = lookup(held, held.groupBy("element").count(), "element")
+    rated = lookup(sized_elements, sized_elements.groupBy("element").count(), "element")
     rarest_first = with_running_total(rated, ["set"], ["count", "element"], F.lit(1))
-    from_here_on = F.col("size") - F.col("running_total") + 1
-    rare = rarest_first.where(from_here_on / F.col("size") >= threshold).select("set", "element")
-    smaller = lookup(crowded, rare, "set", "inner").select(F.xxhash64("group", "element"), "set")
-    return buckets.where(~is_large()).unionByName(shared_groups(smaller.toDF("group", "member")))
+    from_here_on = (F.col("size") - F.col("running_total") + 1).alias("from_here_on")
+    rare = rarest_first.where(from_here_on / F.col("size") >= threshold).select(
+        F.col("element").alias("group"), F.struct("size", "set", from_here_on).alias("member")
+    )
+    most_shared = F.least("a.from_here_on", "b.from_here_on")
+    return (
+        group_mates(materialize(shared_groups(rare)))
+        .where(most_shared / (F.col("a.size") + F.col("b.size") - most_shared) >= threshold)
+        .selectExpr("a.set AS a", "b.set AS b", "a.size AS size_a", "b.size AS size_b")
+        .distinct()
+    )
 
 
-def _verified(
-    candidates: DataFrame, elements: DataFrame, sizes: DataFrame, threshold: float
-) -> DataFrame:
-    """The candidates that reach the threshold, by counting the elements that they share."""
-    for side in ("a", "b"):
-        candidates = lookup(candidates, sizes.toDF(side, f"size_{side}"), side, "inner")
+def _verified(candidates: DataFrame, elements: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that reach the threshold, by looking up the smaller set's elements."""
     size_a, size_b = F.col("size_a"), F.col("size_b")
-    possible = candidates.where(F.least(size_a, size_b) / F.greatest(size_a, size_b) >= threshold)
-    of_a = lookup(possible, elements.withColumnRenamed("set", "a"), "a", "inner")
+    of_a = lookup(candidates, elements.withColumnRenamed("set", "a"), "a", "inner")
     return (
         lookup(of_a, elements.withColumnRenamed("set", "b"), ["b", "element"], "left_semi")
         .groupBy("a", "b", "size_a", "size_b")

@@ -15,7 +15,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.storage.folders import NO_SUCCESS_MARKER, Folder, literal_glob
+from playmart.storage.folders import NO_SUCCESS_MARKER, Folder, OwnFolder, literal_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,16 +50,46 @@ def materialize(rows: DataFrame, into: SparkSession | None = None) -> DataFrame:
     return (into or rows.sparkSession).read.schema(rows.schema).parquet(literal_glob(location))
 
 
+class Iterations:
+    """The results of a loop, of which only the ``kept`` latest stay on storage."""
+
+    def __init__(self, spark: SparkSession, kept: int = 1):
+        self._parent = Folder.at(spark, scratch_location(spark, "loop"))
+        self._kept = kept
+        self._folders: list[OwnFolder] = []
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """As ``materialize``, and then remove the oldest result if there are too many."""
+        self._folders.append(self._parent.new_subfolder("step"))
+        with _scratch_in(self._folders[-1]):
+            result = materialize(rows)
+        if len(self._folders) > self._kept:
+            self._folders.pop(0).remove()
+        return result
+
+    def undo(self) -> None:
+        """Remove the latest result."""
+        self._folders.pop().remove()
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch files of a block when it ends, so that a stream does not pile them up."""
     folder = Folder.at(spark, _run_folder(spark)).new_subfolder("block")
+    try:
+        with _scratch_in(folder):
+            yield
+    finally:
+        folder.remove()
+
+
+@contextmanager
+def _scratch_in(folder: Folder) -> Iterator[None]:
     token = _block_folder.set(str(folder))
     try:
         yield
     finally:
         _block_folder.reset(token)
-        folder.remove()
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

@@ -1,19 +1,19 @@
 """Graph and similarity algorithms agree with brute force on small inputs."""
 
 import itertools
-import math
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from playmart.discovery import queries, sql
+from playmart.discovery import affinity, queries, sql
 from playmart.operators import pairs
 from playmart.operators.communities import communities
 from playmart.operators.components import connected_components
 from playmart.operators.pagerank import pagerank
-from playmart.operators.set_similarity import Banding, similar_sets
+from playmart.operators.set_similarity import similar_sets
+from playmart.schemas import SONGPLAYS
 from tests.support import assert_rows, frame, rows_of, run_sql
 
 
@@ -77,6 +77,21 @@ def test_every_played_artist_is_in_one_scene_that_holds_together(spark, sample):
     assert inside - sum(share**2 for share in volume.values()) > 0.15
 
 
+def test_artists_that_always_share_sessions_are_one_scene_however_far_apart(spark):
+    def session(number):
+        between = [f"once {number}-{place}" for place in range(4)]
+        return [f"opener {number % 12}", *between, f"closer {number % 12}"]
+
+    plays = [
+        {"user_id": "1", "session_id": number, "artist_id": artist, "songplay_id": place}
+        for number in range(36)
+        for place, artist in enumerate(session(number))
+    ]
+    scenes = affinity.artist_scenes(frame(spark, SONGPLAYS, plays)).collect()
+    scene = {row.artist_id: row.community_id for row in scenes}
+    assert all(scene[f"opener {n}"] == scene[f"closer {n}"] == f"closer {n}" for n in range(12))
+
+
 def test_scenes_of_awkward_and_empty_tables(spark, odd, empty):
     played = run_sql("SELECT artist_id, count(*) FROM songplays GROUP BY ALL", odd)[1]
     assert_rows(queries.artist_communities(spark, odd).select("artist_id", "plays"), played)
@@ -102,12 +117,8 @@ def test_two_huge_groups_are_never_expanded_into_their_billions_of_pairs(spark):
     assert_rows(pairs.frequent_pairs(huge.union(small), 3), [(5, 6, 3)])
 
 
-def test_similar_listeners_are_true_pairs_and_nearly_all_of_them(spark, source):
-    expected = set(run_sql(sql.ALL_SIMILAR_LISTENERS, source)[1])
-    found = rows_of(queries.similar_listeners(spark, source))
-    assert len(found) == len(set(found))
-    assert set(found) <= expected
-    assert len(expected) - len(found) <= math.ceil(0.02 * len(expected))
+def test_similar_listeners_are_exactly_the_true_pairs(spark, source):
+    assert_rows(queries.similar_listeners(spark, source), run_sql(sql.ALL_SIMILAR_LISTENERS, source)[1])
 
 
 def test_sets_that_share_only_popular_elements_are_not_all_paired(spark):
@@ -128,11 +139,4 @@ def test_equal_sets_and_sets_at_the_threshold_are_found(spark, monkeypatch, bloc
     found = rows_of(similar_sets(frame(spark, "set string, element int", elements), 0.5, 10))
 
     at_threshold = {(f"a{n}", f"b{n}", 10, 0.5) for n in range(200)}
-    assert set(found) - at_threshold == {("a0", "copy", 15, 1.0), ("b0", "copy", 10, 0.5)}
-    assert len(at_threshold - set(found)) <= 4
-
-
-@pytest.mark.parametrize("sets", [0, 1_000, 10**5, 10**9])
-def test_banding_reaches_the_recall_at_any_number_of_sets(sets):
-    banding = Banding.choose(sets, threshold=0.5, recall=0.995)
-    assert 1 - (1 - 0.5**banding.hashes) ** banding.bands >= 0.995
+    assert set(found) == at_threshold | {("a0", "copy", 15, 1.0), ("b0", "copy", 10, 0.5)}

@@ -98,7 +98,7 @@ def test_a_song_is_most_similar_to_songs_of_its_own_sessions(spark):
     assert all(row.song_id[0] == row.similar_song_id[0] for row in rows)
 
 
-def test_searching_all_cells_in_small_tiles_equals_brute_force(spark, monkeypatch):
+def test_searching_in_small_tiles_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 12)
     draw = np.random.default_rng(1)
     asked, offered = (draw.normal(size=(n, 4)).astype(np.float32) for n in (20, 90))
@@ -108,7 +108,6 @@ def test_searching_all_cells_in_small_tiles_equals_brute_force(spark, monkeypatc
         frame(spark, "item int, vector array<float>", enumerate(offered.tolist())),
         frame(spark, "query int, item int", barred),
         k=5,
-        min_cells=90,
     )
     expected = []
     for query, scores in enumerate(asked @ offered.T):
@@ -117,6 +116,41 @@ def test_searching_all_cells_in_small_tiles_equals_brute_force(spark, monkeypatc
     assert_rows(found.select("query", "item", "rank"), expected)
 
 
+def test_the_default_search_of_many_cells_equals_brute_force_and_skips_most_of_them(spark):
+    draw = np.random.default_rng(3)
+    tastes = draw.normal(size=(40, 12)) * draw.lognormal(0, 0.3, size=(40, 1))
+    asked, offered = (
+        (tastes[draw.integers(40, size=n)] + draw.normal(0, 0.3, (n, 12))).astype(np.float32)
+        for n in (300, 12_000)
+    )
+    asked[::2] = draw.normal(size=(150, 12))
+    items = frame(spark, "item int, vector array<float>", enumerate(offered.tolist()))
+    found = neighbours.best_matches(
+        frame(spark, "query int, vector array<float>", enumerate(asked.tolist())),
+        items,
+        frame(spark, "query int, item int", []),
+        k=10,
+    )
+    scores = asked.astype(float) @ offered.T
+    best = np.argsort(-scores)[:, :10]
+    expected = [(query, int(item), rank + 1) for (query, rank), item in np.ndenumerate(best)]
+    assert_rows(found.select("query", "item", "rank"), expected)
+    _, cells = neighbours.clustered(items, 110)
+    assert len(cells.sizes) > 100
+    assert (cells.bounds(asked) >= np.sort(scores)[:, [-10]]).mean() < 0.25
+
+
+def test_every_song_of_the_sample_gets_its_true_nearest_songs(spark, sample, monkeypatch):
+    searched, search = [], recommendations.similar_songs
+    monkeypatch.setattr(recommendations, "similar_songs", lambda v: searched.append(v) or search(v))
+    rows = sorted(queries.learn_similar_songs(spark, sample).collect())
+    songs, vectors = zip(*sorted(searched[0].collect()))
+    similarities = np.array(vectors) @ np.array(vectors).T - 9 * np.eye(len(songs))
+    assert [row[:2] for row in rows] == [(song, rank) for song in songs for rank in range(1, 11)]
+    nearest = -np.sort(-similarities)[:, :10]
+    assert [row.similarity for row in rows] == pytest.approx(nearest.ravel(), abs=1e-6)
+
+
 def test_a_query_searches_further_cells_when_its_best_ones_are_excluded(spark):
     offered = np.random.default_rng(2).normal(size=(100, 4)).tolist()
     found = neighbours.best_matches(
@@ -124,7 +158,6 @@ def test_a_query_searches_further_cells_when_its_best_ones_are_excluded(spark):
         frame(spark, "item int, vector array<float>", enumerate(offered)),
         frame(spark, "query int, item int", [(0, item) for item in range(97)]),
         k=5,
-        min_cells=1,
     )
     assert_rows(found.select("item"), [(97,), (98,), (99,)])
 
