@@ -11,22 +11,40 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart import schemas
-from playmart.plans import etl, facts, maintenance, profiles, staging
-from playmart.schemas import ARTISTS, SONGPLAYS, SONGS
+from playmart.plans import (
+    erasure,
+    etl,
+    facts,
+    maintenance,
+    profiles,
+    repairs,
+    song_merges,
+    staging,
+    summaries,
+)
+from playmart.schemas import SONGPLAYS, Table
 from playmart.session import build_session, side_by_side
 from playmart.sources.files import read_numbered_lines, stream_lines
 from playmart.sources.json_paths import read_path_file
 from playmart.sources.tables import Tables
 from playmart.storage import layout
-from playmart.storage.warehouse import LoadRefused, Warehouse, new_load_name
+from playmart.storage.warehouse import LoadRefused, Warehouse
 from playmart.streaming import activity, attribution, loads, visits
 from playmart.streaming.profiles import track_profiles
 
 QUERY_PACKAGES = ("plans", "quality", "matching", "reports", "discovery", "learning", "streaming")
 
-MAINTENANCE = ("upsert-users", "backfill-plays", "restore-parents", "compact-plays", "sort-plays")
+# The maintenance jobs that need nothing but the warehouse, and those that also read staged rows.
+REWRITES = {
+    "compact-plays": maintenance.compact_songplays,
+    "sort-plays": lambda target: layout.write_sorted(target, SONGPLAYS, target.read(SONGPLAYS)),
+    "merge-songs": song_merges.merge_duplicate_songs,
+    "refresh-totals": summaries.refresh_daily_song_totals,
+}
+MAINTENANCE = ("load-star", "upsert-users", "backfill-plays", "restore-parents", *REWRITES)
 
 EVENT_STREAMS = {
+    "songplays": loads.extend_songplays,
     "time": loads.extend_time,
     "profiles": track_profiles,
     "hourly": activity.count_hourly_activity,
@@ -60,7 +78,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _reset(options: argparse.Namespace) -> None:
     """Drop the seven tables and create them again empty."""
-    etl.reset(_warehouse(options), options.decimals)
+    _print_leftovers(etl.reset(_warehouse(options), options.decimals))
 
 
 def _rebuild(options: argparse.Namespace) -> None:
@@ -71,7 +89,7 @@ def _rebuild(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    """Add a delivery to the warehouse, or finish the stopped load of the same --name."""
+    """Add a delivery to the warehouse, or finish its stopped load."""
     warehouse = _warehouse(options)
     etl.load_delivery(warehouse, _delivery(warehouse, options), _load_options(options))
     _print_row_counts(warehouse, options)
@@ -82,22 +100,48 @@ def _import(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     exports = Tables(warehouse.spark, options.exports)
     copies = {table: exports.read(table) for table in etl.warehouse_tables(options.decimals)}
-    side_by_side(warehouse.spark, lambda copy: warehouse.replace(*copy), copies.items())
+
+    def store(table: Table) -> None:
+        if table.time_column:
+            layout.write_by_day(warehouse, table, copies[table])
+        else:
+            warehouse.replace(table, copies[table])
+
+    side_by_side(warehouse.spark, store, copies)
     _print_row_counts(warehouse, options)
 
 
-def _views(options: argparse.Namespace) -> None:
-    """Create the views users, songs, artists and time over the dimensions."""
+def _cluster(options: argparse.Namespace) -> None:
+    """Distribute the four dimensions by their keys, which later loads keep to."""
+    maintenance.cluster_dimensions(_warehouse(options), options.buckets)
+
+
+def _repair(options: argparse.Namespace) -> None:
+    """Stage repaired records and clear them from the rejects."""
+    warehouse = _warehouse(options)
+    paths = read_path_file(warehouse.spark, options.log_paths)
+    handed_in = warehouse.spark.read.parquet(options.repairs)
+    report = repairs.replay_repairs(warehouse, handed_in, paths, decimals=options.decimals)
+    report.groupBy("source", "outcome").count().orderBy("source", "outcome").show()
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the listed users, or those who cancelled, from staging, the fact and the users."""
     warehouse = _warehouse(options)
-    side_by_side(warehouse.spark, warehouse.create, schemas.DIMENSIONS)
-    maintenance.create_short_names(warehouse)
+    if options.users:
+        users = warehouse.spark.read.parquet(options.users)
+    else:
+        users = erasure.cancelled_users(warehouse.read(schemas.staging_events(options.decimals)))
+    _print_leftovers(erasure.erase_users(warehouse, users, decimals=options.decimals))
 
 
 def _stage_months(options: argparse.Namespace) -> None:
     """Stage month folders of logs, replacing what was staged from them before."""
     warehouse = _warehouse(options)
     paths = read_path_file(warehouse.spark, options.log_paths)
-    staging.stage_log_months(warehouse, options.logs, paths, options.load_no, options.prefix)
+    staging.stage_log_months(
+        warehouse, options.logs, paths, options.load_no, options.prefix, decimals=options.decimals
+    )
 
 
 def _stage_clean_files(options: argparse.Namespace) -> None:
@@ -105,25 +149,26 @@ def _stage_clean_files(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     records = read_numbered_lines(warehouse.spark, options.logs)
     paths = read_path_file(warehouse.spark, options.log_paths)
-    verdicts = staging.stage_clean_log_files(warehouse, records, paths)
+    verdicts = staging.stage_clean_log_files(warehouse, records, paths, decimals=options.decimals)
     warehouse.save("log_file_verdicts", verdicts).where("NOT loaded").show(truncate=False)
 
 
 def _maintain(options: argparse.Namespace) -> None:
-    """Update users, recover late plays, restore lost dimension rows, or rewrite the fact."""
+    """Extend or repair the star from the staged rows, rewrite the fact, or refresh its summary."""
     warehouse = _warehouse(options)
     events = warehouse.read(schemas.staging_events(options.decimals))
     staged_songs = warehouse.read(schemas.staging_songs(options.decimals))
-    if options.job == "upsert-users":
+    if options.job == "load-star":
+        only_new = etl.LoadOptions(decimals=options.decimals, skip_stored_plays=True)
+        etl.extend_star(warehouse, options.name, only_new)
+    elif options.job == "upsert-users":
         profiles.upsert_users(warehouse, events)
     elif options.job == "backfill-plays":
         facts.backfill_plays(warehouse, events, staged_songs, options.name)
     elif options.job == "restore-parents":
         maintenance.restore_missing_parents(warehouse, events, staged_songs)
-    elif options.job == "compact-plays":
-        maintenance.compact_songplays(warehouse)
     else:
-        layout.write_sorted(warehouse, SONGPLAYS, warehouse.read(SONGPLAYS))
+        REWRITES[options.job](warehouse)
     _print_row_counts(warehouse, options)
 
 
@@ -145,12 +190,7 @@ def _stream(options: argparse.Namespace) -> None:
     staged = schemas.staging_events(options.decimals)
     warehouse.create(staged)
     events = Tables(warehouse.spark, warehouse.database).stream(staged)
-    if options.job == "songplays":
-        songs, artists = warehouse.read(SONGS), warehouse.read(ARTISTS)
-        query = loads.extend_songplays(warehouse, events, songs, artists, interval=options.interval)
-    else:
-        query = EVENT_STREAMS[options.job](warehouse, events, interval=options.interval)
-    query.awaitTermination()
+    EVENT_STREAMS[options.job](warehouse, events, interval=options.interval).awaitTermination()
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -181,8 +221,7 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 def _delivery(warehouse: Warehouse, options: argparse.Namespace) -> etl.Delivery:
     paths = read_path_file(warehouse.spark, options.log_paths)
-    name = options.name or new_load_name()
-    return etl.Delivery(options.logs, options.songs, paths, name, options.packed)
+    return etl.Delivery(options.logs, options.songs, paths, options.name, options.packed)
 
 
 def _load_options(options: argparse.Namespace) -> etl.LoadOptions:
@@ -200,6 +239,12 @@ def _print_row_counts(warehouse: Warehouse, options: argparse.Namespace) -> None
         print(f"{name:<16}{rows:>14,}")
 
 
+def _print_leftovers(folders: Sequence[str]) -> None:
+    if folders:
+        print("Earlier runs left removed rows in these folders, which can now be deleted:")
+        print("\n".join(folders))
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -234,17 +279,24 @@ def _parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild, target, place, logs, delivery)
     command("load", _load, target, place, logs, delivery)
     command("import", _import, target, place).add_argument("exports", help="the folder to read")
-    command("views", _views, target, place)
+    cluster = command("cluster", _cluster, target, place)
+    cluster.add_argument("--buckets", type=int, required=True, help="the buckets per dimension")
+    repair = command("repair", _repair, target, place)
+    repair.add_argument("repairs", help="a Parquet table shaped like repaired_records")
+    repair.add_argument("--log-paths", required=True, help="the JSON file with the logs' path list")
+    erased = command("erase", _erase, target, place).add_mutually_exclusive_group(required=True)
+    erased.add_argument("--users", help="a Parquet table with the column user_id")
+    erased.add_argument("--cancelled", action="store_true", help="all who closed their account")
     months = command("stage-months", _stage_months, target, place, logs)
     months.add_argument("--prefix", default="", help="the subfolder to load, such as 2025/02")
     months.add_argument("--load-no", type=int, required=True, help="the number to mark rows with")
     command("stage-clean-files", _stage_clean_files, target, place, logs)
     maintain = command("maintain", _maintain, target, place)
     maintain.add_argument("job", choices=MAINTENANCE)
-    maintain.add_argument("--name", help="a backfill's name, to finish it after a stop")
+    maintain.add_argument("--name", help="a load's or backfill's name, to finish it after a stop")
     command("stream-logs", _stream_logs, target, place, logs, timing)
     stream = command("stream", _stream, target, place, timing)
-    stream.add_argument("job", choices=["songplays", *EVENT_STREAMS])
+    stream.add_argument("job", choices=EVENT_STREAMS)
     query = command("query", _query, place)
     query.add_argument("name", help="one of the names that the list command prints")
     query.add_argument("source", help="a database, or a folder of <table>.parquet exports")

@@ -38,3 +38,9 @@ def key_text(key: StructField) -> Column:
     """
     is_instant = isinstance(key.dataType, TimestampNTZType)
     return (epoch_micros(key.name) if is_instant else F.col(key.name)).cast("string")
+
+
+def month_folder(file_path: Column | str) -> Column:
+    """A path up to its year and month folders or, if it has none, up to its last folder."""
+    folder = F.regexp_substr(file_path, F.lit(r"(?s)^(.*?[0-9]{4}/[0-9]{2}/|.*/)"))
+    return F.coalesce(folder, F.when(F.isnotnull(file_path), "./"))

@@ -51,18 +51,16 @@ def unmatched_songs(events: DataFrame, songs: DataFrame, artists: DataFrame) ->
     plays = with_song_key(events.where(F.isnotnull("song")))
     names = artist_names(artists)
     recordings = songs.select("artist_id", "title", "duration").distinct()
-    listed = materialize(
-        under_artist_names(recordings, names, plays, ["title"]).select(SONG_KEY).distinct()
-    )
-    unmatched = (
-        enriched(plays, listed, SONG_KEY, "left_anti")
+    listed = under_artist_names(recordings, names, plays, ["title", "duration"])
+    unmatched = materialize(
+        enriched(plays, listed.select(SONG_KEY).distinct(), SONG_KEY, "left_anti")
         .groupBy("artist_name", "song", "length")
         .agg(F.count("*").alias("events"), listeners().alias("users"))
     )
 
     probed = with_song_key(unmatched)
     for flag, known, key in (
-        ("has_title", listed, ["artist_name", "title"]),
+        ("has_title", _known_titles(probed, songs, names), ["artist_name", "title"]),
         ("has_artist", names, ["artist_name"]),
     ):
         probed = lookup(probed, known.select(*key, F.lit(True).alias(flag)).distinct(), key)
@@ -75,8 +73,41 @@ def unmatched_songs(events: DataFrame, songs: DataFrame, artists: DataFrame) ->
     return probed.select(*unmatched.columns, reason.alias("reason"))
 
 
+def _known_titles(asked: DataFrame, songs: DataFrame, names: DataFrame) -> DataFrame:
+    """At least those asked pairs of ``artist_name`` and ``title`` that some stored song has.
+
+    An artist with few names has its titles listed under each. One with many is reached from the
+    asked name instead, and then has the title or not. Nothing is ever joined on a title alone.
+    """
+    titles = songs.select("artist_id", "title").distinct()
+    crowded = names.groupBy("artist_id").count().where(F.col("count") > FEW_NAMES).drop("count")
+    listed = lookup(titles, lookup(names, crowded, "artist_id", "left_anti"), "artist_id", "inner")
+    many_names = lookup(names, crowded, "artist_id", "left_semi")
+    pairs = asked.select("artist_name", "title").distinct()
+    reached = lookup(pairs, many_names, "artist_name", "inner")
+    return listed.unionByName(lookup(reached, titles, ["artist_id", "title"], "left_semi"))
+
+
 def ambiguous_song_keys(events: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """The song keys that several song ids share, and the number of events that hit each.
+    """The song keys that several song ids share, and the number of events that hit each."""
+    ambiguous = materialize(
+        songs_sharing_keys(songs, artists)
+        .groupBy(*SONG_KEY)
+        .agg(F.sort_array(F.collect_set("song_id")).alias("song_ids"))
+        .where(F.size("song_ids") > 1)
+    )
+    sound = ["title", "duration"]
+    alike = enriched(with_song_key(events), ambiguous.select(sound).distinct(), sound, "inner")
+    return lookup(ambiguous, alike.groupBy(*SONG_KEY).count(), SONG_KEY).select(
+        *SONG_KEY,
+        F.size("song_ids").cast("bigint").alias("song_count"),
+        "song_ids",
+        F.coalesce("count", F.lit(0)).alias("events"),
+    )
+
+
+def songs_sharing_keys(songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Song keys with each ``song_id`` that has them: at least all keys that several ids share.
 
     It takes two songs to share a key. So of the songs with one title and duration, the one whose
     artist has the most names is not listed under them all, but only checked against the others.
@@ -91,27 +122,10 @@ def ambiguous_song_keys(events: DataFrame, songs: DataFrame, artists: DataFrame)
     )
     passed_over = first_per_group(suspects, sound, [F.desc("names"), "artist_id", "song_id"])
     others = lookup(suspects, passed_over, recordings.columns, "left_anti")
-    listed = (
-        _under_every_name(others, lookup(names, name_counts, "artist_id"))
-        .groupBy(*SONG_KEY)
-        .agg(F.collect_set("song_id").alias("listed_ids"))
-    )
-    checked = lookup(
-        lookup(listed, passed_over, sound),
-        names.withColumn("has_name", F.lit(True)),
-        ["artist_id", "artist_name"],
-    )
-    further_id = F.array(F.when(F.col("has_name"), F.col("song_id")))
-    song_ids = F.sort_array(F.array_compact(F.array_union("listed_ids", further_id)))
-    ambiguous = checked.select(*SONG_KEY, song_ids.alias("song_ids")).where(F.size("song_ids") > 1)
-
-    alike = enriched(with_song_key(events), passed_over.select(sound), sound, "inner")
-    return lookup(ambiguous, alike.groupBy(*SONG_KEY).count(), SONG_KEY).select(
-        *SONG_KEY,
-        F.size("song_ids").cast("bigint").alias("song_count"),
-        "song_ids",
-        F.coalesce("count", F.lit(0)).alias("events"),
-    )
+    listed = _under_every_name(others, lookup(names, name_counts, "artist_id"))
+    candidates = lookup(listed.select(SONG_KEY).distinct(), passed_over, sound, "inner")
+    checked = lookup(candidates, names, ["artist_id", "artist_name"], "left_semi")
+    return listed.select(*SONG_KEY, "song_id").union(checked.select(*SONG_KEY, "song_id"))
 
 
 def _under_every_name(songs: DataFrame, names: DataFrame) -> DataFrame:

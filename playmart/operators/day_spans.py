@@ -56,9 +56,10 @@ class DaySpans:
         """Whether a date column lies in a span."""
         return self.overlap(day, day)
 
-    def meet_week(self, monday: str) -> Column:
-        """Whether the week that starts at a date column meets a span."""
-        return DaySpans(tuple((a - 6, b) for a, b in self.spans), self.rows).contain(monday)
+
+def on_the_days_of(rows: DataFrame) -> Column:
+    """Whether ``day`` is exactly one of those of ``rows``. The calendar bounds their number."""
+    return F.unix_date("day").isin(rows.agg(F.collect_set(F.unix_date("day"))).first()[0])
 
 
 def _date(epoch_day: int) -> Column:

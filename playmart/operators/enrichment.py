@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from playmart.storage.scratch import materialize
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_POPULAR_KEYS = 250_000
 
-# This many of the hottest keys are each spread over this many join keys.
-SALTED_KEYS = 100
+# A key with this share of the rows is spread over this many join keys.
+HOT_SHARE = 0.005
 SALTS = 256
 
 # The part of the rows that is counted to tell which keys are popular.
@@ -43,25 +43,36 @@ def enriched(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "l
     return in_place.unionByName(lookup(with_key_in(rows, on, popular, "left_anti"), other, on, how))
 
 
-def salted_lookup(
-    rows: DataFrame, other: DataFrame, on: str, spread_by: str, origin: DataFrame
-) -> DataFrame:
-    """A left join that spreads each of the hottest keys over many tasks, reading ``rows`` once.
+def star_join(rows: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: str) -> DataFrame:
+    """Left-join ``rows`` to several dimensions, each under its key, reading ``rows`` only twice.
 
-    Args:
-        spread_by: A column of ``rows`` with many values even within one key, such as an id.
-        origin: A cheap scan with the same keys as ``rows``, to tell the hottest ones from.
+    Each dimension is measured, and the small ones are broadcast last, so that no shuffle carries
+    their columns. For all others one pass finds the hot keys, which are spread over many tasks by
+    the column ``spread_by``. It should have many values even within one key, as an id has.
     """
-    if _planner_broadcasts(other):
-        return lookup(rows, other, on)
-    hottest = F.broadcast(_popular_keys(origin, [on], SALTED_KEYS).toDF("_hot"))
-    is_listed = F.xxhash64(on) == F.col("_hot")
-    salts = F.when(F.isnull("_hot"), 1).otherwise(SALTS)
-    own_salt = F.pmod(F.hash(spread_by), salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    spread = rows.join(hottest, is_listed, "left").withColumn("_salt", own_salt).drop("_hot")
-    copied = other.join(hottest, is_listed, "left").withColumn("_salt", every_salt).drop("_hot")
-    return lookup(spread, copied, [on, "_salt"]).drop("_salt")
+    small, large = {}, {}
+    for key, side in dimensions.items():
+        if _planner_broadcasts(side):
+            small[key] = side
+        elif _fits_broadcast(side := materialize(side)):
+            small[key] = F.broadcast(side)
+        else:
+            large[key] = side
+    hot = _hot_keys(rows, list(large)) if large else {}
+    for key, side in large.items():
+        salts = F.when(F.xxhash64(key).isin(hot[key]), SALTS).otherwise(1)
+        spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+        copied = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        rows = spread.join(copied, [key, "_salt"], "left").drop("_salt")
+    for key, side in small.items():
+        rows = rows.join(side, key, "left")
+    return rows
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
+    """For each key column, the hashes of at least the values that have over ``HOT_SHARE`` of rows."""
+    hashed = rows.select([F.xxhash64(key).alias(key) for key in keys])
+    return dict(zip(keys, hashed.freqItems(keys, HOT_SHARE).first()))
 
 
 def _popular_keys(rows: DataFrame, on: Sequence[str], most: int) -> DataFrame:

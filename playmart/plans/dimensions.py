@@ -1,20 +1,24 @@
 """Building and loading the four dimensions.
 
 Loads only insert: a key that is stored already is left as it is, whatever the staged rows say.
-Nothing is cleaned, so a key whose staged rows disagree is stored once for each variant.
+Nothing is cleaned, so a key whose staged rows disagree is stored once for each variant. Only a
+placeholder, which a repair stored for a key that nothing described yet, gives way to real rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.functions.instants import calendar_fields, instant, utc_day
 from playmart.matching.artists import staged_artists
+from playmart.operators.constraints import violation
 from playmart.operators.day_spans import DaySpans
-from playmart.operators.joins import narrowed, new_keys, not_in, unseen_rows
+from playmart.operators.joins import lookup, narrowed, new_keys, not_in, unseen_rows
 from playmart.operators.ranking import latest_variants
 from playmart.schemas import ARTISTS, SONGS, TIME, USERS, Table
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
 
@@ -60,9 +64,35 @@ def load_dimension(
     strict: bool = False,
 ) -> DataFrame:
     """Append the rows whose key is not stored yet, and return them. Invalid ones are set aside."""
+    if warehouse.exists(placeholders_of(table)) and not (load and warehouse.has_load(table, load)):
+        _clear_placeholders(warehouse, table, rows)
     if strict:
         return warehouse.append(table, strict_candidates(warehouse, table, rows), load, strict=True)
-    return warehouse.append(table, new_keys(rows, warehouse.read(table), table.key), load)
+    stored = warehouse.read(table)
+    if warehouse.buckets(table):
+        return warehouse.append(table, rows.join(stored, table.key, "left_anti"), load)
+    return warehouse.append(table, new_keys(rows, stored, table.key), load)
+
+
+def placeholders_of(table: Table) -> Table:
+    """The table that lists the keys for which a dimension was ever given a placeholder."""
+    return Table(f"{table.name}_placeholders", StructType([table.schema[table.key]]))
+
+
+def is_described(table: Table) -> Column:
+    """Whether a dimension row holds more than its key."""
+    return F.greatest(*(F.isnotnull(name) for name in table.columns if name != table.key))
+
+
+def _clear_placeholders(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Rewrite the dimension without the placeholders for which valid ``rows`` have come, if any."""
+    stored, key = warehouse.read(table), table.key
+    listed = warehouse.read(placeholders_of(table))
+    standing = lookup(stored.where(~is_described(table)).select(key), listed, key, "left_semi")
+    real = rows.where(violation(table).isNull() & is_described(table))
+    outdated = materialize(lookup(real.select(key), standing, key, "left_semi").distinct())
+    if not outdated.isEmpty():
+        warehouse.replace(table, lookup(stored, outdated, key, "left_anti"))
 
 
 def load_users(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
+import hashlib
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,14 @@ from playmart.operators.constraints import violation
 from playmart.operators.joins import stacked
 from playmart.operators.keys import KeySequence
 from playmart.plans import dimensions, facts, staging
-from playmart.schemas import ARTISTS, DIMENSIONS, SONGPLAYS, SONGS, TIME, USERS, Table, rejects_of
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Table, rejects_of
 from playmart.session import side_by_side
 from playmart.sources.files import packed_files, packed_lines, read_lines, read_whole_files
 from playmart.sources.json_paths import PathList
 from playmart.storage.folders import Folder
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse, check_load_name, new_load_name
+from playmart.streaming.batches import retire_streams
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,8 @@ class Delivery:
         song_folder: Holds song files with one JSON object each, at any depth.
         log_paths: Where in a log line each staged event column is found.
         name: Identifies the delivery. A table takes each name once, so loading under the same
-            name again finishes a load that was stopped and otherwise does nothing.
+            name again finishes a load that was stopped and otherwise does nothing. Without a
+            name, a delivery is known by its folders and by the number and size of their files.
         packed: The folders hold the files' texts in Parquet tables, shaped like ``log_lines`` and
             ``song_files``. Many millions of song files are too many to list and open one by one.
     """
@@ -39,15 +42,33 @@ class Delivery:
     log_folder: str
     song_folder: str
     log_paths: PathList
-    name: str = field(default_factory=new_load_name)
+    name: str | None = None
     packed: bool = False
 
     def __post_init__(self) -> None:
-        check_load_name(self.name)
+        if self.name is not None:
+            check_load_name(self.name)
         columns = len(schemas.STAGING_EVENTS.columns)
         if len(self.log_paths) != columns:
             raise ValueError(f"the logs need {columns} paths, not {len(self.log_paths)}")
 
+    def load_name(self, warehouse: Warehouse) -> str:
+        """The name to load under. An unfinished load from the same folders is finished first."""
+        if self.name is not None:
+            return self.name
+        folders = self.folders(warehouse.spark)
+        place = f"delivery-{_digest(map(str, folders))}-"
+        begun = set().union(*map(warehouse.loads, warehouse_tables()[:2]))
+        unfinished = {n for n in begun if n.startswith(place)} - warehouse.loads(SONGPLAYS)
+        return min(unfinished, default="") or place + _digest(each.summary() for each in folders)
+
+    def folders(self, spark: SparkSession) -> list[Folder]:
+        folders = [Folder.at(spark, location) for location in (self.log_folder, self.song_folder)]
+        for folder in folders:
+            if not folder.exists():
+                raise ValueError(f"no such folder: {folder}")
+        return folders
+
     def log_records(self, spark: SparkSession) -> DataFrame:
         if self.packed:
             return packed_lines(spark.read.parquet(self.log_folder))
@@ -86,15 +107,20 @@ def warehouse_tables(decimals: int = 0) -> tuple[Table, ...]:
     return (schemas.staging_events(decimals), schemas.staging_songs(decimals), *schemas.STAR_TABLES)
 
 
-def reset(warehouse: Warehouse, decimals: int = 0) -> None:
-    """Drop the seven tables with their rows and rejects, and create them again empty."""
+def reset(warehouse: Warehouse, decimals: int = 0) -> list[str]:
+    """Drop the seven tables with their rows and rejects, and create them again empty.
+
+    Streams that had begun refuse to go on, since they would count events that are staged again
+    twice. Returns the folders in which earlier runs left rows of these tables on storage.
+    """
 
-    def recreate(table: Table) -> None:
-        warehouse.drop(rejects_of(table))
-        warehouse.drop(table)
+    def recreate(table: Table) -> list[str]:
+        left = warehouse.drop(rejects_of(table)) + warehouse.drop(table)
         warehouse.create(table)
+        return left
 
-    side_by_side(warehouse.spark, recreate, warehouse_tables(decimals))
+    retire_streams(warehouse)
+    return sum(side_by_side(warehouse.spark, recreate, warehouse_tables(decimals)), [])
 
 
 def rebuild(
@@ -105,9 +131,7 @@ def rebuild(
     The arguments are checked first, so that a typing error does not cost the stored rows.
     """
     _tables_to_load(options)
-    for folder in (delivery.log_folder, delivery.song_folder):
-        if not Folder.at(warehouse.spark, folder).exists():
-            raise ValueError(f"no such folder: {folder}")
+    delivery.folders(warehouse.spark)
     reset(warehouse, options.decimals)
     load_delivery(warehouse, delivery, options)
     return warehouse.read(SONGPLAYS)
@@ -121,8 +145,27 @@ def load_delivery(
     Tables that do not depend on each other load at the same time, and tables that have taken the
     delivery before are skipped. Returns the names of the tables loaded by this call.
     """
-    spark, load, decimals = warehouse.spark, delivery.name, options.decimals
+    spark, load, decimals = warehouse.spark, delivery.load_name(warehouse), options.decimals
     events, songs = warehouse_tables(decimals)[:2]
+    shared = {"decimals": decimals, "strict": options.strict}
+    steps = {
+        events: lambda: staging.stage_logs(
+            warehouse, delivery.log_records(spark), delivery.log_paths, load, **shared
+        ),
+        songs: lambda: staging.stage_songs(warehouse, delivery.song_records(spark), load, **shared),
+    }
+    return _run_pending(warehouse, steps, load, options) + extend_star(warehouse, load, options)
+
+
+def extend_star(
+    warehouse: Warehouse, load: str | None = None, options: LoadOptions = LoadOptions()
+) -> list[str]:
+    """Load the four dimensions and then the fact from the staged rows, however they got there.
+
+    Returns the names of the tables that had not taken ``load`` before.
+    """
+    load = load or new_load_name()
+    events, songs = warehouse_tables(options.decimals)[:2]
 
     def run(job: Callable[..., DataFrame], *inputs: object, **extra: object) -> DataFrame:
         return job(warehouse, *inputs, load, strict=options.strict, **extra)
@@ -130,26 +173,26 @@ def load_delivery(
     def staged(table: Table) -> DataFrame:
         return warehouse.read_loads(table, load) if options.new_rows_only else warehouse.read(table)
 
-    steps: dict[Table, Callable[[], DataFrame]] = {
-        events: lambda: run(
-            staging.stage_logs, delivery.log_records(spark), delivery.log_paths, decimals=decimals
-        ),
-        songs: lambda: run(staging.stage_songs, delivery.song_records(spark), decimals=decimals),
+    def load_fact() -> DataFrame:
+        inputs = staged(events), warehouse.read(SONGS), warehouse.read(ARTISTS)
+        return run(facts.load_songplays, *inputs, skip_stored=options.skip_stored_plays)
+
+    steps = {
         USERS: lambda: run(dimensions.load_users, staged(events)),
         SONGS: lambda: run(dimensions.load_songs, staged(songs)),
         ARTISTS: lambda: run(dimensions.load_artists, staged(songs)),
         TIME: lambda: run(dimensions.load_time, staged(events)),
-        SONGPLAYS: lambda: run(
-            facts.load_songplays,
-            staged(events),
-            warehouse.read(SONGS),
-            warehouse.read(ARTISTS),
-            skip_stored=options.skip_stored_plays,
-        ),
     }
-    pending = [table for table in _tables_to_load(options) if not warehouse.has_load(table, load)]
-    for layer in ((events, songs), DIMENSIONS, (SONGPLAYS,)):
-        side_by_side(spark, lambda table: steps[table](), (t for t in layer if t in pending))
+    loaded = _run_pending(warehouse, steps, load, options)
+    return loaded + _run_pending(warehouse, {SONGPLAYS: load_fact}, load, options)
+
+
+def _run_pending(
+    warehouse: Warehouse, steps: Mapping[Table, Callable], load: str, options: LoadOptions
+) -> list[str]:
+    wanted = [table for table in _tables_to_load(options) if table in steps]
+    pending = [table for table in wanted if not warehouse.has_load(table, load)]
+    side_by_side(warehouse.spark, lambda table: steps[table](), pending)
     return [table.name for table in pending]
 
 
@@ -224,3 +267,7 @@ def _tables_to_load(options: LoadOptions) -> tuple[Table, ...]:
     if last not in names:
         raise ValueError(f"cannot stop after {last!r}; the tables are {names}")
     return tables[: names.index(last) + 1]
+
+
+def _digest(values: Iterable[object]) -> str:
+    return hashlib.sha256(repr(list(values)).encode()).hexdigest()[:16]

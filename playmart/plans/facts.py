@@ -10,6 +10,7 @@ from playmart.operators.joins import lookup, unseen_rows
 from playmart.operators.keys import KeySequence
 from playmart.plans import dimensions
 from playmart.schemas import ARTISTS, PLAY_COLUMNS, SONGPLAYS, SONGS
+from playmart.storage.layout import by_day
 from playmart.storage.warehouse import Warehouse, new_load_name
 
 
@@ -46,7 +47,7 @@ def load_songplays(
     else:
         plays = build_songplays(events, songs, artists)
     keys = keys or KeySequence(SONGPLAYS.key, warehouse.read_newest_load(SONGPLAYS))
-    numbered = keys.number(plays, warehouse.read(SONGPLAYS))
+    numbered = keys.number(by_day(SONGPLAYS, plays), warehouse.read(SONGPLAYS))
     return warehouse.append(SONGPLAYS, numbered, load, strict=strict)
 
 

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import calendar_fields
+from playmart.functions.listening import play_counts
 from playmart.functions.text import key_text
 from playmart.operators.constraints import violation
-from playmart.operators.enrichment import enriched, salted_lookup
+from playmart.operators.enrichment import star_join
 from playmart.operators.joins import lookup, stacked, unseen_rows
 from playmart.operators.ranking import first_per_group
 from playmart.plans import dimensions
 from playmart.schemas import ARTISTS, DIMENSIONS, PLAY_COLUMNS, SONGPLAYS, SONGS, TIME, USERS, Table
 from playmart.session import side_by_side
+from playmart.storage import layout
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 
@@ -33,8 +35,8 @@ def first_copies(plays: DataFrame) -> DataFrame:
 
 
 def compact_songplays(warehouse: Warehouse) -> DataFrame:
-    """Replace the fact with one copy of each play. A failure leaves the earlier fact in place."""
-    return warehouse.replace(SONGPLAYS, first_copies(warehouse.read(SONGPLAYS)))
+    """Replace the fact with one copy of each play, by day. A failure leaves it as it was."""
+    return layout.write_by_day(warehouse, SONGPLAYS, first_copies(warehouse.read(SONGPLAYS)))
 
 
 def restore_missing_parents(
@@ -43,8 +45,9 @@ def restore_missing_parents(
     """Append a dimension row for every key that the fact refers to in vain.
 
     Instants get their calendar fields. Users, songs and artists are taken from valid staged rows
-    where there are any, and otherwise get a placeholder that holds only the key. Returns one row
-    per restored key, with the rows added for it and whether they are ``described`` or just a key.
+    where there are any. Otherwise they get a placeholder that holds only the key, until a load
+    brings the real rows. Returns one row per restored key, with the rows added for it and whether
+    they are ``described`` or just a key.
     """
     plays = warehouse.read(SONGPLAYS)
     staged = {
@@ -55,29 +58,45 @@ def restore_missing_parents(
 
     def restore(table: Table) -> DataFrame:
         missing = materialize(unseen_rows(plays.select(table.key), warehouse.read(table)))
+        is_described = dimensions.is_described(table)
         if table in staged:
             valid = staged[table].where(violation(table).isNull())
             rows = lookup(missing, lookup(valid, missing, table.key, "left_semi"), table.key)
+            rows = materialize(rows)
+            warehouse.append(dimensions.placeholders_of(table), rows.where(~is_described))
         else:
             rows = missing.withColumns(calendar_fields(table.key))
-        details = [F.isnotnull(name) for name in table.columns if name != table.key]
         return (
             warehouse.append(table, rows)
             .groupBy(
                 F.lit(table.name).alias("table_name"),
                 key_text(table.schema[table.key]).alias("key_value"),
             )
-            .agg(F.count("*").alias("rows_added"), F.max(F.greatest(*details)).alias("described"))
+            .agg(F.count("*").alias("rows_added"), F.max(is_described).alias("described"))
         )
 
     return stacked(side_by_side(warehouse.spark, restore, DIMENSIONS))
 
 
-def create_short_names(warehouse: Warehouse) -> None:
-    """Let SQL call the dimensions users, songs, artists and time, unless those names are taken."""
-    for table in DIMENSIONS:
-        view = f"`{warehouse.database}`.`{table.name.removeprefix('dim_')}`"
-        warehouse.spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS TABLE {warehouse.name_of(table)}")
+def cluster_dimensions(warehouse: Warehouse, buckets: int) -> None:
+    """Distribute the four dimensions by their keys. Loads then keep them so."""
+
+    def cluster(table: Table) -> None:
+        layout.write_bucketed(warehouse, table, warehouse.read(table), buckets)
+
+    side_by_side(warehouse.spark, cluster, DIMENSIONS)
+
+
+def plays_per_key(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Each key of a clustered dimension with its ``bucket``, its ``row_count`` and its ``plays``.
+
+    The dimension is grouped and joined as it is stored. Only the fact's counts are shuffled.
+    """
+    bucket = F.pmod(F.hash(table.key), F.lit(warehouse.buckets(table)))
+    dimension = warehouse.spark.table(warehouse.short_name_of(table))
+    keys = dimension.groupBy(table.key).agg(bucket.alias("bucket"), F.count("*").alias("row_count"))
+    played = play_counts(warehouse.read(SONGPLAYS), table.key)
+    return keys.join(played, table.key, "left").fillna({"plays": 0})
 
 
 def one_row_per_key(dimension: DataFrame, table: Table) -> DataFrame:
@@ -95,9 +114,9 @@ def flat_plays(
         renamed = [F.col(own).alias(name) for own, name in FLAT_COLUMNS[table].items()]
         return one_row_per_key(dimension, table).select(table.key, *renamed)
 
-    flat = enriched(plays, parents(songs, SONGS), [SONGS.key])
     # The narrow dimensions come first, because each further shuffle carries their columns too.
-    for dimension, table in ((time, TIME), (users, USERS), (artists, ARTISTS)):
-        flat = salted_lookup(flat, parents(dimension, table), table.key, SONGPLAYS.key, plays)
+    given = {TIME: time, USERS: users, ARTISTS: artists, SONGS: songs}
+    sides = {table.key: parents(dimension, table) for table, dimension in given.items()}
+    flat = star_join(plays, sides, spread_by=SONGPLAYS.key)
     added = [name for names in FLAT_COLUMNS.values() for name in names.values()]
     return flat.select(*SONGPLAYS.columns, *added)

@@ -10,14 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.text import key_text
-from playmart.operators.joins import stacked
-from playmart.plans import dimensions, etl, facts, maintenance, profiles, staging
+from playmart.operators.joins import labelled, stacked
+from playmart.plans import (
+    dimensions,
+    erasure,
+    etl,
+    facts,
+    maintenance,
+    profiles,
+    repairs,
+    song_merges,
+    staging,
+    summaries,
+)
 from playmart.schemas import (
     ARTISTS,
     DIMENSIONS,
     INT,
+    REPAIRED_RECORDS,
     SONGPLAYS,
     SONGS,
+    STAGING_EVENTS,
     STAR_TABLES,
     TEXT,
     TIME,
@@ -30,7 +43,8 @@ from playmart.session import side_by_side
 from playmart.sources.json_paths import parse_path
 from playmart.sources.tables import Tables
 from playmart.storage import layout
-from playmart.storage.warehouse import Warehouse
+from playmart.storage.scratch import materialize
+from playmart.storage.warehouse import Warehouse, new_load_name
 
 RELEASE_SCHEMA = schema_of(
     song_id=TEXT, title=TEXT, release_title=TEXT, first_disc=INT, second_disc=INT
@@ -66,6 +80,21 @@ def stage_nested_json_paths(spark: SparkSession, source: str) -> DataFrame:
     return staging.stage_paths(warehouse, "staging_releases", records, RELEASE_SCHEMA, paths)
 
 
+def replay_repaired_records(spark: SparkSession, source: str) -> DataFrame:
+    """Stage both sources, then the repairs of their rejects, and tell what became of each reject."""
+    tables, warehouse = Tables(spark, source), Warehouse.scratch(spark)
+    paths = tables.log_paths()
+    staging.stage_logs(warehouse, tables.log_records, paths)
+    staging.stage_songs(warehouse, tables.song_records)
+    return repairs.replay_repairs(warehouse, tables.read(REPAIRED_RECORDS), paths).select(
+        *("source", "file_path", "line_no", "repairs", "outcome", "repair_id"),
+        F.coalesce("user_id", "song_id").alias("record_id"),
+        F.coalesce("song", "title").alias("title"),
+        F.coalesce("length", "duration").alias("seconds"),
+        "ts",
+    )
+
+
 def load_users(spark: SparkSession, source: str) -> DataFrame:
     """Append the users not stored yet, each with the profile of their latest event."""
     tables = Tables(spark, source)
@@ -144,6 +173,41 @@ def restore_missing_parents(spark: SparkSession, source: str) -> DataFrame:
     return maintenance.restore_missing_parents(warehouse, tables.events, tables.staged_songs)
 
 
+def erase_cancelled_users(spark: SparkSession, source: str) -> DataFrame:
+    """Erase the users who closed their accounts, and count each user's rows before and after."""
+    tables, erased = Tables(spark, source), (STAGING_EVENTS, SONGPLAYS, USERS)
+    warehouse = tables.working_copy(*erased)
+
+    def rows_per_user(name: str) -> DataFrame:
+        stored = labelled("table_name", {t.name: warehouse.read(t).select("user_id") for t in erased})
+        return stored.groupBy("table_name", "user_id").agg(F.count("*").alias(name))
+
+    before = materialize(rows_per_user("rows_before"))
+    erasure.erase_users(warehouse, erasure.cancelled_users(tables.events))
+    return (
+        stacked([before, rows_per_user("rows_after")])
+        .fillna(0)
+        .groupBy("table_name", "user_id")
+        .agg(*(F.sum(name).alias(name) for name in ("rows_before", "rows_after")))
+    )
+
+
+def merge_duplicate_songs(spark: SparkSession, source: str) -> DataFrame:
+    """Merge the song ids that stand for one recording, and return the fact as it then is."""
+    warehouse = Tables(spark, source).working_copy(SONGS, ARTISTS, SONGPLAYS)
+    return song_merges.merge_duplicate_songs(warehouse)
+
+
+def refresh_daily_song_totals(spark: SparkSession, source: str) -> DataFrame:
+    """Summarize plays by day and song, load the unseen ones, and refresh the days that they touch."""
+    tables = Tables(spark, source)
+    warehouse = tables.working_copy(SONGPLAYS)
+    summaries.refresh_daily_song_totals(warehouse)
+    facts.load_songplays(warehouse, tables.events, tables.songs, tables.artists, skip_stored=True)
+    totals = summaries.refresh_daily_song_totals(warehouse)
+    return totals.select("day", *totals.drop("day").columns)
+
+
 def wide_songplays(spark: SparkSession, source: str) -> DataFrame:
     """Store the fact joined to its four dimensions as one flat table."""
     tables = Tables(spark, source)
@@ -169,6 +233,28 @@ def write_clustered_dimensions(spark: SparkSession, source: str, buckets: int =
     return placed.groupBy(*placed.columns).agg(F.count("*").alias("row_count"))
 
 
+def maintain_clustered_star(spark: SparkSession, source: str, buckets: int = 16) -> DataFrame:
+    """Distribute the dimensions by key, load the staged rows, and count each stored key's plays."""
+    loaded = Tables(spark, source).working_copy(*WAREHOUSE_TABLES)
+    maintenance.cluster_dimensions(loaded, buckets)
+    load = new_load_name()
+    etl.extend_star(loaded, load, etl.LoadOptions(skip_stored_plays=True))
+    warehouse = Warehouse(spark, loaded.database)
+
+    def keys_of(table: Table) -> DataFrame:
+        added = warehouse.read_loads(table, load).select(table.key, F.lit(True).alias("added"))
+        keys = maintenance.plays_per_key(warehouse, table).join(added.distinct(), table.key, "left")
+        return keys.select(
+            key_text(table.schema[table.key]).alias("key_value"),
+            "bucket",
+            F.isnotnull("added").alias("is_new"),
+            "row_count",
+            "plays",
+        )
+
+    return labelled("table_name", {table.short_name: keys_of(table) for table in DIMENSIONS})
+
+
 def write_sorted_songplays(spark: SparkSession, source: str) -> DataFrame:
     """Store the fact ordered by user, song and artist, and show where each play was found."""
     stored = layout.write_sorted(Warehouse.scratch(spark), SONGPLAYS, Tables(spark, source).plays)

@@ -3,7 +3,8 @@
 New plays are given without ``songplay_id``, whose values are arbitrary.
 """
 
-from playmart.sources.sql import PARSED_LOG_LINES, SONG_OBJECTS, TIMED_EVENTS
+from playmart.matching.sql import AMBIGUOUS_SONG_KEYS
+from playmart.sources.sql import PARSED_LOG_LINES, PARSED_SONG_FILES, SONG_OBJECTS, TIMED_EVENTS
 
 _PLAY = "start_time, user_id, level, song_id, artist_id, session_id, location, user_agent"
 
@@ -205,3 +206,95 @@ LEFT JOIN (SELECT DISTINCT ON (artist_id) * FROM dim_artists ORDER BY ALL) a
        ON a.artist_id = p.artist_id
 LEFT JOIN (SELECT DISTINCT ON (start_time) * FROM dim_time ORDER BY ALL) t USING (start_time)
 """
+
+REPLAYED_REPAIRS = f"""
+WITH rejects AS (
+    SELECT 'log' AS source, file_path, line_no FROM ({PARSED_LOG_LINES}) WHERE reason IS NOT NULL
+    UNION SELECT 'song', file_path, line_no FROM ({PARSED_SONG_FILES}) WHERE reason IS NOT NULL
+), good AS (
+    WITH log_lines AS (SELECT repair_id AS file_path, line_no, content AS line
+                       FROM repaired_records WHERE source = 'log'),
+         song_files AS (SELECT repair_id AS file_path, content
+                        FROM repaired_records WHERE source = 'song')
+    SELECT file_path AS good_id, user_id AS record_id, song AS title, length AS seconds, ts
+    FROM ({PARSED_LOG_LINES}) WHERE reason IS NULL
+    UNION ALL
+    SELECT file_path, song_id, title, duration, NULL FROM ({PARSED_SONG_FILES}) WHERE reason IS NULL
+), judged AS (
+    SELECT source, file_path, line_no, count(repair_id) AS repairs, min(good_id) AS good_id
+    FROM rejects LEFT JOIN repaired_records USING (source, file_path, line_no)
+    LEFT JOIN good ON good_id = repair_id
+    GROUP BY ALL
+)
+SELECT source, file_path, line_no, repairs,
+       CASE WHEN good_id IS NOT NULL THEN 'staged' WHEN repairs > 0 THEN 'still_bad'
+            ELSE 'unrepaired' END AS outcome,
+       good_id AS repair_id, record_id, title, seconds, ts
+FROM judged LEFT JOIN good USING (good_id)
+"""
+
+ROWS_AROUND_ERASURE = """
+WITH stored AS (
+    SELECT 'staging_events' AS table_name, user_id, session_id FROM staging_events
+    UNION ALL SELECT 'songplays', user_id, session_id FROM songplays
+    UNION ALL SELECT 'dim_users', user_id, NULL FROM dim_users
+), erased AS (
+    FROM stored
+    WHERE user_id IN (SELECT user_id FROM staging_events WHERE page = 'Cancel' AND user_id <> '')
+)
+SELECT table_name, user_id, count(*) AS rows_before,
+       count(*) FILTER (if(user_id <> '', user_id IN (SELECT user_id FROM erased),
+                           session_id IN (SELECT session_id FROM erased)) IS NOT TRUE) AS rows_after
+FROM stored
+GROUP BY table_name, user_id
+"""
+
+PLAYS_OF_MERGED_SONGS = f"""
+WITH RECURSIVE links AS (
+    SELECT one, unnest(song_ids) AS other
+    FROM (SELECT unnest(song_ids) AS one, song_ids FROM ({AMBIGUOUS_SONG_KEYS}))
+), reached(song_id, survivor) AS (
+    FROM links UNION SELECT song_id, other FROM reached JOIN links ON one = survivor
+), merges AS (
+    SELECT song_id, min(survivor) AS survivor FROM reached GROUP BY ALL HAVING min(survivor) < song_id
+), repointed AS (
+    SELECT p.* REPLACE (
+        coalesce(survivor, p.song_id) AS song_id,
+        if(survivor IS NULL, p.artist_id,
+           (SELECT min(s.artist_id) FROM dim_songs s WHERE s.song_id = survivor)) AS artist_id)
+    FROM songplays p LEFT JOIN merges m ON m.song_id = p.song_id
+)
+SELECT min(songplay_id) AS songplay_id, {_PLAY}, count(*) AS merged_rows FROM repointed GROUP BY ALL
+"""
+
+REFRESHED_SONG_TOTALS = f"""
+WITH added AS MATERIALIZED ({UNSEEN_PLAYS})
+SELECT *, if(day IN (SELECT start_time::DATE FROM added), 2, 1) AS refresh_no
+FROM (SELECT start_time::DATE AS day, song_id, count(*) AS plays,
+             count(*) FILTER (level = 'paid') AS paid_plays,
+             count(DISTINCT nullif(user_id, '')) AS listeners
+      FROM (SELECT {_PLAY} FROM songplays UNION ALL FROM added)
+      GROUP BY ALL)
+"""
+
+# Without the buckets, which are arbitrary.
+PLAYS_PER_EXTENDED_KEY = f"""
+WITH all_plays AS MATERIALIZED (
+    SELECT {_PLAY} FROM songplays
+    UNION ALL (({PLAYS_WITH_EXTENDED_CATALOG}) EXCEPT SELECT {_PLAY} FROM songplays)
+)""" + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, {as_text} AS key_value, is_new, row_count,
+           (SELECT count(*) FROM all_plays p WHERE p.{key} = k.{key}) AS plays
+    FROM (SELECT {key}, bool_and(is_new) AS is_new, count(*) AS row_count
+          FROM (SELECT {key}, false AS is_new FROM dim_{name}
+                UNION ALL SELECT {key}, true FROM ({added}))
+          GROUP BY {key}) k
+    """
+    for name, key, as_text, added in (
+        ("users", "user_id", "user_id", NEW_USERS),
+        ("songs", "song_id", "song_id", NEW_SONGS),
+        ("artists", "artist_id", "artist_id", NEW_ARTISTS),
+        ("time", "start_time", "epoch_us(start_time)::VARCHAR", NEW_INSTANTS),
+    )
+)

@@ -7,26 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart import schemas
+from playmart.functions.text import month_folder
 from playmart.operators.joins import lookup
-from playmart.schemas import INT, STAGING_EVENTS, TEXT, Table, schema_of
+from playmart.schemas import TEXT, Table, rejects_of, schema_of
 from playmart.sources.files import read_lines
 from playmart.sources.json_paths import PathList, paths_by_name
 from playmart.sources.json_records import MALFORMED, parse_records
 from playmart.storage.scratch import materialize
-from playmart.storage.warehouse import Warehouse
-
-EVENTS_BY_FILE = Table(
-    "staging_events_by_file", StructType([*STAGING_EVENTS.schema, *schema_of(file_path=TEXT)])
-)
-
-EVENTS_BY_MONTH = Table(
-    "staging_events_by_month",
-    StructType([*EVENTS_BY_FILE.schema, *schema_of(load_no=INT, month_folder=TEXT)]),
-    partitioned_by=("month_folder",),
-)
-
-# A path up to its year and month folders or, if it has none, up to its last folder.
-_MONTH_FOLDER = r"(?s)^(.*?[0-9]{4}/[0-9]{2}/|.*/)"
+from playmart.storage.warehouse import Warehouse, new_load_name
 
 
 def stage_logs(
@@ -70,19 +58,25 @@ def stage_paths(
     return warehouse.append(table, parsed.withColumn("reason", only_malformed))
 
 
-def stage_clean_log_files(warehouse: Warehouse, records: DataFrame, paths: PathList) -> DataFrame:
-    """Stage each log file whole, or not at all if it has a bad line. Lines must be numbered.
+def stage_clean_log_files(
+    warehouse: Warehouse, records: DataFrame, paths: PathList, *, decimals: int = 0
+) -> DataFrame:
+    """Append each log file to the staged events whole, or not at all if it has a bad line.
 
-    Returns one row per file: whether it was ``loaded``, its ``first_bad_line``, and
-    ``rows_staged`` as counted in the table.
+    Lines must be numbered. Returns one row per file: whether it was ``loaded``, its
+    ``first_bad_line``, and ``rows_staged`` as counted in the table. Nothing of a refused file is
+    kept; loading its month recovers its good lines.
     """
-    lines = _parse_once(warehouse, EVENTS_BY_FILE, records, paths)
+    table = schemas.staging_events(decimals)
+    lines = materialize(parse_records(records, table.schema, paths).drop("raw_text"))
     refused = materialize(
         lines.where(F.isnotnull("reason"))
         .groupBy("file_path")
         .agg(F.min("line_no").alias("first_bad_line"))
     )
-    staged = warehouse.append(EVENTS_BY_FILE, lookup(lines, refused, "file_path", "left_anti"))
+    load = new_load_name()
+    warehouse.append(table, lookup(lines, refused, "file_path", "left_anti"), load)
+    staged = warehouse.read_with_origin(table, load)
     verdicts = lookup(records.select("file_path").distinct(), refused, "file_path")
     return lookup(verdicts, staged.groupBy("file_path").count(), "file_path").select(
         "file_path",
@@ -93,33 +87,34 @@ def stage_clean_log_files(warehouse: Warehouse, records: DataFrame, paths: PathL
 
 
 def stage_log_months(
-    warehouse: Warehouse, folder: str, paths: PathList, load_no: int, prefix: str = ""
+    warehouse: Warehouse,
+    folder: str,
+    paths: PathList,
+    load_no: int,
+    prefix: str = "",
+    *,
+    decimals: int = 0,
 ) -> None:
-    """Replace the staged rows of the month folders under ``prefix`` with what they hold now.
+    """Replace the staged events and rejects of the month folders under ``prefix``.
 
     ``prefix`` is a subfolder of ``folder``, such as ``log_data/2025/02/``; without it everything
-    is loaded. Only its files are listed and read, and no other month's rows are rewritten.
+    is loaded. Only its files are listed and read, and no other month's rows are rewritten. Rows
+    are replaced whichever way they were staged from files; imported ones belong to no month.
     """
-    prefix = f"{prefix.rstrip('/')}/" if prefix else ""
+    table, prefix = schemas.staging_events(decimals), f"{prefix.rstrip('/')}/" if prefix else ""
     records = read_lines(warehouse.spark, folder, prefix)
-    month = F.coalesce(F.regexp_substr("file_path", F.lit(_MONTH_FOLDER)), F.lit("./"))
-    rows = (
-        _parse_once(warehouse, EVENTS_BY_MONTH, records, paths)
-        .where(F.isnull("reason"))
-        .withColumns({"load_no": F.lit(load_no), "month_folder": month})
-    )
-    delivered = _month_folders(rows)
-    if not all(name.startswith(prefix) for name in delivered):
+    if not all(month.startswith(prefix) for month in _month_folders(records.limit(1))):
         raise ValueError(f"{prefix} is only a part of a month folder")
-    stored = warehouse.read(EVENTS_BY_MONTH).where(F.col("month_folder").startswith(prefix))
-    emptied = _month_folders(stored) - delivered
-    warehouse.overwrite_partitions(EVENTS_BY_MONTH, rows)
-    warehouse.drop_partitions(EVENTS_BY_MONTH, emptied)
+    stored = warehouse.read_with_origin(table).select("file_path")
+    stored = stored.union(warehouse.read(rejects_of(table)).select("file_path"))
+    months = _month_folders(stored.where(F.col("file_path").startswith(prefix)))
+    rows = parse_records(records, table.schema, paths).withColumn("load_no", F.lit(load_no))
+    warehouse.append(table, rows, in_place_of=months)
 
 
-def staged_file_summary(events_by_month: DataFrame) -> DataFrame:
-    """For each file staged by month: the load that wrote it, its rows, users and time range."""
-    return events_by_month.groupBy("file_path", "load_no").agg(
+def staged_file_summary(events_with_origin: DataFrame) -> DataFrame:
+    """For each staged file: the load that wrote it, its rows, users and time range."""
+    return events_with_origin.groupBy("file_path", "load_no").agg(
         F.count("*").alias("row_count"),
         F.count_distinct("user_id").alias("users"),
         F.min("ts").alias("first_ts"),
@@ -127,16 +122,6 @@ def staged_file_summary(events_by_month: DataFrame) -> DataFrame:
     )
 
 
-def _parse_once(
-    warehouse: Warehouse, table: Table, records: DataFrame, paths: PathList
-) -> DataFrame:
-    """Parsed log lines that can be read several times. The bad ones are also kept as rejects."""
-    parsed = parse_records(records, STAGING_EVENTS.schema, paths)
-    is_bad = F.isnotnull("reason")
-    lines = materialize(parsed.withColumn("raw_text", F.when(is_bad, F.col("raw_text"))))
-    warehouse.set_aside(table, lines.where(is_bad))
-    return lines
-
-
 def _month_folders(rows: DataFrame) -> set[str]:
-    return {row.month_folder for row in rows.select("month_folder").distinct().collect()}
+    months = rows.select("file_path").distinct().select(month_folder("file_path")).distinct()
+    return {month for (month,) in months.collect()}

@@ -9,10 +9,12 @@ from playmart.functions.instants import instant
 from playmart.matching.exact import SONG_KEY, song_catalog, with_song_key
 from playmart.operators.constraints import violation
 from playmart.operators.enrichment import enriched
-from playmart.operators.joins import lookup, stacked, unseen_rows
-from playmart.operators.ranking import first_per_group
+from playmart.operators.joins import lookup, unseen_rows
 from playmart.schemas import PLAY_COLUMNS, SONGPLAYS, Table
 
+# What can become of an event in a fact load, by how far it gets.
+_OUTCOMES = ["no_song", "unmatched", "set_aside", "stored_play", "new_play"]
+
 
 def event_outcomes(
     events: DataFrame, songs: DataFrame, artists: DataFrame, plays: DataFrame
@@ -20,33 +22,34 @@ def event_outcomes(
     """The staged events of each UTC day by ``outcome``; they add up to the staged rows.
 
     The outcome is no_song, unmatched, set_aside, stored_play or new_play. An event that matches
-    several songs counts once, for the song with the smallest id.
+    several songs counts once: as new if any of its plays would be added, else as stored if any of
+    them is valid.
     """
-    catalog = song_catalog(songs, artists, events)
-    first_songs = first_per_group(catalog, SONG_KEY, ["song_id", "artist_id"])
-    matched = enriched(with_song_key(events), first_songs, SONG_KEY).withColumns(
-        {"start_time": instant("ts"), SONGPLAYS.key: F.lit(0)}
-    )
+    matched = enriched(with_song_key(events), song_catalog(songs, artists, events), SONG_KEY)
+    matched = matched.withColumns({"start_time": instant("ts"), SONGPLAYS.key: F.lit(0)})
     dropped_as = (
         F.when(F.isnull("song"), "no_song")
         .when(F.isnull("song_id"), "unmatched")
         .when(F.isnotnull(violation(SONGPLAYS)), "set_aside")
     )
-    day, play = F.to_date("start_time").alias("day"), F.struct(*PLAY_COLUMNS)
-    # Only valid plays keep their columns to meet the stored ones. The rest collapse at once.
-    staged = matched.select(
-        day,
+    play = F.struct(*PLAY_COLUMNS)
+    event = F.struct(*SONG_KEY, play.dropFields("song_id", "artist_id"))
+    # Only matched events keep their columns. The rest collapse at once.
+    staged = matched.groupBy(
+        F.to_date("start_time").alias("day"),
+        F.isnull("song").alias("no_song"),
         dropped_as.alias("dropped_as"),
-        F.when(F.isnull(dropped_as), play).alias("play"),
-        F.lit(1).alias("event"),
-    )
-    fate = F.when(F.col("is_stored"), "stored_play").otherwise("new_play")
+        F.when(F.isnotnull("song_id"), event).alias("event"),
+        F.when(F.isnotnull("song_id"), play).alias("play"),
+    ).count()
+    stored = plays.select(play.alias("play"), F.lit("stored_play").alias("stored_as")).distinct()
+    fate = F.coalesce("dropped_as", "stored_as", F.lit("new_play"))
+    progress = F.max(F.array_position(F.lit(_OUTCOMES), fate)).cast("int")
     return (
-        stacked([staged, plays.select(day, play.alias("play"))])
-        .groupBy("day", "dropped_as", "play")
-        .agg(F.count("event").alias("events"), F.bool_or(F.isnull("event")).alias("is_stored"))
-        .where("events > 0")
-        .groupBy("day", F.coalesce("dropped_as", fate).alias("outcome"))
+        staged.join(stored, "play", "left")
+        .groupBy("day", "no_song", "event")
+        .agg(F.max("count").alias("events"), F.element_at(F.lit(_OUTCOMES), progress).alias("outcome"))
+        .groupBy("day", "outcome")
         .agg(F.sum("events").alias("events"))
     )
 

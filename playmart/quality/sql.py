@@ -114,37 +114,54 @@ HAVING missing_items > 0 OR surplus_rows > 0
 """
 
 DAILY_VOLUMES = f"""
-SELECT day, events,
-       if(count(*) OVER earlier = 7, median(events) OVER earlier, NULL) AS usual_events,
-       CASE WHEN events * 2 < usual_events THEN 'low' WHEN events > usual_events * 2 THEN 'high'
-            WHEN usual_events IS NOT NULL THEN 'usual' END AS verdict,
-       (day - max(day) OVER earlier - 1)::INT AS silent_days_before
-FROM (SELECT instant::DATE AS day, count(*) AS events FROM ({TIMED_EVENTS}) GROUP BY ALL)
-WHERE day IS NOT NULL
-WINDOW earlier AS (ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+WITH daily AS (
+    SELECT instant::DATE AS day, count(*) AS events, count(DISTINCT (user_id, ts)) AS different
+    FROM ({TIMED_EVENTS}) WHERE instant IS NOT NULL GROUP BY ALL
+), typical AS (
+    SELECT median(events) AS events FROM (SELECT events, unnest(range(events)) FROM daily)
+), busy AS (
+    FROM daily WHERE 4 * events >= (FROM typical)
+), regular AS (
+    FROM busy b WHERE EXISTS (FROM busy o WHERE o.day <> b.day AND abs(o.day - b.day) <= 7)
+), span AS (
+    SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS day FROM regular
+), expected AS (
+    SELECT s.day, true AS inside, max_by(r.events, r.day, 7) AS recent
+    FROM span s LEFT JOIN regular r ON r.day < s.day
+    GROUP BY s.day
+)
+SELECT day, coalesce(d.events, 0) AS events, coalesce(different, 0) AS distinct_events,
+       if(len(recent) = 7, list_median(recent), NULL) AS usual_events,
+       CASE WHEN inside IS NULL THEN 'stray'
+            WHEN coalesce(d.events, 0) < usual_events * 0.5 THEN 'low'
+            WHEN d.events > usual_events * 1.5 OR d.events > different * 1.5 THEN 'high'
+            WHEN usual_events IS NOT NULL THEN 'usual' END AS verdict
+FROM expected FULL JOIN daily d USING (day)
 """
 
 EVENT_OUTCOMES = f"""
-WITH matched AS (
-    SELECT *, (SELECT min([s.song_id, s.artist_id])
-               FROM dim_songs s JOIN dim_artists a ON a.artist_id = s.artist_id
-               WHERE a.name = e.artist_name AND s.title = e.song
-                 AND s.duration = e.length::DOUBLE) AS ids
-    FROM ({TIMED_EVENTS}) e
+WITH events AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS event FROM ({TIMED_EVENTS})
+), plays AS (
+    SELECT event, coalesce(
+               instant IS NULL OR user_id IS NULL OR strlen(level) > 4
+               OR greatest(strlen(user_id), strlen(song_id), strlen(s.artist_id)) > 18
+               OR greatest(strlen(e.location), strlen(user_agent)) > 1024, false) AS invalid,
+           EXISTS (FROM songplays p
+                   WHERE p.start_time = e.instant AND p.user_id = e.user_id
+                     AND p.song_id = s.song_id AND p.artist_id = s.artist_id
+                     AND (p.level, p.session_id, p.location, p.user_agent) IS NOT DISTINCT FROM
+                         (e.level, e.session_id, e.location, e.user_agent)) AS is_stored
+    FROM events e JOIN dim_songs s ON s.title = e.song AND s.duration = e.length::DOUBLE
+    JOIN dim_artists a ON a.artist_id = s.artist_id AND a.name = e.artist_name
 )
 SELECT instant::DATE AS day, CASE
     WHEN song IS NULL THEN 'no_song'
-    WHEN ids IS NULL THEN 'unmatched'
-    WHEN instant IS NULL OR user_id IS NULL OR strlen(level) > 4
-         OR greatest(strlen(user_id), strlen(ids[1]), strlen(ids[2])) > 18
-         OR greatest(strlen(location), strlen(user_agent)) > 1024 THEN 'set_aside'
-    WHEN EXISTS (FROM songplays p
-                 WHERE p.start_time = m.instant AND p.user_id = m.user_id
-                   AND [p.song_id, p.artist_id] = m.ids
-                   AND (p.level, p.session_id, p.location, p.user_agent) IS NOT DISTINCT FROM
-                       (m.level, m.session_id, m.location, m.user_agent)) THEN 'stored_play'
-    ELSE 'new_play' END AS outcome, count(*) AS events
-FROM matched m
+    WHEN event IN (SELECT event FROM plays WHERE NOT invalid AND NOT is_stored) THEN 'new_play'
+    WHEN event IN (SELECT event FROM plays WHERE NOT invalid) THEN 'stored_play'
+    WHEN event IN (SELECT event FROM plays) THEN 'set_aside'
+    ELSE 'unmatched' END AS outcome, count(*) AS events
+FROM events
 GROUP BY day, outcome
 """
 

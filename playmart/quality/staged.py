@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import in_calendar, utc_day
-from playmart.operators.sequences import with_previous
+from playmart.operators.sequences import with_next, with_previous
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, STAGING_EVENTS, STAGING_SONGS, USERS
+from playmart.storage.scratch import materialize
 
 # The staged columns that feed a required column of the star.
 FEEDS_REQUIRED = {STAGING_EVENTS: ("ts", "user_id"), STAGING_SONGS: ("song_id", "artist_id")}
@@ -95,38 +96,47 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def daily_volumes(events: DataFrame, days_back: int = 7, factor: float = 2.0) -> DataFrame:
-    """Each UTC day's events against ``usual_events``, the median of the active days before it.
+def daily_volumes(events: DataFrame, days_back: int = 7, tolerance: float = 0.5) -> DataFrame:
+    """Each UTC day's events against ``usual_events``, the median of the regular days before it.
 
-    The ``verdict`` is low or high beyond ``factor``, and null until ``days_back`` days are known.
-    ``silent_days_before`` counts the days without any event that directly precede the day.
+    A regular day has at least a quarter of the events of a typical one, and another such day within
+    a week. Every day from the first to the last of them gets a row, even without events. Its
+    ``verdict`` is low or high if it is off by more than ``tolerance``, and null until ``days_back``
+    regular days are known. A day is also high if it exceeds its ``distinct_events``, by user and
+    time, by that much, which shows even a quiet day that was delivered twice. Days outside the span,
+    such as those of stragglers or unset clocks, are ``stray``.
     """
-    daily = events.where(in_calendar("ts")).groupBy(utc_day("ts").alias("day")).count()
-    earlier = [f"events_{n}_back" for n in range(1, days_back + 1)]
+    counts = F.count("*"), F.count_distinct(F.struct("user_id", "ts"))
+    daily = events.where(in_calendar("ts")).groupBy(utc_day("ts")).agg(*counts)
+    daily = materialize(daily.toDF("day", "events", "distinct_events"))
+    typical = daily.agg(F.percentile("events", 0.5, F.col("events"))).first()[0]
     # All days form one group, which is walked year by year.
-    history = with_previous(
-        daily.withColumns({"log": F.isnotnull("day"), "entry": F.struct("count", "day")}),
-        ["log"],
-        ["day"],
-        F.year("day"),
-        "entry",
-        earlier,
-    )
-    by_volume = F.sort_array(F.array(*earlier))["count"]
+    walk = (["log"], ["day"], F.year("day"))
+    busy = daily.where(4 * F.col("events") >= typical).withColumn("log", F.isnotnull("day"))
+    busy = with_next(with_previous(busy, *walk, "day", ["before"]), *walk, "day", ["after"])
+    nearest = F.least(F.datediff("day", "before"), F.datediff("after", "day"))
+    regular = materialize(busy.where(nearest <= 7).select("log", "day", "events"))
+
+    earlier = [f"events_{n}_back" for n in range(1, days_back + 1)]
+    entries = regular.withColumn("entry", F.struct("events", "day"))
+    by_volume = F.sort_array(F.array(*earlier))["events"]
     median = (by_volume[(days_back - 1) // 2] + by_volume[days_back // 2]) / 2
-    usual = F.when(F.isnotnull(earlier[-1]), median)
+    since = F.coalesce(F.date_add(F.col(earlier[0])["day"], 1), "day")
+    span = with_previous(entries, *walk, "entry", earlier).select(
+        F.explode(F.sequence(F.unix_date(since), F.unix_date("day"))).alias("day"),
+        F.when(F.isnotnull(earlier[-1]), median).alias("usual_events"),
+        "log",
+    )
+    count, usual = F.col("events"), F.col("usual_events")
     verdict = (
-        F.when(F.col("count") < usual / factor, "low")
-        .when(F.col("count") > usual * factor, "high")
+        F.when(F.isnull("log"), "stray")
+        .when(count < usual * (1 - tolerance), "low")
+        .when(count > F.least(usual, "distinct_events") * (1 + tolerance), "high")
         .when(F.isnotnull(usual), "usual")
     )
-    return history.select(
-        "day",
-        F.col("count").alias("events"),
-        usual.alias("usual_events"),
-        verdict.alias("verdict"),
-        (F.datediff("day", F.col(earlier[0])["day"]) - 1).alias("silent_days_before"),
-    )
+    days = span.withColumn("day", F.date_from_unix_date("day")).join(daily, "day", "full")
+    days = days.fillna(0, ["events", "distinct_events"])
+    return days.select("day", "events", "distinct_events", usual, verdict.alias("verdict"))
 
 
 def item_gaps(events: DataFrame) -> DataFrame:

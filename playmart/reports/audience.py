@@ -5,7 +5,9 @@ Windows over one user only ever see a row per day or week, however active that u
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from playmart.functions.instants import SECOND_MS, in_calendar, utc_day, week_st
 from playmart.functions.listening import is_known_user, listeners, play_counts
 from playmart.operators.enrichment import enriched
 from playmart.operators.joins import lookup, stacked
+from playmart.storage.scratch import materialize
 
 
 def audience_cube(plays: DataFrame, users: DataFrame, songs: DataFrame) -> DataFrame:
@@ -154,16 +157,25 @@ def cohort_retention(plays: DataFrame) -> DataFrame:
 def funnel(events: DataFrame, steps: Sequence[Column]) -> DataFrame:
     """How many known users take each step strictly after the one before, and how long they need.
 
-    A step is a condition on events. Each one is a filtered scan, joined to one row per user who
-    came this far, so no user's events are ever sorted or gathered.
+    A step is a condition on events. One scan notes when each user met which condition. Each step's
+    moments are then joined to one row per user who came this far, so no user's events are ever
+    sorted or gathered.
     """
-    usable = events.where(is_known_user() & F.isnotnull("ts"))
-    reached = usable.where(steps[0]).groupBy("user_id").agg(F.min("ts").alias("reached"))
+    met = F.array(*(F.when(step, number) for number, step in enumerate(steps, start=1)))
+    moments = materialize(
+        events.where(is_known_user() & F.isnotnull("ts") & reduce(operator.or_, steps))
+        .select("user_id", F.explode(met).alias("step"), "ts")
+        .dropna()
+        .groupBy("user_id", "step", F.when(F.col("step") > 1, F.col("ts")))
+        .agg(F.min("ts").alias("ts"))
+        .select("user_id", "step", "ts")
+    )
+    reached = moments.where("step = 1").select("user_id", F.col("ts").alias("reached"))
     totals = [reached.agg(F.lit(1).alias("step"), F.count("reached").alias("users"))]
-    for number, step in enumerate(steps[1:], start=2):
-        before = reached.select("user_id", F.col("reached").alias("before")).dropna()
-        reached = (
-            enriched(usable.where(step).select("user_id", "ts"), before, ["user_id"], "inner")
+    for number in range(2, len(steps) + 1):
+        before = reached.select("user_id", F.col("reached").alias("before"))
+        reached = materialize(
+            lookup(moments.where(F.col("step") == number), before, "user_id", "inner")
             .where(F.col("ts") > F.col("before"))
             .groupBy("user_id")
             .agg(F.min("ts").alias("reached"), F.min("before").alias("before"))

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.operators.joins import labelled
-from playmart.reports import audience, catalog, charts, estimates, inspection, sessions, traffic
+from playmart.reports import (
+    audience,
+    catalog,
+    charts,
+    estimates,
+    feedback,
+    inspection,
+    sessions,
+    subscribers,
+    traffic,
+)
 from playmart.schemas import WAREHOUSE_TABLES
 from playmart.session import side_by_side
 from playmart.sources.tables import Tables
@@ -112,6 +122,16 @@ def upgrade_funnel(spark: SparkSession, source: str) -> DataFrame:
     return audience.upgrade_funnel(Tables(spark, source).events)
 
 
+def daily_subscriber_balance(spark: SparkSession, source: str) -> DataFrame:
+    """Balance the paying subscribers day by day: opening count, gains, losses and closing count."""
+    return subscribers.subscriber_balance(Tables(spark, source).events)
+
+
+def song_feedback(spark: SparkSession, source: str) -> DataFrame:
+    """Credit likes and dislikes to the song played just before them, and rate each song."""
+    return feedback.song_feedback(Tables(spark, source).events)
+
+
 def session_summary(spark: SparkSession, source: str) -> DataFrame:
     """Store a table of sessions with their length, plays and entry and exit pages."""
     summary = sessions.session_summary(Tables(spark, source).events)

@@ -258,3 +258,47 @@ SELECT artist_name, song, count(*) AS plays, count(heard_ms) AS followed_plays,
 FROM heard
 GROUP BY artist_name, song
 """
+
+SUBSCRIBER_BALANCE = f"""
+WITH states AS (
+    SELECT user_id, instant::DATE AS day, ts,
+           CASE WHEN page = 'Cancel' THEN 3 WHEN level = 'paid' THEN 2 WHEN level = 'free' THEN 1
+           END AS state
+    FROM ({TIMED_EVENTS}) WHERE user_id <> '' AND instant IS NOT NULL AND state IS NOT NULL
+), ends AS (
+    SELECT d.day, user_id, (max([ts, state]) FILTER (s.day < d.day))[2] AS was,
+           max([ts, state])[2] AS now
+    FROM (SELECT DISTINCT day FROM states) d JOIN states s ON s.day <= d.day
+    GROUP BY d.day, user_id
+)
+SELECT day, count(*) FILTER (was = 2) AS opening,
+       count(*) FILTER (was IS NULL AND now = 2) AS first_seen,
+       count(*) FILTER (was <> 2 AND now = 2) AS upgraded,
+       count(*) FILTER (was = 2 AND now = 1) AS downgraded,
+       count(*) FILTER (was = 2 AND now = 3) AS cancelled, count(*) FILTER (now = 2) AS closing
+FROM ends
+GROUP BY day
+"""
+
+SONG_FEEDBACK = """
+WITH used AS (
+    SELECT DISTINCT * FROM staging_events
+    WHERE ts IS NOT NULL AND session_id IS NOT NULL AND user_id <> ''
+), credited AS (
+    SELECT page, [artist_name, song] AS played FROM used WHERE page = 'Play'
+    UNION ALL
+    SELECT page, (SELECT [p.artist_name, p.song] FROM used p
+                  WHERE p.page = 'Play' AND p.user_id = v.user_id AND p.session_id = v.session_id
+                    AND p.ts < v.ts
+                  ORDER BY p.ts DESC, p.item_in_session DESC NULLS LAST,
+                           p.artist_name DESC NULLS LAST, p.song DESC NULLS LAST
+                  LIMIT 1)
+    FROM used v WHERE page IN ('Like', 'Dislike')
+)
+SELECT played[1] AS artist_name, played[2] AS song, count(*) FILTER (page = 'Play') AS plays,
+       count(*) FILTER (page = 'Like') AS likes, count(*) FILTER (page = 'Dislike') AS dislikes,
+       likes / nullif(likes + dislikes, 0) AS approval
+FROM credited
+WHERE played[1] IS NOT NULL AND played[2] IS NOT NULL
+GROUP BY played
+"""

@@ -47,6 +47,8 @@ class Table:
         sort_key: The order of rows within each file.
         time_column: The instant by whose day readers can skip files.
         partitioned_by: Trailing columns that split the table into replaceable partitions.
+        keeps_origin: Rows are stored by the month folder of the log file that they came from, so
+            that a month can be loaded again.
     """
 
     name: str
@@ -57,11 +59,16 @@ class Table:
     sort_key: tuple[str, ...] = ()
     time_column: str | None = None
     partitioned_by: tuple[str, ...] = ()
+    keeps_origin: bool = False
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def short_name(self) -> str:
+        return self.name.removeprefix("dim_")
+
     @property
     def not_null(self) -> tuple[str, ...]:
         return (self.key, *self.required) if self.key else self.required
@@ -91,6 +98,7 @@ def staging_events(decimals: int = 0) -> Table:
             user_agent=TEXT,
             user_id=TEXT,
         ),
+        keeps_origin=True,
     )
 
 
@@ -189,6 +197,12 @@ LOG_LINES = Table("log_lines", schema_of(file_path=TEXT, line_no=BIGINT, line=TE
 LOG_PATHS = Table("log_paths", schema_of(ordinal=INT, json_path=TEXT))
 SONG_FILES = Table("song_files", schema_of(file_path=TEXT, content=TEXT))
 
+# Records that are handed in again, each for the place of a log line or song file.
+REPAIRED_RECORDS = Table(
+    "repaired_records",
+    schema_of(repair_id=BIGINT, source=TEXT, file_path=TEXT, line_no=BIGINT, content=TEXT),
+)
+
 REJECTED_RECORD = schema_of(
     file_path=TEXT, line_no=BIGINT, reason=TEXT, column_name=TEXT, raw_text=TEXT
 )
@@ -203,4 +217,4 @@ def rejects_of(table: Table) -> Table:
         schema = StructType([*table.schema, StructField("reason", TEXT)])
     else:
         schema = REJECTED_RECORD
-    return Table(f"{table.name}_rejects", schema)
+    return Table(f"{table.name}_rejects", schema, keeps_origin=table.keeps_origin)

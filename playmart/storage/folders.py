@@ -51,6 +51,11 @@ class Folder:
         entries = sorted(self._system.listStatus(self._path), key=lambda e: e.getModificationTime())
         return [entry.getPath().getName() for entry in entries]
 
+    def summary(self) -> tuple[int, int]:
+        """The number of files at any depth, and their bytes."""
+        content = self._system.getContentSummary(self._path)
+        return content.getFileCount(), content.getLength()
+
     def create(self) -> None:
         if not self._system.mkdirs(self._path):
             raise OSError(f"could not create {self}")

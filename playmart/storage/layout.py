@@ -1,7 +1,9 @@
-"""Copies of tables whose files are laid out for joins or for lookups."""
+"""Laying a table's files out for joins, for lookups or for loads of a few days."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +12,13 @@ from playmart.storage.warehouse import Warehouse
 
 
 def write_bucketed(warehouse: Warehouse, table: Table, rows: DataFrame, buckets: int) -> DataFrame:
-    """Store ``<table>_bucketed``, bucketed by the table's key and sorted by its sort key.
+    """Replace the table with ``rows``, bucketed by its key and sorted by its sort key.
 
-    Tables with the same key and bucket count join without a shuffle. A bucket that is too large
-    for one task is written by several, each into a sorted file of its own.
+    Later loads keep to the buckets, and joins or groups on the key need no shuffle of the table.
     """
-    name = f"`{warehouse.database}`.`{table.name}_bucketed`"
-    (
-        rows.withColumn("_bucket", F.pmod(F.hash(table.key), F.lit(buckets)))
-        .hint("rebalance", "_bucket")
-        .select(table.columns)
-        .write.bucketBy(buckets, table.key)
-        .sortBy(*table.sort_key)
-        .saveAsTable(name, format="parquet", mode="overwrite")
-    )
-    return warehouse.spark.table(name)
+    if buckets < 1:
+        raise ValueError("there must be at least one bucket")
+    return warehouse.replace(table, rows, buckets=buckets)
 
 
 def stored_bucket() -> Column:
@@ -33,9 +27,21 @@ def stored_bucket() -> Column:
 
 
 def write_sorted(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Replace the table with ``rows`` in files that each hold one range of the sort key.
+    """Store ``<table>_sorted``, in files that each hold one range of the sort key.
 
     A filter on the leading sort column then skips all files but a few. The primary key ends the
-    order, so that even a single hot value is cut into ranges of even size.
+    order, so that even a single hot value is cut into ranges of even size. This is a copy, because
+    each of its files spans all days, and loads need the table itself to be laid out by day.
     """
-    return warehouse.replace(table, rows.repartitionByRange(*table.sort_key, table.key))
+    copy = replace(table, name=f"{table.name}_sorted")
+    return warehouse.replace(copy, rows.repartitionByRange(*table.sort_key, table.key))
+
+
+def by_day(table: Table, rows: DataFrame) -> DataFrame:
+    """Partition rows into even ranges of days. A large day is cut further by the sort key."""
+    return rows.repartitionByRange(F.to_date(table.time_column), *table.sort_key, table.time_column)
+
+
+def write_by_day(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
+    """Replace the table with ``rows`` in sorted files of one day each."""
+    return warehouse.replace(table, by_day(table, rows), daily_files=True)

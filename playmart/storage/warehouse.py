@@ -12,11 +12,12 @@ takes one writer at a time.
 from __future__ import annotations
 
 import atexit
+import hashlib
 import logging
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from urllib.parse import unquote
 
@@ -26,9 +27,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from playmart.functions.text import month_folder
 from playmart.operators.constraints import conformed, violation
 from playmart.operators.day_spans import DaySpans
-from playmart.schemas import DATE, Table, rejects_of
+from playmart.schemas import DATE, DIMENSIONS, INT, TEXT, Table, rejects_of, schema_of
 from playmart.session import side_by_side
 from playmart.storage.folders import NO_SUCCESS_MARKER, Folder, OwnFolder, literal_glob
 from playmart.storage.scratch import scratch_location
@@ -39,6 +41,16 @@ log = logging.getLogger(__name__)
 # table with a time column also carry its day. The table's schema does not show it.
 _DAY_COLUMN = "row_day"
 
+# Likewise hidden are the columns that tell where the rows of a table that keeps its origin are from.
+_ORIGIN = schema_of(file_path=TEXT, load_no=INT)
+
+# A version holds a folder of this name, followed by their number, if its files are in buckets.
+_BUCKETS = "_buckets-"
+
+# By table, the versions that this run wrote; and the tables that it found only on storage.
+_own_versions: dict[str, list[OwnFolder]] = defaultdict(list)
+_adopted: set[str] = set()
+
 _DATABASE_NAME = re.compile(r"\w+", re.ASCII)
 _LOAD_NAME = re.compile(r"[A-Za-z0-9][\w.-]*", re.ASCII)
 
@@ -61,7 +73,8 @@ class Warehouse:
     """The target database. Tables are created on first use and can be queried with plain SQL.
 
     Everything lasts in the database's folder, so a session without a metastore finds its tables
-    again when it is given the same ``location``.
+    again when it is given the same ``location``. SQL also finds the dimensions as ``users``,
+    ``songs``, ``artists`` and ``time``, unless those names are taken.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
@@ -76,7 +89,9 @@ class Warehouse:
         if wanted not in (None, str(self.root)):
             raise ValueError(f"database {database} already lies in {self.root}")
         self._opened: dict[Table, Folder] = {}
-        self._own_versions: dict[str, list[OwnFolder]] = defaultdict(list)
+        for dimension in DIMENSIONS:
+            if self._versions(dimension).exists():
+                self.create(dimension)
 
     @classmethod
     def scratch(
@@ -93,23 +108,53 @@ class Warehouse:
         """The table's name in SQL."""
         return f"`{self.database}`.`{table.name}`"
 
+    def short_name_of(self, dimension: Table) -> str:
+        """A dimension's other name in SQL."""
+        return f"`{self.database}`.`{dimension.short_name}`"
+
     def create(self, table: Table) -> None:
         """Create the table, empty, unless it exists."""
         self._folder(table)
 
-    def drop(self, table: Table) -> None:
-        """Drop the table with its rows, if it exists.
+    def exists(self, table: Table) -> bool:
+        return self._versions(table).exists()
+
+    def drop(self, table: Table) -> list[str]:
+        """Drop the table with its rows, if it exists, and ``expire`` its replaced versions.
 
-        Spark removes the files of a table that its catalog knows. Without a metastore, an earlier
+        Spark removes the files of a table that its catalog keeps. Without a metastore, an earlier
         run's files stay behind as a replaced version.
         """
-        if self._version(table).exists():
+        if self.exists(table):
             # An empty newest version keeps replaced rows from coming back with the table's name.
-            self._version(table, ahead=1).create()
+            self._add_version(table, self.root.new_subfolder("draft"))
+        if self.name_of(table) in _adopted:
+            self._unregister(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
-        for opened in list(self._opened):
-            if opened.name == table.name:
-                del self._opened[opened]
+        self._close(table)
+        return self.expire(table)
+
+    def expire(self, table: Table, keep: int = 1) -> list[str]:
+        """Remove the versions that this run wrote, except for the newest ``keep``.
+
+        Returns the folders of replaced versions that remain. No run removes another one's files.
+        """
+        own = _own_versions[self.name_of(table)]
+        while len(own) > keep:
+            own.pop(0).remove()
+        versions, newest = self._versions(table), self.version(table)
+        return [str(versions / n) for n in versions.names() if n.isdigit() and int(n) < newest]
+
+    def version(self, table: Table) -> int:
+        """A number that grows whenever the table is replaced or dropped."""
+        return max((int(n) for n in self._versions(table).names() if n.isdigit()), default=0)
+
+    def refresh(self, table: Table) -> DataFrame:
+        """Read the table with what other processes have written since it was opened."""
+        self._close(table)
+        self.create(table)
+        self.spark.catalog.refreshTable(self.name_of(table))
+        return self.read(table)
 
     def read(self, table: Table) -> DataFrame:
         self.create(table)
@@ -117,16 +162,20 @@ class Warehouse:
 
     def read_days(self, table: Table, days: DaySpans) -> DataFrame:
         """The rows whose time column falls into ``days``. Files of other days are skipped."""
-        schema = StructType([*table.schema, StructField(_DAY_COLUMN, DATE)])
-        rows = self._reader().schema(schema).parquet(literal_glob(self._folder(table)))
+        rows = self._read_files(self._folder(table), [*table.schema, StructField(_DAY_COLUMN, DATE)])
         return rows.where(days.contain(_DAY_COLUMN)).drop(_DAY_COLUMN)
 
+    def read_with_origin(self, table: Table, load: str | None = None) -> DataFrame:
+        """All rows or one load's, with ``file_path`` and ``load_no`` if the table keeps those."""
+        folder = self._load_folder(table, load) if load else self._folder(table)
+        return self._read_files(folder, [*table.schema, *_origin_columns(table)])
+
     def has_load(self, table: Table, load: str) -> bool:
         return self._load_folder(table, load).exists()
 
     def loads(self, table: Table) -> set[str]:
         """The names of the loads that the table has taken."""
-        return set(self._folder(table).names())
+        return set(_loads_in(self._version(table)))
 
     def read_loads(self, table: Table, *loads: str) -> DataFrame:
         """The rows that the given loads stored."""
@@ -134,15 +183,28 @@ class Warehouse:
         return self._reader().schema(table.schema).parquet(*folders)
 
     def read_newest_load(self, table: Table) -> DataFrame:
-        return self.read_loads(table, *self._folder(table).names()[-1:])
+        return self.read_loads(table, *_loads_in(self._folder(table))[-1:])
+
+    def buckets(self, table: Table) -> int:
+        """The number of buckets in which the table keeps equal keys together; 0 if it has none."""
+        marks = [name for name in self._version(table).names() if name.startswith(_BUCKETS)]
+        return int(marks[0].removeprefix(_BUCKETS)) if marks else 0
 
     def append(
-        self, table: Table, rows: DataFrame, load: str | None = None, *, strict: bool = False
+        self,
+        table: Table,
+        rows: DataFrame,
+        load: str | None = None,
+        *,
+        strict: bool = False,
+        in_place_of: Collection[str] = (),
     ) -> DataFrame:
         """Append the valid rows and return them as stored. Repeating a ``load`` adds nothing.
 
         A row is invalid if it breaks the table's required columns or widths, or already comes
         with a ``reason``. Invalid rows go to the table's rejects, in the same pass over the data.
+        Just before they are published, the rows and rejects from the month folders ``in_place_of``
+        are taken out. After a stop in between, those months are missing until they are loaded again.
 
         Raises:
             LoadRefused: If ``strict`` is set and any row is invalid.
@@ -151,14 +213,15 @@ class Warehouse:
         if self.has_load(table, load):
             return self.read_loads(table, load)
         with self._draft() as draft:
-            checked = _checked(table, rows).sortWithinPartitions("valid", *table.sort_key)
-            _write(checked, draft, "valid")
-            invalid = draft / "valid=false"
+            self._write(table, _checked(table, rows), draft, self.buckets(table), "valid")
+            invalid, rejects = draft / "valid=false", rejects_of(table)
+            if strict and invalid.exists():
+                self._publish(invalid, rejects, new_load_name())
+                raise LoadRefused(f"{table.name} refused {load}: see {rejects.name}")
+            for holder in (table, rejects) if in_place_of else ():
+                self._take_out(holder, in_place_of)
             if invalid.exists():
-                rejects = rejects_of(table)
-                self._publish(invalid, rejects, new_load_name() if strict else load)
-                if strict:
-                    raise LoadRefused(f"{table.name} refused {load}: see {rejects.name}")
+                self._publish(invalid, rejects, load)
             self._publish(draft / "valid=true", table, load)
         return self.read_loads(table, load)
 
@@ -166,33 +229,48 @@ class Warehouse:
         """Add rows that carry a ``reason`` to the table's rejects."""
         rejects = rejects_of(table)
         with self._draft() as draft:
-            _write(rows.select(conformed(rejects, rows)), draft / "rejects")
+            self._write(rejects, rows.select(conformed(rejects, rows)), draft / "rejects")
             self._publish(draft / "rejects", rejects, new_load_name())
 
-    def replace(self, table: Table, rows: DataFrame, load: str | None = None) -> DataFrame:
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        load: str | None = None,
+        *,
+        buckets: int | None = None,
+        daily_files: bool = False,
+    ) -> DataFrame:
         """Make ``rows``, which may be read from the table itself, its whole content.
 
         The table keeps its earlier rows until the new ones are completely written. A named
         replacement is applied once. An unnamed one is a rewrite, after which the earlier loads
         still count as done. The replaced files stay, for queries that are still reading them.
+
+        Args:
+            buckets: A new number of buckets, which later writes keep to.
+            daily_files: No file holds rows of two days.
         """
         if load and self.has_load(table, load):
             return self.read(table)
         self._refuse_mismatch(table)
         content = rows.select(_file_columns(table, rows))
-        if table.sort_key:
-            content = content.sortWithinPartitions(*table.sort_key)
+        days = {"on_day": F.col(_DAY_COLUMN)} if daily_files else {}
+        earlier_buckets = self.buckets(table)
+        buckets = earlier_buckets if buckets is None else buckets
         with self._draft() as draft:
             version = draft.new_subfolder("version")
-            _write(content, version / (load or new_load_name()))
-            for done in () if load else self._version(table).names():
+            files = version / (load or new_load_name())
+            self._write(table, content.withColumns(days), files, buckets, *days)
+            for done in () if load else _loads_in(self._version(table)):
                 (version / done).create()
-            version.rename(self._version(table, ahead=1))
+            if buckets:
+                (version / f"{_BUCKETS}{buckets}").create()
+            if buckets != earlier_buckets:
+                self._unregister(table)
+            self._add_version(table, version)
         self._register(table, version)
-        own_versions = self._own_versions[table.name]
-        own_versions.append(version)
-        if len(own_versions) > 2:
-            own_versions.pop(0).remove()
+        self.expire(table, keep=2)
         log.info("replaced the rows of %s", self.name_of(table))
         return self.read(table)
 
@@ -207,6 +285,12 @@ class Warehouse:
         rows.select(conformed(table, rows)).write.insertInto(self.name_of(table), overwrite=True)
         self.spark.catalog.refreshTable(self.name_of(table))
 
+    def partitions(self, table: Table) -> set[str]:
+        """The values, as text, for which a table with one partition column has partitions."""
+        self.create(table)
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").collect()
+        return {unquote(row.partition.partition("=")[2]) for row in listed}
+
     def drop_partitions(self, table: Table, values: Iterable[object]) -> None:
         """Drop the partitions of a table with one partition column, where they exist."""
         (column,) = table.partitioned_by
@@ -218,6 +302,39 @@ class Warehouse:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.option("recursiveFileLookup", True)
 
+    def _read_files(self, folder: Folder, columns: list[StructField]) -> DataFrame:
+        return self._reader().schema(StructType(columns)).parquet(literal_glob(folder))
+
+    def _write(
+        self, table: Table, rows: DataFrame, folder: Folder, buckets: int = 0, *split_by: str
+    ) -> None:
+        """Write sorted files, with a subfolder for each value of the columns ``split_by``."""
+        if table.keeps_origin:
+            rows = rows.withColumn("month", F.md5(month_folder("file_path")))
+            split_by = (*split_by, "month")
+        if not buckets:
+            order = [*split_by, *table.sort_key]
+            writer = (rows.sortWithinPartitions(*order) if order else rows).write
+            writer.options(**NO_SUCCESS_MARKER).parquet(str(folder), "append", list(split_by))
+            return
+        # Spark writes buckets only to tables. This one is external, so its files outlast it. A
+        # bucket that is too large for one task is written by several, each into a sorted file.
+        passing = f"`{self.database}`.draft_{uuid.uuid4().hex}"
+        spread = rows.withColumn("_bucket", F.pmod(F.hash(table.key), F.lit(buckets)))
+        writer = spread.hint("rebalance", "_bucket").drop("_bucket").write
+        writer = writer.bucketBy(buckets, table.key).sortBy(*table.sort_key)
+        writer.saveAsTable(passing, "parquet", partitionBy=list(split_by), path=str(folder))
+        self.spark.sql(f"DROP TABLE {passing}")
+
+    def _take_out(self, table: Table, months: Collection[str]) -> None:
+        """Hide the files from some month folders within their version, where no reader looks."""
+        version = self._folder(table)
+        names = {f"month={hashlib.md5(month.encode()).hexdigest()}" for month in months}
+        for load in _loads_in(version):
+            for name in names.intersection((version / load).names()):
+                (version / load / name).rename(version / "_replaced" / load / name)
+        self.spark.catalog.refreshTable(self.name_of(table))
+
     @contextmanager
     def _draft(self) -> Iterator[Folder]:
         draft = self.root.new_subfolder("draft")
@@ -233,11 +350,15 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.name_of(table))
             log.info("appended %s to %s", load, self.name_of(table))
 
-    def _version(self, table: Table, ahead: int = 0) -> Folder:
-        """The table's newest version, or one ``ahead`` of it."""
-        versions = self.root / f"{table.name}.data"
-        newest = max((int(name) for name in versions.names() if name.isdigit()), default=0)
-        return versions / str(newest + ahead)
+    def _versions(self, table: Table) -> Folder:
+        return self.root / f"{table.name}.data"
+
+    def _version(self, table: Table) -> Folder:
+        return self._versions(table) / str(self.version(table))
+
+    def _add_version(self, table: Table, files: OwnFolder) -> None:
+        files.rename(self._versions(table) / str(self.version(table) + 1))
+        _own_versions[self.name_of(table)].append(files)
 
     def _load_folder(self, table: Table, load: str) -> Folder:
         check_load_name(load)
@@ -246,11 +367,25 @@ class Warehouse:
     def _folder(self, table: Table) -> Folder:
         if table not in self._opened:
             self._refuse_mismatch(table)
-            version = self._version(table)
-            version.create()
-            self._register(table, version)
+            if not self._version(table).exists():
+                self._add_version(table, self.root.new_subfolder("draft"))
+            self._register(table, self._version(table))
         return self._opened[table]
 
+    def _close(self, table: Table) -> None:
+        for opened in list(self._opened):
+            if opened.name == table.name:
+                del self._opened[opened]
+
+    def _unregister(self, table: Table) -> None:
+        """Take the table out of the catalog, and leave its files where they are."""
+        name = self.name_of(table)
+        if self.spark.catalog.tableExists(name):
+            with self._draft() as nothing:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(nothing)}")
+                self.spark.sql(f"DROP TABLE {name}")
+        _adopted.discard(name)
+
     def _register(self, table: Table, version: Folder) -> None:
         """Point the catalog at a version. The table is managed, so dropping it drops its rows."""
         name = self.name_of(table)
@@ -262,8 +397,15 @@ class Warehouse:
             layout = "OPTIONS (recursiveFileLookup 'true')"
         known = self.spark.catalog.tableExists(name)
         if not known:
+            if buckets := self.buckets(table):
+                order = ", ".join(table.sort_key)
+                layout += f" CLUSTERED BY ({table.key}) SORTED BY ({order}) INTO {buckets} BUCKETS"
             self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout}")
+            if str(version) not in map(str, _own_versions[name]):
+                _adopted.add(name)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(version)}")
+        if table in DIMENSIONS and table not in self._opened:
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.short_name_of(table)} AS TABLE {name}")
         if table.partitioned_by and not known and version.names():
             self.spark.catalog.recoverPartitions(name)
         self._opened[table] = version
@@ -302,13 +444,21 @@ def _quoted(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _write(rows: DataFrame, folder: Folder, *split_by: str) -> None:
-    rows.write.options(**NO_SUCCESS_MARKER).parquet(str(folder), "append", list(split_by))
+def _loads_in(version: Folder) -> list[str]:
+    return [name for name in version.names() if not name.startswith("_")]
+
+
+def _origin_columns(table: Table) -> list[StructField]:
+    return [each for each in _ORIGIN if table.keeps_origin and "file_path" not in table.columns]
 
 
 def _file_columns(table: Table, rows: DataFrame) -> list[Column]:
     day = [F.to_date(table.time_column).alias(_DAY_COLUMN)] if table.time_column else []
-    return [*conformed(table, rows), *day]
+    origin = [
+        (F.col(c.name) if c.name in rows.columns else F.lit(None)).cast(c.dataType).alias(c.name)
+        for c in _origin_columns(table)
+    ]
+    return [*conformed(table, rows), *day, *origin]
 
 
 def _checked(table: Table, rows: DataFrame) -> DataFrame:
@@ -317,9 +467,10 @@ def _checked(table: Table, rows: DataFrame) -> DataFrame:
     given = F.col("reason") if "reason" in rows.columns else F.lit(None)
     judged = rows.withColumn("reason", F.coalesce(given, violation(table)))
     valid = F.isnull("reason")
+    stored = {*table.columns, *(column.name for column in _origin_columns(table))}
     details = [
         F.when(~valid, F.col(name)).alias(name)
         for name in rejects_of(table).columns
-        if name in judged.columns and name not in table.columns
+        if name in judged.columns and name not in stored
     ]
     return judged.select(*columns, *details, valid.alias("valid"))

@@ -58,6 +58,7 @@ def count_hourly_activity(
     measures = ["events", "song_events", "song_seconds"]
 
     def load_batch(batch: DataFrame, load: str) -> None:
+        ledger.begin(load)
         batch = materialize(batch)
         days = DaySpans.of(batch, F.col("day"))
         counted = narrowed(ledger.before(load, days), batch, days.rows, ["ts"])
@@ -96,14 +97,19 @@ def chart_trending_songs(
     windows around a batch's days are ranked again. Panes are brought together by song before they
     are copied into their four windows, so the copies are never shuffled.
     """
-    ledger = Ledger(warehouse, SONG_COUNTS)
     song = ["artist_name", "song"]
+
+    def pane_totals(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("day", "pane_ms", *song).agg(F.sum("plays").alias("plays"))
+
+    ledger = Ledger(warehouse, SONG_COUNTS, pane_totals)
     pane = F.col("pane_ms")
     window_starts = F.sequence(pane - (WINDOW_MS - SLIDE_MS), pane, F.lit(SLIDE_MS))
     first_day = F.to_date("window_start")
     last_day = F.to_date(F.timestamp_add("MILLISECOND", F.lit(WINDOW_MS - 1), "window_start"))
 
     def load_batch(batch: DataFrame, load: str) -> None:
+        ledger.begin(load)
         counts = batch.groupBy(floor_ms("ts", SLIDE_MS).alias("pane_ms"), *song).agg(
             F.count("*").alias("plays")
         )

@@ -38,6 +38,7 @@ def link_adverts_to_upgrades(
     ledger = Ledger(warehouse, TOUCHES)
 
     def load_batch(batch: DataFrame, load: str) -> None:
+        ledger.begin(load)
         batch = materialize(batch)
         days = DaySpans.of(batch, F.col("day"))
         earlier = narrowed(ledger.before(load, days), batch, days.rows, SESSION)

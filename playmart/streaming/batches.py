@@ -7,14 +7,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
-from playmart.functions.instants import week_start
-from playmart.operators.day_spans import DaySpans
+from playmart.operators.day_spans import DaySpans, on_the_days_of
 from playmart.schemas import DATE, TEXT, Table, schema_of
+from playmart.storage.folders import Folder
 from playmart.storage.scratch import short_lived_scratch
 from playmart.storage.warehouse import Warehouse
 
+# A ledger keeps so many batches apart, and then folds them into its daily partitions.
+OPEN_BATCHES = 12
+
+_RETIRED = "retired"
+
 
 def start_loads(
     warehouse: Warehouse,
@@ -27,49 +32,108 @@ def start_loads(
 
     The stream's position is kept under ``name`` in the warehouse's folder.
     """
+    checkpoint = _checkpoints(warehouse) / name
+
+    def refuse_if_retired() -> None:
+        if (checkpoint / _RETIRED).exists():
+            raise ValueError(
+                f"the warehouse was reset after the stream {name} began; "
+                f"drop its tables and delete {checkpoint} to start it afresh"
+            )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        refuse_if_retired()
         # The query's id lasts as long as its checkpoint, and so as long as its batch numbers do.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with short_lived_scratch(warehouse.spark):
             load_batch(batch, f"{name}-{query_id}-{batch_id}")
 
+    refuse_if_retired()
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(on_batch)
         .queryName(f"{warehouse.database}_{name}")
-        .option("checkpointLocation", str(warehouse.root / "stream.checkpoints" / name))
+        .option("checkpointLocation", str(checkpoint))
         .trigger(**trigger)
         .start()
     )
 
 
+def retire_streams(warehouse: Warehouse) -> None:
+    """Keep all streams that have begun from going on."""
+    for name in _checkpoints(warehouse).names():
+        (_checkpoints(warehouse) / name / _RETIRED).create()
+
+
+def _checkpoints(warehouse: Warehouse) -> Folder:
+    return warehouse.root / "stream.checkpoints"
+
+
+def decided_once(
+    warehouse: Warehouse, table: Table, derive: Callable[[], DataFrame], load: str
+) -> DataFrame:
+    """New content for some partitions, as the batch's first attempt derived it from the old one.
+
+    Overwriting partitions is not atomic. With the outcome stored first, a replay can repeat it.
+    """
+    decided = _last_change_of(table)
+    if load not in warehouse.loads(decided):
+        warehouse.replace(decided, derive(), load)
+    return warehouse.read(decided).hint("rebalance", *table.partitioned_by)
+
+
+def _last_change_of(table: Table) -> Table:
+    return Table(f"{table.name}_last_change", table.schema)
+
+
 def ledger_table(name: str, **columns: DataType) -> Table:
     """The declaration of a ledger whose entries have ``columns`` and a ``day``."""
-    schema = schema_of(**columns, day=DATE, week=DATE, load=TEXT)
-    return Table(name, schema, partitioned_by=("week", "load"))
+    return Table(name, schema_of(**columns, day=DATE), partitioned_by=("day",))
 
 
 class Ledger:
-    """A job's memory: the entries of every batch, partitioned by their week and by the batch."""
+    """A job's memory: a partition for each of the last few batches, and before that for each day.
 
-    def __init__(self, warehouse: Warehouse, table: Table):
+    However long a stream runs, it has no more partitions than days and ``OPEN_BATCHES``. Folding
+    rewrites only the days of those batches, through ``netted`` if their entries can be summed.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        table: Table,
+        netted: Callable[[DataFrame], DataFrame] = lambda entries: entries,
+    ):
         self._warehouse = warehouse
-        self._table = table
+        self._closed = table
+        with_load = StructType([*table.schema, *schema_of(load=TEXT)])
+        self._open = Table(f"{table.name}_open", with_load, partitioned_by=("load",))
+        self._netted = netted
+
+    def begin(self, load: str) -> None:
+        """Prepare for a batch, or for its replay, by folding the earlier ones if they are many."""
+        earlier = self._warehouse.partitions(self._open) - {load}
+        was_folding = load in self._warehouse.loads(_last_change_of(self._closed))
+        if len(earlier) >= OPEN_BATCHES or was_folding:
+            folded = decided_once(self._warehouse, self._closed, lambda: self._folded(load), load)
+            self._warehouse.overwrite_partitions(self._closed, folded)
+            self._warehouse.drop_partitions(self._open, earlier)
 
     def record(self, entries: DataFrame, load: str) -> DataFrame:
         """Store a batch's entries, in place of those of an earlier attempt, and return them."""
-        placed = entries.withColumns({"week": week_start("day"), "load": F.lit(load)})
-        self._warehouse.overwrite_partitions(self._table, placed)
-        return self.entries().where(F.col("load") == load)
-
-    def entries(self) -> DataFrame:
-        return self._warehouse.read(self._table)
+        self._warehouse.overwrite_partitions(self._open, entries.withColumn("load", F.lit(load)))
+        return self._warehouse.read(self._open).where(F.col("load") == load)
 
     def on_days(self, days: DaySpans) -> DataFrame:
-        """The entries of ``days``. Other weeks' partitions are not even listed."""
-        return self.entries().where(days.meet_week("week") & days.contain("day"))
+        """The entries of ``days``; folded ones have an empty ``load``. No other day is listed."""
+        closed = self._warehouse.read(self._closed).withColumn("load", F.lit(""))
+        return closed.unionByName(self._warehouse.read(self._open)).where(days.contain("day"))
 
     def before(self, load: str, days: DaySpans) -> DataFrame:
         """The entries of ``days`` that the batches before the running one recorded."""
         return self.on_days(days).where(F.col("load") != load)
+
+    def _folded(self, load: str) -> DataFrame:
+        recent = self._warehouse.read(self._open).where(F.col("load") != load).drop("load")
+        closed = self._warehouse.read(self._closed).where(on_the_days_of(recent))
+        return self._netted(recent.unionByName(closed))

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.matching.exact import dimensions_for
 from playmart.operators.keys import KeySequence
 from playmart.plans import dimensions, facts, staging
-from playmart.schemas import SONGPLAYS
+from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, Table
 from playmart.sources.json_paths import PathList
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.batches import start_loads
@@ -47,16 +49,19 @@ def extend_time(
 def extend_songplays(
     warehouse: Warehouse,
     events: DataFrame,
-    songs: DataFrame,
-    artists: DataFrame,
+    read_dimension: Callable[[Table], DataFrame] | None = None,
     *,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Match arriving events to the catalog and append each play that the fact lacks."""
-    keys = KeySequence(SONGPLAYS.key)
+    """Match arriving events to the catalog and append each play that the fact lacks.
+
+    Songs and artists are read anew for each batch, by default from the warehouse, so those that
+    another process has loaded meanwhile are matched too.
+    """
+    keys, read = KeySequence(SONGPLAYS.key), read_dimension or warehouse.refresh
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        catalog = dimensions_for(batch, songs, artists)
+        catalog = dimensions_for(batch, read(SONGS), read(ARTISTS))
         facts.load_songplays(warehouse, batch, *catalog, load, skip_stored=True, keys=keys)
 
     song_events = events.dropna(subset=_SONG_COLUMNS).select(*_SONG_COLUMNS, *_PLAY_COLUMNS)

@@ -3,43 +3,44 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from playmart.plans.profiles import newest_profiles, profile_sightings
-from playmart.schemas import BIGINT, USERS, Table, schema_of
+from playmart.schemas import BIGINT, INT, USERS, Table, schema_of
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.batches import start_loads
+from playmart.streaming.batches import decided_once, start_loads
+
+# Stored profiles are found by this number, so it cannot change for a table that has rows.
+PROFILE_BUCKETS = 16
 
 USER_PROFILES = Table(
     "user_profiles",
-    StructType([*USERS.schema, *schema_of(last_ts=BIGINT)]),
-    sort_key=("user_id",),
+    StructType([*USERS.schema, *schema_of(last_ts=BIGINT, bucket=INT)]),
+    partitioned_by=("bucket",),
 )
 
 
 def track_profiles(
-    warehouse: Warehouse, events: DataFrame, *, merge_every: int = 12, interval: str | None = None
+    warehouse: Warehouse, events: DataFrame, *, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert arriving profiles into ``user_profiles``. A late, older event never wins.
+    """Upsert arriving profiles into ``user_profiles``, which has one row per user after each batch.
 
-    Rewriting all users for each small batch would cost far more than the batch. So one batch in
-    ``merge_every`` is merged into the table, which leaves one row per user, and those in between
-    only add their own users' rows. ``current_profiles`` is right at any time.
+    A late, older event never wins. The table is partitioned by a hash of the user, and only the
+    partitions of a batch's users are written again.
     """
+    bucket = F.pmod(F.hash("user_id"), F.lit(PROFILE_BUCKETS))
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        sightings = profile_sightings(batch)
-        if 0 < len(warehouse.loads(USER_PROFILES)) < merge_every:
-            warehouse.append(USER_PROFILES, newest_profiles(sightings), load)
-        else:
-            merged = newest_profiles(sightings.unionByName(warehouse.read(USER_PROFILES)))
-            warehouse.replace(USER_PROFILES, merged, load)
-
-    profiles = events.select(*USERS.columns, "ts")
-    return start_loads(warehouse, "profiles", profiles, load_batch, interval)
+        def merged() -> DataFrame:
+            touched = batch.agg(F.collect_set(bucket)).first()[0]
+            stored = warehouse.read(USER_PROFILES).where(F.col("bucket").isin(touched))
+            sightings = profile_sightings(batch).unionByName(stored.drop("bucket"))
+            return newest_profiles(sightings).withColumn("bucket", bucket)
 
+        changed = decided_once(warehouse, USER_PROFILES, merged, load)
+        warehouse.overwrite_partitions(USER_PROFILES, changed)
 
-def current_profiles(warehouse: Warehouse) -> DataFrame:
-    """One row per user, with the profile of their latest event and its time as ``last_ts``."""
-    return newest_profiles(warehouse.read(USER_PROFILES))
+    profiles = events.select(*USERS.columns, "ts").dropna(subset=["user_id", "ts"])
+    return start_loads(warehouse, "profiles", profiles, load_batch, interval)

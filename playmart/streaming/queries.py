@@ -22,8 +22,7 @@ def stream_songplays(spark: SparkSession, source: str) -> DataFrame:
     tables = Tables(spark, source)
     warehouse = tables.working_copy(SONGPLAYS)
     copied = warehouse.loads(SONGPLAYS)
-    events = _events(spark, source)
-    loads.extend_songplays(warehouse, events, tables.songs, tables.artists).awaitTermination()
+    loads.extend_songplays(warehouse, _events(spark, source), tables.read).awaitTermination()
     return warehouse.read_loads(SONGPLAYS, *(warehouse.loads(SONGPLAYS) - copied))
 
 
@@ -39,7 +38,7 @@ def stream_current_users(spark: SparkSession, source: str) -> DataFrame:
     """Keep each user's current profile from the event stream."""
     warehouse = Warehouse.scratch(spark)
     profiles.track_profiles(warehouse, _events(spark, source)).awaitTermination()
-    return profiles.current_profiles(warehouse)
+    return warehouse.read(profiles.USER_PROFILES).drop("bucket")
 
 
 def stream_hourly_activity(spark: SparkSession, source: str) -> DataFrame:
@@ -60,7 +59,7 @@ def stream_listening_sessions(spark: SparkSession, source: str) -> DataFrame:
     """Group each user's streamed events into visits that end after thirty idle minutes."""
     warehouse = Warehouse.scratch(spark)
     visits.track_visits(warehouse, _events(spark, source)).awaitTermination()
-    return warehouse.read(visits.VISITS).drop("week")
+    return warehouse.read(visits.VISITS).drop("day")
 
 
 def stream_advert_upgrades(spark: SparkSession, source: str) -> DataFrame:

@@ -2,45 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.instants import (
-    MINUTE_MS,
-    floor_ms,
-    in_calendar,
-    instant,
-    utc_day,
-    week_start,
-)
+from playmart.functions.instants import MINUTE_MS, epoch_micros, floor_ms, in_calendar, instant, utc_day
 from playmart.functions.listening import is_known_user
-from playmart.operators.day_spans import DaySpans
-from playmart.operators.joins import narrowed
-from playmart.schemas import BIGINT, DATE, INSTANT, INT, TEXT, Table, schema_of
+from playmart.operators.day_spans import DaySpans, on_the_days_of
+from playmart.operators.joins import narrowed, stacked
+from playmart.schemas import BIGINT, DATE, INSTANT, TEXT, Table, schema_of
+from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.batches import Ledger, ledger_table, start_loads
+from playmart.streaming.batches import decided_once, start_loads
 
 IDLE_MS = 30 * MINUTE_MS
 
 VISITS = Table(
     "visits",
     schema_of(
-        user_id=TEXT, started=INSTANT, ended=INSTANT, events=BIGINT, song_events=BIGINT, week=DATE
+        user_id=TEXT, started=INSTANT, ended=INSTANT, events=BIGINT, song_events=BIGINT, day=DATE
     ),
-    partitioned_by=("week",),
-)
-
-# A visit is entered under its last day with sign 1, and with sign -1 once it has been outgrown.
-VISIT_CHANGES = ledger_table(
-    "visits_ledger",
-    user_id=TEXT,
-    first_ms=BIGINT,
-    last_ms=BIGINT,
-    events=BIGINT,
-    song_events=BIGINT,
-    sign=INT,
-    first_day=DATE,
+    partitioned_by=("day",),
 )
 
 _VISIT = ["user_id", "first_ms", "last_ms", "events", "song_events"]
@@ -83,46 +65,47 @@ def merged_visits(pieces: DataFrame) -> DataFrame:
 def track_visits(
     warehouse: Warehouse, events: DataFrame, *, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep every known user's visits in ``visits``, partitioned by the week in which they end.
+    """Keep every known user's visits in ``visits``, partitioned by the day on which they end.
 
-    A batch is merged with the stored visits near it, so a late event can join two visits into
-    one. Only the weeks in which a visit changed are written again.
+    A batch is merged with its users' stored visits near it, so a late event can join two visits
+    into one. Only the days on which a visit changed are written again.
     """
-    ledger = Ledger(warehouse, VISIT_CHANGES)
 
     def load_batch(batch: DataFrame, load: str) -> None:
-        days = DaySpans.of(batch, utc_day("ts")).widened(1)
-        overlapping = ledger.entries().where(
-            days.widened(6).begin_by(F.col("week"))
-            & days.overlap("first_day", "day")
-            & (F.col("load") != load)
-        )
-        near = _net(narrowed(overlapping, batch, days.rows, ["user_id"])).drop("sign")
-        grown = merged_visits(visit_pieces(batch).unionByName(near))
-        changes = _net(
-            grown.withColumn("sign", F.lit(1)).unionByName(near.withColumn("sign", F.lit(-1)))
-        ).withColumns({"first_day": utc_day("first_ms"), "day": utc_day("last_ms")})
-        changed_days = DaySpans.of(ledger.record(changes, load), F.col("day"))
-        _rewrite_weeks(warehouse, ledger.entries().where(changed_days.meet_week("week")))
+        days = decided_once(warehouse, VISITS, lambda: _changed_days(warehouse, batch), load)
+        warehouse.overwrite_partitions(VISITS, days.where(F.isnotnull("user_id")))
+        emptied = days.groupBy("day").agg(F.count("user_id").alias("visits")).where("visits = 0")
+        warehouse.drop_partitions(VISITS, (row.day for row in emptied.collect()))
 
     timed = events.where(is_known_user() & in_calendar("ts")).select("user_id", "ts", "song")
     return start_loads(warehouse, "visits", timed, load_batch, interval)
 
 
-def _net(changes: DataFrame) -> DataFrame:
-    """The entries that no entry of the opposite sign cancels."""
-    return changes.groupBy(*_VISIT).agg(F.sum("sign").alias("sign")).where("sign != 0")
-
+def _changed_days(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """All visits of the days that a batch changes, and a row without a user for each such day."""
+    in_ms = {"first_ms": _epoch_ms("started"), "last_ms": _epoch_ms("ended")}
+    stored = warehouse.read(VISITS).withColumns(in_ms)
+    spans = DaySpans.of(batch, utc_day("ts")).widened(1)
+    overlapping = stored.where(spans.begin_by(F.col("day")) & spans.overlap("started", "day"))
+    near = narrowed(overlapping, batch, spans.rows, ["user_id"]).select(_VISIT)
+    grown = merged_visits(visit_pieces(batch).unionByName(near))
+    changes = materialize(_net(_signed(grown, 1), _signed(near, -1)))
 
-def _rewrite_weeks(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Derive whole weeks of the visit table from all their entries."""
-    visits = _net(changes).withColumns(
-        {
-            "started": instant("first_ms"),
-            "ended": instant("last_ms"),
-            "week": week_start(utc_day("last_ms")),
-        }
+    days = changes.select(utc_day("last_ms").alias("day")).distinct()
+    visits = _net(_signed(stored.where(on_the_days_of(days)), 1), changes).withColumns(
+        {"started": instant("first_ms"), "ended": instant("last_ms"), "day": utc_day("last_ms")}
     )
-    warehouse.overwrite_partitions(VISITS, visits)
-    emptied = changes.groupBy("week").agg(F.sum("sign").alias("visits")).where("visits = 0")
-    warehouse.drop_partitions(VISITS, (row.week for row in emptied.collect()))
+    return stacked([visits, days])
+
+
+def _epoch_ms(time: str) -> Column:
+    return F.call_function("div", epoch_micros(time), F.lit(1000))
+
+
+def _signed(visits: DataFrame, sign: int) -> DataFrame:
+    return visits.select(*_VISIT, F.lit(sign).alias("sign"))
+
+
+def _net(*signed: DataFrame) -> DataFrame:
+    """The visits that no equal one of the opposite sign cancels."""
+    return stacked(signed).groupBy(*_VISIT).agg(F.sum("sign").alias("sign")).where("sign != 0")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,10 +19,13 @@ from pyspark.sql.types import StructType
 from playmart import schemas
 from playmart.schemas import Table
 
-ALL_TABLES = (*schemas.WAREHOUSE_TABLES, schemas.LOG_LINES, schemas.LOG_PATHS, schemas.SONG_FILES)
+RAW_TABLES = (schemas.LOG_LINES, schemas.LOG_PATHS, schemas.SONG_FILES, schemas.REPAIRED_RECORDS)
+ALL_TABLES = (*schemas.WAREHOUSE_TABLES, *RAW_TABLES)
 
 
 def sample_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -110,6 +114,33 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(spark: SparkSession, job: Callable[[], object], location: str) -> list[int]:
+    """The rows that each scan of the files under ``location`` read while ``job`` ran."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    listeners = spark.sparkContext._jsc.sc().listenerBus()
+
+    def items(sequence) -> list:
+        return [sequence.apply(at) for at in range(sequence.size())]
+
+    def latest_execution() -> int:
+        listeners.waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    first = latest_execution() + 1
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        job()
+    counts = []
+    for execution in range(first, latest_execution() + 1):
+        values = store.executionMetrics(execution).mkString("\0").split("\0")
+        values = dict(value.split(" -> ", 1) for value in values if value)
+        for node in items(store.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan parquet") and location in node.desc():
+                rows = next(m for m in items(node.metrics()) if m.name() == "number of output rows")
+                counts.append(int(values.get(str(rows.accumulatorId()), "0").replace(",", "")))
+    return counts
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from playmart.cli import main, named_queries
+from playmart.cli import MAINTENANCE, main, named_queries
 from tests.small_delivery import EVENTS, LATER_EVENTS, log_text, write_delivery
 from tests.support import assert_rows, rows_of, write_files
 
@@ -27,7 +27,8 @@ def test_loading_maintaining_and_reporting(spark, database, tmp_path, capsys):
     main(["rebuild", *target, *delivery])
     main(["load", *target, *delivery, "--name", "again"])
     assert spark.table(f"{database}.songplays").count() == 10
-    for job in ("compact-plays", "sort-plays", "upsert-users", "backfill-plays", "restore-parents"):
+    main(["cluster", *target, "--buckets", "2"])
+    for job in MAINTENANCE:
         main(["maintain", job, *target])
     assert capsys.readouterr().out.split()[-14:][1::2] == ["22", "14", "4", "6", "4", "9", "5"]
 
@@ -36,6 +37,9 @@ def test_loading_maintaining_and_reporting(spark, database, tmp_path, capsys):
         spark.read.parquet(str(tmp_path / "top")),
         [("1", "free", 2), ("2", "free", 1), ("2", "paid", 1), ("3", "free", 1)],
     )
+    spark.sql("SELECT '1' AS user_id").write.parquet(str(tmp_path / "leaving"))
+    main(["erase", *target, "--users", str(tmp_path / "leaving")])
+    assert spark.table(f"{database}.songplays").count() == 3
     main(["reset", *target])
     assert spark.table(f"{database}.songplays").count() == 0
 
@@ -56,7 +60,6 @@ def test_imported_exports_can_be_queried_by_short_names(spark, database, odd):
     main(["import", odd, "--database", database])
     exported = spark.read.parquet(f"{odd}/songplays.parquet")
     assert spark.table(f"{database}.songplays").count() == exported.count()
-    main(["views", "--database", database])
     for name in ("users", "songs", "artists", "time"):
         dimension = spark.table(f"{database}.dim_{name}")
         assert_rows(spark.sql(f"SELECT * FROM {database}.{name}"), rows_of(dimension))
@@ -68,8 +71,7 @@ def test_staging_by_month_and_by_clean_file(spark, database, tmp_path, capsys):
     arguments = ["--database", database, "--logs", write_files(tmp_path, files), *PATH_LIST]
     main(["stage-months", *arguments, "--load-no", "1", "--prefix", "2018/12"])
     main(["stage-clean-files", *arguments])
-    assert spark.table(f"{database}.staging_events_by_month").count() == 1
-    assert spark.table(f"{database}.staging_events_by_file").count() == 11
+    assert spark.table(f"{database}.staging_events").count() == 1 + 11
     assert "2018/12/b.json" in capsys.readouterr().out
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.plans import etl, facts, queries, staging
+from playmart.plans import etl, facts, maintenance, queries, staging
 from playmart.plans.etl import LoadOptions
 from playmart.schemas import (
     ARTISTS,
@@ -25,7 +25,7 @@ from playmart.storage.folders import Folder
 from playmart.storage.warehouse import LoadRefused, Warehouse
 from tests.small_delivery import EVENTS, LATER_EVENTS, LOG_PATHS, T0, log_text, write_delivery
 from tests.small_delivery import SONGS as SONG_RECORDS
-from tests.support import assert_rows, export, write_files
+from tests.support import assert_rows, export, frame, write_files
 
 FIRST_RUN = [11, 7, 5, 6, 4, 9, 5]
 
@@ -115,10 +115,21 @@ def test_a_stopped_load_is_finished_by_starting_it_again(spark, warehouse, tmp_p
     etl.rebuild(warehouse, delivery, LoadOptions(stop_after="dim_songs"))
     assert counts(warehouse) == [11, 7, 5, 6, 0, 0, 0]
 
-    restarted = Warehouse(spark, warehouse.database)
-    assert etl.load_delivery(restarted, delivery) == ["dim_artists", "dim_time", "songplays"]
-    assert etl.load_delivery(restarted, delivery) == []
-    assert counts(restarted) == FIRST_RUN
+    def restart():
+        afresh = etl.Delivery(delivery.log_folder, delivery.song_folder, LOG_PATHS)
+        return etl.load_delivery(Warehouse(spark, warehouse.database), afresh)
+
+    assert restart() == ["dim_artists", "dim_time", "songplays"]
+    assert restart() == []
+    assert counts(warehouse) == FIRST_RUN
+
+
+def test_a_stopped_load_is_finished_even_if_files_have_landed_since(warehouse, tmp_path):
+    etl.rebuild(warehouse, write_delivery(tmp_path), LoadOptions(stop_after="dim_users"))
+    grown = write_delivery(tmp_path, [*EVENTS, *LATER_EVENTS])
+    etl.load_delivery(warehouse, grown)
+    assert counts(warehouse) == FIRST_RUN
+    assert grown.load_name(warehouse) not in warehouse.loads(STAGING_EVENTS)
 
 
 @pytest.mark.parametrize("table", [STAGING_EVENTS, SONGPLAYS], ids=lambda table: table.name)
@@ -233,12 +244,12 @@ def test_a_file_with_a_bad_line_is_refused_whole(spark, warehouse, tmp_path):
         staging.stage_clean_log_files(warehouse, records, LOG_PATHS),
         [("good", True, None, 11), ("bad", False, 4, 0), ("blank", True, None, 0)],
     )
-    assert warehouse.read(staging.EVENTS_BY_FILE).count() == 11
+    assert warehouse.read(STAGING_EVENTS).count() == 11
 
 
 def test_reloading_a_month_replaces_it_and_rewrites_no_other(warehouse, tmp_path):
     def staged(month):
-        return warehouse.read(staging.EVENTS_BY_MONTH).where(F.col("month_folder") == month)
+        return warehouse.read_with_origin(STAGING_EVENTS).where(F.col("file_path").startswith(month))
 
     def files_of(month):
         return {row[0] for row in staged(month).select("_metadata.file_path").collect()}
@@ -250,7 +261,7 @@ def test_reloading_a_month_replaces_it_and_rewrites_no_other(warehouse, tmp_path
 
     write_files(tmp_path, {"2018/11/b": log_text(LATER_EVENTS), "2018/11/x/c": ""})
     staging.stage_log_months(warehouse, folder, LOG_PATHS, 2, "2018/11")
-    summary = staging.staged_file_summary(warehouse.read(staging.EVENTS_BY_MONTH))
+    summary = staging.staged_file_summary(warehouse.read_with_origin(STAGING_EVENTS))
     assert_rows(
         summary,
         [
@@ -266,3 +277,46 @@ def test_reloading_a_month_replaces_it_and_rewrites_no_other(warehouse, tmp_path
     with pytest.raises(ValueError, match="only a part of a month"):
         staging.stage_log_months(warehouse, folder, LOG_PATHS, 4, "2018/10/x")
     assert files_of("2018/10/") == october_files
+
+
+def test_reloading_a_month_recovers_the_plays_of_a_refused_file_once(spark, warehouse, tmp_path):
+    def star_and_rejects():
+        etl.extend_star(warehouse, options=LoadOptions(skip_stored_plays=True))
+        return counts(warehouse), warehouse.read(rejects_of(STAGING_EVENTS)).count()
+
+    delivery = write_delivery(tmp_path, [*EVENTS, '{"cut'])
+    staging.stage_songs(warehouse, delivery.song_records(spark))
+    lines = read_numbered_lines(spark, delivery.log_folder)
+    staging.stage_clean_log_files(warehouse, lines, LOG_PATHS)
+    assert star_and_rejects() == ([0, 7, 0, 6, 4, 0, 0], 0)
+    for load_no in (2, 3):
+        staging.stage_log_months(warehouse, delivery.log_folder, LOG_PATHS, load_no, "2018/11")
+        assert star_and_rejects() == (FIRST_RUN, 1)
+
+
+def test_reloading_a_month_replaces_what_a_plain_load_staged(warehouse, tmp_path):
+    delivery = write_delivery(tmp_path, [*EVENTS, '{"cut'])
+    etl.load_delivery(warehouse, delivery, LoadOptions(stop_after="staging_events"))
+    write_delivery(tmp_path, LATER_EVENTS)
+    staging.stage_log_months(warehouse, delivery.log_folder, LOG_PATHS, 2, "2018/11")
+    assert warehouse.read(STAGING_EVENTS).count() == 2
+    assert warehouse.read(rejects_of(STAGING_EVENTS)).count() == 0
+
+
+def test_no_data_file_survives_a_reset_after_a_compaction(warehouse, tmp_path):
+    etl.rebuild(warehouse, write_delivery(tmp_path, [*EVENTS, '{"cut']))
+    maintenance.compact_songplays(warehouse)
+    assert etl.reset(warehouse) == []
+    assert not list(Path(str(warehouse.root).removeprefix("file:")).rglob("*.parquet"))
+
+
+def test_placeholders_give_way_to_the_real_song_and_artist(spark, warehouse, tmp_path):
+    early = {"songplay_id": 0, "start_time": datetime(2018, 1, 1), "user_id": "2"}
+    warehouse.append(SONGPLAYS, frame(spark, SONGPLAYS, [early | {"song_id": "SO4", "artist_id": "AR2"}]))
+    maintenance.restore_missing_parents(warehouse, *map(warehouse.read, WAREHOUSE_TABLES[:2]))
+    assert_rows(warehouse.read(SONGS), [("SO4", None, None, None, None)])
+
+    etl.load_delivery(warehouse, write_delivery(tmp_path))
+    assert counts(warehouse) == [11, 7, 5, 6, 4, 9 + 1, 5 + 1]
+    assert_rows(warehouse.read(SONGS).where("song_id = 'SO4'"), [("SO4", "Delta", "AR2", 1999, 100.0)])
+    assert_rows(warehouse.read(ARTISTS).where("artist_id = 'AR2'").select("name"), [("Cy",)] * 2)

@@ -15,7 +15,14 @@ from playmart.quality import sql as quality_sql
 from playmart.reports import queries as reports
 from playmart.reports import sql as reports_sql
 from playmart.storage.scratch import materialize
-from tests.support import assert_matches_sql, assert_rows, executed_plan, rows_of, settings
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    rows_of,
+    rows_scanned,
+    settings,
+)
 
 ROWS = 60_000
 
@@ -78,10 +85,11 @@ def test_enriching_broadcasts_only_what_fits(
     assert ("BroadcastHashJoin" in plan, "SortMergeJoin" in plan) == (broadcasts, shuffles)
 
 
-def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, facts, dimension):
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, facts, dimension, monkeypatch):
+    monkeypatch.setattr(enrichment, "MAX_BROADCAST_BYTES", 0)
     with settings(spark, {"spark.sql.adaptive.enabled": False}):
         plain = facts.join(dimension, "key", "left")
-        salted = enrichment.salted_lookup(facts, dimension, "key", "id", facts)
+        salted = enrichment.star_join(facts, {"key": dimension}, "id")
         assert_rows(salted, rows_of(plain))
         assert largest_task_share(salted) < 0.2 < 0.5 < largest_task_share(plain)
 
@@ -110,3 +118,16 @@ def test_results_are_the_same_when_no_table_fits_a_broadcast(
     monkeypatch.setattr(enrichment, "MAX_POPULAR_KEYS", 2)
     monkeypatch.setattr(enrichment, "POPULARITY_SAMPLE", 0.5)
     assert_matches_sql(query(spark, odd), expected, odd)
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "scans"),
+    [(reports.upgrade_funnel, "staging_events", 1), (plans.wide_songplays, "songplays", 2)],
+    ids=["funnel", "flat table"],
+)
+def test_the_largest_table_is_not_scanned_again_when_nothing_fits_a_broadcast(
+    spark, sample, monkeypatch, query, table, scans
+):
+    monkeypatch.setattr(enrichment, "MAX_BROADCAST_BYTES", 0)
+    read = rows_scanned(spark, lambda: query(spark, sample).collect(), f"/{table}.parquet")
+    assert len(read) == scans

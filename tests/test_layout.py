@@ -1,4 +1,4 @@
-"""Bucketed and sorted copies of tables, and previews."""
+"""Tables laid out by bucket, by sort key and by day, and previews."""
 
 import json
 from collections import Counter
@@ -8,14 +8,27 @@ from itertools import groupby
 
 from pyspark.sql import functions as F
 
+from playmart.plans import dimensions, maintenance
 from playmart.plans import queries as plans
+from playmart.plans.sql import PLAYS_PER_EXTENDED_KEY
 from playmart.quality import star
 from playmart.quality.queries import audit_distribution_keys
 from playmart.reports import queries as reports
-from playmart.schemas import SONGPLAYS, SONGS, TIME, USERS, WAREHOUSE_TABLES
+from playmart.schemas import SONGPLAYS, SONGS, STAGING_EVENTS, TIME, USERS, WAREHOUSE_TABLES
 from playmart.sources.tables import Tables
 from playmart.storage import layout
-from tests.support import assert_rows, executed_plan, export, rows_of, run_sql, settings
+from playmart.storage.warehouse import Warehouse
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    executed_plan,
+    export,
+    frame,
+    rows_of,
+    rows_scanned,
+    run_sql,
+    settings,
+)
 
 SMALL_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
@@ -55,6 +68,41 @@ def test_bucketed_files_are_sorted_and_join_without_a_shuffle(spark, warehouse,
         assert "Exchange" not in executed_plan(stored.join(stored.select("song_id"), "song_id"))
 
 
+def test_the_clustered_star_counts_the_plays_of_old_and_new_keys(spark, source):
+    keys = plans.maintain_clustered_star(spark, source)
+    assert_matches_sql(keys.drop("bucket"), PLAYS_PER_EXTENDED_KEY, source)
+
+
+def test_loads_keep_the_buckets_and_joins_use_them(spark, sample):
+    tables = Tables(spark, sample)
+    first_run = tables.working_copy(SONGS, SONGPLAYS)
+    layout.write_bucketed(first_run, SONGS, tables.songs, buckets=4)
+    warehouse = Warehouse(spark, f"{first_run.database}_later", str(first_run.root))
+    assert dimensions.load_songs(warehouse, tables.staged_songs).count() > 100
+
+    stored = warehouse.read(SONGS)
+    assert all(rows == sorted(rows) for rows in by_file(stored.dropna(), "artist_id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        keys = maintenance.plays_per_key(warehouse, SONGS)
+        plan = executed_plan(keys).split("== Initial Plan ==")[0]
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    in_files = stored.select("song_id", layout.stored_bucket()).distinct()
+    assert_rows(keys.select("song_id", "bucket"), rows_of(in_files))
+
+
+def test_a_late_event_reads_only_its_own_day_of_the_compacted_fact(spark, sample):
+    warehouse = Tables(spark, sample).working_copy(SONGPLAYS)
+    compacted = maintenance.compact_songplays(warehouse)
+    assert all(rows == sorted(rows) for rows in by_file(compacted, *SONGPLAYS.sort_key))
+    that_day = compacted.where("to_date(start_time) = '2024-10-27'").count()
+    late = frame(spark, STAGING_EVENTS, [{"ts": 1_730_000_000_000}])
+
+    def look_for_stored_plays():
+        dimensions.stored_around(warehouse, SONGPLAYS, late).collect()
+
+    assert rows_scanned(spark, look_for_stored_plays, "songplays.data") == [that_day] != [0]
+
+
 def test_a_hot_bucket_is_written_by_several_tasks(spark, warehouse):
     users = spark.range(40_000, numPartitions=8).select(
         F.lit("77").alias("user_id"), *(F.md5(F.bin("id")).alias(c) for c in USERS.columns[1:])

@@ -85,3 +85,17 @@ def test_a_catch_all_artist_that_copies_every_song_is_only_checked_not_listed(sp
     )
     ambiguous = diagnosis.ambiguous_song_keys(frame(spark, STAGING_EVENTS, []), pairs, pairs)
     assert_rows(ambiguous, [("name 1", "title 0", 9.0, 2, ["SO0", "SO1"], 0)])
+
+
+def test_a_common_title_of_a_catch_all_artist_is_not_paired_with_all_its_names(spark):
+    many = spark.range(60_000)
+    artists = many.selectExpr("'VARIOUS' AS artist_id", "concat('name ', id) AS name")
+    songs = many.selectExpr("'VARIOUS' AS artist_id", "'Intro' AS title", "double(id) AS duration")
+    events = many.selectExpr(
+        "concat('name ', id) AS artist_name",
+        "if(id % 3 = 0, 'Outro', 'Intro') AS song",
+        "CAST(if(id % 3 = 1, -1, id) AS decimal(18, 0)) AS length",
+        "'1' AS user_id",
+    )
+    reasons = diagnosis.unmatched_songs(events, songs, artists).groupBy("reason").count()
+    assert_rows(reasons, [("unknown_title", 20_000), ("other_duration", 20_000)])

@@ -21,6 +21,10 @@ from tests.support import assert_matches_sql, assert_new_plays
 EXACT = {
     plans.stage_logs_all_or_nothing: plans_sql.LOG_FILE_VERDICTS,
     plans.stage_nested_json_paths: plans_sql.SONG_RELEASES,
+    plans.replay_repaired_records: plans_sql.REPLAYED_REPAIRS,
+    plans.erase_cancelled_users: plans_sql.ROWS_AROUND_ERASURE,
+    plans.merge_duplicate_songs: plans_sql.PLAYS_OF_MERGED_SONGS,
+    plans.refresh_daily_song_totals: plans_sql.REFRESHED_SONG_TOTALS,
     plans.load_users: plans_sql.NEW_USERS,
     plans.load_songs: plans_sql.NEW_SONGS,
     plans.load_artists: plans_sql.NEW_ARTISTS,
@@ -67,6 +71,8 @@ EXACT = {
     reports.rolling_active_users: reports_sql.ROLLING_ACTIVE_USERS,
     reports.cohort_retention: reports_sql.COHORT_RETENTION,
     reports.upgrade_funnel: reports_sql.UPGRADE_FUNNEL,
+    reports.daily_subscriber_balance: reports_sql.SUBSCRIBER_BALANCE,
+    reports.song_feedback: reports_sql.SONG_FEEDBACK,
     reports.session_summary: reports_sql.SESSION_SUMMARY,
     reports.song_skip_rates: reports_sql.SKIP_RATES,
     streaming.stream_time_dimension: plans_sql.NEW_INSTANTS,

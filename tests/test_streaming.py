@@ -2,20 +2,23 @@
 
 import itertools
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playmart.functions.instants import DAY_MS, MINUTE_MS
+from playmart.plans import etl
 from playmart.plans import sql as plans_sql
 from playmart.schemas import SONGPLAYS, STAGING_EVENTS, TIME, rejects_of
 from playmart.sources.files import stream_lines
 from playmart.sources.tables import Tables
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming import activity, attribution, loads, profiles, sql, visits
+from playmart.streaming import activity, attribution, batches, loads, profiles, sql, visits
+from tests.cut_off import CutOff
 from tests.odd_tables import odd_tables
-from tests.small_delivery import EVENTS, LATER_EVENTS, LOG_PATHS, log_text
+from tests.small_delivery import EVENTS, LATER_EVENTS, LOG_PATHS, log_text, write_delivery
 from tests.support import (
     assert_matches_sql,
     assert_new_plays,
@@ -25,29 +28,6 @@ from tests.support import (
 )
 
 
-class CutOff(Warehouse):
-    """A warehouse whose run ends abruptly once it has completed a number of writes."""
-
-    def __init__(self, warehouse, writes):
-        super().__init__(warehouse.spark, warehouse.database)
-        self._writes_left = writes
-
-    def _counted(self, result):
-        self._writes_left -= 1
-        if not self._writes_left:
-            raise ConnectionError("the run was cut off")
-        return result
-
-    def append(self, *args, **options):
-        return self._counted(super().append(*args, **options))
-
-    def replace(self, *args, **options):
-        return self._counted(super().replace(*args, **options))
-
-    def overwrite_partitions(self, *args):
-        return self._counted(super().overwrite_partitions(*args))
-
-
 class Arrivals:
     """A folder into which batches of events land."""
 
@@ -56,7 +36,8 @@ class Arrivals:
         self.stream = spark.readStream.schema(STAGING_EVENTS.schema).parquet(str(folder))
 
     def land(self, events):
-        write_parquet(self._folder / f"{next(self._numbers)}.parquet", STAGING_EVENTS, events)
+        write_parquet(self._folder / ".landing", STAGING_EVENTS, events)
+        (self._folder / ".landing").rename(self._folder / f"{next(self._numbers)}.parquet")
 
 
 @pytest.fixture
@@ -64,15 +45,16 @@ def arrivals(spark, tmp_path):
     return Arrivals(spark, tmp_path)
 
 
-def feed(start, warehouse, arrivals, writes_per_batch):
+def feed(start, warehouse, arrivals, writes_per_batch, skipped=0):
     """Stream the odd events out of order in three runs, the second cut off after each write."""
     events = odd_tables(seed=1)[STAGING_EVENTS]
     random.Random(2).shuffle(events)
     for part in range(3):
         arrivals.land(events[part::3])
         for writes in range(1, writes_per_batch + 1) if part == 1 else ():
+            # A replay does not repeat the write that records what the batch has decided.
             with pytest.raises(StreamingQueryException, match="cut off"):
-                start(CutOff(warehouse, writes), arrivals.stream).awaitTermination()
+                start(CutOff(warehouse, max(writes - skipped, 1)), arrivals.stream).awaitTermination()
         start(Warehouse(warehouse.spark, warehouse.database), arrivals.stream).awaitTermination()
     return Warehouse(warehouse.spark, warehouse.database)
 
@@ -94,19 +76,56 @@ def feed(start, warehouse, arrivals, writes_per_batch):
 def test_a_job_with_a_ledger_survives_late_events_and_restarts(
     warehouse, arrivals, odd, start, table, expected
 ):
-    result = feed(start, warehouse, arrivals, writes_per_batch=2).read(table).drop("week")
+    final = feed(start, warehouse, arrivals, writes_per_batch=2, skipped=table is visits.VISITS)
+    result = final.read(table).drop("day")
     assert not result.isEmpty()
     assert_matches_sql(result, expected, odd)
 
 
-@pytest.mark.parametrize("merge_every", [1, 2, 12])
-def test_profiles_survive_late_events_and_restarts(warehouse, arrivals, odd, merge_every):
-    def start(target, events):
-        return profiles.track_profiles(target, events, merge_every=merge_every)
+def test_profiles_survive_late_events_and_restarts(warehouse, arrivals, odd):
+    final = feed(profiles.track_profiles, warehouse, arrivals, writes_per_batch=2, skipped=1)
+    assert_matches_sql(final.read(profiles.USER_PROFILES).drop("bucket"), sql.CURRENT_PROFILES, odd)
 
-    final = feed(start, warehouse, arrivals, writes_per_batch=1)
-    assert len(final.loads(profiles.USER_PROFILES)) <= merge_every
-    assert_matches_sql(profiles.current_profiles(final), sql.CURRENT_PROFILES, odd)
+
+def test_each_batch_leaves_one_stored_profile_per_user_and_rewrites_only_theirs(warehouse, arrivals):
+    files = []
+    for ts, users in ((5, range(100)), (9, [7]), (1, [7])):
+        arrivals.land([{"user_id": str(user), "ts": ts} for user in users])
+        profiles.track_profiles(warehouse, arrivals.stream).awaitTermination()
+        stored = warehouse.read(profiles.USER_PROFILES)
+        expected = [(str(user), 9 if files and user == 7 else 5) for user in range(100)]
+        assert_rows(stored.select("user_id", "last_ts"), expected)
+        files.append(set(stored.inputFiles()))
+    assert len(files[0] - files[1]) == len(files[1] - files[2]) == 1
+
+
+def test_a_ledger_survives_being_cut_off_while_it_folds(warehouse, arrivals, odd, monkeypatch):
+    monkeypatch.setattr(batches, "OPEN_BATCHES", 1)
+    final = feed(activity.chart_trending_songs, warehouse, arrivals, writes_per_batch=4, skipped=1)
+    assert_matches_sql(final.read(activity.TRENDING_SONGS), sql.TRENDING_CHARTS, odd)
+
+
+@pytest.mark.parametrize(
+    ("start", "table", "rows_a_day"),
+    [(activity.chart_trending_songs, activity.SONG_COUNTS, 1), (visits.track_visits, visits.VISITS, 3)],
+    ids=["trending", "visits"],
+)
+def test_partitions_and_rewritten_rows_stay_flat_over_many_batches(
+    spark, warehouse, arrivals, monkeypatch, start, table, rows_a_day
+):
+    monkeypatch.setattr(batches, "OPEN_BATCHES", 2)
+    play, files = {"artist_name": "Ann", "song": "Alpha"}, set()
+    for batch in range(9):
+        now = batch // 2 * DAY_MS + batch % 2 * MINUTE_MS
+        arrivals.land([play | {"user_id": user, "ts": now} for user in "123"])
+        start(warehouse, arrivals.stream).awaitTermination()
+        written = set(warehouse.read(table).inputFiles()) - files
+        assert not written or spark.read.parquet(*written).count() == rows_a_day
+        assert len(warehouse.partitions(table)) <= batch // 2 + 1
+        files |= written
+    assert len(files) >= 4
+    if table is activity.SONG_COUNTS:
+        assert spark.table(f"{warehouse.database}.{table.name}_open").count() == 1
 
 
 def test_each_instant_is_appended_once(spark, arrivals, odd):
@@ -123,13 +142,38 @@ def test_each_play_is_appended_once(spark, arrivals, odd):
     copied = warehouse.loads(SONGPLAYS)
 
     def start(target, events):
-        return loads.extend_songplays(target, events, tables.songs, tables.artists)
+        return loads.extend_songplays(target, events, tables.read)
 
     final = feed(start, warehouse, arrivals, writes_per_batch=1)
     appended = final.read_loads(SONGPLAYS, *(final.loads(SONGPLAYS) - copied))
     assert_new_plays(appended, plans_sql.UNSEEN_PLAYS, odd, beside_stored=True)
 
 
+def test_the_fact_stream_matches_songs_that_another_process_loads_meanwhile(
+    spark, warehouse, arrivals, tmp_path_factory
+):
+    other_process = Warehouse(spark, f"{warehouse.database}_other", str(warehouse.root))
+    delta = {"user_id": "9", "artist_name": "Cy", "song": "Delta", "length": Decimal(100)}
+    arrivals.land([delta | {"ts": 1}])
+    running = loads.extend_songplays(warehouse, arrivals.stream, interval="1 second")
+    try:
+        running.processAllAvailable()
+        etl.load_delivery(other_process, write_delivery(tmp_path_factory.mktemp("songs"), []))
+        arrivals.land([delta | {"ts": 2}])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(warehouse.read(SONGPLAYS).select("song_id"), [("SO4",)])
+
+
+def test_a_stream_refuses_to_go_on_after_a_reset(warehouse, arrivals):
+    arrivals.land([{"ts": 1}])
+    loads.extend_time(warehouse, arrivals.stream).awaitTermination()
+    etl.reset(warehouse)
+    with pytest.raises(ValueError, match="was reset"):
+        loads.extend_time(warehouse, arrivals.stream)
+
+
 def test_each_log_line_is_staged_or_set_aside_once(spark, warehouse, tmp_path):
     def run(target):
         records = stream_lines(spark, str(tmp_path), bytes_per_batch=1)

@@ -38,6 +38,14 @@ def test_appended_rows_can_be_queried_with_plain_sql(spark, warehouse):
     assert_rows(spark.sql(f"SELECT * FROM {warehouse.database}.dim_users"), [ANN, BO])
 
 
+def test_an_opened_warehouse_knows_its_dimensions_by_their_short_names(spark, warehouse):
+    warehouse.append(USERS, users(spark, ANN))
+    later_run = reopened(warehouse)
+    assert_rows(spark.sql(f"SELECT * FROM {later_run.database}.users"), [ANN])
+    later_run.replace(USERS, users(spark, BO), buckets=2)
+    assert_rows(spark.sql(f"SELECT * FROM {later_run.database}.users"), [BO])
+
+
 def test_invalid_rows_are_set_aside_with_the_rule_they_break(spark, warehouse):
     no_id, wide = (None, "Cy", None, None, "free"), ("3", None, None, None, "éééé")
     warehouse.append(USERS, users(spark, ANN, no_id, wide))
@@ -107,7 +115,7 @@ def test_dropping_a_table_that_the_catalog_never_knew_empties_it_but_removes_no_
 ):
     files = warehouse.append(USERS, users(spark, ANN)).inputFiles()
     later_run = reopened(warehouse)
-    later_run.drop(USERS)
+    assert later_run.drop(USERS) == [str(warehouse.root / "dim_users.data" / "1")]
     assert_rows(later_run.read(USERS), [])
     assert all(Path(file.removeprefix("file:")).exists() for file in files)
 
