@@ -16,6 +16,16 @@ class SparseMatrix:
     values: np.ndarray
     shape: tuple[int, int]
 
+    def beside(self, dense: np.ndarray) -> SparseMatrix:
+        """The matrix with further columns on its right."""
+        rows, columns = np.nonzero(dense)
+        return SparseMatrix(
+            np.append(self.rows, rows),
+            np.append(self.columns, self.shape[1] + columns),
+            np.append(self.values, dense[rows, columns]),
+            (self.shape[0], self.shape[1] + dense.shape[1]),
+        )
+
     def transpose(self) -> SparseMatrix:
         return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
 

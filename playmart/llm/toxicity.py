@@ -114,10 +114,21 @@ def fit_toxicity(
 
     described = map_texts(examples, describe, "used array<int>, words long, posterior double")
     table = described.orderBy("doc_id", "words", "used").limit(max_examples).toArrow()
-    numbers, owners = flattened(table["used"].combine_chunks())
-    features = _features(vocabulary, voters, owners, numbers, table["words"].to_numpy())
-    weights = fit_logistic(features, table["posterior"].to_numpy(), penalty=0.1)
-    return ToxicityModel(voters, label_model, vocabulary, weights)
+    return ToxicityModel(voters, label_model, vocabulary, _fit_weights(vocabulary, voters, table))
+
+
+def _fit_weights(vocabulary: Vocabulary, voters: Voters, examples: pa.Table) -> np.ndarray:
+    """Fit to each example twice: as it is, and without the words that the voters know.
+
+    From the first alone the classifier would only learn to copy the voters. The second has an
+    intercept of its own, which is dropped afterwards.
+    """
+    numbers, owners = flattened(examples["used"].combine_chunks())
+    size, unknown = len(examples), ~np.isin(vocabulary.hashes, voters.abusive.hashes)[numbers]
+    uses = np.append(owners, size + owners[unknown]), np.append(numbers, numbers[unknown])
+    features = _features(vocabulary, voters, *uses, np.tile(examples["words"].to_numpy(), 2))
+    features = features.beside(np.repeat([0.0, 1.0], size)[:, None])
+    return fit_logistic(features, np.tile(examples["posterior"].to_numpy(), 2), penalty=0.1)[:-1]
 
 
 def _distinct_uses(vocabulary: Vocabulary, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -138,13 +149,8 @@ def _features(
     totals = np.column_stack(
         [np.ones(len(lengths)), abusive > 0, abusive > 1, (abusive > 0) * np.log1p(lengths / 200)]
     )
-    rows, columns = np.indices(totals.shape).reshape(2, -1)
-    return SparseMatrix(
-        np.concatenate([owners, rows]),
-        np.concatenate([numbers, len(vocabulary) + columns]),
-        np.concatenate([np.ones(len(owners)), totals.ravel()]),
-        (len(lengths), len(vocabulary) + totals.shape[1]),
-    )
+    shape = len(lengths), len(vocabulary)
+    return SparseMatrix(owners, numbers, np.ones(len(owners)), shape).beside(totals)
 
 
 def _fit_to_votes(labelled: DataFrame, voters: Voters) -> LabelModel:
