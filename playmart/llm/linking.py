@@ -1,10 +1,11 @@
 """Finding which members of each candidate group are linked, without ever listing all their pairs.
 
 Members are compared in tiles of bounded size, and a tile reports only a spanning forest of its
-links. A small group is one tile. A crowded one is dealt over many, and its smallest member, the
-pivot, joins each of them. Whoever reaches the pivot is settled, since further links between settled
-members connect nothing new; so a huge group of close copies takes linear work. The members left
-loose then meet all others, tile by tile. No link is lost, and no task holds a whole crowded group.
+links. A small group is one tile. A crowded one is dealt over many, and two pivots join each of
+them: the smallest member, which is often the original, and a drawn one, which is likely to be
+typical. Whoever reaches the better pivot is settled, since further links between settled members
+connect nothing new; so a huge group of close copies takes linear work. The members left loose then
+meet all others, tile by tile. No link is lost, and no task holds a whole crowded group.
 """
 
 from __future__ import annotations
@@ -21,54 +22,77 @@ from playmart.operators.components import connected_components
 from playmart.operators.joins import lookup, spread_out
 from playmart.storage.scratch import materialize
 
+TILE_ROWS = 128
+
 Pairs = tuple[np.ndarray, np.ndarray]
 
 # From the payloads of several tiles and the tiles' bounds, the linked rows within each tile.
 LinkFinder = Callable[[pa.Array, np.ndarray], Pairs]
 
 
-def shared_groups(memberships: DataFrame) -> DataFrame:
-    """The ``group`` and ``node`` rows of groups with several nodes, with ``size`` and ``pivot``."""
-    groups = memberships.groupBy("group").agg(
-        F.count("*").alias("size"), F.min("node").alias("pivot")
+def shared_groups(memberships: DataFrame, weight: Column | None = None) -> DataFrame:
+    """The rows of groups with several nodes, with their group's ``size`` and pivots.
+
+    ``memberships`` has a ``group`` and a ``node``. A member with a large payload can be given a
+    ``weight`` of up to half a tile's rows, which it then takes up.
+    """
+    weighed = memberships.withColumn("weight", F.lit(1) if weight is None else weight)
+    groups = weighed.groupBy("group").agg(
+        F.sum("weight").alias("size"),
+        F.min("node").alias("first_pivot"),
+        F.min_by("node", F.xxhash64("node", "group")).alias("drawn_pivot"),
+        F.count("*").alias("members"),
     )
-    return lookup(memberships, groups.where("size > 1"), "group", "inner")
+    return lookup(weighed, groups.where("members > 1").drop("members"), "group", "inner")
 
 
-def linked_classes(members: DataFrame, find_links: LinkFinder, tile_rows: int = 128) -> DataFrame:
+def linked_classes(
+    members: DataFrame, find_links: LinkFinder, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Each linked ``node`` with its ``component``, the smallest node, which has no row itself.
 
     ``members`` has the columns of ``shared_groups`` and each node's ``payload``.
     """
-    is_crowded = F.col("size") > tile_rows
     members = materialize(members)
     chunks = F.ceil(F.col("size") / tile_rows)
-    tiles = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), chunks - 1)).otherwise(
-        F.array(_chunk(chunks))
-    )
-    roots = materialize(_roots(members.withColumn("tile", F.explode(tiles)), find_links, tile_rows))
+    tiles = F.when(_pivot_bits() > 0, F.sequence(F.lit(0), chunks - 1))
+    tiled = members.withColumn("tile", F.explode(tiles.otherwise(F.array(_chunk(chunks)))))
+    roots = materialize(_roots(tiled, find_links, F.col("size") > tile_rows))
     links = roots.select("node", "root")
 
-    loose = roots.where("loose_in IS NOT NULL").select(F.col("loose_in").alias("group"), "node")
-    if not loose.isEmpty():
-        tiled = _tiles_with_loose(members.where(is_crowded), loose, tile_rows)
-        links = links.union(_roots(tiled, find_links, None).select("node", "root"))
+    crowded = roots.where(F.isnotnull("group"))
+    if not crowded.isEmpty() and not (loose := materialize(_loose(crowded))).isEmpty():
+        tiled = _tiles_with_loose(members.where(F.col("size") > tile_rows), loose, tile_rows)
+        links = links.union(_roots(tiled, find_links, F.lit(False)).select("node", "root"))
     return connected_components(links)
 
 
+def _pivot_bits() -> Column:
+    return F.expr("int(node = first_pivot) + 2 * int(node = drawn_pivot)")
+
+
 def _chunk(chunks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), chunks)
 
 
+def _loose(crowded: DataFrame) -> DataFrame:
+    """The members that do not reach their group's better pivot, nor one that is linked to it."""
+    reaches = F.col("reaches")
+    better = F.when(F.count_if(reaches == 1) >= F.count_if(reaches == 2), 1).otherwise(2)
+    settling = F.when(F.max(reaches) == 3, 3).otherwise(better).alias("settling")
+    judged = lookup(crowded, crowded.groupBy("group").agg(settling), "group", "inner")
+    loose = judged.where(reaches.bitwiseAND(F.col("settling")) == 0)
+    return loose.select("group", "node", "weight").distinct()
+
+
 def _tiles_with_loose(crowded: DataFrame, loose: DataFrame, tile_rows: int) -> DataFrame:
     """The members of one tile for each two chunks of a group of which at least one is loose.
 
     Loose chunks are numbered before settled ones.
     """
-    counts = loose.groupBy("group").agg(F.count("*").alias("loose"))
-    members = lookup(crowded, counts, "group", "inner").join(
-        loose.withColumn("is_loose", F.lit(True)), ["group", "node"], "left"
-    )
+    counts = loose.groupBy("group").agg(F.sum("weight").alias("loose"))
+    marks = loose.select("group", "node", F.lit(True).alias("is_loose"))
+    members = lookup(crowded, counts, "group", "inner").join(marks, ["group", "node"], "left")
     loose_chunks = F.ceil(F.col("loose") / tile_rows)
     settled_chunks = F.greatest(F.ceil((F.col("size") - F.col("loose")) / tile_rows), F.lit(1))
     is_loose = F.isnotnull("is_loose")
@@ -82,29 +106,36 @@ def _tiles_with_loose(crowded: DataFrame, loose: DataFrame, tile_rows: int) -> D
     )
 
 
-def _roots(tiled: DataFrame, find_links: LinkFinder, crowded_above: int | None) -> DataFrame:
-    """Each ``node`` with the smallest one that it reaches within a tile, if that tells anything.
+def _roots(tiled: DataFrame, find_links: LinkFinder, is_reported: Column) -> DataFrame:
+    """Each ``node`` that reaches a smaller one within a tile, with the smallest as its ``root``.
 
-    Members of crowded groups that do not reach the pivot have their group in ``loose_in``.
+    Reported members are all listed, with their ``group`` and the bits of the pivots they reach.
     """
 
     def task(batches: Batches) -> Iterator[Sequence]:
         for batch, bounds in whole_groups(batches, "tile"):
-            nodes = batch["node"].to_numpy()
-            roots = nodes[_smallest_reached(len(nodes), *find_links(batch["payload"], bounds))]
-            is_crowded = batch["size"].to_numpy() > (crowded_above or np.inf)
-            is_loose = is_crowded & (roots != batch["pivot"].to_numpy())
-            told = is_loose | (roots != nodes)
-            loose_in = pa.array(batch["group"].to_numpy()[told], mask=~is_loose[told])
-            yield nodes[told], roots[told], loose_in
-
-    tile = F.xxhash64("group", "tile").alias("tile")
-    rows = spread_out(tiled.select(tile, "group", "size", "pivot", "node", "payload"), "tile")
-    schema = "node long, root long, loose_in long"
-    return map_batches(rows.sortWithinPartitions("tile", "node"), task, schema)
+            smallest = _smallest_reached(len(batch), *find_links(batch["payload"], bounds))
+            pivots = np.zeros(len(batch), np.int32)
+            np.bitwise_or.at(pivots, smallest, batch["pivot_bits"].to_numpy())
+            told = batch["group"].is_valid().to_numpy(False) | (smallest < np.arange(len(batch)))
+            own = batch.select(["node", "group", "weight"]).filter(told).columns
+            yield *own, batch["node"].take(smallest[told]), pivots[smallest[told]]
+
+    rows = tiled.select(
+        F.xxhash64("group", "tile").alias("tile"),
+        F.when(is_reported, F.col("group")).alias("group"),
+        _pivot_bits().alias("pivot_bits"),
+        "node",
+        "weight",
+        "payload",
+    )
+    schema = "node long, group long, weight long, root long, reaches int"
+    return map_batches(spread_out(rows, "tile").sortWithinPartitions("tile", "node"), task, schema)
 
 
-def pairs_where(bounds: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Pairs:
+def pairs_where(
+    bounds: np.ndarray, linked: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> Pairs:
     """The pairs of rows within each tile for which ``linked`` holds, tested a part at a time."""
     rows = np.arange(bounds[-1])
     earlier = rows - np.repeat(bounds[:-1], np.diff(bounds))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.batches import enumerated, map_texts, run_bounds, slices
 from playmart.llm.corpus import measured, one_row_per_id, without_ids
-from playmart.llm.linking import Pairs, linked_classes, pairs_where, shared_groups
+from playmart.llm.linking import TILE_ROWS, Pairs, linked_classes, pairs_where, shared_groups
 from playmart.llm.words import GOLDEN, Words, lowered, mixed
 from playmart.operators.joins import lookup, spread_out
 from playmart.storage.scratch import materialize
@@ -34,6 +34,9 @@ _DARTS_IN_CELL = np.searchsorted(_POISSON_CDF, (np.arange(1 << 16) + 0.5) / (1 <
 _NO_DART = np.iinfo(np.uint64).max
 _CELLS_AT_ONCE = 1 << 16
 
+# In a tile, a text takes the place of one row for each so many shingles.
+_SHINGLES_PER_ROW = 4096
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -82,12 +85,13 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
         digests = [xxhash.xxh3_128_digest(strips[a:b]) for a, b in zip(bounds, bounds[1:])]
         sketches = dart_signatures(strips, bounds, similarity.coordinates).astype(np.uint8)
-        return digests, [sketch.tobytes() for sketch in sketches]
+        return digests, [sketch.tobytes() for sketch in sketches], np.diff(bounds)
 
-    signed = materialize(map_texts(docs, describe, "digest binary, sketch binary"))
-    firsts = signed.groupBy("digest", "sketch").agg(F.min("doc_id").alias("node"))
+    signed = materialize(map_texts(docs, describe, "digest binary, sketch binary, shingles long"))
+    firsts = signed.groupBy("digest", "sketch", "shingles").agg(F.min("doc_id").alias("node"))
     firsts = materialize(firsts)
-    components = _verified(_neighbourhoods(firsts, similarity), docs, similarity)
+    sized = _neighbourhoods(firsts, similarity).join(firsts.select("node", "shingles"), "node")
+    components = _verified(sized, docs, similarity)
     named = firsts.join(components, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("class_id")
     )
@@ -99,15 +103,16 @@ def _neighbourhoods(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     size = similarity.band_size
     band = F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
     key = F.xxhash64("band", F.substring("sketch", F.col("band") * size + 1, size))
-    banded = spread_out(sketched, "node").withColumn("band", band).select(key.alias("group"), "node")
+    banded = spread_out(sketched, "node").withColumn("band", band)
+    buckets = shared_groups(banded.select(key.alias("group"), "node"))
 
     def promising(payloads: pa.Array, bounds: np.ndarray) -> Pairs:
-        sketches = np.frombuffer(b"".join(payloads.to_pylist()), np.uint8).reshape(len(payloads), -1)
-        fewest = similarity.fewest_agreements
+        joined = np.frombuffer(b"".join(payloads.to_pylist()), np.uint8)
+        sketches, fewest = joined.reshape(len(payloads), -1), similarity.fewest_agreements
         return pairs_where(bounds, lambda a, b: (sketches[a] == sketches[b]).sum(1, "u2") >= fewest)
 
     payloads = sketched.select("node", F.col("sketch").alias("payload"))
-    linked = linked_classes(shared_groups(banded).join(payloads, "node"), promising)
+    linked = linked_classes(buckets.join(payloads, "node"), promising)
     nodes = F.explode(F.array("node", "component")).alias("node")
     return linked.select(F.col("component").alias("group"), nodes).distinct()
 
@@ -122,7 +127,9 @@ def _verified(neighbourhoods: DataFrame, docs: DataFrame, similarity: Similarity
         return tuple(np.concatenate(found).T)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").alias("payload"))
-    return linked_classes(texts.join(measured(shared_groups(neighbourhoods)), "node"), similar)
+    weight = F.least(F.floor(F.col("shingles") / _SHINGLES_PER_ROW) + 1, F.lit(TILE_ROWS // 2))
+    members = measured(shared_groups(neighbourhoods, weight).drop("shingles"))
+    return linked_classes(texts.join(members, "node"), similar)
 
 
 def unit_strips(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from playmart.llm.linking import linked_classes, pairs_where, shared_groups
@@ -33,8 +34,9 @@ def test_no_link_is_lost_in_a_crowded_group_of_mostly_strangers(spark):
     assert found == {node: first for node, first in expected.items() if node != first}
 
 
-def test_a_crowd_of_close_copies_takes_linear_work(spark):
-    values = {node: node % 2 for node in range(5000)}
-    found, compared = link_close_values(spark, values, tile_rows=16)
-    assert found == dict.fromkeys(range(1, 5000), 0)
-    assert compared < 1.1 * len(values)
+@pytest.mark.parametrize("first", [0, 1], ids=["led by a copy", "led by a stranger"])
+def test_a_crowd_of_close_copies_takes_linear_work(spark, first):
+    values = {0: 99} | {node: node % 2 for node in range(first, 5000)}
+    found, compared = link_close_values(spark, values, tile_rows=32)
+    assert found == dict.fromkeys(range(first + 1, 5000), first)
+    assert compared < 1.1 * len(values) * (1 + first)
