@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,12 +76,17 @@ def is_held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
 
 
-def sample_by_id(rows: DataFrame, most: int) -> DataFrame:
-    """A uniform, repeatable sample of at most ``most`` narrow rows, chosen by their ``doc_id``."""
-    return materialize(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+def bounded_sample(rows: DataFrame, most: int, by: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """A uniform, repeatable sample of at most ``most`` narrow rows: those with the least hashes.
+
+    Far larger hashes are filtered out where they lie, so only about ``most`` rows are ever ranked.
+    """
+    share = min((1.1 * most + 1000) / max(rows.count(), 1), 1)
+    likely = rows.where(F.xxhash64(*by) <= int(share * (1 << 64)) - (1 << 63) - 1)
+    return materialize(likely.orderBy(F.xxhash64(*by), *by).limit(most))
 
 
 def label_sample(labels: DataFrame, most: int) -> DataFrame:
     """At most ``most`` documents' ``doc_id`` and ``label``; repeated labels count as their mean."""
     known = identified(labels).where(F.isnotnull("label"))
-    return sample_by_id(known.groupBy("doc_id").agg(F.avg("label").alias("label")), most)
+    return bounded_sample(known.groupBy("doc_id").agg(F.avg("label").alias("label")), most)

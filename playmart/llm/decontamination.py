@@ -2,10 +2,11 @@
 
 Items fall into size classes. For each class, windows of nearly an item's size slide over every
 document, and each window's words vote on a 64-bit SimHash. The items' own windows, at every offset,
-are indexed by the four 16-bit blocks of their fingerprints (Norouzi, Punjani and Fleet, "Fast Search
-in Hamming Space with Multi-Index Hashing", 2012). Two fingerprints within the radius differ by at
-most a quarter of it in some block, and the index holds each block with all such changes, so none is
-missed. Every hit tells where the item would begin, and that passage is compared with it exactly.
+are indexed by the four 16-bit blocks of their fingerprints (Norouzi, Punjani and Fleet, "Fast
+Search in Hamming Space with Multi-Index Hashing", 2012). Two fingerprints within the radius differ
+by at most a quarter of it in some block, and the index holds each block with all such changes, so
+none is missed. Every hit tells where the item would begin, and that passage is compared with it
+exactly.
 
 An item that is copied word for word is always found. One with edits is found if a window of it
 stays within the radius. The documents are scanned, never shuffled; only the passages of hits are.
@@ -170,7 +171,8 @@ def _with_votes(texts: DataFrame) -> DataFrame:
 
 def _described(size_class: SizeClass) -> Column:
     values = {"size_class": SIZE_CLASSES.index(size_class), **size_class._asdict()}
-    return F.struct(*(F.lit(values[name]).alias(name) for name in ("size_class", "window", "stride")))
+    del values["fewest_words"]
+    return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
 def _class_of_item() -> Column:
@@ -292,7 +294,7 @@ def _shingles(size: Column) -> Column:
 
 
 def _weighted_shingles(items: DataFrame, matching: Matching) -> DataFrame:
-    """Each item's distinct shingles with whole-number weights, whose sums are exact."""
+    """Each item's distinct shingles by weight. Weights are whole numbers, so sums are exact."""
     sized = items.withColumn("size", F.least(F.size("words"), F.lit(matching.shingle_words)))
     counted = (
         sized.select("item", "size", F.explode(_shingles(F.col("size"))).alias("shingle"))
@@ -300,15 +302,16 @@ def _weighted_shingles(items: DataFrame, matching: Matching) -> DataFrame:
         .count()
     )
     rarity = F.ceil(1000 / (1 + F.log2(F.count("*").over(Window.partitionBy("shingle")))))
-    weighted = counted.withColumn("weight", F.col("count") * rarity)
-    entries = F.collect_list(F.struct("shingle", "weight")).alias("entries")
-    return weighted.groupBy("item", "size").agg(entries, F.sum("weight").alias("total"))
+    alike = counted.withColumn("weight", F.col("count") * rarity).groupBy("item", "size", "weight")
+    entries = F.collect_list(F.struct("weight", "shingles")).alias("entries")
+    total = F.sum(F.col("weight") * F.size("shingles")).alias("total")
+    listed = alike.agg(F.collect_list("shingle").alias("shingles"))
+    return listed.groupBy("item", "size").agg(entries, total)
 
 
 def _similarities(passages: DataFrame, weighted: DataFrame) -> DataFrame:
     def add(weight: Column, entry: Column) -> Column:
-        is_present = F.array_contains("present", entry["shingle"])
-        return weight + F.when(is_present, entry["weight"]).otherwise(0)
+        return weight + entry["weight"] * F.size(F.array_intersect(entry["shingles"], "present"))
 
     compared = lookup(passages, weighted, "item", "inner")
     compared = compared.withColumn("present", F.explode(F.array(_shingles(F.col("size")))))

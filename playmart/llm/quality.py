@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import map_texts
-from playmart.llm.corpus import label_sample
+from playmart.llm.corpus import bounded_sample, label_sample
 from playmart.llm.logistic import fit_logistic
 from playmart.llm.words import Words
 from playmart.storage.scratch import materialize
@@ -87,7 +87,7 @@ def fit_ranker(
     cancel out. ``penalty`` shrinks the weights, per pair. Without any pair all texts score 0.
     """
     ends = preferences.select("winner", "loser").dropna()
-    pairs = materialize(ends.orderBy(F.xxhash64("winner", "loser"), "winner").limit(max_pairs))
+    pairs = bounded_sample(ends, max_pairs, ends.columns)
     ids = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
     compared = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import Batches, flattened, map_batches, map_texts, run_bounds, slices
-from playmart.llm.corpus import identified, label_sample, sample_by_id, unused_name
+from playmart.llm.corpus import bounded_sample, identified, label_sample, unused_name
 from playmart.llm.label_model import LabelModel, fit_label_model
 from playmart.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from playmart.llm.voters import LEXICONS, PATTERNS, Vocabulary, Voters, hashed_lexicon, plain_words
@@ -80,8 +80,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``docs``, and from ``labels`` (``doc_id`` and ``label``, 1 for toxic) if given.
 
-    Lexicons are mined from at most ``max_examples`` labelled documents, and the classifier is fitted
-    to the posterior labels of as many documents of the corpus. Each step keeps at most
+    Lexicons are mined from at most ``max_examples`` labelled documents, and the classifier is
+    fitted to the posterior labels of as many documents of the corpus. Each step keeps at most
     ``max_words`` words. Null labels and labels without a document are ignored, and repeated ones
     count as their mean. Without any document, every score is 0.5.
     """
@@ -100,7 +100,7 @@ def fit_toxicity(
     def posteriors(texts: pa.Array, words: Words) -> np.ndarray:
         return label_model.posteriors(voters.votes(texts, words))
 
-    chosen = sample_by_id(identified(texts).select("doc_id"), max_examples)
+    chosen = bounded_sample(identified(texts).select("doc_id"), max_examples)
     examples = texts.join(F.broadcast(chosen), "doc_id", "left_semi")
     telling = _telling_words(examples, lambda rows, w: posteriors(rows["text"], w), 0.3, max_words)
     vocabulary = Vocabulary([telling, voters.vocabulary.hashes])
@@ -143,7 +143,7 @@ def _features(
     numbers: np.ndarray,
     lengths: np.ndarray,
 ) -> SparseMatrix:
-    """Which words each text uses, and a few totals through which rare words share their evidence."""
+    """Which words each text uses, and a few totals through which rare words share evidence."""
     is_abusive = np.isin(vocabulary.hashes, voters.abusive.hashes)[numbers]
     abusive = np.bincount(owners[is_abusive], minlength=len(lengths))
     totals = np.column_stack(
@@ -169,8 +169,8 @@ def _fit_to_votes(labelled: DataFrame, voters: Voters) -> LabelModel:
     counted = patterns.groupBy("pattern", F.round("label").alias("label")).count().toArrow()
     counted = counted.sort_by([("pattern", "ascending"), ("label", "ascending")])
     votes = (counted["pattern"].to_numpy()[:, None] >> bits) & 1
-    first_guess = sigmoid(voters.first_odds(votes))
-    return fit_label_model(votes, counted["count"].to_numpy(), counted["label"].to_numpy(), first_guess)
+    counts, labels = counted["count"].to_numpy(), counted["label"].to_numpy()
+    return fit_label_model(votes, counts, labels, sigmoid(voters.first_odds(votes)))
 
 
 def _telling_words(
@@ -215,5 +215,5 @@ def _word_counts(words: Words, toxicity: np.ndarray) -> Sequence[np.ndarray]:
     contexts = (toxicity[owners] >= 0.5).astype(np.uint64) << (predecessors >> 58)
     bounds = run_bounds(hashes)
     toxic = np.add.reduceat(toxicity[owners], bounds[:-1])
-    sketches = np.bitwise_or.reduceat(contexts, bounds[:-1])
-    return hashes[bounds[:-1]].view(np.int64), toxic, np.diff(bounds) - toxic, sketches.view(np.int64)
+    sketches = np.bitwise_or.reduceat(contexts, bounds[:-1]).view(np.int64)
+    return hashes[bounds[:-1]].view(np.int64), toxic, np.diff(bounds) - toxic, sketches
