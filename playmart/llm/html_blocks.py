@@ -29,11 +29,15 @@ ENDED_BY |= {"td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog disqus footer header masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies reply search share
-    sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    nav navbar navigation newsletter notice pagination popup promo related replies reply search
+    share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 REMARKS = frozenset("category has no tag with without".split())
 
+# How close an element comes to being the article itself.
+_ELSEWHERE, _MAIN_PART, _ARTICLE = range(3)
+_ROLES = {"main": _MAIN_PART, "article": _ARTICLE, "articlebody": _ARTICLE}
+
 _MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*) ((?: =\s*"[^"]*" | =\s*'[^']*' | [^>=]+ | = )*) (?:>|\Z)
            | !--.*?(?:-->|\Z) | [!?/][^>]*(?:>|\Z) )""",
@@ -114,6 +118,8 @@ class _Reader:
             return
         parent = self._open[-1]
         is_furniture, article_depth = _meaning(tag, attributes, parent.article_depth > 0)
+        # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
+        is_furniture |= parent.is_furniture and article_depth != _MAIN_PART
         self._containers += tag in CONTAINERS
         self._open_tags[tag] += 1
         self._open.append(
@@ -122,7 +128,7 @@ class _Reader:
                 zlib.crc32(tag.encode(), parent.path) if tag in BLOCKS else parent.path,
                 self._containers if tag in CONTAINERS else parent.container,
                 max(article_depth, parent.article_depth),
-                is_furniture or parent.is_furniture,
+                is_furniture,
                 tag in HEADINGS or parent.is_heading,
                 tag == "a" or parent.is_link,
             )
@@ -140,7 +146,7 @@ class _Reader:
     def finish(self) -> list[Block]:
         """A ``main`` element stands in for the article only on pages that have none."""
         self._end_block()
-        depth = max([1, *(element.article_depth for _, element, _ in self._blocks)])
+        depth = max([_MAIN_PART, *(element.article_depth for _, element, _ in self._blocks)])
         return [
             Block(text, at.path, at.container, at.article_depth == depth, at.is_heading, is_links)
             for text, at, is_links in self._blocks
@@ -157,12 +163,12 @@ class _Reader:
 
 
 def _meaning(tag: str, attributes: str, in_article: bool) -> tuple[bool, int]:
-    """Whether an element is furniture, and whether it is an article (2), the main part (1) or not.
+    """Whether an element is furniture, and how close it comes to being the article.
 
     An article's own header holds its title, so that is no furniture.
     """
     names, is_hidden, role = _described(attributes) if attributes else (frozenset(), False, "")
-    depth = 2 if tag == "article" or role in ("article", "articlebody") else "main" in (tag, role)
+    depth = max(_ROLES.get(name, _ELSEWHERE) for name in (tag, role))
     if tag in ("html", "body", "main"):
         return False, depth
     kinds = names | {tag} if tag in FURNITURE else names

@@ -35,6 +35,9 @@ RECORD_SCHEMA = (
     "payload_bytes long, payload_digest string, payload binary"
 )
 
+# Neighbouring frames go to one task, so that few tasks have to load a bundle's seek table.
+_FRAMES_READ_TOGETHER = 64
+
 
 class Archive:
     """The archive in a folder. Reading a damaged bundle fails the job."""
@@ -105,7 +108,8 @@ class Archive:
                         frame = frames.frame(number)
                         yield from (parsed(frame, offset)[0] for _, _, offset in in_frame)
 
-        places = spread_out(entries.select("bundle", "frame", "offset"), "bundle", "frame")
+        stretch = F.floor(F.col("frame") / _FRAMES_READ_TOGETHER)
+        places = spread_out(entries.select("bundle", "frame", "offset"), "bundle", stretch)
         ordered = places.sortWithinPartitions("bundle", "frame", "offset")
         return map_batches(ordered, lambda rows: _as_columns(read_records(rows)), RECORD_SCHEMA)
 

@@ -62,13 +62,14 @@ def test_each_token_knows_on_how_many_pages_a_run_around_it_occurs(pages, size):
         ("<P title='a>b'>1 &lt; 2 &amp;amp; &#233;&nbsp;x &am</P>", ["1 < 2 &amp; é x &am"]),
         ('<title>t</title><script>"</p><p>x"</script><style>p{}</style><!-- <p>c -->a', ["a"]),
         ("<nav><ul><li>a<li>b</ul></nav>c<aside>d</aside><form>e</form><footer>f", ["c"]),
-        ('<div class="top-ad"><div>a</div>b</div><div id=userComments>c</div><p hidden>d<p>e', ["e"]),
+        ('<div class=top-ad><div>a</div>b</div><div id=userComments>c</div><p hidden>d<p>e', ["e"]),
         ('<div class="has-sidebar shadow">a</div><header>b</header>', ["a"]),
         ("<article><header><h1>a</h1></header>b</article></div></span>c", ["a", "b", "c"]),
+        ("<form>a<main>b<aside><article>c</article></aside></main>d</form>", ["b"]),
         ("1 < 2 and <a href='x", ["1 < 2 and"]),
         ("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_blocks_of_one_page(page, blocks):
     assert [block.text for block in page_blocks(page)] == blocks
@@ -85,7 +86,8 @@ def test_the_sample_gives_each_page_its_article(spark, sample):
         texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
         return "\n".join(filter(None, texts))
 
-    pages = [(row["page_id"], row["url"], article(row["html"])) for row in stored_rows(sample, "pages")]
+    stored = stored_rows(sample, "pages")
+    pages = [(row["page_id"], row["url"], article(row["html"])) for row in stored]
     assert_rows(queries.extract_articles(spark, sample), [(*page, len(page[2])) for page in pages])
 
 
