@@ -1,8 +1,8 @@
 """Preparing text corpora for language model training.
 
 Documents are DataFrames with an integer ``doc_id`` and a string ``text``; web pages have
-``page_id``, ``url`` and ``html``. Unless its docstring says otherwise, every operator treats awkward
-input in the same way:
+``page_id``, ``url`` and ``html``. Unless its docstring says otherwise, every operator treats
+awkward input in the same way:
 
 - A null text counts as the empty text. Texts are processed whole, however long they are.
 - An empty table gives an empty result with the usual columns.

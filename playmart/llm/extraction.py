@@ -75,8 +75,8 @@ def extract_main_text(pages: DataFrame, templates: Templates = Templates()) -> D
                 rows = batch[start:stop]
                 yield rows["page_id"], rows["url"], main_texts(rows["blocks"], templates)
 
-    names = "page_id long, url string"
-    parsed = map_batches(pages.select("page_id", "url", "html"), parse, f"{names}, blocks {_BLOCKS}")
+    names, given = "page_id long, url string", pages.select("page_id", "url", "html")
+    parsed = map_batches(given, parse, f"{names}, blocks {_BLOCKS}")
     grouped = parsed.withColumn("host", host).join(measured(sizes), "host", "left")
     grouped = spread_out(grouped.select(group, "page_id", "url", "blocks"), "group")
     return map_batches(grouped.sortWithinPartitions("group"), extract, f"{names}, text string")

@@ -19,8 +19,9 @@ _SMOOTHING = 0.1
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``joint[y, i, j, a, b]`` is the chance of label ``y`` with voter ``i`` at ``a``, ``j`` at ``b``.
+    """The fitted chances and dependencies.
 
+    ``joint[y, i, j, a, b]`` is the chance of label y, with voter i voting a and voter j voting b.
     ``parents`` names the voter that each one depends on, or itself for none.
     """
 

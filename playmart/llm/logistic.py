@@ -48,8 +48,8 @@ def fit_logistic(
     transposed = features.transpose()
 
     def loss(weights: np.ndarray) -> float:
-        margins = features @ weights
-        return np.sum(np.logaddexp(0, margins) - targets * margins) + weights @ (penalty * weights) / 2
+        margins, charge = features @ weights, weights @ (penalty * weights) / 2
+        return np.sum(np.logaddexp(0, margins) - targets * margins) + charge
 
     weights = np.zeros(features.shape[1])
     for _ in range(50):

@@ -1,7 +1,8 @@
 """Cutting texts into the pieces that byte-level BPE encodes separately.
 
 The result is that of the regular expression ``PATTERN``. Whether a piece starts at a character
-depends only on its near neighbours, so all cuts of many texts are found at once by array operations.
+depends only on its near neighbours, so all cuts of many texts are found at once by array
+operations.
 """
 
 from __future__ import annotations

@@ -71,7 +71,7 @@ def group_near_duplicates(spark: SparkSession, source: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, source: str) -> DataFrame:
-    """Write every page into a web archive, and read each record back through the archive's index."""
+    """Write every page into a web archive, and read each record back through its index."""
     archive = Archive(spark, scratch_location(spark, "archive"))
     archive.write(read_table(spark, source, "pages"))
     return archive.fetch(archive.index()).select(

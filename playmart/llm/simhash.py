@@ -102,11 +102,11 @@ def fingerprint_classes(fingerprinted: DataFrame, radius: int = 3, blocks: int =
         "node", "doc_id", F.coalesce("component", "node").alias("component")
     )
     names = classed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return lookup(classed, names, "component").select(F.col("node").alias("fingerprint"), "class_id")
+    return lookup(classed, names, "component").selectExpr("node AS fingerprint", "class_id")
 
 
 def compare_revisions(docs: DataFrame, radius: int = 3) -> DataFrame:
-    """How far edits move fingerprints, for rows of ``doc_id``, ``text``, ``edited`` and ``next_id``.
+    """How far edits move fingerprints, given ``doc_id``, ``text``, ``edited`` and ``next_id``.
 
     Returns each row's length, the digest of its edited text, both fingerprints in hexadecimal, the
     ``likeness`` of the text to the edited one and to document ``next_id``, and its ``class_id``.

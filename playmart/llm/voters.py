@@ -23,7 +23,7 @@ LEXICONS = {
 
 # Turns of phrase that go with abuse, in RE2 syntax.
 PATTERNS = {
-    "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|just an?|a (?:complete|total)) ",
+    "name_calling": r"(?i)\byou(?:'re| are) (?:such an?|nothing but|just an?|a complete) ",
     "dismissal": r"(?i)\b(?:shut up|go to hell|get lost|drop dead|nobody likes you)\b",
     "threat": r"(?i)\b(?:(?:kill|hurt|destroy|hate) you|kill yourself|hope you die)\b",
     "masked_word": r"(?i)\b[abcdfs][a-z]?\*{1,3}[a-z]{1,4}\b",

@@ -38,7 +38,8 @@ def ranks_of(name: str) -> dict[bytes, int]:
 
 @cache
 def both_tokenizers(name: str = VOCABULARIES[0]) -> tuple[Tokenizer, tiktoken.Encoding]:
-    other = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks_of(name), special_tokens={})
+    ranks = ranks_of(name)
+    other = tiktoken.Encoding(name, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     return Tokenizer(rank_lines(name)), other
 
 

@@ -71,8 +71,9 @@ def test_restyled_and_lightly_edited_items_are_caught_but_fragments_are_not(spar
         "shuffled": lambda text: " ".join(sorted(text.split())),
     }
     cases = [(kind, number) for kind in versions for number in items]
-    texts = [f"{prose(-n - 100, n)} {versions[kind](items[n])} {prose(999, 30)}" for kind, n in cases]
-    found = find_items(documents(spark, enumerate(texts)), benchmark(spark, items.items())).collect()
+    texts = [f"{prose(-n - 100, n)} {versions[k](items[n])} {prose(999, 30)}" for k, n in cases]
+    docs = documents(spark, enumerate(texts))
+    found = find_items(docs, benchmark(spark, items.items())).collect()
     assert all(cases[row.doc_id][1] == row.item_id for row in found)
     caught = {kind: [row for row in found if cases[row.doc_id][0] == kind] for kind in versions}
     assert len(caught["restyled"]) == 60 and not caught["half"] and not caught["shuffled"]
@@ -93,7 +94,8 @@ def test_the_sample_equals_a_plain_search(spark, sample):
     texts = stored_texts(sample)
     expected = [(key, any(item in text.upper() for item in items)) for key, text in texts.items()]
     assert any(flag for _, flag in expected)
-    assert_rows(queries.flag_contamination(spark, sample).select("doc_id", "contaminated"), expected)
+    flagged = queries.flag_contamination(spark, sample)
+    assert_rows(flagged.select("doc_id", "contaminated"), expected)
 
 
 def test_awkward_rows(spark):

@@ -50,10 +50,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert_rows(result.select("doc_id", "decoded_sha256"), digests)
 
 
-@pytest.mark.parametrize(
-    "name, rows",
-    [("toxicity", 15), ("near_dedup", 9), ("substring_dedup", 13), ("decontamination", 13), ("bpe", 15)],
-)
+@pytest.mark.parametrize("name, rows", list(zip(dict(corpus_pipeline.STAGES), [15, 9, 13, 13, 15])))
 def test_each_stage_takes_awkward_rows(spark, tmp_path, name, rows):
     given = [*awkward_rows(), (20, f"{prose(5, 55)} {prose(20, 3)}", "en", "web", 1)]
     docs = with_clashing_columns(frame(spark, SCHEMAS["documents"], given))
@@ -73,7 +70,7 @@ def test_empty_tables_give_an_empty_result(spark, tmp_path, query):
 @pytest.mark.parametrize(
     "query, kind", [(queries.score_toxicity, "toxic"), (queries.score_quality, "quality")]
 )
-def test_scores_depend_on_neither_held_out_labels_nor_other_columns(spark, sample, tmp_path, query, kind):
+def test_scores_ignore_held_out_labels_and_other_columns(spark, sample, tmp_path, query, kind):
     folds, fold = queries.HELD_OUT[kind]
     labels = [
         (key, *(value ^ (zlib.crc32(str(key).encode()) % folds == fold) for value in values))

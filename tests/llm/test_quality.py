@@ -22,7 +22,8 @@ def test_the_fit_recovers_the_weights_behind_noisy_preferences():
     differences = draw.normal(size=(40_000, 3))
     first_won = draw.random(len(differences)) < sigmoid(differences @ weights)
     differences[~first_won] *= -1
-    assert fit_logistic(differences, np.ones(len(differences)), 0.1) == pytest.approx(weights, abs=0.06)
+    fitted = fit_logistic(differences, np.ones(len(differences)), 0.1)
+    assert fitted == pytest.approx(weights, abs=0.06)
 
 
 def test_preferences_alone_put_all_documents_in_order(spark):

@@ -47,7 +47,8 @@ def test_each_cover_has_every_difference(period, cover):
 
 
 def test_the_sample_equals_its_sql(spark, sample):
-    assert_equals_sql(queries.cut_repeated_passages(spark, sample), sql.WORDS_WITHOUT_REPEATS, sample)
+    result = queries.cut_repeated_passages(spark, sample)
+    assert_equals_sql(result, sql.WORDS_WITHOUT_REPEATS, sample)
 
 
 def test_fifty_words_are_found_at_any_two_offsets_and_forty_nine_are_not(spark):

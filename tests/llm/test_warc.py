@@ -3,6 +3,7 @@ from __future__ import annotations
 import io
 import shutil
 import struct
+from collections import Counter
 
 import pytest
 import zstandard
@@ -73,8 +74,8 @@ def test_awkward_pages_come_back_by_scan_and_by_identifier(spark, tmp_path):
 
     records = archive.scan().collect()
     payloads = {each.page_id: each.payload for each in records if each.record_type == "response"}
-    restored = [(each.page_id, payloads[each.refers_to or each.page_id].decode()) for each in records]
-    assert sorted(restored, key=repr) == sorted(((key, html or "") for key, _, html in rows), key=repr)
+    restored = [(each.page_id, payloads[each.refers_to or each.page_id]) for each in records]
+    assert Counter(restored) == Counter((key, (html or "").encode()) for key, _, html in rows)
     assert rows_of(archive.fetch(archive.index())) == rows_of(archive.scan())
 
     wanted = archive.index().where("record_id RLIKE ':page:(5|12|14|101):'")
