@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
@@ -13,6 +15,9 @@ from playmart.storage.scratch import enable_checkpoints, materialize
 
 _SIDES = ("query", "item")
 
+# ALS solves each vector in one task. An id with more entries than this is trained in shards.
+SHARD_ENTRIES = 200_000
+
 
 def factorize(
     entries: DataFrame,
@@ -26,7 +31,8 @@ def factorize(
 
     ``entries`` has one positive ``weight`` per pair of ``query`` and ``item``, and is read several
     times. Training is alternating least squares (Hu, Koren and Volinsky, 2008), in which the
-    vectors of both sides stay distributed.
+    vectors of both sides stay distributed. A hot id is dealt over several stand-ins for training,
+    and its own vector is solved afterwards from sums over all its entries.
     """
     spark = entries.sparkSession
     size = entries.count()
@@ -37,7 +43,12 @@ def factorize(
     numbers = _number_ids(entries)
     numbered = entries
     for side in _SIDES:
-        numbered = lookup(numbered, numbers[side].toDF(side, f"{side}_no"), side, "inner")
+        shard = F.pmod(F.xxhash64(*_SIDES), F.col("shards"))
+        numbered = lookup(numbered, numbers[side].withColumnRenamed("id", side), side, "inner")
+        numbered = numbered.withColumn(f"{side}_no", (F.col("number") - shard).cast("int"))
+        numbered = numbered.withColumn(f"hot_{side}", F.when(F.col("shards") > 1, F.col(side)))
+        numbered = numbered.drop("number", "shards")
+    numbered = materialize(numbered.drop(*_SIDES))
     blocks = task_count(spark, size, fewest_per_task=50_000, most_per_task=5_000_000)
     enable_checkpoints(spark)
     model = ALS(
@@ -53,18 +64,63 @@ def factorize(
         numItemBlocks=blocks,
         checkpointInterval=4,
         seed=1,
-    ).fit(materialize(numbered.select("query_no", "item_no", "weight")))
+    ).fit(numbered)
+
+    factors = {"query": model.userFactors, "item": model.itemFactors}
 
-    def by_id(factors: DataFrame, side: str) -> DataFrame:
-        named = factors.join(numbers[side].toDF(side, "id"), "id")
-        return materialize(named.select(side, F.col("features").alias("vector")))
+    def vectors(side: str, other: str) -> DataFrame:
+        whole = numbers[side].where("shards = 1").select("id", "number").toDF(side, "id")
+        named = factors[side].join(whole, "id").select(side, F.col("features").alias("vector"))
+        hot = numbered.select(f"hot_{side}", f"{other}_no", "weight").toDF(side, "id", "weight")
+        if size > SHARD_ENTRIES and not hot.dropna().isEmpty():
+            solved = _solved(hot.dropna(), factors[other], rank, confidence, regularization)
+            named = named.union(solved)
+        return materialize(named)
 
-    return by_id(model.userFactors, "query"), by_id(model.itemFactors, "item")
+    return vectors("query", "item"), vectors("item", "query")
 
 
 def _number_ids(entries: DataFrame) -> dict[str, DataFrame]:
-    """For each side, its ids with the consecutive integers that ALS needs, in sorted order."""
-    ids = entries.select(F.posexplode(F.array(*_SIDES)).alias("side", "id")).distinct()
-    counted = with_running_total(ids, ["side"], ["id"], F.lit(1))
-    numbers = materialize(counted.select("side", "id", F.col("running_total").cast("int")))
+    """For each side, its ids with their ``shards``, numbered consecutively up to ``number``."""
+    ids = entries.select(F.posexplode(F.array(*_SIDES)).alias("side", "id"))
+    ids = ids.groupBy("side", "id").agg(F.ceil(F.count("*") / SHARD_ENTRIES).alias("shards"))
+    counted = with_running_total(ids, ["side"], ["id"], F.col("shards"))
+    numbers = materialize(counted.select(*ids.columns, F.col("running_total").alias("number")))
     return {name: numbers.where(F.col("side") == i).drop("side") for i, name in enumerate(_SIDES)}
+
+
+def _solved(
+    entries: DataFrame, others: DataFrame, rank: int, confidence: float, regularization: float
+) -> DataFrame:
+    """One step of ALS for the owners of ``entries``, against the other side's ``id`` and factors.
+
+    The normal equations are summed line by line before the shuffle, however many entries there are.
+    """
+    owner, lines = entries.columns[0], F.posexplode("features").alias("line", "factor")
+
+    def products(scale: Column) -> Column:
+        terms = (scale * F.col("factor") * F.col("features")[at] for at in range(rank))
+        return F.array(*map(F.sum, terms))
+
+    summed = others.select("features", lines).groupBy("line").agg(products(F.lit(1.0)))
+    gram = np.array([line for _, line in sorted(summed.collect())])
+
+    @F.arrow_udf("array<float>")
+    def solve(equations: pa.Array, counts: pa.Array) -> pa.Array:
+        system = equations.flatten().to_numpy().reshape(-1, rank, rank + 1)
+        damping = regularization * counts.to_numpy()[:, None, None] * np.eye(rank)
+        solution = np.linalg.solve(gram + system[..., :rank] + damping, system[..., rank:])
+        return pa.array(list(solution[..., 0].astype(np.float32)), pa.list_(pa.float32()))
+
+    extra = confidence * F.col("weight")
+    equation = F.array_append(products(extra), F.sum((1 + extra) * F.col("factor")))
+    in_order = F.flatten(F.sort_array(F.collect_list(F.struct("line", "equation")))["equation"])
+    return (
+        lookup(entries, others, "id", "inner")
+        .select("*", lines)
+        .groupBy(owner, "line")
+        .agg(equation.alias("equation"), F.count("*").alias("entries"))
+        .groupBy(owner, "entries")
+        .agg(in_order.alias("equations"))
+        .select(owner, solve("equations", "entries").alias("vector"))
+    )

@@ -8,7 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.learning import forecasts, queries, recommendations, release_years, segments
+from playmart.learning import (
+    factorization,
+    forecasts,
+    queries,
+    recommendations,
+    release_years,
+    segments,
+)
 from playmart.operators import neighbours
 from playmart.schemas import SONGPLAYS, SONGS, STAGING_EVENTS
 from playmart.sources.tables import Tables
@@ -98,6 +105,23 @@ def test_a_song_is_most_similar_to_songs_of_its_own_sessions(spark):
     assert all(row.song_id[0] == row.similar_song_id[0] for row in rows)
 
 
+def test_hot_ids_are_trained_in_shards_and_still_get_their_own_vector(spark, monkeypatch):
+    def scores():
+        sides = factorization.factorize(entries, rank=6)
+        users, songs = (np.array([row.vector for row in sorted(side.collect())]) for side in sides)
+        return users @ songs.T
+
+    draw = random.Random(1)
+    heard = {(user, 1 + user % 3 * 20 + draw.randrange(20)) for user in [*range(150)] * 6}
+    heard |= {(user, 0) for user in range(150) if user % 3} | {(0, song) for song in range(41)}
+    entries = frame(spark, "query int, item int, weight double", [(*pair, 1.0) for pair in heard])
+    whole = scores()
+    monkeypatch.setattr(factorization, "SHARD_ENTRIES", 30)
+    sharded = scores()
+    assert sharded.shape == whole.shape
+    assert np.abs(sharded[:, 0] - whole[:, 0]).mean() < 0.15 > np.abs(sharded[0] - whole[0]).mean()
+
+
 def test_searching_in_small_tiles_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 12)
     draw = np.random.default_rng(1)
