@@ -23,7 +23,7 @@ _SHARE_MOVING = 0.75
 
 @dataclass(frozen=True)
 class _Standing:
-    """Each node's ``community`` and ``best`` one, the modularity, and what moves could add to it."""
+    """Each node's ``community`` and ``best`` one, the modularity, and what moves could add."""
 
     nodes: DataFrame
     modularity: float

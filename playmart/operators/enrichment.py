@@ -70,7 +70,7 @@ def star_join(rows: DataFrame, dimensions: Mapping[str, DataFrame], spread_by: s
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[int]]:
-    """For each key column, the hashes of at least the values that have over ``HOT_SHARE`` of rows."""
+    """For each key column, the hashes of at least the values with over ``HOT_SHARE`` of rows."""
     hashed = rows.select([F.xxhash64(key).alias(key) for key in keys])
     return dict(zip(keys, hashed.freqItems(keys, HOT_SHARE).first()))
 

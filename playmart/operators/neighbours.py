@@ -2,9 +2,9 @@
 
 Items are clustered into cells. A cell's centre and extent bound the score that any of its items can
 reach for a query (Ram and Gray, "Maximum Inner-Product Search Using Cone Trees", 2012). A query
-first scores its most promising cells, and then only those whose bound reaches its k-th score so far.
-Only the cells' descriptions are broadcast; their number affects the work, never the result. Crowded
-cells are cut into tiles of items and of queries, each scored by one matrix product.
+first scores its most promising cells, and then only those whose bound reaches its k-th score so
+far. Only the cells' descriptions are broadcast; their number affects the work, never the result.
+Crowded cells are cut into tiles of items and of queries, each scored by one matrix product.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ class Cells:
     lengths: np.ndarray
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cell, a score that no item exceeds: the lower of a ball's and a cone's."""
+        """For each query and cell, a score that no item exceeds, by its ball or by its cone."""
         lengths, products = np.linalg.norm(queries, axis=1, keepdims=True), queries @ self.centres.T
         apart = _angles(products, lengths * np.linalg.norm(self.centres, axis=1))
         cone = self.lengths * np.maximum(np.cos(np.maximum(apart - self.angles, 0)), 0)
@@ -62,7 +62,7 @@ class Cells:
 
 
 def best_matches(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: int) -> DataFrame:
-    """For each query its ``k`` best items with ``score`` and ``rank``, or all allowed ones if fewer.
+    """Each query's ``k`` best items with ``score`` and ``rank``, or all allowed ones if fewer.
 
     Args:
         queries: Rows of ``query`` and ``vector``.
@@ -86,7 +86,8 @@ def best_matches(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: i
         parts = []
         for at, part in _matrices(vectors):
             may_win = cells.bounds(part) >= to_beat[at].fill_null(-np.inf).to_numpy()[:, None]
-            may_win[done[at].value_parent_indices().to_numpy(), done[at].flatten().to_numpy()] = False
+            askers = done[at].value_parent_indices().to_numpy()
+            may_win[askers, done[at].flatten().to_numpy()] = False
             parts.append(_positions(may_win))
         return pa.concat_arrays(parts)
 

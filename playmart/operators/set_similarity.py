@@ -63,7 +63,8 @@ def _candidates(sized_elements: DataFrame, threshold: float) -> DataFrame:
     """The sets ``a`` and ``b``, the smaller first, that may be similar, with their sizes.
 
     With the rarest elements first, two sets can share only what follows their first common element
-    in both. That must be enough for the threshold, so popular elements, which come last, pair nobody.
+    in both. That must be enough for the threshold, so popular elements, which come last, pair
+    nobody.
     """
     rated = lookup(sized_elements, sized_elements.groupBy("element").count(), "element")
     rarest_first = with_running_total(rated, ["set"], ["count", "element"], F.lit(1))

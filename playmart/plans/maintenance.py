@@ -92,10 +92,13 @@ def plays_per_key(warehouse: Warehouse, table: Table) -> DataFrame:
 
     The dimension is grouped and joined as it is stored. Only the fact's counts are shuffled.
     """
-    bucket = F.pmod(F.hash(table.key), F.lit(warehouse.buckets(table)))
+    buckets = warehouse.buckets(table)
+    if not buckets:
+        raise ValueError(f"{table.name} has not been clustered")
+    bucket = F.pmod(F.hash(table.key), F.lit(buckets))
     dimension = warehouse.spark.table(warehouse.short_name_of(table))
     keys = dimension.groupBy(table.key).agg(bucket.alias("bucket"), F.count("*").alias("row_count"))
-    played = play_counts(warehouse.read(SONGPLAYS), table.key)
+    played = play_counts(warehouse.read(SONGPLAYS), table.key).repartition(buckets, table.key)
     return keys.join(played, table.key, "left").fillna({"plays": 0})
 
 

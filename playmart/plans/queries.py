@@ -81,7 +81,7 @@ def stage_nested_json_paths(spark: SparkSession, source: str) -> DataFrame:
 
 
 def replay_repaired_records(spark: SparkSession, source: str) -> DataFrame:
-    """Stage both sources, then the repairs of their rejects, and tell what became of each reject."""
+    """Stage both sources, then the repairs of their rejects, and give each reject's outcome."""
     tables, warehouse = Tables(spark, source), Warehouse.scratch(spark)
     paths = tables.log_paths()
     staging.stage_logs(warehouse, tables.log_records, paths)
@@ -179,7 +179,8 @@ def erase_cancelled_users(spark: SparkSession, source: str) -> DataFrame:
     warehouse = tables.working_copy(*erased)
 
     def rows_per_user(name: str) -> DataFrame:
-        stored = labelled("table_name", {t.name: warehouse.read(t).select("user_id") for t in erased})
+        owners = {table.name: warehouse.read(table).select("user_id") for table in erased}
+        stored = labelled("table_name", owners)
         return stored.groupBy("table_name", "user_id").agg(F.count("*").alias(name))
 
     before = materialize(rows_per_user("rows_before"))
@@ -199,7 +200,7 @@ def merge_duplicate_songs(spark: SparkSession, source: str) -> DataFrame:
 
 
 def refresh_daily_song_totals(spark: SparkSession, source: str) -> DataFrame:
-    """Summarize plays by day and song, load the unseen ones, and refresh the days that they touch."""
+    """Summarize plays by day and song, load the unseen ones, and refresh only their days."""
     tables = Tables(spark, source)
     warehouse = tables.working_copy(SONGPLAYS)
     summaries.refresh_daily_song_totals(warehouse)

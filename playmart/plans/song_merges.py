@@ -43,11 +43,11 @@ def merge_duplicate_songs(warehouse: Warehouse) -> DataFrame:
     songs = warehouse.read(SONGS)
     merges = materialize(song_merges(songs, warehouse.read(ARTISTS)))
     warehouse.append(MERGED_SONGS, unseen_rows(merges, warehouse.read(MERGED_SONGS)))
-    is_moved = F.isnotnull("survivor_id")
+    new_artist = F.when(F.isnotnull("survivor_id"), F.col("survivor_artist_id"))
     repointed = enriched(warehouse.read(SONGPLAYS), merges, ["song_id"]).withColumns(
         {
             "song_id": F.coalesce("survivor_id", "song_id"),
-            "artist_id": F.when(is_moved, F.col("survivor_artist_id")).otherwise(F.col("artist_id")),
+            "artist_id": new_artist.otherwise(F.col("artist_id")),
         }
     )
     merged = materialize(

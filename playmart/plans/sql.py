@@ -256,7 +256,8 @@ WITH RECURSIVE links AS (
 ), reached(song_id, survivor) AS (
     FROM links UNION SELECT song_id, other FROM reached JOIN links ON one = survivor
 ), merges AS (
-    SELECT song_id, min(survivor) AS survivor FROM reached GROUP BY ALL HAVING min(survivor) < song_id
+    SELECT song_id, min(survivor) AS survivor FROM reached
+    GROUP BY ALL HAVING min(survivor) < song_id
 ), repointed AS (
     SELECT p.* REPLACE (
         coalesce(survivor, p.song_id) AS song_id,

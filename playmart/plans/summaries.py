@@ -54,10 +54,12 @@ def refresh_daily_song_totals(warehouse: Warehouse) -> DataFrame:
     days = F.broadcast(materialize(added.select(day.alias("day")).distinct()))
     plays = warehouse.read_days(SONGPLAYS, DaySpans.of(days, F.col("day")))
     totals = daily_song_totals(plays.join(days, day == F.col("day"), "left_semi"))
-    warehouse.overwrite_partitions(DAILY_SONG_TOTALS, totals.withColumn("refresh_no", F.lit(number)))
+    totals = totals.withColumn("refresh_no", F.lit(number)).hint("rebalance", "day")
+    warehouse.overwrite_partitions(DAILY_SONG_TOTALS, totals)
     if is_rewritten:
         emptied = warehouse.read(DAILY_SONG_TOTALS).select("day").subtract(days)
         warehouse.drop_partitions(DAILY_SONG_TOTALS, (row.day for row in emptied.collect()))
     done = [(number, version, load) for load in loads]
-    warehouse.replace(SUMMARIZED_LOADS, warehouse.spark.createDataFrame(done, SUMMARIZED_LOADS.schema))
+    recorded = warehouse.spark.createDataFrame(done, SUMMARIZED_LOADS.schema)
+    warehouse.replace(SUMMARIZED_LOADS, recorded.coalesce(1))
     return warehouse.read(DAILY_SONG_TOTALS)

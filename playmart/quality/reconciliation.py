@@ -45,10 +45,11 @@ def event_outcomes(
     stored = plays.select(play.alias("play"), F.lit("stored_play").alias("stored_as")).distinct()
     fate = F.coalesce("dropped_as", "stored_as", F.lit("new_play"))
     progress = F.max(F.array_position(F.lit(_OUTCOMES), fate)).cast("int")
+    outcome = F.element_at(F.lit(_OUTCOMES), progress).alias("outcome")
     return (
         staged.join(stored, "play", "left")
         .groupBy("day", "no_song", "event")
-        .agg(F.max("count").alias("events"), F.element_at(F.lit(_OUTCOMES), progress).alias("outcome"))
+        .agg(F.max("count").alias("events"), outcome)
         .groupBy("day", "outcome")
         .agg(F.sum("events").alias("events"))
     )

@@ -103,8 +103,8 @@ def daily_volumes(events: DataFrame, days_back: int = 7, tolerance: float = 0.5)
     a week. Every day from the first to the last of them gets a row, even without events. Its
     ``verdict`` is low or high if it is off by more than ``tolerance``, and null until ``days_back``
     regular days are known. A day is also high if it exceeds its ``distinct_events``, by user and
-    time, by that much, which shows even a quiet day that was delivered twice. Days outside the span,
-    such as those of stragglers or unset clocks, are ``stray``.
+    time, by that much, which shows even a quiet day that was delivered twice. Days outside the
+    span, such as those of stragglers or unset clocks, are ``stray``.
     """
     counts = F.count("*"), F.count_distinct(F.struct("user_id", "ts"))
     daily = events.where(in_calendar("ts")).groupBy(utc_day("ts")).agg(*counts)

@@ -15,9 +15,10 @@ _PAGES = {"plays": "Play", "likes": "Like", "dislikes": "Dislike"}
 def song_feedback(events: DataFrame) -> DataFrame:
     """Each played song with its plays, likes and dislikes, and the share of likes as ``approval``.
 
-    A vote names no song, so it goes to its session's last play before it. Events that were delivered
-    twice count once. Sessions are sorted hour by hour. Only each hour's last play, and its votes
-    that precede all its plays, go on to meet the session's other hours, summed into one row each.
+    A vote names no song, so it goes to its session's last play before it. Events that were
+    delivered twice count once. Sessions are sorted hour by hour. Only each hour's last play, and
+    its votes that precede all its plays, go on to meet the session's other hours, summed into one
+    row each.
     """
     used = in_sessions(events).where(F.isnotnull("ts") & F.col("page").isin(*_PAGES.values()))
     columns = [*SESSION, "ts", "page", "item_in_session", "artist_name", "song"]

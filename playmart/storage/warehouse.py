@@ -41,7 +41,7 @@ log = logging.getLogger(__name__)
 # table with a time column also carry its day. The table's schema does not show it.
 _DAY_COLUMN = "row_day"
 
-# Likewise hidden are the columns that tell where the rows of a table that keeps its origin are from.
+# A table that keeps its origin has these hidden columns.
 _ORIGIN = schema_of(file_path=TEXT, load_no=INT)
 
 # A version holds a folder of this name, followed by their number, if its files are in buckets.
@@ -162,7 +162,8 @@ class Warehouse:
 
     def read_days(self, table: Table, days: DaySpans) -> DataFrame:
         """The rows whose time column falls into ``days``. Files of other days are skipped."""
-        rows = self._read_files(self._folder(table), [*table.schema, StructField(_DAY_COLUMN, DATE)])
+        columns = [*table.schema, StructField(_DAY_COLUMN, DATE)]
+        rows = self._read_files(self._folder(table), columns)
         return rows.where(days.contain(_DAY_COLUMN)).drop(_DAY_COLUMN)
 
     def read_with_origin(self, table: Table, load: str | None = None) -> DataFrame:
@@ -204,7 +205,8 @@ class Warehouse:
         A row is invalid if it breaks the table's required columns or widths, or already comes
         with a ``reason``. Invalid rows go to the table's rejects, in the same pass over the data.
         Just before they are published, the rows and rejects from the month folders ``in_place_of``
-        are taken out. After a stop in between, those months are missing until they are loaded again.
+        are taken out. After a stop in between, those months are missing until they are loaded
+        again.
 
         Raises:
             LoadRefused: If ``strict`` is set and any row is invalid.

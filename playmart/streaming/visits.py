@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.functions.instants import MINUTE_MS, epoch_micros, floor_ms, in_calendar, instant, utc_day
+from playmart.functions.instants import (
+    MINUTE_MS,
+    epoch_micros,
+    floor_ms,
+    in_calendar,
+    instant,
+    utc_day,
+)
 from playmart.functions.listening import is_known_user
 from playmart.operators.day_spans import DaySpans, on_the_days_of
 from playmart.operators.joins import narrowed, stacked

@@ -249,7 +249,8 @@ def test_a_file_with_a_bad_line_is_refused_whole(spark, warehouse, tmp_path):
 
 def test_reloading_a_month_replaces_it_and_rewrites_no_other(warehouse, tmp_path):
     def staged(month):
-        return warehouse.read_with_origin(STAGING_EVENTS).where(F.col("file_path").startswith(month))
+        events = warehouse.read_with_origin(STAGING_EVENTS)
+        return events.where(F.col("file_path").startswith(month))
 
     def files_of(month):
         return {row[0] for row in staged(month).select("_metadata.file_path").collect()}
@@ -311,12 +312,13 @@ def test_no_data_file_survives_a_reset_after_a_compaction(warehouse, tmp_path):
 
 
 def test_placeholders_give_way_to_the_real_song_and_artist(spark, warehouse, tmp_path):
-    early = {"songplay_id": 0, "start_time": datetime(2018, 1, 1), "user_id": "2"}
-    warehouse.append(SONGPLAYS, frame(spark, SONGPLAYS, [early | {"song_id": "SO4", "artist_id": "AR2"}]))
+    early = (0, datetime(2018, 1, 1), "2", "free", "SO4", "AR2")
+    warehouse.append(SONGPLAYS, frame(spark, SONGPLAYS, [early]))
     maintenance.restore_missing_parents(warehouse, *map(warehouse.read, WAREHOUSE_TABLES[:2]))
     assert_rows(warehouse.read(SONGS), [("SO4", None, None, None, None)])
 
     etl.load_delivery(warehouse, write_delivery(tmp_path))
     assert counts(warehouse) == [11, 7, 5, 6, 4, 9 + 1, 5 + 1]
-    assert_rows(warehouse.read(SONGS).where("song_id = 'SO4'"), [("SO4", "Delta", "AR2", 1999, 100.0)])
+    delta = ("SO4", "Delta", "AR2", 1999, 100.0)
+    assert_rows(warehouse.read(SONGS).where("song_id = 'SO4'"), [delta])
     assert_rows(warehouse.read(ARTISTS).where("artist_id = 'AR2'").select("name"), [("Cy",)] * 2)

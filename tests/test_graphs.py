@@ -118,7 +118,8 @@ def test_two_huge_groups_are_never_expanded_into_their_billions_of_pairs(spark):
 
 
 def test_similar_listeners_are_exactly_the_true_pairs(spark, source):
-    assert_rows(queries.similar_listeners(spark, source), run_sql(sql.ALL_SIMILAR_LISTENERS, source)[1])
+    expected = run_sql(sql.ALL_SIMILAR_LISTENERS, source)[1]
+    assert_rows(queries.similar_listeners(spark, source), expected)
 
 
 def test_sets_that_share_only_popular_elements_are_not_all_paired(spark):

@@ -85,7 +85,8 @@ def test_loads_keep_the_buckets_and_joins_use_them(spark, sample):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         keys = maintenance.plays_per_key(warehouse, SONGS)
         plan = executed_plan(keys).split("== Initial Plan ==")[0]
-    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    above_the_dimension, _ = plan.split("Bucketed: true")
+    assert "SortMergeJoin" in above_the_dimension and "Exchange" not in above_the_dimension
     in_files = stored.select("song_id", layout.stored_bucket()).distinct()
     assert_rows(keys.select("song_id", "bucket"), rows_of(in_files))
 

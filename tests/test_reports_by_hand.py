@@ -74,5 +74,9 @@ def test_a_vote_goes_to_the_last_play_strictly_before_it(spark):
     events = events_of(spark, "user_id session_id ts page item_in_session artist_name song", rows)
     assert_rows(
         song_feedback(events),
-        [("Ann", "Alpha", 1, 2, 1, 2 / 3), ("Ann", "Beta", 1, 0, 2, 0.0), ("Zoe", "Zeta", 1, 0, 0, None)],
+        [
+            ("Ann", "Alpha", 1, 2, 1, 2 / 3),
+            ("Ann", "Beta", 1, 0, 2, 0.0),
+            ("Zoe", "Zeta", 1, 0, 0, None),
+        ],
     )

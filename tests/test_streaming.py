@@ -53,8 +53,9 @@ def feed(start, warehouse, arrivals, writes_per_batch, skipped=0):
         arrivals.land(events[part::3])
         for writes in range(1, writes_per_batch + 1) if part == 1 else ():
             # A replay does not repeat the write that records what the batch has decided.
+            doomed = CutOff(warehouse, max(writes - skipped, 1))
             with pytest.raises(StreamingQueryException, match="cut off"):
-                start(CutOff(warehouse, max(writes - skipped, 1)), arrivals.stream).awaitTermination()
+                start(doomed, arrivals.stream).awaitTermination()
         start(Warehouse(warehouse.spark, warehouse.database), arrivals.stream).awaitTermination()
     return Warehouse(warehouse.spark, warehouse.database)
 
@@ -87,7 +88,7 @@ def test_profiles_survive_late_events_and_restarts(warehouse, arrivals, odd):
     assert_matches_sql(final.read(profiles.USER_PROFILES).drop("bucket"), sql.CURRENT_PROFILES, odd)
 
 
-def test_each_batch_leaves_one_stored_profile_per_user_and_rewrites_only_theirs(warehouse, arrivals):
+def test_each_batch_leaves_one_profile_per_user_and_rewrites_only_theirs(warehouse, arrivals):
     files = []
     for ts, users in ((5, range(100)), (9, [7]), (1, [7])):
         arrivals.land([{"user_id": str(user), "ts": ts} for user in users])
@@ -107,7 +108,10 @@ def test_a_ledger_survives_being_cut_off_while_it_folds(warehouse, arrivals, odd
 
 @pytest.mark.parametrize(
     ("start", "table", "rows_a_day"),
-    [(activity.chart_trending_songs, activity.SONG_COUNTS, 1), (visits.track_visits, visits.VISITS, 3)],
+    [
+        (activity.chart_trending_songs, activity.SONG_COUNTS, 1),
+        (visits.track_visits, visits.VISITS, 3),
+    ],
     ids=["trending", "visits"],
 )
 def test_partitions_and_rewritten_rows_stay_flat_over_many_batches(

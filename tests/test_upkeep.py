@@ -4,6 +4,7 @@ The broken records are made up for the tests.
 """
 
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -64,7 +65,8 @@ def test_each_reject_takes_its_first_good_repair_once(spark, warehouse, writes):
             (4, "log", None, None, "{}"),
         ],
     )
-    final = after_a_stop(warehouse, lambda w: repairs.replay_repairs(w, handed_in, LOG_PATHS), writes)
+    replay = partial(repairs.replay_repairs, repairs=handed_in, log_paths=LOG_PATHS)
+    final = after_a_stop(warehouse, replay, writes)
     assert_rows(final.read(STAGING_EVENTS).select("ts"), [(1,), (5,), (5,)])
     left = [("a", line_no, "malformed", None, '{"cut') for line_no in (4, 5)]
     assert_rows(final.read(rejects_of(STAGING_EVENTS)), left)
@@ -97,7 +99,8 @@ def test_an_erasure_names_the_versions_that_earlier_runs_left(spark):
 
 def test_a_chain_of_songs_is_merged_into_its_smallest_id(spark):
     artists = [("A1", "Ann"), ("A2", "Ann"), ("A2", "Bo"), ("A3", "Bo")]
-    songs = [(f"S{n}", "Alpha", f"A{n}", 0, 200.0) for n in (1, 2, 3)] + [("S4", "Alpha", "A1", 0, 9.0)]
+    songs = [(f"S{n}", "Alpha", f"A{n}", 0, 200.0) for n in (1, 2, 3)]
+    songs.append(("S4", "Alpha", "A1", 0, 9.0))
     plays = [play(5), play(3, song="S3", artist="A3"), play(7, "2", "S2", "A2"), play(8, song="S9")]
     warehouse = filled(spark, [(ARTISTS, artists), (SONGS, songs), (SONGPLAYS, plays)])
 
@@ -117,7 +120,8 @@ def test_a_refresh_rewrites_exactly_the_days_that_gained_plays(spark):
     warehouse = filled(spark, [(SONGPLAYS, [play(1), play(2, day=2), play(3, song="S2")])])
     summaries.refresh_daily_song_totals(warehouse)
     untouched = files_of_the_second_day(warehouse)
-    warehouse.append(SONGPLAYS, frame(spark, SONGPLAYS, [play(4, "", level="paid"), play(5, day=3)]))
+    added = [play(4, "", level="paid"), play(5, day=3)]
+    warehouse.append(SONGPLAYS, frame(spark, SONGPLAYS, added))
 
     final = after_a_stop(warehouse, summaries.refresh_daily_song_totals, writes=1)
     assert_rows(
