@@ -85,10 +85,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     Words are runs of anything but ASCII white space, compared unchanged. A window is ``window``
     consecutive words, and windows are judged on the input. Repeats within one document stay.
 
-    Adds ``n_words``, ``n_removed`` and ``removed_spans``: word ranges from ``start`` up to ``stop``,
-    counted from 0. A span goes with the white space after it, or before it at the text's end. All
-    else stays as it was, so null, empty and short texts are unchanged. Rows without an id are left
-    out. Rows that share an id are each returned, and do not count as earlier than one another.
+    Adds ``n_words``, ``n_removed`` and ``removed_spans``: word ranges from ``start`` up to
+    ``stop``, counted from 0. A span goes with the white space after it, or before it at the text's
+    end. All else stays as it was, so null, empty and short texts are unchanged. Rows without an id
+    are left out. Rows that share an id are each returned, and do not count as earlier than one
+    another.
     """
     result = unused_name(docs, "_result")
     fields = {name: F.col(result)[name] for name in RESULT_COLUMNS}
@@ -96,7 +97,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
-    """As ``remove_repeated_passages``, but adds no column and drops the rows that lose all words."""
+    """As ``remove_repeated_passages``, but adds no column and drops rows that lose all words."""
     result = unused_name(docs, "_result")
     words, removed = F.col(result)["n_words"], F.col(result)["n_removed"]
     remaining = _with_result(docs, window, result).where((removed == 0) | (removed < words))
@@ -111,11 +112,10 @@ def _with_result(docs: DataFrame, window: int, result: str) -> DataFrame:
     is_copy, hashes = unused_name(docs, "_copy"), unused_name(docs, "_hashes")
     flagged = docs.join(_later_copies(docs).withColumn(is_copy, F.lit(True)), "doc_id", "left")
     # Copies are blanked, not filtered, so that both joins below can share one shuffle of the texts.
-    originals = flagged.select("doc_id", "text", F.col(is_copy).alias("is_copy"))
-    original_text = F.when(F.isnull("is_copy"), F.col("text")).alias("text")
-
-    shared = _shared_anchors(originals.select("doc_id", original_text), anchoring)
-    anchored = originals.join(shared, "doc_id").select("doc_id", original_text, "hashes")
+    original_text = F.when(F.isnull(is_copy), F.col("text")).alias("text")
+    shared = _shared_anchors(flagged.select("doc_id", original_text), anchoring)
+    anchored = flagged.join(shared.withColumnRenamed("hashes", hashes), "doc_id")
+    anchored = anchored.select("doc_id", original_text, F.col(hashes).alias("hashes"))
     repeated = _repeated_windows(anchored, anchoring).withColumnRenamed("hashes", hashes)
 
     @F.arrow_udf(_RESULT_SCHEMA)
@@ -125,7 +125,8 @@ def _with_result(docs: DataFrame, window: int, result: str) -> DataFrame:
 
     # Spark would evaluate a deterministic function once more for any filter on its result.
     outcome = cut.asNondeterministic()("text", hashes, F.isnotnull(is_copy))
-    return flagged.join(repeated, "doc_id", "left").select(*own_columns(docs), outcome.alias(result))
+    marked = flagged.join(repeated, "doc_id", "left")
+    return marked.select(*own_columns(docs), outcome.alias(result))
 
 
 def _later_copies(docs: DataFrame) -> DataFrame:
@@ -229,7 +230,8 @@ def _cut(texts: pa.Array, hashes: pa.Array, copies: pa.Array, window: int) -> pa
     first_word, end_word = words.bounds[owners], words.bounds[owners + 1]
 
     at_end = stops == end_word
-    cut_from = np.where(at_end & (starts > first_word), words.ends[starts - 1], words.starts[starts])
+    takes_space_before = at_end & (starts > first_word)
+    cut_from = np.where(takes_space_before, words.ends[starts - 1], words.starts[starts])
     cut_to = np.where(at_end, words.ends[stops - 1], words.starts[stops - at_end])
     kept = np.ones(len(words.data), bool)
     kept[words.offsets[1:] - 1] = False
