@@ -175,7 +175,10 @@ def _repeated_windows(anchored: DataFrame, anchoring: Anchoring) -> DataFrame:
 def _occurrences(
     texts: DataFrame, hashing: Callable[[pa.RecordBatch], Sequence[np.ndarray]], keys: list[str]
 ) -> DataFrame:
-    """Each document's distinct hashes, with its ``standing`` among the documents of its batch."""
+    """Each document's distinct hashes, with its ``standing`` among the documents of its batch.
+
+    The rows are sorted first, so that a repeated task forms the same batches.
+    """
 
     def task(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
@@ -190,7 +193,7 @@ def _occurrences(
                     parts, held = [], 0
 
     columns = ", ".join(f"{name} long" for name in ["doc_id", *keys])
-    return map_batches(texts, task, f"{columns}, standing byte")
+    return map_batches(texts.sortWithinPartitions("doc_id"), task, f"{columns}, standing byte")
 
 
 def _with_standings(found: np.ndarray) -> Sequence[np.ndarray]:
