@@ -11,14 +11,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
 from playmart.storage.scratch import Iterations, materialize
 
-# If all nodes moved at once, neighbours would keep swapping places.
-_SHARE_MOVING = 0.75
+# Two lone nodes that join each other only swap places, so the larger one seldom moves.
+_SHARE_MOVING_DOWN = 0.3
+
+_ROUNDING = 1e-14
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,8 @@ def communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = 0.
     Args:
         edges: Undirected edges as rows of two nodes and a positive weight.
         resolution: Above 1 gives more and smaller communities.
-        tolerance: Nodes have settled once all their moves together would add less modularity.
+        tolerance: Nodes have settled once a sweep adds less modularity, and communities once all
+            their possible merges together would.
     """
     forward = edges.toDF("node", "neighbour", "weight")
     graph = materialize(_summed(forward.union(forward.select("neighbour", "node", "weight"))))
@@ -79,35 +82,41 @@ def _settled(
     sweeps = Iterations(graph.sparkSession, kept=2)
 
     def judged(state: DataFrame) -> _Standing:
-        nodes = sweeps.materialize(_best_moves(arcs, state, resolution / total_weight))
-        sums = nodes.agg(F.sum("worth"), F.sum("gain"), F.max(F.struct("gain", "node"))["node"])
-        worth, gain, keenest = sums.first()
-        return _Standing(nodes, worth / total_weight, 2 * gain / total_weight, keenest)
+        totals = Observation()
+        moves = _best_moves(arcs, state, resolution / total_weight).observe(
+            totals,
+            (F.sum("worth") / total_weight).alias("modularity"),
+            (2 * F.sum("gain") / total_weight).alias("open_gain"),
+            F.max(F.struct("gain", "node"))["node"].alias("keenest"),
+        )
+        return _Standing(sweeps.materialize(moves), **totals.get)
 
     now = judged(arcs.where("node = neighbour").selectExpr("node", "degree", "node AS community"))
     if now.open_gain < tolerance:
         return None
-    share = _SHARE_MOVING
+    share = 1.0
     for sweep in count():
-        drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1 << 30)) < int(share * (1 << 30))
+        chance = F.when(F.col("is_down"), _SHARE_MOVING_DOWN * min(sweep, 1)).otherwise(1.0) * share
+        drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1 << 30)) + 1 <= chance * (1 << 30)
         chosen = F.when(drawn | (F.col("node") == F.lit(now.keenest)), F.col("best"))
         after = judged(now.nodes.withColumn("community", F.coalesce(chosen, "community")))
-        if after.modularity > now.modularity:
-            now, share = after, min(2 * share, _SHARE_MOVING)
-        else:
+        added = after.modularity - now.modularity
+        if added <= _ROUNDING:
             sweeps.undo()
             share /= 2
-        if now.open_gain < tolerance:
-            return now.nodes.select("node", "community")
+        elif min(added, after.open_gain) < tolerance:
+            return after.nodes.select("node", "community")
+        else:
+            now, share = after, min(2 * share, 1.0)
 
 
 def _best_moves(arcs: DataFrame, state: DataFrame, size_penalty: float) -> DataFrame:
     """Each node with the ``worth`` of its place, its ``best`` community and the ``gain`` there."""
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-    homes = state.select(F.col("node").alias("neighbour"), "community")
+    homes = lookup(state.selectExpr("node AS neighbour", "community"), volumes, "community")
     options = (
         lookup(arcs, homes, "neighbour", "inner")
-        .groupBy("node", "degree", "community")
+        .groupBy("node", "degree", "community", "volume")
         .agg(
             F.sum("weight").alias("weight"),
             F.bool_or(F.col("node") == F.col("neighbour")).alias("is_home"),
@@ -115,10 +124,9 @@ def _best_moves(arcs: DataFrame, state: DataFrame, size_penalty: float) -> DataF
     )
     others = F.col("volume") - F.when(F.col("is_home"), F.col("degree")).otherwise(0)
     worth = (F.col("weight") - size_penalty * F.col("degree") * others).alias("worth")
-    option = F.struct(worth, "is_home", "community")
+    option = F.struct(worth, "is_home", "community", "volume")
     return (
-        lookup(options, volumes, "community", "inner")
-        .groupBy("node", "degree")
+        options.groupBy("node", "degree")
         .agg(F.max(option).alias("top"), F.max(F.when(F.col("is_home"), option)).alias("home"))
         .selectExpr(
             "node",
@@ -127,5 +135,6 @@ def _best_moves(arcs: DataFrame, state: DataFrame, size_penalty: float) -> DataF
             "home.worth",
             "top.community AS best",
             "top.worth - home.worth AS gain",
+            "home.volume = degree AND (top.volume, top.community) < (degree, node) AS is_down",
         )
     )
