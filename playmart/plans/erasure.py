@@ -14,6 +14,7 @@ from playmart.schemas import SONGPLAYS, TEXT, USERS, Table, rejects_of, schema_o
 from playmart.storage import layout
 from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
+from playmart.streaming.batches import LOG_STREAM, retire_streams
 
 # Whose rows an unfinished erasure still has to remove: "user <id>" or "session <id>".
 PENDING_ERASURES = Table("pending_erasures", schema_of(owner=TEXT))
@@ -27,9 +28,10 @@ def cancelled_users(events: DataFrame) -> DataFrame:
 def erase_users(warehouse: Warehouse, users: DataFrame, *, decimals: int = 0) -> list[str]:
     """Remove all rows of the listed ``user_id`` values, and the logged-out rows of their sessions.
 
-    The rows that the fact and the user dimension set aside go too; raw rejected lines and the
-    tables of streams are not searched. Sessions are noted before any row goes, so calling this
-    again finishes a stopped erasure.
+    The rows that the fact and the user dimension set aside go too; raw rejected lines are not
+    searched. Streams of the staged events refuse to go on until they are started afresh, which also
+    clears their tables. Sessions are noted before any row goes, so calling this again finishes a
+    stopped erasure.
 
     Versions of the tables that this run wrote are removed. Returns the folders of those that
     earlier runs wrote: they still hold the erased rows, and whoever runs the warehouse must delete
@@ -52,6 +54,8 @@ def erase_users(warehouse: Warehouse, users: DataFrame, *, decimals: int = 0) ->
         rows = warehouse.read_with_origin(table).withColumn("owner", owner)
         if enriched(rows.select("owner"), owners, ["owner"], "inner").isEmpty():
             continue
+        if table is events:
+            retire_streams(warehouse, spared=[LOG_STREAM])
         kept = enriched(rows, owners, ["owner"], "left_anti")
         if table.time_column:
             layout.write_by_day(warehouse, table, kept)

@@ -103,11 +103,11 @@ def stage_log_months(
     """
     table, prefix = schemas.staging_events(decimals), f"{prefix.rstrip('/')}/" if prefix else ""
     records = read_lines(warehouse.spark, folder, prefix)
-    if not all(month.startswith(prefix) for month in _month_folders(records.limit(1))):
-        raise ValueError(f"{prefix} is only a part of a month folder")
     stored = warehouse.read_with_origin(table).select("file_path")
     stored = stored.union(warehouse.read(rejects_of(table)).select("file_path"))
     months = _month_folders(stored.where(F.col("file_path").startswith(prefix)))
+    if not all(month.startswith(prefix) for month in months | _month_folders(records.limit(1))):
+        raise ValueError(f"{prefix} is only a part of a month folder")
     rows = parse_records(records, table.schema, paths).withColumn("load_no", F.lit(load_no))
     warehouse.append(table, rows, in_place_of=months)
 

@@ -13,7 +13,6 @@ from playmart.operators.fingerprints import FINGERPRINT, fingerprinted
 from playmart.operators.joins import narrowed, unseen_rows
 from playmart.operators.ranking import top_per_group
 from playmart.schemas import BIGINT, INSTANT, INT, TEXT, Table, schema_of
-from playmart.storage.scratch import materialize
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.batches import Ledger, ledger_table, start_loads
 
@@ -59,17 +58,18 @@ def count_hourly_activity(
 
     def load_batch(batch: DataFrame, load: str) -> None:
         ledger.begin(load)
-        batch = materialize(batch)
-        days = DaySpans.of(batch, F.col("day"))
-        counted = narrowed(ledger.before(load, days), batch, days.rows, ["ts"])
-        added = (
-            ledger.record(unseen_rows(batch, counted), load)
-            .groupBy(from_epoch(floor_ms("ts", HOUR_MS)).alias("hour_start"), "level")
-            .agg(
-                F.count("*").alias("events"),
-                F.count_if("is_song").alias("song_events"),
-                F.coalesce(F.sum("seconds"), F.lit(0)).alias("song_seconds"),
-            )
+        batch.persist()
+        try:
+            days = DaySpans.of(batch, F.col("day"))
+            counted = narrowed(ledger.before(load, days), batch, days.rows, ["ts"])
+            unseen = ledger.record(unseen_rows(batch, counted), load)
+        finally:
+            batch.unpersist()
+        hour = from_epoch(floor_ms("ts", HOUR_MS)).alias("hour_start")
+        added = unseen.groupBy(hour, "level").agg(
+            F.count("*").alias("events"),
+            F.count_if("is_song").alias("song_events"),
+            F.coalesce(F.sum("seconds"), F.lit(0)).alias("song_seconds"),
         )
         totals = (
             added.unionByName(warehouse.read(HOURLY_ACTIVITY))

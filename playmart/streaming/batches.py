@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from playmart.storage.warehouse import Warehouse
 # A ledger keeps so many batches apart, and then folds them into its daily partitions.
 OPEN_BATCHES = 12
 
+# The one stream that fills the staged events; all others read them.
+LOG_STREAM = "logs"
+
 _RETIRED = "retired"
 
 
@@ -37,7 +40,7 @@ def start_loads(
     def refuse_if_retired() -> None:
         if (checkpoint / _RETIRED).exists():
             raise ValueError(
-                f"the warehouse was reset after the stream {name} began; "
+                f"the warehouse was reset or erased from after the stream {name} began; "
                 f"drop its tables and delete {checkpoint} to start it afresh"
             )
 
@@ -59,9 +62,9 @@ def start_loads(
     )
 
 
-def retire_streams(warehouse: Warehouse) -> None:
-    """Keep all streams that have begun from going on."""
-    for name in _checkpoints(warehouse).names():
+def retire_streams(warehouse: Warehouse, spared: Collection[str] = ()) -> None:
+    """Keep the streams that have begun from going on."""
+    for name in set(_checkpoints(warehouse).names()).difference(spared):
         (_checkpoints(warehouse) / name / _RETIRED).create()
 
 

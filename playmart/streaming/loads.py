@@ -13,7 +13,7 @@ from playmart.plans import dimensions, facts, staging
 from playmart.schemas import ARTISTS, SONGPLAYS, SONGS, Table
 from playmart.sources.json_paths import PathList
 from playmart.storage.warehouse import Warehouse
-from playmart.streaming.batches import start_loads
+from playmart.streaming.batches import LOG_STREAM, start_loads
 
 _SONG_COLUMNS = ["artist_name", "song", "length"]
 _PLAY_COLUMNS = ["ts", "user_id", "level", "session_id", "location", "user_agent"]
@@ -32,7 +32,7 @@ def stage_logs(
     def load_batch(batch: DataFrame, load: str) -> None:
         staging.stage_logs(warehouse, batch, paths, load, decimals=decimals)
 
-    return start_loads(warehouse, "logs", records, load_batch, interval)
+    return start_loads(warehouse, LOG_STREAM, records, load_batch, interval)
 
 
 def extend_time(
