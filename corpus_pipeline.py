@@ -8,6 +8,9 @@ text counts as an empty one, and texts of any length are processed whole.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from playmart.llm.minhash import drop_near_duplicates
 from playmart.llm.queries import TOXIC_FROM, training_labels, with_token_digests
 from playmart.llm.substrings import without_repeated_passages
 from playmart.llm.toxicity import fit_toxicity
+from playmart.session import build_session
 from playmart.storage.scratch import materialize
 
 
@@ -68,3 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
