@@ -44,7 +44,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     source = write_corpus(tmp_path, documents=texts.items(), benchmark=[(1, item)])
 
     expected = clean | {402: texts[402], 403: prose(403, 80)}
-    result = corpus_pipeline.run(spark, source)
+    corpus_pipeline.main([source, str(tmp_path / "tokens")])
+    result = spark.read.parquet(str(tmp_path / "tokens"))
     assert_rows(decode_documents(result), expected.items())
     digests = [(key, hashlib.sha256(text.encode()).hexdigest()) for key, text in expected.items()]
     assert_rows(result.select("doc_id", "decoded_sha256"), digests)
