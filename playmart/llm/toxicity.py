@@ -1,19 +1,23 @@
 """A toxicity classifier trained by weak supervision.
 
-1. Voters are built-in lexicons and patterns, and lexicons mined from labelled documents, if there
-   are any. The mined ones carry the model over to other languages.
+1. Voters are built-in lexicons and patterns, and mined lexicons: the words of labelled toxic
+   documents, if there are any, and the words that clearly keep the company of abusive ones. The
+   mined ones carry the model over to other languages, and built-in words that the labels show
+   to be harmless there lose their vote.
 2. Their vote patterns are counted over the whole corpus. From the counts, a generative label model
    estimates how accurate each voter is and which voters echo one another.
-3. A linear classifier over words learns the label model's posterior labels. It also picks up words
-   that no voter knows but that keep the company of those they do.
+3. A linear classifier over words learns the label model's posterior labels. It also weighs the
+   words that were too doubtful to get a vote.
 
 The texts are only scanned. What is shuffled is counts, and what is collected is bounded.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +32,14 @@ from playmart.llm.voters import LEXICONS, PATTERNS, Vocabulary, Voters, hashed_l
 from playmart.llm.words import Words
 from playmart.session import share_package
 
-MINED_LEXICONS = 3
-
 # Vote patterns are collected, and so many voters have at most a million of them.
 MAX_VOTERS = 20
 
+# The share of toxic documents, cautiously estimated, from which a word is a feature or a voter's.
+_DOUBTFUL_FROM, _SURE_FROM = 0.4, 0.5
+
+_NO_WORDS = np.empty(0, np.uint64)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -88,29 +95,34 @@ def fit_toxicity(
     texts = docs.select("doc_id", "text")
     if labels is None:
         labels = docs.sparkSession.range(0).selectExpr("id AS doc_id", "id AS label")
-    labelled = texts.join(F.broadcast(label_sample(labels, max_examples)), "doc_id", "left")
+    sample = label_sample(labels, max_examples)
+    labelled = texts.join(F.broadcast(sample), "doc_id", "left")
+    chosen = bounded_sample(identified(texts).select("doc_id"), max_examples)
+    examples = texts.join(F.broadcast(chosen), "doc_id", "left_semi")
 
-    known = labelled.where(F.isnotnull("label"))
-    mined = _telling_words(known, lambda rows, _: rows["label"].to_numpy(), 0.5, max_words)
-    hashed = {name: hashed_lexicon(words) for name, words in lexicons.items()}
-    hashed |= {f"mined_{at}": mined[at::MINED_LEXICONS] for at in range(MINED_LEXICONS)}
-    voters = Voters(hashed, patterns)
-    label_model = _fit_to_votes(labelled, voters)
+    def by_label(rows: pa.RecordBatch, _: Words) -> np.ndarray:
+        return rows["label"].to_numpy()
 
-    def posteriors(texts: pa.Array, words: Words) -> np.ndarray:
-        return label_model.posteriors(voters.votes(texts, words))
+    def by_votes(rows: pa.RecordBatch, words: Words) -> np.ndarray:
+        return (first.first_odds(first.votes(rows["text"], words)) > 0).astype(float)
 
-    chosen = bounded_sample(identified(texts).select("doc_id"), max_examples)
-    examples = texts.join(F.broadcast(chosen), "doc_id", "left_semi")
-    telling = _telling_words(examples, lambda rows, w: posteriors(rows["text"], w), 0.3, max_words)
-    vocabulary = Vocabulary([telling, voters.vocabulary.hashes])
+    given = {name: hashed_lexicon(words) for name, words in lexicons.items()}
+    known, suspects = labelled.where(F.isnotnull("label")), Voters(given, _NO_WORDS, {}).abusive
+    taught = _rate_words(known, sample.count(), by_label, max_words, suspects.hashes)
+    given = {name: np.setdiff1d(words, taught.harmless) for name, words in given.items()}
+    first = Voters(given, taught.toxic, patterns)
+    company = _rate_words(examples, chosen.count(), by_votes, max_words, _NO_WORDS)
+    mined = np.append(taught.toxic, np.setdiff1d(company.toxic, first.vocabulary.hashes))
+    voters = Voters(given, mined, patterns)
+    label_model = _fit_to_votes(labelled, voters)
+    vocabulary = Vocabulary([company.doubtful, voters.vocabulary.hashes])
 
     def describe(texts: pa.Array) -> Sequence:
         words = plain_words(texts)
         owners, numbers = _distinct_uses(vocabulary, words)
         bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
         used = pa.ListArray.from_arrays(bounds, numbers.astype(np.int32))
-        return used, words.counts, posteriors(texts, words)
+        return used, words.counts, label_model.posteriors(voters.votes(texts, words))
 
     described = map_texts(examples, describe, "used array<int>, words long, posterior double")
     table = described.orderBy("doc_id", "words", "used").limit(max_examples).toArrow()
@@ -118,13 +130,14 @@ def fit_toxicity(
 
 
 def _fit_weights(vocabulary: Vocabulary, voters: Voters, examples: pa.Table) -> np.ndarray:
-    """Fit to each example twice: as it is, and without the words that the voters know.
+    """Fit to each example twice: as it is, and without the words of the given lexicons.
 
-    From the first alone the classifier would only learn to copy the voters. The second has an
+    From the first alone the classifier would only learn to copy those. The second has an
     intercept of its own, which is dropped afterwards.
     """
     numbers, owners = flattened(examples["used"].combine_chunks())
-    size, unknown = len(examples), ~np.isin(vocabulary.hashes, voters.abusive.hashes)[numbers]
+    given = np.setdiff1d(voters.abusive.hashes, voters.mined)
+    size, unknown = len(examples), ~np.isin(vocabulary.hashes, given)[numbers]
     uses = np.append(owners, size + owners[unknown]), np.append(numbers, numbers[unknown])
     features = _features(vocabulary, voters, *uses, np.tile(examples["words"].to_numpy(), 2))
     features = features.beside(np.repeat([0.0, 1.0], size)[:, None])
@@ -143,12 +156,19 @@ def _features(
     numbers: np.ndarray,
     lengths: np.ndarray,
 ) -> SparseMatrix:
-    """Which words each text uses, and a few totals through which rare words share evidence."""
-    is_abusive = np.isin(vocabulary.hashes, voters.abusive.hashes)[numbers]
-    abusive = np.bincount(owners[is_abusive], minlength=len(lengths))
-    totals = np.column_stack(
-        [np.ones(len(lengths)), abusive > 0, abusive > 1, (abusive > 0) * np.log1p(lengths / 200)]
-    )
+    """Which words each text uses, and a few totals through which rare words share evidence.
+
+    A word may mean less in a long text. How much less is learned apart for given and mined words.
+    """
+
+    def used_of(words: np.ndarray) -> np.ndarray:
+        is_listed = np.isin(vocabulary.hashes, words)[numbers]
+        return np.bincount(owners[is_listed], minlength=len(lengths))
+
+    abusive, mined = used_of(voters.abusive.hashes), used_of(voters.mined)
+    kinds = [abusive > mined, (abusive == mined) & (mined > 0)]
+    by_length = [kind * np.log1p(lengths / (200 * np.maximum(abusive, 1))) for kind in kinds]
+    totals = np.column_stack([np.ones(len(lengths)), abusive > 1, *kinds, *by_length])
     shape = len(lengths), len(vocabulary)
     return SparseMatrix(owners, numbers, np.ones(len(owners)), shape).beside(totals)
 
@@ -173,13 +193,25 @@ def _fit_to_votes(labelled: DataFrame, voters: Voters) -> LabelModel:
     return fit_label_model(votes, counts, labels, sigmoid(voters.first_odds(votes)))
 
 
-def _telling_words(
+class _RatedWords(NamedTuple):
+    """Word hashes by whether their documents are mostly toxic."""
+
+    toxic: np.ndarray
+    doubtful: np.ndarray
+    harmless: np.ndarray
+
+
+def _rate_words(
     rows: DataFrame,
+    documents: int,
     toxicity: Callable[[pa.RecordBatch, Words], np.ndarray],
-    least_precision: float,
     most: int,
-) -> np.ndarray:
-    """The hashes of the words whose documents are most surely toxic, best first.
+    suspects: np.ndarray,
+) -> _RatedWords:
+    """The words that are mostly used in toxic ``rows``, and the ``suspects`` that surely are not.
+
+    The more ``documents`` there are, the more rare words look toxic by chance. So each word is
+    charged with some clean documents that it does not have, one more for every tenfold.
 
     All rare words of a much copied toxic document would qualify. But they always follow the same
     word, so a word counts only as often as it has different predecessors. Those are tallied in a
@@ -199,11 +231,16 @@ def _telling_words(
         F.bit_count(F.bit_or("contexts")).alias("contexts"),
     )
     toxic = F.least("toxic", -64 * F.log(1 - F.col("contexts") / 64.001))
-    precision = F.round(toxic / (toxic + F.col("clean") + 3), 6)
+    evidence = toxic + F.col("clean") + math.log10(10 * documents + 10)
+    precision = F.round(toxic / evidence, 6)
     is_varied = 4 * F.col("contexts") >= F.least("toxic", F.lit(64))
-    best = totals.where(is_varied & (precision >= least_precision))
-    best = best.orderBy(precision.desc(), "word").limit(most).select("word")
-    return best.toArrow()["word"].to_numpy().view(np.uint64)
+    is_suspect = F.col("word").isin(suspects.view(np.int64).tolist())
+    is_cleared = is_suspect & (F.col("clean") / evidence >= _SURE_FROM)
+    judged = totals.where(is_cleared | (is_varied & (precision >= _DOUBTFUL_FROM)))
+    judged = judged.orderBy(is_cleared.desc(), precision.desc(), "word").limit(most)
+    verdict = F.when(is_cleared, 2).when(precision < _SURE_FROM, 1).otherwise(0)
+    hashes, verdicts = (each.to_numpy() for each in judged.select("word", verdict).toArrow())
+    return _RatedWords(*(hashes.view(np.uint64)[verdicts == number] for number in range(3)))
 
 
 def _word_counts(words: Words, toxicity: np.ndarray) -> Sequence[np.ndarray]:

@@ -37,6 +37,7 @@ STRONG_VOTE = 5.0
 OTHER_VOTES = {"courtesy": -1.0, "shouting": 0.5, "exclamations": 0.5, "masked_word": 1.0}
 
 DENSE_SHARE = 0.005
+MINED_LEXICONS = 3
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -70,11 +71,20 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class Voters:
-    """One voter for each lexicon of word hashes and each pattern, and two on all abusive words."""
+    """One voter for each lexicon of word hashes and each pattern, and two on all abusive words.
 
-    lexicons: Mapping[str, np.ndarray]
+    The ``mined`` words are dealt over a few lexicons, which can then confirm each other.
+    """
+
+    given: Mapping[str, np.ndarray]
+    mined: np.ndarray
     patterns: Mapping[str, str]
 
+    @cached_property
+    def lexicons(self) -> dict[str, np.ndarray]:
+        shares = {f"mined_{at}": self.mined[at::MINED_LEXICONS] for at in range(MINED_LEXICONS)}
+        return {**self.given, **shares}
+
     @property
     def names(self) -> list[str]:
         return [*self.lexicons, "several_words", "dense_words", *self.patterns]

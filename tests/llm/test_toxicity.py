@@ -59,7 +59,7 @@ def test_without_labels_it_learns_words_that_no_voter_knows(spark):
     clean = prose(5000, 60)
     texts = [clean, f"{clean} blorp", f"{clean} “IDIOT”, scum!", f"{prose(1, 90_000)} vile moron"]
     plain, unlisted, listed, at_the_very_end = scores(model, spark, texts)
-    assert plain < 0.05 and unlisted > 2 * plain and listed > 0.7 and at_the_very_end > 0.7
+    assert plain < 0.05 and unlisted > 10 * plain and listed > 0.7 and at_the_very_end > 0.7
 
 
 def test_labels_carry_it_to_a_language_without_a_lexicon(spark):
@@ -70,6 +70,12 @@ def test_labels_carry_it_to_a_language_without_a_lexicon(spark):
     assert kept == {number for number in range(600) if number % 10}
 
 
+def test_a_listed_word_that_the_labels_show_to_be_harmless_loses_its_vote(spark):
+    docs = corpus(spark, ["vile", "vile", "ville"])
+    model = fit_toxicity(docs, frame(spark, "doc_id long, label int", [(n, 0) for n in range(200)]))
+    assert model.drop_toxic(docs).count() == 600
+
+
 def test_awkward_rows_each_get_a_score(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     model = fit_toxicity(docs)
