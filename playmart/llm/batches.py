@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,20 +17,33 @@ from playmart.session import share_package
 SLICE_BYTES = 1 << 19
 SLICE_ROW_BITS = 10
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterable[pa.RecordBatch]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Get Python workers ready for texts, with batches of 8 MB unless the session names a size.
+
+    Spark's default batch is eight times that, and is held several times outside the JVM's heap.
+    """
+    share_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a ``task`` that yields its columns as lists, numpy or Arrow arrays."""
-    share_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, fields)]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

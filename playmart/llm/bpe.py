@@ -23,7 +23,7 @@ from playmart.llm.transducer import Transducer, Utf8Stream, concatenated
 from playmart.storage.folders import literal_glob
 
 MAX_RANK_FILE_BYTES = 64 << 20
-ENCODED_AT_ONCE = 2 << 20
+ENCODED_AT_ONCE = 1 << 20
 
 
 def default_rank_file() -> str:

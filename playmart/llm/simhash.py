@@ -14,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import slices
+from playmart.llm.batches import prepare_workers, slices
 from playmart.llm.corpus import or_empty
 from playmart.llm.linking import Pairs, linked_classes, pairs_where, shared_groups
 from playmart.llm.words import Words, lowered
 from playmart.operators.joins import lookup, spread_out
-from playmart.session import share_package
 from playmart.storage.scratch import materialize
 
 BITS = 64
@@ -38,7 +37,7 @@ def with_fingerprints(
     its count. A tie gives a 0 bit, so null, empty and blank texts have the fingerprint 0. Repeated
     rows and rows without an id are treated like any other.
     """
-    share_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprint(texts: pa.Array) -> pa.Array:

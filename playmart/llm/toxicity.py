@@ -24,13 +24,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import Batches, flattened, map_batches, map_texts, run_bounds, slices
+from playmart.llm.batches import (
+    Batches,
+    flattened,
+    map_batches,
+    map_texts,
+    prepare_workers,
+    run_bounds,
+    slices,
+)
 from playmart.llm.corpus import bounded_sample, identified, label_sample, unused_name
 from playmart.llm.label_model import LabelModel, fit_label_model
 from playmart.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from playmart.llm.voters import LEXICONS, PATTERNS, Vocabulary, Voters, hashed_lexicon, plain_words
 from playmart.llm.words import Words
-from playmart.session import share_package
 
 # Vote patterns are collected, and so many voters have at most a million of them.
 MAX_VOTERS = 20
@@ -56,7 +63,7 @@ class ToxicityModel:
         Null and empty texts score like a short text without any known word. Repeated rows and rows
         without an id are scored like any other.
         """
-        share_package(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:

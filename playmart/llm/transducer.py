@@ -25,7 +25,12 @@ END = 256
 SYMBOLS = 257
 
 _LONG_PIECE_BYTES = 128
-_LOOKUP_SLOTS = 2_097_143
+_BYTES_PER_RUN = 1 << 18
+
+# Arcs are found in a table with linear probing, which one run cannot fill beyond two thirds.
+_SLOTS = 2_097_143
+_SCATTER = 1_296_109
+MAX_ARCS = 600_000
 
 
 class Transducer:
@@ -36,14 +41,14 @@ class Transducer:
     there are ``max_arcs`` arcs they are all forgotten, which bounds memory and changes no result.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 600_000):
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = MAX_ARCS):
         if any(bytes([byte]) not in ranks for byte in range(256)) or max(map(len, ranks)) > 255:
             raise ValueError("the vocabulary needs every single byte, and no token over 255 bytes")
         self._ranks = ranks
-        self._max_arcs = max_arcs
+        self._max_arcs = min(max_arcs, MAX_ARCS)
         beginnings = (token[:size] for token in ranks for size in range(1, len(token)))
         self._beginnings = {*ranks, *beginnings}
-        self._is_encoding = lru_cache(maxsize=1 << 16)(self._merges_give)
+        self._is_encoding = lru_cache(maxsize=1 << 14)(self._merges_give)
         self._forget()
 
     @property
@@ -53,7 +58,7 @@ class Transducer:
 
     def encode(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """The token ids of each piece."""
-        parts = [self._run(pieces[at]) for at in slices(pieces, 1 << 18, len(pieces))]
+        parts = [self._run(pieces[at]) for at in slices(pieces, _BYTES_PER_RUN, len(pieces))]
         return pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()
 
     def _run(self, pieces: pa.BinaryArray) -> pa.ListArray:
@@ -95,38 +100,39 @@ class Transducer:
     def _forget(self) -> None:
         """Go back to having only the start state."""
         self._states, self._pending, self._last_sizes = {b"": 0}, [b""], [b""]
-        self._arcs: dict[int, int] = {}
         self._targets, self._outputs, self._output_bounds = array("i"), array("i"), array("i", [0])
-        self._slot_keys = np.full(_LOOKUP_SLOTS, -1, np.int64)
-        self._slot_arcs = np.zeros(_LOOKUP_SLOTS, np.int32)
+        self._slot_keys, self._slot_arcs = array("i", [-1]) * _SLOTS, array("i", [0]) * _SLOTS
 
     def _look_up(self, keys: np.ndarray) -> np.ndarray:
-        """The arcs for many keys. A table in front of ``_arcs`` answers nearly all at once."""
-        slots = keys % _LOOKUP_SLOTS
-        arcs, missed = self._slot_arcs[slots], np.flatnonzero(self._slot_keys[slots] != keys)
-        if len(missed):
-            absent, places = np.unique(keys[missed], return_inverse=True)
-            found = np.array([self._arc(key) for key in absent.tolist()], np.int32)
-            slots, winners = np.unique(absent % _LOOKUP_SLOTS, return_index=True)
-            self._slot_keys[slots], self._slot_arcs[slots] = absent[winners], found[winners]
-            arcs[missed] = found[places]
+        """The arcs for many keys. Only those that are new or far from their slot take a loop."""
+        stored, slots = np.frombuffer(self._slot_keys, np.int32), keys * _SCATTER % _SLOTS
+        missed = np.flatnonzero(stored[slots] != keys)
+        slots[missed] = (slots[missed] + 1) % _SLOTS
+        missed = missed[stored[slots[missed]] != keys[missed]]
+        arcs = np.frombuffer(self._slot_arcs, np.int32)[slots]
+        absent, places = np.unique(keys[missed], return_inverse=True)
+        arcs[missed] = np.array([self._arc(key) for key in absent.tolist()], np.int32)[places]
         return arcs
 
     def _arc(self, key: int) -> int:
         """The number of the arc for a state and a symbol, which is built if it is new."""
-        arc = self._arcs.get(key)
-        if arc is None:
-            state, symbol = divmod(key, SYMBOLS)
-            pending, sizes = self._pending[state], self._last_sizes[state]
-            if symbol == END:
-                agreed = len(pending)
-            else:
-                pending, sizes, agreed = self._read(pending + bytes([symbol]), sizes)
-            self._targets.append(self._state(pending[agreed:], sizes[agreed:]))
-            self._outputs.extend(self._ids(pending, sizes, agreed))
-            self._output_bounds.append(len(self._outputs))
-            arc = self._arcs[key] = len(self._arcs)
-        return arc
+        slot = key * _SCATTER % _SLOTS
+        while self._slot_keys[slot] not in (key, -1):
+            slot = (slot + 1) % _SLOTS
+        if self._slot_keys[slot] != key:
+            self._add_arc(*divmod(key, SYMBOLS))
+            self._slot_keys[slot], self._slot_arcs[slot] = key, len(self._targets) - 1
+        return self._slot_arcs[slot]
+
+    def _add_arc(self, state: int, symbol: int) -> None:
+        pending, sizes = self._pending[state], self._last_sizes[state]
+        if symbol == END:
+            agreed = len(pending)
+        else:
+            pending, sizes, agreed = self._read(pending + bytes([symbol]), sizes)
+        self._targets.append(self._state(pending[agreed:], sizes[agreed:]))
+        self._outputs.extend(self._ids(pending, sizes, agreed))
+        self._output_bounds.append(len(self._outputs))
 
     def _read(self, pending: bytes, sizes: bytes) -> tuple[bytes, bytes, int]:
         """Take in the last pending byte, and find up to where all living guesses agree."""
