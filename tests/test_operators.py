@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playmart.operators import joins
-from playmart.operators.day_spans import DaySpans
+from playmart.operators.day_spans import DaySpans, on_the_days_of
 from playmart.operators.fingerprints import once_per_distinct_row
 from playmart.operators.keys import KeySequence
 from playmart.operators.ranking import latest_variants, top_ranked
@@ -151,8 +151,9 @@ def test_a_few_day_spans_cover_every_day_of_a_batch(spark, offsets):
     spans = DaySpans.of(batch, F.col("day"))
     assert len(spans.spans) <= 16
     assert spans.rows == len(days)
-    weeks = batch.withColumn("week", F.trunc("day", "week"))
-    assert_rows(weeks.where(spans.contain("day") & spans.meet_week("week")).select("day"), days)
+    assert_rows(batch.where(spans.contain("day")), days)
+    calendar = spark.range(-2_100, 2_100).selectExpr("date_from_unix_date(int(id)) AS day")
+    assert_rows(calendar.where(on_the_days_of(batch)), days)
 
 
 def test_one_stray_day_does_not_stretch_the_spans(spark):
