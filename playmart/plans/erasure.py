@@ -28,10 +28,10 @@ def cancelled_users(events: DataFrame) -> DataFrame:
 def erase_users(warehouse: Warehouse, users: DataFrame, *, decimals: int = 0) -> list[str]:
     """Remove all rows of the listed ``user_id`` values, and the logged-out rows of their sessions.
 
-    The rows that the fact and the user dimension set aside go too; raw rejected lines are not
-    searched. Streams of the staged events refuse to go on until they are started afresh, which also
-    clears their tables. Sessions are noted before any row goes, so calling this again finishes a
-    stopped erasure.
+    The rows that the fact and the user dimension set aside go too. Raw rejected lines and derived
+    tables, such as the sorted copy of the fact, are not searched. Streams of the staged events
+    refuse to go on until they are started afresh. Sessions are noted before any row goes, so
+    calling this again finishes a stopped erasure.
 
     Versions of the tables that this run wrote are removed. Returns the folders of those that
     earlier runs wrote: they still hold the erased rows, and whoever runs the warehouse must delete

@@ -70,13 +70,14 @@ def _finish(warehouse: Warehouse, table: Table) -> None:
         warehouse.append(table, chosen, load)
         remaining = lookup(warehouse.read(rejects), chosen.select(_PLACE), _PLACE, "left_anti")
         warehouse.replace(rejects, remaining)
+        warehouse.drop(_chosen_for(table))
 
 
 def _load_name(warehouse: Warehouse, table: Table) -> str:
-    """A name that stays the same until the last step of a replay has rewritten the rejects."""
+    """A name that stays the same until a replay has rewritten the rejects."""
     return f"repairs-{warehouse.version(rejects_of(table))}"
 
 
 def _chosen_for(table: Table) -> Table:
     columns = [*schema_of(file_path=TEXT, line_no=BIGINT, repair_id=BIGINT), *table.schema]
-    return Table(f"{table.name}_last_repairs", StructType(columns))
+    return Table(f"{table.name}_pending_repairs", StructType(columns))
