@@ -8,8 +8,9 @@ by at most a quarter of it in some block, and the index holds each block with al
 none is missed. Every hit tells where the item would begin, and that passage is compared with it
 exactly.
 
-An item that is copied word for word is always found. One with edits is found if a window of it
-stays within the radius. The documents are scanned, never shuffled; only the passages of hits are.
+An item that is copied word for word is always found. Edits can push all windows of a long item
+beyond the radius, so it is also indexed by shorter pieces: a passage that keeps any 13 of its words
+in a row is always compared. The documents are scanned, never shuffled; only passages of hits are.
 """
 
 from __future__ import annotations
@@ -50,6 +51,9 @@ SIZE_CLASSES = (
     SizeClass(48, 37, 6),
 )
 
+# The class in which longer items are indexed as well, by their unchanged blocks only.
+PIECES = SIZE_CLASSES[3]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -85,12 +89,14 @@ def find_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     words = _word_hashes(F.col("text"))
     names = benchmark.select("item_id", words.alias("words")).where(F.size("words") > 0)
     names = materialize(names.withColumn("item", F.xxhash64("words")))
-    items = names.select("item", "words").distinct().select("*", _class_of_item())
-    totals = items.groupBy("window").agg(F.sum(F.size("words") - F.col("window") + 1)).collect()
-    rows = sum(windows for _, windows in totals) * BLOCKS * len(matching.block_changes)
+    items = names.select("item", "words").distinct()
+    indexed = _in_classes(items, matching)
+    entries = (F.size("words") - F.col("window") + 1).cast("long") * F.col("changes") * BLOCKS
+    totals = indexed.groupBy("window").agg(F.sum(entries)).collect()
+    rows = sum(dict(totals).values())
     used = [each for each in SIZE_CLASSES if each.window in dict(totals)] or SIZE_CLASSES[-1:]
 
-    fingerprints = materialize(_item_fingerprints(items, used[-1].window))
+    fingerprints = materialize(_item_fingerprints(indexed, used[-1].window))
     windows = _document_fingerprints(identified(docs).select("doc_id", words.alias("words")), used)
     parts = rows // matching.index_rows + 1
     part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
@@ -175,9 +181,13 @@ def _described(size_class: SizeClass) -> Column:
     return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
 
 
-def _class_of_item() -> Column:
+def _in_classes(items: DataFrame, matching: Matching) -> DataFrame:
+    """Each item once for each class that indexes it, with the number of ``changes`` per block."""
     fitting = (F.when(F.size("words") >= c.fewest_words, _described(c)) for c in SIZE_CLASSES)
-    return F.inline(F.array(F.greatest(*fitting)))
+    own = F.greatest(*fitting).withField("changes", F.lit(len(matching.block_changes)))
+    pieces = _described(PIECES).withField("changes", F.lit(1))
+    classes = F.when(own["window"] > PIECES.window, F.array(own, pieces)).otherwise(F.array(own))
+    return items.select("*", F.inline(classes))
 
 
 def _item_fingerprints(items: DataFrame, longest: int) -> DataFrame:
@@ -186,6 +196,7 @@ def _item_fingerprints(items: DataFrame, longest: int) -> DataFrame:
     return with_fingerprint(windows, longest).select(
         "item",
         "size_class",
+        "changes",
         F.size("words").alias("item_words"),
         F.col("start").alias("offset"),
         "fingerprint",
@@ -269,7 +280,8 @@ def _block_keys(changes: Column) -> Column:
 
 def _passages(windows: DataFrame, item_fingerprints: DataFrame, matching: Matching) -> DataFrame:
     """The distinct passages around the windows that are within the radius of an item's window."""
-    index = item_fingerprints.withColumn("change", F.explode(F.lit(matching.block_changes))).select(
+    changes = F.slice(F.lit(matching.block_changes), 1, F.col("changes"))
+    index = item_fingerprints.withColumn("change", F.explode(changes)).select(
         _block_keys(F.col("change")),
         F.col("fingerprint").alias("item_fingerprint"),
         "item",

@@ -77,11 +77,32 @@ def test_restyled_and_lightly_edited_items_are_caught_but_fragments_are_not(spar
     assert all(cases[row.doc_id][1] == row.item_id for row in found)
     caught = {kind: [row for row in found if cases[row.doc_id][0] == kind] for kind in versions}
     assert len(caught["restyled"]) == 60 and not caught["half"] and not caught["shuffled"]
-    assert len(caught["replaced"]) >= 54 and len(caught["inserted"]) >= 54
+    assert len(caught["replaced"]) == len(caught["inserted"]) == 60
     for row in caught["replaced"]:
         assert row.similarity == pytest.approx(1 - 5 / (len(items[row.item_id].split()) - 4))
 
 
+def test_items_with_scattered_edits_equal_a_search_by_shingles(spark):
+    def shingles(text: str) -> set[tuple]:
+        words = text.split()
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    draw, texts, expected = random.Random(1), {}, []
+    items = {number: prose(number, 25 + 3 * number) for number in range(60)}
+    for doc_id in range(900):
+        item = items[doc_id % 60]
+        words = item.split()
+        for _ in range(1 + len(words) // 28):
+            at = draw.randrange(len(words))
+            words[at : at + 1] = draw.choice([[], ["other"], ["extra", words[at]]])
+        texts[doc_id] = " ".join([prose(999, doc_id % 7), *words, prose(998, doc_id % 5)])
+        if len(shingles(item) & shingles(texts[doc_id])) / len(shingles(item)) >= 0.8:
+            expected.append((doc_id, doc_id % 60))
+    assert 300 < len(expected) < 800
+    found = find_items(documents(spark, texts), benchmark(spark, items.items()))
+    assert_rows(found.select("doc_id", "item_id"), expected)
+
+
 def test_a_template_that_all_items_share_is_no_leak(spark):
     template = prose(0, 60)
     items = benchmark(spark, [(n, f"{template} {prose(n, 8)}") for n in range(1, 30)])
