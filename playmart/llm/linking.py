@@ -5,7 +5,9 @@ links. A small group is one tile. A crowded one is dealt over many, and two pivo
 them: the smallest member, which is often the original, and a drawn one, which is likely to be
 typical. Whoever reaches the better pivot is settled, since further links between settled members
 connect nothing new; so a huge group of close copies takes linear work. The members left loose then
-meet all others, tile by tile. No link is lost, and no task holds a whole crowded group.
+meet all others, tile by tile. That is linear while they are few, and a caller that knows more about
+its payloads can take over the groups where they are many. No link is lost, and no task holds a
+whole crowded group.
 """
 
 from __future__ import annotations
@@ -24,11 +26,17 @@ from playmart.storage.scratch import materialize
 
 TILE_ROWS = 128
 
+# A group is scattered if its loose members fill more tiles. Each costs one more copy of the group.
+MOST_LOOSE_TILES = 16
+
 Pairs = tuple[np.ndarray, np.ndarray]
 
 # From the payloads of several tiles and the tiles' bounds, the linked rows within each tile.
 LinkFinder = Callable[[pa.Array, np.ndarray], Pairs]
 
+# From the members of scattered groups, their links as two columns of nodes.
+CrowdLinker = Callable[[DataFrame], DataFrame]
+
 
 def shared_groups(memberships: DataFrame, weight: Column | None = None) -> DataFrame:
     """The rows of groups with several nodes, with their group's ``size`` and pivots.
@@ -47,11 +55,15 @@ def shared_groups(memberships: DataFrame, weight: Column | None = None) -> DataF
 
 
 def linked_classes(
-    members: DataFrame, find_links: LinkFinder, tile_rows: int = TILE_ROWS
+    members: DataFrame,
+    find_links: LinkFinder,
+    tile_rows: int = TILE_ROWS,
+    link_scattered: CrowdLinker | None = None,
 ) -> DataFrame:
     """Each linked ``node`` with its ``component``, the smallest node, which has no row itself.
 
-    ``members`` has the columns of ``shared_groups`` and each node's ``payload``.
+    ``members`` has the columns of ``shared_groups`` and each node's ``payload``. It may also mark
+    members as ``leads``, to promise that every link has such a member at one end.
     """
     members = materialize(members)
     chunks = F.ceil(F.col("size") / tile_rows)
@@ -60,11 +72,17 @@ def linked_classes(
     roots = materialize(_roots(tiled, find_links, F.col("size") > tile_rows))
     links = roots.select("node", "root")
 
-    crowded = roots.where(F.isnotnull("group"))
-    if not crowded.isEmpty() and not (loose := materialize(_loose(crowded))).isEmpty():
-        tiled = _tiles_with_loose(members.where(F.col("size") > tile_rows), loose, tile_rows)
-        links = links.union(_roots(tiled, find_links, F.lit(False)).select("node", "root"))
-    return connected_components(links)
+    reported = roots.where(F.isnotnull("group"))
+    if reported.isEmpty() or (loose := materialize(_loose(reported))).isEmpty():
+        return connected_components(links)
+    crowded = members.where(F.col("size") > tile_rows)
+    if "leads" in members.columns:
+        loose = materialize(_lighter_side(loose, crowded.where("leads").select(loose.columns)))
+    if link_scattered and not (scattered := _scattered(loose, tile_rows)).isEmpty():
+        links = links.union(link_scattered(lookup(crowded, scattered, "group", "left_semi")))
+        loose = lookup(loose, scattered, "group", "left_anti")
+    further = _roots(_tiles_with_loose(crowded, loose, tile_rows), find_links, F.lit(False))
+    return connected_components(links.union(further.select("node", "root")))
 
 
 def _pivot_bits() -> Column:
@@ -85,6 +103,19 @@ def _loose(crowded: DataFrame) -> DataFrame:
     return loose.select("group", "node", "weight").distinct()
 
 
+def _lighter_side(loose: DataFrame, leading: DataFrame) -> DataFrame:
+    """Each group's loose or leading members, whichever weigh less. Either meets all open links."""
+    sides = loose.withColumn("side", F.lit(1)).union(leading.withColumn("side", F.lit(-1)))
+    lighter = F.when(F.sum(F.col("side") * F.col("weight")) > 0, -1).otherwise(1).alias("side")
+    chosen = sides.groupBy("group").agg(lighter)
+    return lookup(sides, chosen, ["group", "side"], "left_semi").drop("side")
+
+
+def _scattered(loose: DataFrame, tile_rows: int) -> DataFrame:
+    totals = loose.groupBy("group").agg(F.sum("weight").alias("loose"))
+    return totals.where(F.col("loose") > MOST_LOOSE_TILES * tile_rows).select("group")
+
+
 def _tiles_with_loose(crowded: DataFrame, loose: DataFrame, tile_rows: int) -> DataFrame:
     """The members of one tile for each two chunks of a group of which at least one is loose.
 

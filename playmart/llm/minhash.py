@@ -7,6 +7,10 @@ Sketching for Weighted Sets" (2020). The search narrows down in four steps:
 2. Signatures that agree in a whole band meet, and are compared in all their coordinates.
 3. Those that come anywhere near the threshold form neighbourhoods. Only their texts are shuffled.
 4. Within each neighbourhood, the exact similarity decides.
+
+A crowd of texts that are alike but mostly below the threshold, as under a long common template,
+would make steps 2 and 4 quadratic. It becomes one neighbourhood without being compared, and is then
+divided by its rarest shingles, which loses no link.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from pyspark.sql import functions as F
 from playmart.llm.batches import enumerated, map_texts, run_bounds, slices
 from playmart.llm.corpus import measured, one_row_per_id, without_ids
 from playmart.llm.linking import TILE_ROWS, Pairs, linked_classes, pairs_where, shared_groups
+from playmart.llm.rare_elements import rare_element_groups
 from playmart.llm.words import GOLDEN, Words, lowered, mixed
 from playmart.operators.joins import lookup, spread_out
 from playmart.storage.scratch import materialize
@@ -111,8 +116,11 @@ def _neighbourhoods(sketched: DataFrame, similarity: Similarity) -> DataFrame:
         sketches, fewest = joined.reshape(len(payloads), -1), similarity.fewest_agreements
         return pairs_where(bounds, lambda a, b: (sketches[a] == sketches[b]).sum(1, "u2") >= fewest)
 
+    def all_together(crowds: DataFrame) -> DataFrame:
+        return crowds.select("node", "first_pivot")
+
     payloads = sketched.select("node", F.col("sketch").alias("payload"))
-    linked = linked_classes(buckets.join(payloads, "node"), promising)
+    linked = linked_classes(buckets.join(payloads, "node"), promising, link_scattered=all_together)
     nodes = F.explode(F.array("node", "component")).alias("node")
     return linked.select(F.col("component").alias("group"), nodes).distinct()
 
@@ -126,10 +134,29 @@ def _verified(neighbourhoods: DataFrame, docs: DataFrame, similarity: Similarity
         ]
         return tuple(np.concatenate(found).T)
 
+    def by_rare_strips(crowds: DataFrame) -> DataFrame:
+        return linked_classes(_regrouped(crowds, similarity), similar)
+
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").alias("payload"))
     weight = F.least(F.floor(F.col("shingles") / _SHINGLES_PER_ROW) + 1, F.lit(TILE_ROWS // 2))
     members = measured(shared_groups(neighbourhoods, weight).drop("shingles"))
-    return linked_classes(texts.join(members, "node"), similar)
+    return linked_classes(texts.join(members, "node"), similar, link_scattered=by_rare_strips)
+
+
+def _regrouped(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of scattered neighbourhoods, in the groups that their rarest strips form."""
+
+    def describe(texts: pa.Array) -> Sequence:
+        owners, strips = unit_strips(texts, similarity.shingle_words)
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+        return [pa.ListArray.from_arrays(bounds, strips.view(np.int64))]
+
+    texts = spread_out(crowds.selectExpr("node AS doc_id", "payload AS text"), "doc_id")
+    sets = map_texts(texts, describe, "elements array<long>").withColumnRenamed("doc_id", "node")
+    places = crowds.select("node", "weight", "group", "size")
+    groups = rare_element_groups(sets, places, similarity.threshold)
+    weighed = materialize(groups.join(places.select("node", "weight"), "node"))
+    return shared_groups(weighed, F.col("weight")).join(crowds.select("node", "payload"), "node")
 
 
 def unit_strips(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playmart.llm import minhash, queries
+from playmart.llm import linking, minhash, queries
 from tests.llm.support import (
     awkward_rows,
     classes_by_brute_force,
@@ -67,7 +67,9 @@ def test_the_sample_has_the_classes_of_brute_force(spark, sample):
     assert set(rows_of(result)) == {(key, first, key == first) for key, first in expected.items()}
 
 
-def test_large_groups_chains_and_pairs_at_the_threshold(spark):
+@pytest.mark.parametrize("loose_tiles", [16, 0], ids=["by tiles", "by rare shingles"])
+def test_large_groups_chains_and_pairs_at_the_threshold(spark, monkeypatch, loose_tiles):
+    monkeypatch.setattr(linking, "MOST_LOOSE_TILES", loose_tiles)
     draw, base = random.Random(3), prose(1, 200)
     texts = [edited(base, draw.sample(range(200), draw.randrange(7)), f"m{n}") for n in range(500)]
     texts += [prose(2, 100)] * 300
@@ -80,6 +82,25 @@ def test_large_groups_chains_and_pairs_at_the_threshold(spark):
     assert found == expected_classes(texts)
 
 
+def test_a_crowd_just_below_the_threshold_takes_linear_work(spark, monkeypatch):
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(members, find_links, **options):
+        def counted(payloads, bounds):
+            compared.add(len(payloads))
+            return find_links(payloads, bounds)
+
+        return linking.linked_classes(members, counted, **options)
+
+    monkeypatch.setattr(minhash, "linked_classes", counting)
+    template, size = prose(0, 104), 12_000
+    texts = {n: " ".join([template, *(f"p{n}x{at}" for at in range(14))]) for n in range(size)}
+    copies = {size + n: f"{texts[n]} again" for n in range(0, size, 50)}
+    found = dict(rows_of(minhash.near_duplicate_classes(documents(spark, texts | copies))))
+    assert found == {doc_id: doc_id % size for doc_id in texts | copies}
+    assert compared.value < minhash.Similarity().bands * size
+
+
 def test_awkward_rows(spark):
     docs = with_clashing_columns(documents(spark, [*awkward_rows(), (20, prose(5, 149_000))]))
     classes = rows_of(minhash.near_duplicate_classes(docs))
