@@ -2,11 +2,14 @@
 
 Fingerprints follow Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002).
 The search follows Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (2007).
+The many variants of one text form a dense cloud of fingerprints, which no table divides. Those are
+linked through the points between them and the cloud's centre, in linear time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -18,7 +21,7 @@ from playmart.llm.batches import prepare_workers, slices
 from playmart.llm.corpus import or_empty
 from playmart.llm.linking import Pairs, linked_classes, pairs_where, shared_groups
 from playmart.llm.words import Words, lowered
-from playmart.operators.joins import lookup, spread_out
+from playmart.operators.joins import lookup, spread_out, stacked
 from playmart.storage.scratch import materialize
 
 BITS = 64
@@ -97,13 +100,46 @@ def fingerprint_classes(fingerprinted: DataFrame, radius: int = 3, blocks: int =
         return pairs_where(bounds, lambda a, b: np.bitwise_count(bits[a] ^ bits[b]) <= radius)
 
     members = shared_groups(entries).withColumn("payload", F.col("node"))
-    classed = distinct.join(linked_classes(members, within_radius), "node", "left").select(
+    linked = linked_classes(members, within_radius, link_scattered=partial(_cloud_links, radius))
+    classed = distinct.join(linked, "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component")
     )
     names = classed.groupBy("component").agg(F.min("doc_id").alias("class_id"))
     return lookup(classed, names, "component").selectExpr("node AS fingerprint", "class_id")
 
 
+def _cloud_links(radius: int, clouds: DataFrame) -> DataFrame:
+    """Links that connect every two fingerprints of a ``group`` that are within the radius.
+
+    Each bit in which two differ is off centre in exactly one of them, so they meet after at most
+    ``radius`` flips towards the centre. All who meet at a point are linked to the one nearest to it.
+    """
+    paths = [_off_centre(clouds).selectExpr("node", "bits", "node AS point", "0 AS flips")]
+    for flips in range(1, radius + 1):
+        flipped = paths[-1].select("*", F.posexplode("bits").alias("at", "bit"))
+        later_bits = F.slice("bits", F.col("at") + 2, BITS).alias("bits")
+        point = F.col("point").bitwiseXOR(F.col("bit")).alias("point")
+        paths.append(flipped.select("node", later_bits, point, F.lit(flips).alias("flips")))
+    points = stacked(paths).drop("bits")
+    nearest = F.min(F.struct("flips", "node")).alias("nearest")
+    hubs = points.where(2 * F.col("flips") <= radius).groupBy("point").agg(nearest)
+    met = lookup(points, hubs, "point", "inner")
+    close = met.where(F.col("flips") + F.col("nearest.flips") <= radius)
+    return close.select("node", F.col("nearest.node").alias("root"))
+
+
+def _off_centre(clouds: DataFrame) -> DataFrame:
+    """Each ``node`` with the masks of the ``bits`` in which it differs from most of its group."""
+    masks = [F.shiftleft(F.lit(1).cast("long"), bit) for bit in range(BITS)]
+    votes = [F.count_if(F.col("node").bitwiseAND(mask) != 0) for mask in masks]
+    won = (F.when(2 * n > F.count("*"), mask).otherwise(0) for n, mask in zip(votes, masks))
+    centres = clouds.groupBy("group").agg(sum(won).alias("centre"))
+    differing = F.col("node").bitwiseXOR(F.col("centre"))
+    bits = F.filter(F.array(*masks), lambda mask: differing.bitwiseAND(mask) != 0).alias("bits")
+    placed = lookup(clouds.select("group", "node"), centres, "group", "inner")
+    return spread_out(materialize(placed.select("node", bits)), "node")
+
+
 def compare_revisions(docs: DataFrame, radius: int = 3) -> DataFrame:
     """How far edits move fingerprints, given ``doc_id``, ``text``, ``edited`` and ``next_id``.
 

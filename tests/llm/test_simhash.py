@@ -86,3 +86,20 @@ def test_revisions_are_compared_with_their_original_and_its_successor(spark):
     assert one.near_next == two.near_edited == two.near_next < 0.75
     assert (three.near_next, four.fingerprint, four.near_next) == (None, "0" * 16, 1.0)
     assert simhash.compare_revisions(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("radius, blocks", [(1, 2), (2, 3), (3, 4)])
+def test_dense_clouds_have_the_classes_of_brute_force(spark, monkeypatch, radius, blocks):
+    monkeypatch.setattr("playmart.llm.linking.MOST_LOOSE_TILES", 0)
+    draw, values = random.Random(radius), []
+    unsteady = [-(1 << 63), *(1 << bit for bit in range(55 - 6 * radius, 63))]
+    for centre in (0, -1, draw.getrandbits(63)):
+        flips = (draw.sample(unsteady, draw.randrange(2, 5 + 2 * radius)) for _ in range(700))
+        values += [centre ^ sum(bits) for bits in flips]
+    expected = classes_by_brute_force(
+        range(len(values)), lambda a, b: ((values[a] ^ values[b]) % 2**64).bit_count() <= radius
+    )
+    assert 100 < len(set(expected.values())) < 1800
+    rows = frame(spark, "doc_id long, fingerprint long", enumerate(values))
+    found = dict(rows_of(simhash.fingerprint_classes(rows, radius, blocks)))
+    assert found == {values[doc_id]: first for doc_id, first in expected.items()}
