@@ -62,8 +62,8 @@ def linked_classes(
 ) -> DataFrame:
     """Each linked ``node`` with its ``component``, the smallest node, which has no row itself.
 
-    ``members`` has the columns of ``shared_groups`` and each node's ``payload``. It may also mark
-    members as ``leads``, to promise that every link has such a member at one end.
+    ``members`` has the columns of ``shared_groups`` and each node's ``payload``. With the flags
+    ``leads`` and ``attracts`` it promises that in every link both ends lead or one attracts.
     """
     members = materialize(members)
     chunks = F.ceil(F.col("size") / tile_rows)
@@ -77,7 +77,7 @@ def linked_classes(
         return connected_components(links)
     crowded = members.where(F.col("size") > tile_rows)
     if "leads" in members.columns:
-        loose = materialize(_lighter_side(loose, crowded.where("leads").select(loose.columns)))
+        loose = materialize(_lighter_side(loose, _flagged(loose, crowded)))
     if link_scattered and not (scattered := _scattered(loose, tile_rows)).isEmpty():
         links = links.union(link_scattered(lookup(crowded, scattered, "group", "left_semi")))
         loose = lookup(loose, scattered, "group", "left_anti")
@@ -103,9 +103,15 @@ def _loose(crowded: DataFrame) -> DataFrame:
     return loose.select("group", "node", "weight").distinct()
 
 
-def _lighter_side(loose: DataFrame, leading: DataFrame) -> DataFrame:
-    """Each group's loose or leading members, whichever weigh less. Either meets all open links."""
-    sides = loose.withColumn("side", F.lit(1)).union(leading.withColumn("side", F.lit(-1)))
+def _flagged(loose: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The loose members that lead, and all members that attract."""
+    leading = loose.join(crowded.where("leads"), ["group", "node"], "left_semi")
+    return leading.unionByName(crowded.where("attracts").select(loose.columns)).distinct()
+
+
+def _lighter_side(loose: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Each group's loose or flagged members, whichever weigh less. Either meets all open links."""
+    sides = loose.withColumn("side", F.lit(1)).union(flagged.withColumn("side", F.lit(-1)))
     lighter = F.when(F.sum(F.col("side") * F.col("weight")) > 0, -1).otherwise(1).alias("side")
     chosen = sides.groupBy("group").agg(lighter)
     return lookup(sides, chosen, ["group", "side"], "left_semi").drop("side")

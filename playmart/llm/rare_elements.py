@@ -8,7 +8,7 @@ Detection", 2008). The template's elements rank first, so they alone bring hardl
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
@@ -19,28 +19,36 @@ _COMMON_SHARE = 1 / 16
 
 
 def rare_element_groups(sets: DataFrame, crowds: DataFrame, threshold: float) -> DataFrame:
-    """Rows of ``group``, ``node`` and ``leads``, for the sets that may have a partner.
+    """Rows of ``group``, ``node``, ``leads`` and ``attracts``, for sets that may have a partner.
 
     ``sets`` has each ``node`` with its distinct ``elements``, and ``crowds`` has it with its
     ``weight``, its ``group`` and that group's ``size``. Two sets whose Jaccard similarity reaches
-    ``threshold`` are in one new group, in which at least one of the two leads.
+    ``threshold`` are in one new group, in which both lead or one attracts. Only leaders attract.
     """
     rare = materialize(_rarest_shared(sets, threshold).join(crowds, "node"))
+    leads = F.col("longest_partner") >= F.col("length")
     is_common = F.max(F.col("holders") * F.col("weight") > _COMMON_SHARE * F.col("size"))
     same_nodes = F.bit_xor(F.xxhash64("node"))
     groups = rare.groupBy("element").agg(
         F.when(is_common, F.min("group")).otherwise(same_nodes).alias("group"),
-        (F.max("leads") & (F.count("*") > 1)).alias("may_link"),
+        (F.max(leads) & (F.count("*") > 1)).alias("may_link"),
     )
-    held = rare.select("element", "node", "leads")
-    placed = lookup(held, groups.where("may_link"), "element", "inner")
-    return placed.groupBy("group", "node").agg(F.max("leads").alias("leads"))
+    held = rare.select("element", "node", "length", "longest_partner")
+    members = materialize(
+        lookup(held, groups.where("may_link"), "element", "inner")
+        .groupBy("group", "node", "length")
+        .agg(F.max("longest_partner").alias("longest_partner"))
+    )
+    sought = F.max(F.when(leads, 0).otherwise(F.col("longest_partner"))).alias("sought")
+    attracts = leads & (F.col("length") <= F.col("sought"))
+    placed = lookup(members, members.groupBy("group").agg(sought), "group", "inner")
+    return placed.select("group", "node", leads.alias("leads"), attracts.alias("attracts"))
 
 
 def _rarest_shared(sets: DataFrame, threshold: float) -> DataFrame:
     """The elements that may be the rarest one which a set shares with a partner.
 
-    Partners share a part ``t`` of the larger set, and ``2t / (1 + t)`` of the smaller, which leads.
+    That element's rank bounds their overlap, and with it the length of the ``longest_partner``.
     """
     held = sets.select(
         "node", F.size("elements").alias("length"), F.explode("elements").alias("element")
@@ -48,9 +56,7 @@ def _rarest_shared(sets: DataFrame, threshold: float) -> DataFrame:
     counts = held.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1")
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "element"))
     ranked = lookup(held, counts, "element", "inner").withColumn("rank", rank)
-
-    def reaches(part: float) -> Column:
-        return F.col("rank") >= part * F.col("length") - 1e-6
-
-    leads = reaches(2 * threshold / (1 + threshold)).alias("leads")
-    return ranked.where(reaches(threshold)).select("node", "element", "holders", leads)
+    largest_union = F.floor(F.col("rank") / threshold + 1e-6)
+    longest_partner = (largest_union + F.col("rank") - F.col("length")).alias("longest_partner")
+    rarest = ranked.where(largest_union >= F.col("length"))
+    return rarest.select("node", "element", "holders", "length", longest_partner)

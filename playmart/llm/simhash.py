@@ -112,7 +112,7 @@ def _cloud_links(radius: int, clouds: DataFrame) -> DataFrame:
     """Links that connect every two fingerprints of a ``group`` that are within the radius.
 
     Each bit in which two differ is off centre in exactly one of them, so they meet after at most
-    ``radius`` flips towards the centre. All who meet at a point are linked to the one nearest to it.
+    ``radius`` flips towards the centre. Those that meet at a point link to the one nearest to it.
     """
     paths = [_off_centre(clouds).selectExpr("node", "bits", "node AS point", "0 AS flips")]
     for flips in range(1, radius + 1):

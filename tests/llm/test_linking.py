@@ -40,3 +40,19 @@ def test_a_crowd_of_close_copies_takes_linear_work(spark, first):
     found, compared = link_close_values(spark, values, tile_rows=32)
     assert found == dict.fromkeys(range(first + 1, 5000), first)
     assert compared < 1.1 * len(values) * (1 + first)
+
+
+def test_flags_spare_the_members_that_can_only_follow(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    def linked(payloads, bounds):
+        compared.add(len(payloads))
+        numbers = payloads.to_numpy()
+        return pairs_where(bounds, lambda a, b: numbers[a] + numbers[b] == 10)
+
+    special = {500: (9, True, True), 600: (5, True, False), 700: (5, True, False)}
+    rows = [(1, node, *special.get(node, (node % 2, False, False))) for node in range(2000)]
+    schema = "group long, node long, payload long, leads boolean, attracts boolean"
+    found = dict(rows_of(linked_classes(shared_groups(frame(spark, schema, rows)), linked, 32)))
+    assert found == dict.fromkeys([*range(3, 2000, 2), 500], 1) | {700: 600}
+    assert compared.value < 3 * len(rows)

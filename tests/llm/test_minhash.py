@@ -72,6 +72,7 @@ def test_large_groups_chains_and_pairs_at_the_threshold(spark, monkeypatch, loos
     monkeypatch.setattr(linking, "MOST_LOOSE_TILES", loose_tiles)
     draw, base = random.Random(3), prose(1, 200)
     texts = [edited(base, draw.sample(range(200), draw.randrange(7)), f"m{n}") for n in range(500)]
+    texts += [" ".join(text.split()[: draw.randrange(165, 200)]) for text in texts[:40]]
     texts += [prose(2, 100)] * 300
     texts += [edited(prose(3, 200), range(5, 5 + 30 * steps, 10)) for steps in range(7)]
     texts += [prose(4, 104), prose(4, 84), prose(5, 104), prose(5, 83)]
@@ -82,17 +83,23 @@ def test_large_groups_chains_and_pairs_at_the_threshold(spark, monkeypatch, loos
     assert found == expected_classes(texts)
 
 
-def test_a_crowd_just_below_the_threshold_takes_linear_work(spark, monkeypatch):
-    compared = spark.sparkContext.accumulator(0)
+@pytest.fixture
+def compared(spark, monkeypatch):
+    """Counts the rows of all tiles, of signatures and of texts."""
+    rows = spark.sparkContext.accumulator(0)
 
     def counting(members, find_links, **options):
         def counted(payloads, bounds):
-            compared.add(len(payloads))
+            rows.add(len(payloads))
             return find_links(payloads, bounds)
 
         return linking.linked_classes(members, counted, **options)
 
     monkeypatch.setattr(minhash, "linked_classes", counting)
+    return rows
+
+
+def test_a_crowd_just_below_the_threshold_takes_linear_work(spark, compared):
     template, size = prose(0, 104), 12_000
     texts = {n: " ".join([template, *(f"p{n}x{at}" for at in range(14))]) for n in range(size)}
     copies = {size + n: f"{texts[n]} again" for n in range(0, size, 50)}
@@ -101,6 +108,15 @@ def test_a_crowd_just_below_the_threshold_takes_linear_work(spark, monkeypatch):
     assert compared.value < minhash.Similarity().bands * size
 
 
+def test_a_crowd_on_both_sides_of_the_threshold_takes_linear_work(spark, compared):
+    draw, original, size = random.Random(4), prose(0, 150), 12_000
+    edits = {n: draw.sample(range(5, 145, 5), n % 6) for n in range(size)}
+    texts = {n: edited(original, places, f"copy{n}x") for n, places in edits.items()}
+    found = dict(rows_of(minhash.near_duplicate_classes(documents(spark, texts))))
+    assert found == {n: 0 if len(places) <= 3 else n for n, places in edits.items()}
+    assert compared.value < 4 * minhash.Similarity().bands * size
+
+
 def test_awkward_rows(spark):
     docs = with_clashing_columns(documents(spark, [*awkward_rows(), (20, prose(5, 149_000))]))
     classes = rows_of(minhash.near_duplicate_classes(docs))

@@ -7,21 +7,21 @@ from itertools import combinations
 import pytest
 
 from playmart.llm.rare_elements import rare_element_groups
-from tests.support import frame, rows_of
+from tests.support import frame
 
 
 def meetings(spark, sets: list[set[int]], threshold: float) -> set[tuple[int, int]]:
-    """The pairs of one crowd that share a new group in which one of the two leads."""
+    """The pairs of one crowd that share a new group in which both lead or one attracts."""
     rows = frame(spark, "node long, elements array<long>", enumerate(map(sorted, sets)))
     crowd = rows.selectExpr("node", "1 AS weight", "0L AS group", f"{len(sets)} AS size")
-    groups = defaultdict(dict)
-    for group, node, leads in rows_of(rare_element_groups(rows, crowd, threshold)):
-        groups[group][node] = leads
+    groups = defaultdict(list)
+    for row in rare_element_groups(rows, crowd, threshold).orderBy("node").collect():
+        groups[row.group].append(row)
     return {
-        (one, other)
-        for leads in groups.values()
-        for one, other in combinations(sorted(leads), 2)
-        if leads[one] or leads[other]
+        (one.node, other.node)
+        for members in groups.values()
+        for one, other in combinations(members, 2)
+        if (one.leads and other.leads) or one.attracts or other.attracts
     }
 
 
