@@ -9,7 +9,8 @@
 3. A linear classifier over words learns the label model's posterior labels. It also weighs the
    words that were too doubtful to get a vote.
 
-The texts are only scanned. What is shuffled is counts, and what is collected is bounded.
+Words are counted in all documents. What is shuffled is mostly counts, and of the words only the
+hashes of those with enough evidence are collected.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from playmart.llm.batches import (
     run_bounds,
     slices,
 )
-from playmart.llm.corpus import bounded_sample, identified, label_sample, unused_name
+from playmart.llm.corpus import bounded_sample, identified, measured, unused_name
 from playmart.llm.label_model import LabelModel, fit_label_model
 from playmart.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from playmart.llm.voters import LEXICONS, PATTERNS, Vocabulary, Voters, hashed_lexicon, plain_words
@@ -90,20 +91,20 @@ def fit_toxicity(
     lexicons: Mapping[str, str] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     max_examples: int = 50_000,
-    max_words: int = 5_000,
 ) -> ToxicityModel:
     """Learn from ``docs``, and from ``labels`` (``doc_id`` and ``label``, 1 for toxic) if given.
 
-    Lexicons are mined from at most ``max_examples`` labelled documents, and the classifier is
-    fitted to the posterior labels of as many documents of the corpus. Each step keeps at most
-    ``max_words`` words. Null labels and labels without a document are ignored, and repeated ones
-    count as their mean. Without any document, every score is 0.5.
+    Lexicons and the label model come from all documents and all labels, and every word with enough
+    evidence is kept. Only the classifier's weights are fitted to a sample, the posterior labels of
+    at most ``max_examples`` documents. Null labels and labels without a document are ignored, and
+    repeated ones count as their mean. Without any document, every score is 0.5.
     """
     texts = docs.select("doc_id", "text")
     if labels is None:
         labels = docs.sparkSession.range(0).selectExpr("id AS doc_id", "id AS label")
-    sample = label_sample(labels, max_examples)
-    labelled = texts.join(F.broadcast(sample), "doc_id", "left")
+    labels = identified(labels).where(F.isnotnull("label"))
+    labels = measured(labels.groupBy("doc_id").agg(F.avg("label").alias("label")))
+    labelled = texts.join(labels, "doc_id", "left")
     chosen = bounded_sample(identified(texts).select("doc_id"), max_examples)
     examples = texts.join(F.broadcast(chosen), "doc_id", "left_semi")
 
@@ -115,10 +116,10 @@ def fit_toxicity(
 
     given = {name: hashed_lexicon(words) for name, words in lexicons.items()}
     known, suspects = labelled.where(F.isnotnull("label")), Voters(given, _NO_WORDS, {}).abusive
-    taught = _rate_words(known, sample.count(), by_label, max_words, suspects.hashes)
+    taught = _rate_words(known, labels.count(), by_label, suspects.hashes)
     given = {name: np.setdiff1d(words, taught.harmless) for name, words in given.items()}
     first = Voters(given, taught.toxic, patterns)
-    company = _rate_words(examples, chosen.count(), by_votes, max_words, _NO_WORDS)
+    company = _rate_words(texts, texts.count(), by_votes, _NO_WORDS)
     mined = np.append(taught.toxic, np.setdiff1d(company.toxic, first.vocabulary.hashes))
     voters = Voters(given, mined, patterns)
     label_model = _fit_to_votes(labelled, voters)
@@ -212,7 +213,6 @@ def _rate_words(
     rows: DataFrame,
     documents: int,
     toxicity: Callable[[pa.RecordBatch, Words], np.ndarray],
-    most: int,
     suspects: np.ndarray,
 ) -> _RatedWords:
     """The words that are mostly used in toxic ``rows``, and the ``suspects`` that surely are not.
@@ -244,9 +244,10 @@ def _rate_words(
     is_suspect = F.col("word").isin(suspects.view(np.int64).tolist())
     is_cleared = is_suspect & (F.col("clean") / evidence >= _SURE_FROM)
     judged = totals.where(is_cleared | (is_varied & (precision >= _DOUBTFUL_FROM)))
-    judged = judged.orderBy(is_cleared.desc(), precision.desc(), "word").limit(most)
     verdict = F.when(is_cleared, 2).when(precision < _SURE_FROM, 1).otherwise(0)
-    hashes, verdicts = (each.to_numpy() for each in judged.select("word", verdict).toArrow())
+    rated = judged.select("word", verdict.alias("verdict"), precision.alias("precision")).toArrow()
+    rated = rated.sort_by([("precision", "descending"), ("word", "ascending")])
+    hashes, verdicts = rated["word"].to_numpy(), rated["verdict"].to_numpy()
     return _RatedWords(*(hashes.view(np.uint64)[verdicts == number] for number in range(3)))
 
 

@@ -10,6 +10,7 @@ import pytest
 from playmart.llm import queries
 from playmart.llm.label_model import fit_label_model
 from playmart.llm.toxicity import fit_toxicity
+from playmart.llm.voters import hashed_lexicon
 from tests.llm.support import awkward_rows, documents, held_out_errors, prose, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -76,6 +77,26 @@ def test_a_listed_word_that_the_labels_show_to_be_harmless_loses_its_vote(spark)
     assert model.drop_toxic(docs).count() == 600
 
 
+def test_words_are_mined_from_all_documents_however_few_examples_are_fitted(spark):
+    docs = corpus(spark, ["idiot", "scum", "vile", "moron", "blorp"])
+    assert hashed_lexicon("blorp")[0] in fit_toxicity(docs, max_examples=20).voters.mined
+
+
+def test_words_are_mined_from_all_labels_however_few_examples_are_fitted(spark):
+    labels = frame(spark, "doc_id long, label int", [(n, int(n % 10 == 0)) for n in range(600)])
+    abuse = [f"blorp{number}" for number in range(8)]
+    model = fit_toxicity(corpus(spark, abuse), labels, max_examples=20)
+    assert np.isin(hashed_lexicon(" ".join(abuse)), model.voters.mined).sum() == 8
+
+
+def test_every_word_with_enough_evidence_is_kept(spark):
+    draw, abuse = random.Random(1), [f"blorp{number}" for number in range(6000)]
+    texts = [" ".join(draw.sample(abuse, 6000)) if n < 12 else prose(n, 60) for n in range(100)]
+    labels = frame(spark, "doc_id long, label int", [(n, int(n < 12)) for n in range(100)])
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    assert np.isin(hashed_lexicon(" ".join(abuse)), model.voters.mined).sum() == 6000
+
+
 def test_awkward_rows_each_get_a_score(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     model = fit_toxicity(docs)
