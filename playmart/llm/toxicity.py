@@ -39,6 +39,7 @@ from playmart.llm.label_model import LabelModel, fit_label_model
 from playmart.llm.logistic import SparseMatrix, fit_logistic, sigmoid
 from playmart.llm.voters import LEXICONS, PATTERNS, Vocabulary, Voters, hashed_lexicon, plain_words
 from playmart.llm.words import Words
+from playmart.storage.scratch import materialize
 
 # Vote patterns are collected, and so many voters have at most a million of them.
 MAX_VOTERS = 20
@@ -116,10 +117,10 @@ def fit_toxicity(
 
     given = {name: hashed_lexicon(words) for name, words in lexicons.items()}
     known, suspects = labelled.where(F.isnotnull("label")), Voters(given, _NO_WORDS, {}).abusive
-    taught = _rate_words(known, labels.count(), by_label, suspects.hashes)
+    taught = _rate_words(known.select("text", "label"), by_label, suspects.hashes)
     given = {name: np.setdiff1d(words, taught.harmless) for name, words in given.items()}
     first = Voters(given, taught.toxic, patterns)
-    company = _rate_words(texts, texts.count(), by_votes, _NO_WORDS)
+    company = _rate_words(texts.select("text"), by_votes, _NO_WORDS)
     mined = np.append(taught.toxic, np.setdiff1d(company.toxic, first.vocabulary.hashes))
     voters = Voters(given, mined, patterns)
     label_model = _fit_to_votes(labelled, voters)
@@ -211,19 +212,19 @@ class _RatedWords(NamedTuple):
 
 def _rate_words(
     rows: DataFrame,
-    documents: int,
     toxicity: Callable[[pa.RecordBatch, Words], np.ndarray],
     suspects: np.ndarray,
 ) -> _RatedWords:
     """The words that are mostly used in toxic ``rows``, and the ``suspects`` that surely are not.
 
-    The more ``documents`` there are, the more rare words look toxic by chance. So each word is
-    charged with some clean documents that it does not have, one more for every tenfold.
+    The more documents there are, the more rare words look toxic by chance. So each word is charged
+    with some clean documents that it does not have, one more for every tenfold.
 
-    All rare words of a much copied toxic document would qualify. But they always follow the same
-    word, so a word counts only as often as it has different predecessors. Those are tallied in a
-    64-bit sketch.
+    Equal texts count as one document, toxic or clean. All rare words of a toxic document with many
+    edited copies would still qualify. But they always follow the same word, so a word must also
+    have varied predecessors. Those are tallied in a 64-bit sketch, which has no part in its rating.
     """
+    rows, documents = _distinct_texts(rows)
 
     def count(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
@@ -237,10 +238,12 @@ def _rate_words(
         F.sum("clean").alias("clean"),
         F.bit_count(F.bit_or("contexts")).alias("contexts"),
     )
-    toxic = F.least("toxic", -64 * F.log(1 - F.col("contexts") / 64.001))
-    evidence = toxic + F.col("clean") + math.log10(10 * documents + 10)
-    precision = F.round(toxic / evidence, 6)
+    charge = math.log10(10 * documents + 10)
+    evidence = F.col("toxic") + F.col("clean") + charge
+    precision = F.round(F.col("toxic") / evidence, 6)
+    predecessors = -64 * F.log(1 - F.col("contexts") / 64.001)
     is_varied = 4 * F.col("contexts") >= F.least("toxic", F.lit(64))
+    is_varied &= predecessors / (predecessors + charge) >= _DOUBTFUL_FROM
     is_suspect = F.col("word").isin(suspects.view(np.int64).tolist())
     is_cleared = is_suspect & (F.col("clean") / evidence >= _SURE_FROM)
     judged = totals.where(is_cleared | (is_varied & (precision >= _DOUBTFUL_FROM)))
@@ -251,6 +254,21 @@ def _rate_words(
     return _RatedWords(*(hashes.view(np.uint64)[verdicts == number] for number in range(3)))
 
 
+def _distinct_texts(rows: DataFrame) -> tuple[DataFrame, int]:
+    """One row for each ``text``, with the means of the other columns, and the number of them.
+
+    Texts that occur once are told by their hashes, and pass by the merge.
+    """
+    hashed = rows.withColumn("digest", F.xxhash64("text"))
+    copies = materialize(hashed.groupBy("digest").count())
+    repeated = measured(copies.where("count > 1").select("digest"))
+    means = [F.avg(name).alias(name) for name in rows.columns if name != "text"]
+    merged = hashed.join(repeated, "digest", "left_semi").groupBy("digest")
+    merged = merged.agg(F.first("text").alias("text"), *means)
+    single = hashed.join(repeated, "digest", "left_anti")
+    return single.unionByName(merged).drop("digest"), copies.count()
+
+
 def _word_counts(words: Words, toxicity: np.ndarray) -> Sequence[np.ndarray]:
     """Each word with its toxic and clean documents, and the sketch of its toxic predecessors."""
     order = np.argsort(words.hashes, kind="stable")

@@ -97,6 +97,29 @@ def test_every_word_with_enough_evidence_is_kept(spark):
     assert np.isin(hashed_lexicon(" ".join(abuse)), model.voters.mined).sum() == 6000
 
 
+def fitted_to_labels(spark, toxic: list[str], clean: list[str]):
+    texts = [*toxic, *clean]
+    labels = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    docs = documents(spark, enumerate(texts))
+    return fit_toxicity(docs, frame(spark, "doc_id long, label int", labels))
+
+
+@pytest.mark.parametrize("clean", [75, 750])
+def test_mostly_toxic_words_vote_at_any_corpus_size(spark, clean):
+    texts = [f"{prose(n, 4)} vile {prose(n + 9000, 4)} blorp" for n in range(5 * clean)]
+    others = [prose(n + 20_000, 30) for n in range(5 * clean)]
+    model = fitted_to_labels(spark, texts[clean:], texts[:clean] + others)
+    assert np.isin(hashed_lexicon("vile blorp"), model.voters.abusive.hashes).sum() == 2
+
+
+def test_copies_neither_clear_a_word_nor_condemn_one(spark):
+    toxic = [f"{prose(n, 4)} vile {prose(n + 100, 4)} blorp" for n in range(30)]
+    toxic += [f"a rare teapot {n}" for n in range(4)] * 50
+    clean = ["a vile blorp"] * 200 + [prose(n + 200, 30) for n in range(200)]
+    abusive = fitted_to_labels(spark, toxic, clean).voters.abusive.hashes
+    assert np.isin(hashed_lexicon("vile blorp teapot"), abusive).tolist() == [True, True, False]
+
+
 def test_awkward_rows_each_get_a_score(spark):
     docs = with_clashing_columns(documents(spark, awkward_rows()))
     model = fit_toxicity(docs)
