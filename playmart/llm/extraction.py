@@ -1,9 +1,10 @@
 """The main text of web pages, with each site's template found by a suffix array over its pages.
 
 Pages are cut into blocks where they are read, so markup is never shuffled. The pages of a host then
-meet in groups of bounded size; a large host is dealt over many, each of which shows its template.
-A group's token streams are concatenated, and neighbours in their suffix array tell on how many
-distinct pages every long run of tokens occurs. Blocks that such runs cover are boilerplate.
+meet in groups of bounded size. A group's token streams are concatenated, and neighbours in their
+suffix array tell on how many distinct pages every long run of tokens occurs. A large host is dealt
+over many groups, whose counts are added up by the runs' 64-bit hashes, so every page is judged by
+its whole host. Blocks that repeated runs cover are boilerplate.
 
 Repetition alone would keep adverts that change from page to page, and would remove an article that
 was published twice. So what the markup itself calls furniture is dropped beforehand, and in the
@@ -14,23 +15,38 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import Batches, bounds_of, map_batches, run_bounds, slices, whole_groups
+from playmart.llm.batches import (
+    Batches,
+    bounds_of,
+    flattened,
+    map_batches,
+    run_bounds,
+    slices,
+    whole_groups,
+)
 from playmart.llm.corpus import measured, or_empty
 from playmart.llm.html_blocks import page_blocks
-from playmart.llm.words import Words, mixed, well_formed
+from playmart.llm.words import GOLDEN, Words, mixed, well_formed
 from playmart.operators.joins import spread_out
+from playmart.storage.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?/*(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCKS = (
     "array<struct<text: string, path: long, container: int, "
     "in_article: boolean, is_heading: boolean, is_links: boolean>>"
 )
+_COUNTS = "group long, runs array<long>, pages array<long>"
+
+# A host's runs are added up in parts, by their hashes. A part has the runs of about so many groups.
+_PART_GROUPS = 16
+_FEWEST_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -39,8 +55,9 @@ class Templates:
 
     A run has ``run_tokens`` tokens: words, and the starts and ends of blocks. A block occurs on as
     many pages as runs from so many pages cover ``covered_share`` of it. Two pages are enough to
-    remove a block outside the article. Inside, it takes ``template_share`` of the group's pages and
-    at least ``template_pages``. Groups have about ``group_pages`` pages at most.
+    remove a block outside the article. Inside, it takes ``template_share`` of the host's pages and
+    at least ``template_pages``. Groups have about ``group_pages`` pages at most, which bounds the
+    memory of a suffix array and never changes a text.
     """
 
     run_tokens: int = 6
@@ -50,6 +67,13 @@ class Templates:
     group_pages: int = 64
 
 
+class RunCounts(NamedTuple):
+    """The hashes of distinct runs, and on how many pages each occurs."""
+
+    runs: np.ndarray = np.empty(0, np.int64)
+    pages: np.ndarray = np.empty(0, np.int64)
+
+
 def extract_main_text(pages: DataFrame, templates: Templates = Templates()) -> DataFrame:
     """Each row's ``page_id``, ``url`` and ``text``: its article's blocks, one per line.
 
@@ -58,10 +82,21 @@ def extract_main_text(pages: DataFrame, templates: Templates = Templates()) -> D
     make each other boilerplate; each is returned, as are rows without an id. If two parts of a page
     tie for the article, the earlier one is taken.
     """
-    host = F.xxhash64(F.regexp_extract(F.lower(or_empty("url")), _HOST, 1)).alias("host")
-    sizes = pages.groupBy(host).count().where(F.col("count") > templates.group_pages)
-    groups = F.coalesce(F.ceil(F.col("count") / templates.group_pages), F.lit(1))
-    group = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url"), groups)).alias("group")
+
+    def extract(group: pa.Table, totals: pa.Table) -> pa.Table:
+        (rows,) = group.combine_chunks().to_batches()
+        columns = (flattened(totals[name].combine_chunks())[0] for name in RunCounts._fields)
+        texts = pa.array(main_texts(rows, RunCounts(*columns), templates), pa.string())
+        return pa.table({"page_id": rows["page_id"], "url": rows["url"], "text": texts})
+
+    grouped = _in_groups(_parsed(pages), templates.group_pages)
+    totals = _host_totals(_group_counts(grouped, templates.run_tokens))
+    both = grouped.groupBy("group").cogroup(spread_out(totals, "group").groupBy("group"))
+    return both.applyInArrow(extract, "page_id long, url string, text string")
+
+
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Each row's ``blocks`` and ``host``, with hashes of that ``content`` and of the ``row``."""
 
     def parse(batches: Batches) -> Iterator[Sequence]:
         for batch in batches:
@@ -69,28 +104,97 @@ def extract_main_text(pages: DataFrame, templates: Templates = Templates()) -> D
                 blocks = [page_blocks(page) for page in well_formed(batch["html"][at]).to_pylist()]
                 yield batch["page_id"][at], batch["url"][at], blocks
 
-    def extract(batches: Batches) -> Iterator[Sequence]:
+    given = pages.select("page_id", "url", "html")
+    parsed = map_batches(given, parse, f"page_id long, url string, blocks {_BLOCKS}")
+    host = F.xxhash64(F.regexp_extract(F.lower(or_empty("url")), _HOST, 1))
+    content = F.xxhash64(host, "blocks.text", "blocks.path")
+    parsed = parsed.withColumns({"host": host, "content": content})
+    return parsed.withColumn("row", F.xxhash64("content", "page_id", "url"))
+
+
+def _in_groups(parsed: DataFrame, group_pages: int) -> DataFrame:
+    """The pages, partitioned by ``group``. Of a host's equal pages, one ``row`` ``is_counted``.
+
+    The pages of a host that has several ``groups`` know their number, and its ``distinct_pages``.
+    Finding those and the equal pages takes a pass of its own, which spares a copy of the texts.
+    """
+    contents = parsed.groupBy("host", "content", (F.size("blocks") > 0).alias("has_text")).agg(
+        F.count("*").alias("copies"), F.min("row").alias("first_row")
+    )
+    contents = materialize(contents)
+    repeated = contents.where("copies > 1").select("host", "content", "first_row")
+    hosts = contents.groupBy("host").agg(
+        F.ceil(F.sum("copies") / group_pages).alias("groups"),
+        F.count_if("has_text").alias("distinct_pages"),
+    )
+    rows = parsed.join(measured(repeated), ["host", "content"], "left")
+    rows = rows.join(measured(hosts.where("groups > 1")), "host", "left")
+    group = F.xxhash64("host", F.pmod("row", "groups")).alias("group")
+    is_counted = (F.coalesce("first_row", "row") == F.col("row")).alias("is_counted")
+    kept = "host", "groups", "distinct_pages", "content", "page_id", "url", "blocks"
+    return spread_out(rows.select(group, is_counted, *kept), "group")
+
+
+def _group_counts(grouped: DataFrame, run_tokens: int) -> DataFrame:
+    """All runs of the groups that share their host, even those seen once, listed by ``part``."""
+
+    def count(batches: Batches) -> Iterator[Sequence]:
         for batch, bounds in whole_groups(batches, "group"):
             for start, stop in zip(bounds, bounds[1:]):
                 rows = batch[start:stop]
-                yield rows["page_id"], rows["url"], main_texts(rows["blocks"], templates)
+                if rows["groups"][0].is_valid and len(rows["blocks"].flatten()):
+                    yield in_parts(rows)
+
+    def in_parts(rows: pa.RecordBatch) -> Sequence:
+        host, group, groups = (rows[name][0].as_py() for name in ("host", "group", "groups"))
+        stream = _Stream.of(rows)
+        *_, counts = _count_runs(stream.tokens, stream.page_edges, stream.pages, run_tokens)
+        parts = counts.runs % max(groups // _PART_GROUPS, _FEWEST_PARTS)
+        parts, *lists = _listed_by(parts, *counts)
+        return np.full(len(parts), host), parts, np.full(len(parts), group), *lists
+
+    schema = f"host long, part long, {_COUNTS}"
+    counted = map_batches(grouped.sortWithinPartitions("group"), count, schema)
+    return counted.withColumn("part", F.xxhash64("host", "part")).drop("host")
 
-    names, given = "page_id long, url string", pages.select("page_id", "url", "html")
-    parsed = map_batches(given, parse, f"{names}, blocks {_BLOCKS}")
-    grouped = parsed.withColumn("host", host).join(measured(sizes), "host", "left")
-    grouped = spread_out(grouped.select(group, "page_id", "url", "blocks"), "group")
-    return map_batches(grouped.sortWithinPartitions("group"), extract, f"{names}, text string")
 
+def _host_totals(counts: DataFrame) -> DataFrame:
+    """For each group, the host's counts of its repeated runs, where they exceed its own."""
 
-def main_texts(pages: pa.ListArray, templates: Templates) -> list[str]:
-    """The text of each page of one group, given as lists of blocks."""
+    def add_up(batches: Batches) -> Iterator[Sequence]:
+        for batch, bounds in whole_groups(batches, "part"):
+            for start, stop in zip(bounds, bounds[1:]):
+                rows = batch[start:stop]
+                (runs, owners), (pages, _) = flattened(rows["runs"]), flattened(rows["pages"])
+                _, numbers = np.unique(runs, return_inverse=True)
+                totals = np.bincount(numbers, pages).astype(np.int64)[numbers]
+                more = totals > np.maximum(pages, 1)
+                if more.any():
+                    groups = rows["group"].to_numpy()[owners[more]]
+                    yield _listed_by(groups, runs[more], totals[more])
+
+    return map_batches(spread_out(counts, "part").sortWithinPartitions("part"), add_up, _COUNTS)
+
+
+def _listed_by(keys: np.ndarray, *columns: np.ndarray) -> Sequence:
+    """The distinct keys, and each column as one list per key. Lists shuffle cheaper than rows."""
+    order = np.argsort(keys)
+    bounds = run_bounds(keys[order]).astype(np.int32)
+    lists = (pa.ListArray.from_arrays(bounds, column[order]) for column in columns)
+    return keys[order[bounds[:-1]]], *lists
+
+
+def main_texts(rows: pa.RecordBatch, totals: RunCounts, templates: Templates) -> list[str]:
+    """The text of each page of one group, given the ``totals`` of runs that other groups have."""
+    pages = rows["blocks"]
     blocks, bounds = pages.flatten(), bounds_of(pages.value_lengths().to_numpy())
     if not len(blocks):
         return [""] * len(pages)
-    texts, *fields = blocks.flatten()
-    path, container, in_article, is_heading, is_links = (each.to_numpy(False) for each in fields)
-    words, texts = Words.of(texts), texts.to_numpy(zero_copy_only=False)
-    support, distinct_pages = _block_support(words, path, bounds, templates)
+    texts, _, *fields = blocks.flatten()
+    container, in_article, is_heading, is_links = (each.to_numpy(False) for each in fields)
+    stream, texts = _Stream.of(rows), texts.to_numpy(zero_copy_only=False)
+    words, support = stream.words, _block_support(stream, totals, templates)
+    distinct_pages = rows["distinct_pages"][0].as_py() or len(set(stream.pages) - {-1})
     is_everywhere = support >= max(2, templates.template_share * distinct_pages)
     is_template = is_everywhere & (support >= templates.template_pages)
     # Even on too few pages to be called the template, what they all have is hardly their article.
@@ -109,38 +213,75 @@ def main_texts(pages: pa.ListArray, templates: Templates) -> list[str]:
     return ["\n".join(texts[a:b][kept(slice(a, b))]) for a, b in zip(bounds, bounds[1:])]
 
 
-def _block_support(
-    words: Words, paths: np.ndarray, bounds: np.ndarray, templates: Templates
-) -> tuple[np.ndarray, int]:
-    """The number of distinct pages on which each block occurs, and the number of such pages."""
-    edges = bounds_of(words.counts + 2)
-    word_places = np.arange(len(words.starts)) + 2 * words.owners + 1
-    tokens = np.zeros(edges[-1], np.uint64)
-    tokens[edges[:-1]], tokens[word_places] = mixed(paths.astype(np.uint64) + 1), words.hashes
+class _Stream(NamedTuple):
+    """The tokens of a group. Its ``pages`` are numbered, with -1 for copies and empty ones."""
+
+    words: Words
+    word_places: np.ndarray
+    tokens: np.ndarray
+    page_edges: np.ndarray
+    pages: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> _Stream:
+        texts, paths, *_ = rows["blocks"].flatten().flatten()
+        words, sizes = Words.of(texts), rows["blocks"].value_lengths().to_numpy()
+        edges = bounds_of(words.counts + 2)
+        word_places = np.arange(len(words.starts)) + 2 * words.owners + 1
+        tokens = np.zeros(edges[-1], np.uint64)
+        tokens[edges[:-1]] = mixed(paths.to_numpy().astype(np.uint64) + 1)
+        tokens[word_places] = words.hashes
+        is_counted = rows["is_counted"].to_numpy(False) & (sizes > 0)
+        _, numbers = np.unique(rows["content"].to_numpy(), return_inverse=True)
+        pages = np.where(is_counted, numbers, -1)
+        return cls(words, word_places, tokens, edges[bounds_of(sizes)], pages)
 
-    page_edges, numbers = edges[bounds], {}
-    streams = (tokens[start:stop].tobytes() for start, stop in zip(page_edges, page_edges[1:]))
-    pages = [numbers.setdefault(stream, len(numbers)) for stream in streams]
-    covering = covering_pages(tokens, page_edges, np.array(pages), templates.run_tokens)
 
-    ascending = np.sort(words.owners * (len(pages) + 1) + covering[word_places]) % (len(pages) + 1)
+def _block_support(stream: _Stream, totals: RunCounts, templates: Templates) -> np.ndarray:
+    """The number of the host's distinct pages on which each block occurs."""
+    words, word_places, tokens, page_edges, pages = stream
+    covering = covering_pages(tokens, page_edges, pages, templates.run_tokens, totals)
+    beyond = covering.max() + 1
+    ascending = np.sort(words.owners * beyond + covering[word_places]) % beyond
     spared = (words.counts * (1 - templates.covered_share) + 1e-9).astype(np.int64)
-    return ascending[words.bounds[:-1] + spared], len(numbers.keys() - {b""})
+    return ascending[words.bounds[:-1] + spared]
 
 
-def covering_pages(
+def _count_runs(
     tokens: np.ndarray, page_edges: np.ndarray, pages: np.ndarray, run_tokens: int
-) -> np.ndarray:
-    """For each token, the most distinct ``pages`` that share a run of ``run_tokens`` around it."""
+) -> tuple[np.ndarray, np.ndarray, RunCounts]:
+    """Where runs start, which of the distinct runs each is, and the counts of those."""
     sizes = np.diff(page_edges)
     suffixes, ranks = suffix_array(tokens, run_tokens)
     suffixes = suffixes[suffixes + run_tokens <= np.repeat(page_edges[1:], sizes)[suffixes]]
     # Suffixes that begin with the same run are neighbours, and have the same rank.
-    repeats = np.diff(run_bounds(ranks[suffixes]))
-    suffixes = suffixes[np.repeat(repeats > 1, repeats)]
-    sightings = np.unique(ranks[suffixes] * len(pages) + np.repeat(pages, sizes)[suffixes])
+    bounds = run_bounds(ranks[suffixes])
+    firsts, owners = suffixes[bounds[:-1]], np.repeat(pages, sizes)[suffixes]
+    numbers = np.repeat(np.arange(len(firsts)), np.diff(bounds))
+    sightings = np.sort((numbers * len(pages) + owners)[owners >= 0])
+    counts = np.bincount(sightings[run_bounds(sightings)[:-1]] // len(pages), minlength=len(firsts))
+    hashes = np.zeros(len(firsts), np.uint64)
+    for ahead in range(run_tokens):
+        hashes = mixed(hashes + GOLDEN) ^ tokens[firsts + ahead]
+    return suffixes, numbers, RunCounts(hashes.view(np.int64), counts)
+
+
+def covering_pages(
+    tokens: np.ndarray,
+    page_edges: np.ndarray,
+    pages: np.ndarray,
+    run_tokens: int,
+    totals: RunCounts = RunCounts(),
+) -> np.ndarray:
+    """For each token, the most distinct ``pages`` that share a run of ``run_tokens`` around it.
+
+    Pages with a negative number are not counted. For the runs in ``totals``, those counts hold.
+    """
+    starts, numbers, counts = _count_runs(tokens, page_edges, pages, run_tokens)
+    order = np.argsort(counts.runs)
+    counts.pages[order[np.searchsorted(counts.runs[order], totals.runs)]] = totals.pages
     starting = np.ones(len(tokens), np.int64)
-    starting[suffixes] = np.bincount(sightings // len(pages))[ranks[suffixes]]
+    starting[starts] = np.maximum(counts.pages[numbers], 1)
     covering = starting.copy()
     for back in range(1, run_tokens):
         np.maximum(covering[back:], starting[:-back], out=covering[back:])

@@ -10,15 +10,15 @@ from hypothesis import strategies as st
 
 from playmart.llm import queries
 from playmart.llm.batches import bounds_of
-from playmart.llm.extraction import covering_pages, extract_main_text, suffix_array
+from playmart.llm.extraction import Templates, covering_pages, extract_main_text, suffix_array
 from playmart.llm.html_blocks import page_blocks
 from tests.llm.support import SCHEMAS, prose, stored_rows, with_clashing_columns
 from tests.support import assert_rows, frame
 
 
-def extracted(spark, pages):
+def extracted(spark, pages, templates=Templates()):
     rows = frame(spark, SCHEMAS["pages"], pages).repartition(3)
-    return extract_main_text(with_clashing_columns(rows))
+    return extract_main_text(with_clashing_columns(rows), templates)
 
 
 def unmarked_page(site: int, paragraphs: list[str]) -> str:
@@ -118,6 +118,28 @@ def test_inside_an_article_only_what_nearly_all_pages_have_goes(spark):
     assert_rows(extracted(spark, pages).select("page_id", "text"), expected)
 
 
+def test_a_notice_on_few_pages_of_a_large_host_goes_from_all_of_them(spark):
+    articles = [prose(1000 + n, 40) for n in range(640)]
+    pages = [
+        (n, f"http://a.example/{n}", f"<div>{article}</div><div>{prose(n // 2, 10)}</div>")
+        for n, article in enumerate(articles)
+    ]
+    texts = dict(extracted(spark, pages).select("page_id", "text").collect())
+    assert sum(texts[n] == article for n, article in enumerate(articles)) == 640
+
+
+@pytest.mark.parametrize("group_pages", [3, 64, 10_000])
+def test_the_template_share_is_that_of_the_hosts_distinct_pages(spark, group_pages):
+    template, quote = prose(1, 10), prose(2, 10)
+    articles = [[prose(1000 + n, 40), *[quote] * (n < 159)] for n in range(200)]
+    blocks = [[*[template] * (n >= 40), *article] for n, article in enumerate(articles)]
+    cases = [(f"<article><p>{'<p>'.join(b)}", "\n".join(a)) for b, a in zip(blocks, articles)]
+    cases += [cases[0]] * 300 + [(None, "")] * 20
+    pages = [(n, f"http://a.example/{n}", page) for n, (page, _) in enumerate(cases)]
+    result = extracted(spark, pages, Templates(group_pages=group_pages))
+    assert_rows(result.select("page_id", "text"), enumerate(text for _, text in cases))
+
+
 def test_awkward_pages(spark):
     long, text = prose(1, 200_000), prose(2, 30)
     cases = [(1, None, None, ""), (2, "", "", ""), (3, "no url", "<nav>a</nav>", "")]
