@@ -5,12 +5,12 @@ document, and each window's words vote on a 64-bit SimHash. The items' own windo
 are indexed by the four 16-bit blocks of their fingerprints (Norouzi, Punjani and Fleet, "Fast
 Search in Hamming Space with Multi-Index Hashing", 2012). Two fingerprints within the radius differ
 by at most a quarter of it in some block, and the index holds each block with all such changes, so
-none is missed. Every hit tells where the item would begin, and that passage is compared with it
-exactly.
+none is missed. A document with a hit is compared with the items exactly and as a whole, so an item
+counts however far apart its parts lie.
 
 An item that is copied word for word is always found. Edits can push all windows of a long item
-beyond the radius, so it is also indexed by shorter pieces: a passage that keeps any 13 of its words
-in a row is always compared. The documents are scanned, never shuffled; only passages of hits are.
+beyond the radius, so it is also indexed by shorter pieces: a document that keeps any 13 of its
+words in a row is always compared. Only the documents with a hit are cut into shingles.
 """
 
 from __future__ import annotations
@@ -24,12 +24,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.llm.corpus import identified, without_ids
+from playmart.llm.corpus import identified, measured, without_ids
 from playmart.operators.joins import lookup, stacked
 from playmart.storage.scratch import materialize
 
 BLOCKS, BLOCK_BITS = 4, 16
-SLACK_WORDS = 8
 SHORT_WORD_BYTES = 3
 
 
@@ -57,9 +56,9 @@ PIECES = SIZE_CLASSES[3]
 
 @dataclass(frozen=True)
 class Matching:
-    """When a passage counts as a benchmark item.
+    """When a document counts as containing a benchmark item.
 
-    The similarity is the weight of the item's shingles that the passage has, over that of all its
+    The similarity is the weight of the item's shingles that the document has, over that of all its
     shingles. A shingle weighs its count in the item, and less the more items have it, so that a
     template which many items share counts for little. The index is broadcast in parts of about
     ``index_rows`` rows, and each part takes one scan of the documents.
@@ -79,7 +78,7 @@ class Matching:
 
 
 def find_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Each ``doc_id`` and ``item_id`` that it contains, with the best passage's ``similarity``.
+    """Each ``doc_id`` and ``item_id`` that it contains, with their ``similarity``.
 
     Words are runs of letters, marks and digits, so case, punctuation and spacing do not matter.
     Items and documents without words match nothing, and an item shorter than a shingle is one
@@ -100,11 +99,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     windows = _document_fingerprints(identified(docs).select("doc_id", words.alias("words")), used)
     parts = rows // matching.index_rows + 1
     part = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
-    passages = stacked(
-        materialize(_passages(windows, fingerprints.where(part == number), matching))
+    hits = stacked(
+        materialize(_hits(windows, fingerprints.where(part == number), matching))
         for number in range(parts)
     )
-    scored = _similarities(passages, _weighted_shingles(items, matching))
+    suspects = docs.select("doc_id", "text").join(measured(hits.distinct()), "doc_id", "left_semi")
+    scored = _similarities(suspects, materialize(_weighted_shingles(items, matching)))
     found = scored.groupBy("doc_id", "item").agg(F.max("similarity").alias("similarity"))
     return (
         lookup(found, names.select("item", "item_id").distinct(), "item", "inner")
@@ -197,7 +197,6 @@ def _item_fingerprints(items: DataFrame, longest: int) -> DataFrame:
         "item",
         "size_class",
         "changes",
-        F.size("words").alias("item_words"),
         F.col("start").alias("offset"),
         "fingerprint",
     )
@@ -278,24 +277,18 @@ def _block_keys(changes: Column) -> Column:
     return F.stack(F.lit(BLOCKS), *keys).alias("key")
 
 
-def _passages(windows: DataFrame, item_fingerprints: DataFrame, matching: Matching) -> DataFrame:
-    """The distinct passages around the windows that are within the radius of an item's window."""
+def _hits(windows: DataFrame, item_fingerprints: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``doc_id`` with a window that is within the radius of an item's window."""
     changes = F.slice(F.lit(matching.block_changes), 1, F.col("changes"))
     index = item_fingerprints.withColumn("change", F.explode(changes)).select(
-        _block_keys(F.col("change")),
-        F.col("fingerprint").alias("item_fingerprint"),
-        "item",
-        "item_words",
-        "offset",
+        _block_keys(F.col("change")), F.col("fingerprint").alias("item_fingerprint")
     )
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    first = F.greatest(F.col("start") - F.col("offset") - SLACK_WORDS, F.lit(0))
-    passage = F.slice("words", first + 1, F.col("item_words") + 2 * SLACK_WORDS)
     return (
         windows.select("*", _block_keys(F.lit(0)))
         .join(F.broadcast(index), "key")
         .where(distance <= matching.radius)
-        .select("doc_id", "item", passage.alias("words"))
+        .select("doc_id")
         .distinct()
     )
 
@@ -306,7 +299,7 @@ def _shingles(size: Column) -> Column:
 
 
 def _weighted_shingles(items: DataFrame, matching: Matching) -> DataFrame:
-    """Each item's distinct shingles by weight. Weights are whole numbers, so sums are exact."""
+    """Each item's distinct shingles, with whole-number weights and their exact ``total``."""
     sized = items.withColumn("size", F.least(F.size("words"), F.lit(matching.shingle_words)))
     counted = (
         sized.select("item", "size", F.explode(_shingles(F.col("size"))).alias("shingle"))
@@ -314,18 +307,19 @@ def _weighted_shingles(items: DataFrame, matching: Matching) -> DataFrame:
         .count()
     )
     rarity = F.ceil(1000 / (1 + F.log2(F.count("*").over(Window.partitionBy("shingle")))))
-    alike = counted.withColumn("weight", F.col("count") * rarity).groupBy("item", "size", "weight")
-    entries = F.collect_list(F.struct("weight", "shingles")).alias("entries")
-    total = F.sum(F.col("weight") * F.size("shingles")).alias("total")
-    listed = alike.agg(F.collect_list("shingle").alias("shingles"))
-    return listed.groupBy("item", "size").agg(entries, total)
+    weighted = counted.select("item", "size", "shingle", (F.col("count") * rarity).alias("weight"))
+    return weighted.withColumn("total", F.sum("weight").over(Window.partitionBy("item")))
 
 
-def _similarities(passages: DataFrame, weighted: DataFrame) -> DataFrame:
-    def add(weight: Column, entry: Column) -> Column:
-        return weight + entry["weight"] * F.size(F.array_intersect(entry["shingles"], "present"))
-
-    compared = lookup(passages, weighted, "item", "inner")
-    compared = compared.withColumn("present", F.explode(F.array(_shingles(F.col("size")))))
-    similarity = F.aggregate("entries", F.lit(0).cast("long"), add) / F.col("total")
-    return compared.select("doc_id", "item", similarity.alias("similarity"))
+def _similarities(docs: DataFrame, weighted: DataFrame) -> DataFrame:
+    """How much of each item each text has. Different texts of one id do not add up."""
+    sizes = [row["size"] for row in weighted.select("size").distinct().collect()]
+    texts = docs.select(
+        "doc_id", F.xxhash64("text").alias("digest"), _word_hashes(F.col("text")).alias("words")
+    )
+    sized = texts.withColumn("size", F.explode(F.lit(sizes).cast("array<int>")))
+    shingle = F.explode(_shingles(F.col("size"))).alias("shingle")
+    shingles = sized.select("doc_id", "digest", shingle)
+    shared = lookup(shingles, weighted, "shingle", "inner").distinct()
+    similarity = (F.sum("weight") / F.max("total")).alias("similarity")
+    return shared.groupBy("doc_id", "digest", "item").agg(similarity)

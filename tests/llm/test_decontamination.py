@@ -103,6 +103,16 @@ def test_items_with_scattered_edits_equal_a_search_by_shingles(spark):
     assert_rows(found.select("doc_id", "item_id"), expected)
 
 
+def test_an_interrupted_item_is_found_however_far_apart_its_parts_lie(spark):
+    words = prose(1, 40).split()
+    cases = [(at, gap) for at in (6, 20, 30) for gap in (12, 500)]
+    texts = [" ".join([*words[:at], prose(2, gap), *words[at:]]) for at, gap in cases]
+    halves_in_two_rows = [(99, " ".join(words[:20])), (99, " ".join(words[20:]))]
+    docs = documents(spark, [*enumerate(texts), *halves_in_two_rows])
+    found = find_items(docs, benchmark(spark, [(1, " ".join(words))]))
+    assert_rows(found, [(doc_id, 1, 32 / 36) for doc_id in range(len(cases))])
+
+
 def test_a_template_that_all_items_share_is_no_leak(spark):
     template = prose(0, 60)
     items = benchmark(spark, [(n, f"{template} {prose(n, 8)}") for n in range(1, 30)])
