@@ -43,6 +43,9 @@ def shared_groups(memberships: DataFrame, weight: Column | None = None) -> DataF
 
     ``memberships`` has a ``group`` and a ``node``. A member with a large payload can be given a
     ``weight`` of up to half a tile's rows, which it then takes up.
+
+    Memberships are usually exploded from far fewer rows, and Spark estimates their size by those.
+    It would broadcast gigabytes as if they were a few megabytes, so the join is always shuffled.
     """
     weighed = memberships.withColumn("weight", F.lit(1) if weight is None else weight)
     groups = weighed.groupBy("group").agg(
@@ -51,7 +54,8 @@ def shared_groups(memberships: DataFrame, weight: Column | None = None) -> DataF
         F.min_by("node", F.xxhash64("node", "group")).alias("drawn_pivot"),
         F.count("*").alias("members"),
     )
-    return lookup(weighed, groups.where("members > 1").drop("members"), "group", "inner")
+    shared = groups.where("members > 1").drop("members")
+    return lookup(weighed, shared.hint("merge"), "group", "inner")
 
 
 def linked_classes(

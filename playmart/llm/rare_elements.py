@@ -55,7 +55,8 @@ def _rarest_shared(sets: DataFrame, threshold: float) -> DataFrame:
     )
     counts = held.groupBy("element").agg(F.count("*").alias("holders")).where("holders > 1")
     rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "element"))
-    ranked = lookup(held, counts, "element", "inner").withColumn("rank", rank)
+    # Spark estimates both sides by the number of sets, and would broadcast all their elements.
+    ranked = lookup(held, counts.hint("merge"), "element", "inner").withColumn("rank", rank)
     largest_union = F.floor(F.col("rank") / threshold + 1e-6)
     longest_partner = (largest_union + F.col("rank") - F.col("length")).alias("longest_partner")
     rarest = ranked.where(largest_union >= F.col("length"))

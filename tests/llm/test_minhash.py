@@ -17,7 +17,7 @@ from tests.llm.support import (
     stored_texts,
     with_clashing_columns,
 )
-from tests.support import rows_of
+from tests.support import rows_broadcast, rows_of
 
 
 def numbered_shingles(text: str) -> frozenset:
@@ -128,3 +128,8 @@ def test_awkward_rows(spark):
     assert sorted(row.doc_id for row in rows) == sorted(ids - {2, 3})
     assert [row.text for row in rows if row.doc_id == 8] == [max(prose(8, 60), prose(9, 60))]
     assert {row.class_id for row in rows} == {"mine"}
+
+
+def test_the_bands_of_all_documents_are_never_broadcast(spark):
+    docs = documents(spark, {n: prose(n, 20) for n in range(500)})
+    assert rows_broadcast(spark, lambda: minhash.drop_near_duplicates(docs).count()) <= 500

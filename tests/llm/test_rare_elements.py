@@ -7,7 +7,8 @@ from itertools import combinations
 import pytest
 
 from playmart.llm.rare_elements import rare_element_groups
-from tests.support import frame
+from playmart.storage.scratch import materialize
+from tests.support import frame, rows_broadcast
 
 
 def meetings(spark, sets: list[set[int]], threshold: float) -> set[tuple[int, int]]:
@@ -45,3 +46,10 @@ def test_a_template_alone_brings_together_only_pairs_with_the_bare_template(spar
     assert meetings(spark, [*pages, pages[7] | {-1}], 0.8) == {(7, 199)}
     assert meetings(spark, [set(range(100)), *pages], 0.8) == {(0, n) for n in range(1, 200)}
     assert meetings(spark, [], 0.8) == set()
+
+
+def test_the_elements_of_a_crowd_are_never_broadcast(spark):
+    in_pairs = "sequence(id div 2 * 100, id div 2 * 100 + 99) AS elements"
+    sets = materialize(spark.range(100).selectExpr("id AS node", in_pairs))
+    crowd = sets.selectExpr("node", "1 AS weight", "0L AS group", "100 AS size")
+    assert rows_broadcast(spark, lambda: rare_element_groups(sets, crowd, 0.95).count()) < 1_000

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -141,6 +142,28 @@ def rows_scanned(spark: SparkSession, job: Callable[[], object], location: str)
     return counts
 
 
+def rows_broadcast(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The most rows that were broadcast at once while ``job`` ran."""
+    store, most = spark._jsparkSession.sharedState().statusStore(), 0
+    for execution in _executions(spark, job):
+        graph = store.planGraph(execution).makeDotFile(store.executionMetrics(execution))
+        counts = re.findall(r"<b>BroadcastExchange</b>.*?number of output rows: ([\d,]+)", graph)
+        most = max([most, *(int(count.replace(",", "")) for count in counts)])
+    return most
+
+
+def _executions(spark: SparkSession, job: Callable[[], object]) -> range:
+    def next_execution() -> int:
+        spark.range(1).collect()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        return store.executionsList().last().executionId()
+
+    first = next_execution() + 1
+    job()
+    return range(first, next_execution())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
