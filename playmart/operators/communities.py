@@ -4,6 +4,9 @@ Nodes move to the neighbouring community that raises modularity most, until they
 each community becomes one node of a much smaller graph, and the moving starts again, until no two
 communities gain by merging. Modularity charges a community for its size, so unlike plain label
 propagation this does not let a few hubs swallow the graph.
+
+Sweeps are many, so each shuffles as little as it can: nodes are numbers, arcs travel in lists to
+learn their neighbour's community, and then once as narrow rows to the node that they lead from.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
+from playmart.operators.sequences import numbered_values
 from playmart.storage.scratch import Iterations, materialize
 
 # Two lone nodes that join each other only swap places, so the larger one seldom moves.
@@ -22,6 +26,17 @@ _SHARE_MOVING_DOWN = 0.3
 
 _ROUNDING = 1e-14
 
+# A node with more arcs is a hub. Its arcs never meet in one list or in one task.
+HUB_ARCS = 100_000
+
+
+@dataclass(frozen=True)
+class _Arcs:
+    """Rows of a ``neighbour`` with lists of ``nodes`` and ``weights``; hubs are listed apart."""
+
+    of_ordinary: DataFrame
+    of_hubs: DataFrame | None
+
 
 @dataclass(frozen=True)
 class _Standing:
@@ -42,43 +57,72 @@ def communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = 0.
         tolerance: Nodes have settled once a sweep adds less modularity, and communities once all
             their possible merges together would.
     """
-    forward = edges.toDF("node", "neighbour", "weight")
-    graph = materialize(_summed(forward.union(forward.select("neighbour", "node", "weight"))))
+    graph, names = _numbered(edges.toDF("node", "neighbour", "weight"))
     total_weight = graph.agg(F.sum("weight")).first()[0]
-    members = graph.select("node", F.col("node").alias("community")).distinct()
+    members = names.select("node", F.col("node").alias("community"))
     while total_weight:
-        moved = _settled(graph, total_weight, resolution, tolerance)
+        moved = _settled(graph, names, total_weight, resolution, tolerance)
         if moved is None:
             break
         graph = materialize(_summed(_relabel(_relabel(graph, "node", moved), "neighbour", moved)))
         members = _relabel(members, "community", moved)
-    members = materialize(members)
-    smallest = members.groupBy("community").agg(F.min("node"))
-    return _relabel(members, "community", smallest).select("node", "community")
+    members = materialize(members.join(names, "node"))
+    smallest = members.groupBy("community").agg(F.min("name"))
+    return _relabel(members, "community", smallest).selectExpr("name AS node", "community")
+
+
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The arcs in both directions between numbered nodes, and the ``name`` of each ``node``."""
+    ends = F.array("node", "neighbour")
+    edges = materialize(edges.select(ends[0].alias("node"), ends[1].alias("neighbour"), "weight"))
+    numbers = numbered_values(edges.select(F.explode(ends).alias("name")), "name")
+    edges = _relabel(_relabel(edges, "node", numbers, "left"), "neighbour", numbers, "left")
+    back = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
+    arcs = edges.select(F.inline(F.array(F.struct("node", "neighbour"), back)), "weight")
+    return materialize(_summed(arcs)), numbers.withColumnRenamed("number", "node")
 
 
 def _summed(arcs: DataFrame) -> DataFrame:
     return arcs.groupBy("node", "neighbour").agg(F.sum("weight").cast("double").alias("weight"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, how: str = "inner") -> DataFrame:
     """Replace the values of ``column`` through a two-column mapping."""
-    mapped = lookup(rows, labels.toDF(column, "_label"), column, "inner")
+    mapped = lookup(rows, labels.toDF(column, "_label"), column, how)
     return mapped.drop(column).withColumnRenamed("_label", column)
 
 
+def _listed(graph: DataFrame, nodes: DataFrame) -> _Arcs:
+    """The arcs in lists. ``nodes`` tells into how many ``parts`` each node's arcs are divided."""
+    # A loop without weight makes a node's own community one of its options.
+    loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("weight"))
+    arcs = graph.where("node != neighbour").union(loops)
+    hubs = nodes.where("parts > 1").select("node", "parts")
+    is_hub, part = F.lit(False), F.lit(0)
+    if has_hubs := not hubs.isEmpty():
+        arcs = lookup(lookup(arcs, hubs, "node"), hubs.toDF("neighbour", "lists"), "neighbour")
+        is_hub, part = F.isnotnull("parts"), F.pmod(F.xxhash64("node"), "lists")
+    lists = materialize(
+        arcs.groupBy("neighbour", is_hub.alias("of_hubs"), part.alias("part"))
+        .agg(F.sort_array(F.collect_list(F.struct("node", "weight"))).alias("arcs"))
+        .selectExpr("neighbour", "of_hubs", "arcs.node AS nodes", "arcs.weight AS weights")
+    )
+    return _Arcs(lists.where("NOT of_hubs"), lists.where("of_hubs") if has_hubs else None)
+
+
 def _settled(
-    graph: DataFrame, total_weight: float, resolution: float, tolerance: float
+    graph: DataFrame, names: DataFrame, total_weight: float, resolution: float, tolerance: float
 ) -> DataFrame | None:
     """Start with each node alone, and return its final ``community``; None if none gains by moving.
 
     A sweep in which the moves spoil each other is undone and tried again with fewer of them. The
     keenest node always moves, and alone it is sure to gain, so modularity rises until it settles.
     """
-    degrees = graph.groupBy("node").agg(F.sum("weight").alias("degree"))
-    # A loop without weight makes a node's own community one of its options.
-    loops = degrees.select("node", F.col("node").alias("neighbour"), F.lit(0.0).alias("weight"))
-    arcs = materialize(lookup(graph.where("node != neighbour").union(loops), degrees, "node"))
+    degrees = graph.groupBy("node").agg(
+        F.sum("weight").alias("degree"), F.ceil(F.count("*") / HUB_ARCS).alias("parts")
+    )
+    nodes = materialize(degrees.join(names, "node"))
+    arcs = _listed(graph, nodes)
     sweeps = Iterations(graph.sparkSession, kept=2)
 
     def judged(state: DataFrame) -> _Standing:
@@ -91,13 +135,13 @@ def _settled(
         )
         return _Standing(sweeps.materialize(moves), **totals.get)
 
-    now = judged(arcs.where("node = neighbour").selectExpr("node", "degree", "node AS community"))
+    now = judged(nodes.selectExpr("node", "name", "degree", "node AS community"))
     if now.open_gain < tolerance:
         return None
     share = 1.0
     for sweep in count():
         chance = F.when(F.col("is_down"), _SHARE_MOVING_DOWN * min(sweep, 1)).otherwise(1.0) * share
-        drawn = F.pmod(F.xxhash64("node", F.lit(sweep)), F.lit(1 << 30)) + 1 <= chance * (1 << 30)
+        drawn = F.pmod(F.xxhash64("name", F.lit(sweep)), F.lit(1 << 30)) + 1 <= chance * (1 << 30)
         chosen = F.when(drawn | (F.col("node") == F.lit(now.keenest)), F.col("best"))
         after = judged(now.nodes.withColumn("community", F.coalesce(chosen, "community")))
         added = after.modularity - now.modularity
@@ -110,26 +154,40 @@ def _settled(
             now, share = after, min(2 * share, 1.0)
 
 
-def _best_moves(arcs: DataFrame, state: DataFrame, size_penalty: float) -> DataFrame:
-    """Each node with the ``worth`` of its place, its ``best`` community and the ``gain`` there."""
+def _options(arcs: _Arcs, state: DataFrame) -> DataFrame:
+    """Each node's ``weight`` towards each ``community`` around it, one of which ``is_home``."""
     volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
     homes = lookup(state.selectExpr("node AS neighbour", "community"), volumes, "community")
-    options = (
-        lookup(arcs, homes, "neighbour", "inner")
-        .groupBy("node", "degree", "community", "volume")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.bool_or(F.col("node") == F.col("neighbour")).alias("is_home"),
+    movers = state.selectExpr("node", "name", "degree", "community AS own")
+
+    def reached(lists: DataFrame) -> DataFrame:
+        return lookup(lists, homes, "neighbour", "inner").select(
+            F.inline(F.arrays_zip("nodes", "weights")).alias("node", "weight"),
+            "community",
+            "volume",
         )
-    )
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node", "community", "volume").agg(F.sum("weight").alias("weight"))
+
+    options = summed(reached(arcs.of_ordinary).repartition("node")).join(movers, "node")
+    if arcs.of_hubs is not None:
+        options = options.unionByName(lookup(summed(reached(arcs.of_hubs)), movers, "node"))
+    return options.withColumn("is_home", F.col("community") == F.col("own"))
+
+
+def _best_moves(arcs: _Arcs, state: DataFrame, size_penalty: float) -> DataFrame:
+    """Each node with the ``worth`` of its place, its ``best`` community and the ``gain`` there."""
     others = F.col("volume") - F.when(F.col("is_home"), F.col("degree")).otherwise(0)
     worth = (F.col("weight") - size_penalty * F.col("degree") * others).alias("worth")
     option = F.struct(worth, "is_home", "community", "volume")
     return (
-        options.groupBy("node", "degree")
+        _options(arcs, state)
+        .groupBy("node", "name", "degree")
         .agg(F.max(option).alias("top"), F.max(F.when(F.col("is_home"), option)).alias("home"))
         .selectExpr(
             "node",
+            "name",
             "degree",
             "home.community",
             "home.worth",

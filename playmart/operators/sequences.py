@@ -125,3 +125,13 @@ def with_running_total(
     return lookup(summed, offsets, [*group, "_range"], "inner").select(
         *rows.columns, (F.col("_offset") + F.col("_within")).alias("running_total"), "group_total"
     )
+
+
+def numbered_values(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct values of ``column`` except null, each with its ``number`` in order, from 1.
+
+    The numbers compare as the values do, and are much cheaper to shuffle than text.
+    """
+    values = materialize(rows.select(column).where(F.isnotnull(column)).distinct())
+    counted = with_running_total(values, [], [column], F.lit(1))
+    return materialize(counted.select(column, F.col("running_total").alias("number")))

@@ -164,6 +164,20 @@ def _executions(spark: SparkSession, job: Callable[[], object]) -> range:
     return range(first, next_execution())
 
 
+def bytes_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """What ``job`` writes to shuffles if, as at scale, no table is small enough to broadcast."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        job()
+    return so_far() - before
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

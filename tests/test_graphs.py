@@ -14,7 +14,7 @@ from playmart.operators.components import connected_components
 from playmart.operators.pagerank import pagerank
 from playmart.operators.set_similarity import similar_sets
 from playmart.schemas import SONGPLAYS
-from tests.support import assert_rows, frame, rows_of, run_sql
+from tests.support import assert_rows, bytes_shuffled, frame, rows_of, run_sql
 
 
 def solved_pagerank(nodes, edges):
@@ -61,6 +61,20 @@ def test_communities_are_the_cliques_of_a_ring_of_cliques(spark):
     assert_rows(found, [(node, clique[0]) for clique in cliques for node in clique])
 
 
+def test_hubs_end_in_the_same_communities_when_their_arcs_are_divided(spark, monkeypatch):
+    stars = [(hub, 100 * hub + leaf, 1) for hub in (1, 2, 3) for leaf in range(20)]
+    edges = frame(spark, "a int, b int, weight int", [*stars, (1, 2, 1), (2, 3, 1)])
+    monkeypatch.setattr("playmart.operators.communities.HUB_ARCS", 6)
+    assert_rows(communities(edges), {(node, star[0]) for star in stars for node in star[:2]})
+
+
+def test_sweeps_do_not_shuffle_the_names_of_every_arc(spark):
+    ends = "id div 40 AS a", "id div 1600 * 40 + id % 40 AS b"
+    cliques = spark.range(25 * 1600).selectExpr(*ends).where("a < b")
+    edges = cliques.selectExpr("sha2(string(a), 512)", "sha2(string(b), 512)", "1")
+    assert bytes_shuffled(spark, lambda: communities(edges).count()) < 400 * edges.count()
+
+
 def test_every_played_artist_is_in_one_scene_that_holds_together(spark, sample):
     rows = queries.artist_communities(spark, sample).collect()
     scene = {row.artist_id: row.community_id for row in rows}
