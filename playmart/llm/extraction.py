@@ -6,6 +6,10 @@ suffix array tell on how many distinct pages every long run of tokens occurs. A
 over many groups, whose counts are added up by the runs' 64-bit hashes, so every page is judged by
 its whole host. Blocks that repeated runs cover are boilerplate.
 
+Most runs occur once, and their hashes would outweigh the texts. So groups first compare the slots
+that their runs fall into, at under two bytes a run, and add up only the runs in slots that another
+group has too. Equal runs share a slot, so no count is lost. Blocks travel compressed.
+
 Repetition alone would keep adverts that change from page to page, and would remove an article that
 was published twice. So what the markup itself calls furniture is dropped beforehand, and in the
 part of a page that holds its article, only what nearly all pages repeat is removed.
@@ -13,12 +17,16 @@ part of a page that holds its article, only what nearly all pages repeat is remo
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,22 +40,24 @@ from playmart.llm.batches import (
     whole_groups,
 )
 from playmart.llm.corpus import measured, or_empty
-from playmart.llm.html_blocks import page_blocks
+from playmart.llm.html_blocks import Block, page_blocks
 from playmart.llm.words import GOLDEN, Words, mixed, well_formed
 from playmart.operators.joins import spread_out
 from playmart.storage.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?/*(?:[^/?#@]*@)?([^/?#:]*)"
-_BLOCKS = (
-    "array<struct<text: string, path: long, container: int, "
-    "in_article: boolean, is_heading: boolean, is_links: boolean>>"
-)
+_BLOCK_FIELDS = [pa.string(), pa.int64(), pa.int32(), pa.bool_(), pa.bool_(), pa.bool_()]
+_BLOCKS = pa.list_(pa.struct(zip(Block._fields, _BLOCK_FIELDS)))
 _COUNTS = "group long, runs array<long>, pages array<long>"
 
 # A host's runs are added up in parts, by their hashes. A part has the runs of about so many groups.
 _PART_GROUPS = 16
 _FEWEST_PARTS = 16
 
+# At most one run in so many meets another in its slot by chance, which costs only its hash.
+_SLOTS_PER_TOKEN = 64
+_SLOT_PART_GROUPS = 64
+
 
 @dataclass(frozen=True)
 class Templates:
@@ -84,77 +94,171 @@ def extract_main_text(pages: DataFrame, templates: Templates = Templates()) -> D
     """
 
     def extract(group: pa.Table, totals: pa.Table) -> pa.Table:
-        (rows,) = group.combine_chunks().to_batches()
+        rows = _with_blocks(pa.concat_batches(group.to_batches()))
         columns = (flattened(totals[name].combine_chunks())[0] for name in RunCounts._fields)
         texts = pa.array(main_texts(rows, RunCounts(*columns), templates), pa.string())
         return pa.table({"page_id": rows["page_id"], "url": rows["url"], "text": texts})
 
     grouped = _in_groups(_parsed(pages), templates.group_pages)
-    totals = _host_totals(_group_counts(grouped, templates.run_tokens))
+    shared = _shared_slots(_group_slots(grouped, templates.run_tokens))
+    totals = _host_totals(_group_counts(grouped, shared, templates.run_tokens))
     both = grouped.groupBy("group").cogroup(spread_out(totals, "group").groupBy("group"))
     return both.applyInArrow(extract, "page_id long, url string, text string")
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    """Each row's ``blocks`` and ``host``, with hashes of that ``content`` and of the ``row``."""
+    """Each row's packed ``blocks`` and their ``tokens``, and hashes of host, content and row."""
 
     def parse(batches: Batches) -> Iterator[Sequence]:
+        compress = zstandard.ZstdCompressor().compress
         for batch in batches:
             for at in slices(batch["html"]):
-                blocks = [page_blocks(page) for page in well_formed(batch["html"][at]).to_pylist()]
-                yield batch["page_id"][at], batch["url"][at], blocks
+                found = [page_blocks(page) for page in well_formed(batch["html"][at]).to_pylist()]
+                packed = [compress(json.dumps(page, ensure_ascii=False).encode()) for page in found]
+                tokens = [sum(block.text.count(" ") + 3 for block in page) for page in found]
+                yield batch["page_id"][at], batch["url"][at], packed, tokens, [*map(_digest, found)]
 
-    given = pages.select("page_id", "url", "html")
-    parsed = map_batches(given, parse, f"page_id long, url string, blocks {_BLOCKS}")
+    schema = "page_id long, url string, blocks binary, tokens long, digest binary"
+    parsed = map_batches(pages.select("page_id", "url", "html"), parse, schema)
     host = F.xxhash64(F.regexp_extract(F.lower(or_empty("url")), _HOST, 1))
-    content = F.xxhash64(host, "blocks.text", "blocks.path")
+    content = F.xxhash64(host, "digest")
     parsed = parsed.withColumns({"host": host, "content": content})
     return parsed.withColumn("row", F.xxhash64("content", "page_id", "url"))
 
 
+def _digest(blocks: Sequence[Block]) -> bytes:
+    return xxhash.xxh3_128_digest("\n".join(f"{b.path} {b.text}" for b in blocks).encode())
+
+
+def _with_blocks(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows with their ``blocks`` unpacked."""
+    pages = map(zstandard.ZstdDecompressor().decompress, rows["blocks"].to_pylist())
+    blocks = pa.array([[*map(tuple, json.loads(page))] for page in pages], _BLOCKS)
+    return rows.drop_columns("blocks").append_column("blocks", blocks)
+
+
 def _in_groups(parsed: DataFrame, group_pages: int) -> DataFrame:
     """The pages, partitioned by ``group``. Of a host's equal pages, one ``row`` ``is_counted``.
 
-    The pages of a host that has several ``groups`` know their number, and its ``distinct_pages``.
-    Finding those and the equal pages takes a pass of its own, which spares a copy of the texts.
+    The pages of a host that has several ``groups`` know their number, its ``distinct_pages`` and
+    its ``slots``. Finding those and the equal pages takes a pass of its own, which spares a copy of
+    the texts.
     """
-    contents = parsed.groupBy("host", "content", (F.size("blocks") > 0).alias("has_text")).agg(
+    contents = parsed.groupBy("host", "content", "tokens").agg(
         F.count("*").alias("copies"), F.min("row").alias("first_row")
     )
     contents = materialize(contents)
     repeated = contents.where("copies > 1").select("host", "content", "first_row")
     hosts = contents.groupBy("host").agg(
         F.ceil(F.sum("copies") / group_pages).alias("groups"),
-        F.count_if("has_text").alias("distinct_pages"),
+        F.count_if(F.col("tokens") > 0).alias("distinct_pages"),
+        (F.sum("tokens") * _SLOTS_PER_TOKEN).alias("slots"),
     )
     rows = parsed.join(measured(repeated), ["host", "content"], "left")
     rows = rows.join(measured(hosts.where("groups > 1")), "host", "left")
     group = F.xxhash64("host", F.pmod("row", "groups")).alias("group")
     is_counted = (F.coalesce("first_row", "row") == F.col("row")).alias("is_counted")
-    kept = "host", "groups", "distinct_pages", "content", "page_id", "url", "blocks"
+    kept = "host", "groups", "distinct_pages", "slots", "content", "page_id", "url", "blocks"
     return spread_out(rows.select(group, is_counted, *kept), "group")
 
 
-def _group_counts(grouped: DataFrame, run_tokens: int) -> DataFrame:
-    """All runs of the groups that share their host, even those seen once, listed by ``part``."""
+def _group_slots(grouped: DataFrame, run_tokens: int) -> DataFrame:
+    """The slots ``taken`` by the runs of the groups that share their host, packed by ``part``."""
 
-    def count(batches: Batches) -> Iterator[Sequence]:
+    def take(batches: Batches) -> Iterator[Sequence]:
         for batch, bounds in whole_groups(batches, "group"):
             for start, stop in zip(bounds, bounds[1:]):
-                rows = batch[start:stop]
-                if rows["groups"][0].is_valid and len(rows["blocks"].flatten()):
-                    yield in_parts(rows)
+                if batch["slots"][start].as_py():
+                    yield from in_parts(_with_blocks(batch[start:stop]))
 
-    def in_parts(rows: pa.RecordBatch) -> Sequence:
+    def in_parts(rows: pa.RecordBatch) -> Iterator[Sequence]:
+        if not len(rows["blocks"].flatten()):
+            return
         host, group, groups = (rows[name][0].as_py() for name in ("host", "group", "groups"))
-        stream = _Stream.of(rows)
-        *_, counts = _count_runs(stream.tokens, stream.page_edges, stream.pages, run_tokens)
-        parts = counts.runs % max(groups // _PART_GROUPS, _FEWEST_PARTS)
+        stream, slots = _Stream.of(rows), rows["slots"][0].as_py()
+        page_ends = np.repeat(stream.page_edges[1:], np.diff(stream.page_edges))
+        starts = np.flatnonzero(np.arange(len(page_ends)) + run_tokens <= page_ends)
+        if not len(starts):
+            return
+        taken = np.sort(_run_slots(stream.tokens, run_tokens, slots)[starts])
+        taken = taken[run_bounds(taken)[:-1]]
+        parts = taken // (slots // max(groups // _SLOT_PART_GROUPS, _FEWEST_PARTS) + 1)
+        firsts = run_bounds(parts)[:-1]
+        packed = _packed(np.split(taken, firsts[1:]))
+        yield np.full(len(firsts), host), parts[firsts], np.full(len(firsts), group), packed
+
+    schema = "host long, part long, group long, taken binary"
+    listed = map_batches(grouped.sortWithinPartitions("group"), take, schema)
+    return listed.withColumn("part", F.xxhash64("host", "part")).drop("host")
+
+
+def _run_slots(tokens: np.ndarray, run_tokens: int, slots: int) -> np.ndarray:
+    """The slot of the run at each start, by the lesser hash of it without its first or last token.
+
+    Two overlapping runs often choose the same tokens, so a third fewer slots are taken.
+    """
+    shorter = _run_hashes(tokens, np.arange(len(tokens) - run_tokens + 2), run_tokens - 1)
+    return np.minimum(shorter[:-1], shorter[1:]) % slots
+
+
+def _shared_slots(slots: DataFrame) -> DataFrame:
+    """For each group, those of its slots that are ``taken`` by another group too."""
+
+    def compare(batches: Batches) -> Iterator[Sequence]:
+        for batch, bounds in whole_groups(batches, "part"):
+            for start, stop in zip(bounds, bounds[1:]):
+                taken, owners = _unpacked(batch["taken"][start:stop])
+                order = np.argsort(taken)
+                takers, is_shared = np.diff(run_bounds(taken[order])), np.empty(len(taken), bool)
+                is_shared[order] = np.repeat(takers > 1, takers)
+                taken, owners = taken[is_shared], owners[is_shared]
+                if len(taken):
+                    firsts = run_bounds(owners)[:-1]
+                    groups = batch["group"].take(start + owners[firsts])
+                    yield groups, _packed(np.split(taken, firsts[1:]))
+
+    by_part = spread_out(slots, "part").sortWithinPartitions("part")
+    return map_batches(by_part, compare, "group long, taken binary")
+
+
+def _packed(lists: Sequence[np.ndarray]) -> list[bytes]:
+    """Lists of ascending numbers as their compressed gaps, with bytes of equal place together."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    gaps = (np.diff(numbers, prepend=0).astype("<i8") for numbers in lists)
+    return [compress(each.view(np.uint8).reshape(-1, 8).T.tobytes()) for each in gaps]
+
+
+def _unpacked(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of one or more packed lists, and the list of each."""
+    plain = map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
+    gaps = (np.frombuffer(each, np.uint8).reshape(8, -1).T.copy().view("<i8") for each in plain)
+    lists = [each.cumsum() for each in gaps]
+    return np.concatenate(lists), np.repeat(np.arange(len(lists)), [*map(len, lists)])
+
+
+def _group_counts(grouped: DataFrame, shared: DataFrame, run_tokens: int) -> DataFrame:
+    """Each group's runs in its ``shared`` slots, even those seen once, listed by ``part``."""
+
+    def count(pages: pa.Table, slots: pa.Table) -> pa.Table:
+        host, group, groups = (pages[name][0].as_py() for name in ("host", "group", "groups"))
+        counts = RunCounts()
+        if len(slots):
+            stream = _Stream.of(_with_blocks(pa.concat_batches(pages.to_batches())))
+            starts, numbers, counts = _count_runs(
+                stream.tokens, stream.page_edges, stream.pages, run_tokens
+            )
+            taken = pa.array(_run_slots(stream.tokens, run_tokens, pages["slots"][0].as_py()))
+            is_met = pc.is_in(taken, pa.array(_unpacked(slots["taken"])[0])).to_numpy(False)
+            is_shared = np.zeros(len(counts.runs), bool)
+            is_shared[numbers] = is_met[starts]
+            counts = RunCounts(*(column[is_shared] for column in counts))
+        parts = counts.runs % max((groups or 1) // _PART_GROUPS, _FEWEST_PARTS)
         parts, *lists = _listed_by(parts, *counts)
-        return np.full(len(parts), host), parts, np.full(len(parts), group), *lists
+        columns = [np.full(len(parts), host), parts, np.full(len(parts), group), *lists]
+        return pa.table(columns, names=["host", "part", "group", *RunCounts._fields])
 
-    schema = f"host long, part long, {_COUNTS}"
-    counted = map_batches(grouped.sortWithinPartitions("group"), count, schema)
+    both = grouped.groupBy("group").cogroup(spread_out(shared, "group").groupBy("group"))
+    counted = both.applyInArrow(count, f"host long, part long, {_COUNTS}")
     return counted.withColumn("part", F.xxhash64("host", "part")).drop("host")
 
 
@@ -260,10 +364,14 @@ def _count_runs(
     numbers = np.repeat(np.arange(len(firsts)), np.diff(bounds))
     sightings = np.sort((numbers * len(pages) + owners)[owners >= 0])
     counts = np.bincount(sightings[run_bounds(sightings)[:-1]] // len(pages), minlength=len(firsts))
-    hashes = np.zeros(len(firsts), np.uint64)
+    return suffixes, numbers, RunCounts(_run_hashes(tokens, firsts, run_tokens), counts)
+
+
+def _run_hashes(tokens: np.ndarray, starts: np.ndarray, run_tokens: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
     for ahead in range(run_tokens):
-        hashes = mixed(hashes + GOLDEN) ^ tokens[firsts + ahead]
-    return suffixes, numbers, RunCounts(hashes.view(np.int64), counts)
+        hashes = mixed(hashes + GOLDEN) ^ tokens[starts + ahead]
+    return hashes.view(np.int64)
 
 
 def covering_pages(

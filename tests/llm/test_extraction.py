@@ -13,7 +13,7 @@ from playmart.llm.batches import bounds_of
 from playmart.llm.extraction import Templates, covering_pages, extract_main_text, suffix_array
 from playmart.llm.html_blocks import page_blocks
 from tests.llm.support import SCHEMAS, prose, stored_rows, with_clashing_columns
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, bytes_shuffled, frame
 
 
 def extracted(spark, pages, templates=Templates()):
@@ -140,6 +140,24 @@ def test_the_template_share_is_that_of_the_hosts_distinct_pages(spark, group_pag
     assert_rows(result.select("page_id", "text"), enumerate(text for _, text in cases))
 
 
+def test_runs_that_occur_once_are_not_shuffled_as_whole_hashes(spark):
+    pages = [(n, f"http://a.example/{n}", f"<p>{prose(n, 1_000)}") for n in range(400)]
+    words, bytes_of_a_hash = 400 * 1_000, 8
+    rows = frame(spark, SCHEMAS["pages"], pages)
+    assert bytes_shuffled(spark, lambda: extract_main_text(rows).count()) < words * bytes_of_a_hash
+
+
+@pytest.mark.parametrize("run_tokens", [1, 6])
+def test_runs_that_share_a_slot_by_chance_change_no_text(spark, monkeypatch, run_tokens):
+    monkeypatch.setattr("playmart.llm.extraction._SLOTS_PER_TOKEN", 1)
+    bodies = [f"<div>{prose(500 + n, 20)}</div><div>{prose(n % 40, 5)}</div>" for n in range(60)]
+    pages = [(n, "http://a.example/", body) for n, body in enumerate([*bodies, "one", "two", None])]
+    whole, divided = (
+        extracted(spark, pages, Templates(run_tokens, group_pages=size)) for size in (100, 1)
+    )
+    assert_rows(divided, whole.collect())
+
+
 def test_awkward_pages(spark):
     long, text = prose(1, 200_000), prose(2, 30)
     cases = [(1, None, None, ""), (2, "", "", ""), (3, "no url", "<nav>a</nav>", "")]
