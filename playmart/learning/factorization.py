@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
@@ -18,6 +18,11 @@ _SIDES = ("query", "item")
 # ALS solves each vector in one task. An id with more entries than this is trained in shards.
 SHARD_ENTRIES = 200_000
 
+# Every step of ALS sends a vector to each block that has one of its entries, so each block costs
+# nearly one more copy of the model. Idle cores justify only a few; more are made as memory demands.
+_BLOCKS_FOR_SPEED = 5
+_BLOCK_ENTRIES = 25_000_000
+
 
 def factorize(
     entries: DataFrame,
@@ -49,7 +54,7 @@ def factorize(
         numbered = numbered.withColumn(f"hot_{side}", F.when(F.col("shards") > 1, F.col(side)))
         numbered = numbered.drop("number", "shards")
     numbered = materialize(numbered.drop(*_SIDES))
-    blocks = task_count(spark, size, fewest_per_task=50_000, most_per_task=5_000_000)
+    blocks = _block_count(spark, size)
     enable_checkpoints(spark)
     model = ALS(
         userCol="query_no",
@@ -80,6 +85,11 @@ def factorize(
     return vectors("query", "item"), vectors("item", "query")
 
 
+def _block_count(spark: SparkSession, entries: int) -> int:
+    tasks = task_count(spark, entries, fewest_per_task=50_000, most_per_task=_BLOCK_ENTRIES)
+    return min(tasks, max(_BLOCKS_FOR_SPEED, entries // _BLOCK_ENTRIES))
+
+
 def _number_ids(entries: DataFrame) -> dict[str, DataFrame]:
     """For each side, its ids with their ``shards``, numbered consecutively up to ``number``."""
     ids = entries.select(F.posexplode(F.array(*_SIDES)).alias("side", "id"))

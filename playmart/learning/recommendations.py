@@ -12,6 +12,7 @@ from playmart.functions.listening import is_known_user
 from playmart.learning.factorization import factorize
 from playmart.operators.joins import lookup
 from playmart.operators.neighbours import best_matches
+from playmart.operators.sequences import numbered_values
 from playmart.storage.scratch import materialize
 
 
@@ -44,19 +45,20 @@ def song_vectors(plays: DataFrame, reach: int = 4, rank: int = 24) -> DataFrame:
     Songs at most ``reach`` plays apart are each other's context, the nearer the stronger. The
     matrix of songs and contexts is factorized, and a song's vectors in both roles are added.
     """
-    steps = successions(plays, "song_id", reach)
+    songs = numbered_values(plays, "song_id")
+    steps = successions(lookup(plays, songs, "song_id"), "number", reach)
+    ends = F.least("source", "target").alias("low"), F.greatest("source", "target").alias("high")
+    weight = F.log1p(F.sum(reach + 1 - F.col("distance")) / reach).alias("weight")
     both_ways = F.array(
-        F.struct(F.col("source").alias("query"), F.col("target").alias("item")),
-        F.struct(F.col("target").alias("query"), F.col("source").alias("item")),
-    )
-    contexts = materialize(
-        steps.select(F.inline(both_ways), "distance")
-        .groupBy("query", "item")
-        .agg(F.log1p(F.sum(reach + 1 - F.col("distance")) / reach).alias("weight"))
+        F.struct(F.col("low").alias("query"), F.col("high").alias("item")),
+        F.struct(F.col("high").alias("query"), F.col("low").alias("item")),
     )
+    contexts = materialize(steps.groupBy(*ends).agg(weight)).select(F.inline(both_ways), "weight")
     as_song, as_context = factorize(contexts, rank=rank, confidence=20.0)
-    roles = as_song.toDF("song_id", "own").join(as_context.toDF("song_id", "context"), "song_id")
-    summed = roles.select("song_id", F.zip_with("own", "context", lambda a, b: a + b).alias("sum"))
+    roles = as_song.toDF("number", "own").join(as_context.toDF("number", "context"), "number")
+    summed = roles.join(songs, "number").select(
+        "song_id", F.zip_with("own", "context", lambda a, b: a + b).alias("sum")
+    )
     return summed.withColumn("length", _length("sum")).select(
         "song_id",
         F.transform("sum", lambda x: (x / F.col("length")).cast("float")).alias("vector"),

@@ -4,7 +4,9 @@ Items are clustered into cells. A cell's centre and extent bound the score that
 reach for a query (Ram and Gray, "Maximum Inner-Product Search Using Cone Trees", 2012). A query
 first scores its most promising cells, and then only those whose bound reaches its k-th score so
 far. Only the cells' descriptions are broadcast; their number affects the work, never the result.
-Crowded cells are cut into tiles of items and of queries, each scored by one matrix product.
+
+Cells are packed into shelves, and a query is sent once to a shelf, however many of its cells it
+needs there. Crowded shelves are cut into tiles of items and of queries, to bound a task's memory.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +29,12 @@ from playmart.session import share_package
 from playmart.storage.scratch import materialize
 
 MAX_CELLS = 8_192
-TILE_ROWS = 2_000
+TILE_ROWS = 250_000
 
 _FIRST_CELLS = 3
 _ROWS_AT_ONCE = 512
-_TILE = ["cell", "item_tile", "query_tile"]
+_QUERIES_AT_ONCE = 8_192
+_TILE = ["shelf", "item_tile", "query_tile"]
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,18 @@ class Cells:
     angles: np.ndarray
     lengths: np.ndarray
 
+    def only(self, numbers: np.ndarray) -> Cells:
+        return Cells(*(column[numbers] for column in vars(self).values()))
+
+    def shelves(self) -> np.ndarray:
+        """Each cell's shelf. A shelf has as many consecutive cells as fit one tile, or one cell."""
+        shelves, shelf, held = np.empty(len(self.sizes), np.int32), 0, 0
+        for cell, size in enumerate(self.sizes):
+            if held and held + size > TILE_ROWS:
+                shelf, held = shelf + 1, 0
+            shelves[cell], held = shelf, held + size
+        return shelves
+
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """For each query and cell, a score that no item exceeds, by its ball or by its cone."""
         lengths, products = np.linalg.norm(queries, axis=1, keepdims=True), queries @ self.centres.T
@@ -81,32 +97,26 @@ def best_matches(queries: DataFrame, items: DataFrame, excluded: DataFrame, k: i
         parts = (cells.promising(part, needs[at].to_numpy()) for at, part in _matrices(vectors))
         return pa.concat_arrays([_positions(part) for part in parts])
 
-    @F.arrow_udf("array<int>")
-    def further_cells(vectors: pa.Array, done: pa.Array, to_beat: pa.Array) -> pa.Array:
-        parts = []
-        for at, part in _matrices(vectors):
-            may_win = cells.bounds(part) >= to_beat[at].fill_null(-np.inf).to_numpy()[:, None]
-            askers = done[at].value_parent_indices().to_numpy()
-            may_win[askers, done[at].flatten().to_numpy()] = False
-            parts.append(_positions(may_win))
-        return pa.concat_arrays(parts)
+    def search(asked: DataFrame, further: bool) -> DataFrame:
+        tiled = _tiled(_probes(asked, cells, further), placed, barred, cells)
+        return _score_tiles(*tiled, cells, further, k, result)
 
     def best(scored: DataFrame) -> DataFrame:
         return top_per_group(scored, ["query"], [F.desc("score"), "item"], k)
 
+    barred = materialize(lookup(excluded, placed.select("item", "shelf"), "item", "inner"))
     need = F.coalesce("count", F.lit(0)) + k
     asked = lookup(queries, excluded.groupBy("query").count(), "query")
     asked = materialize(asked.select("query", "vector", first_cells("vector", need).alias("cells")))
     unbeaten = asked.withColumn("to_beat", F.lit(None).cast("double"))
-    so_far = materialize(best(_search(unbeaten, placed, excluded, k, result)))
+    so_far = materialize(best(search(unbeaten, further=False)))
     kth = so_far.where(F.col("rank") == k).select("query", F.col("score").alias("to_beat"))
-    asked = lookup(asked, kth, "query")
-    asked = materialize(asked.withColumn("cells", further_cells("vector", "cells", "to_beat")))
-    return best(so_far.drop("rank").union(_search(asked, placed, excluded, k, result)))
+    asked = materialize(lookup(asked, kth, "query"))
+    return best(so_far.drop("rank").union(search(asked, further=True)))
 
 
 def clustered(items: DataFrame, count: int) -> tuple[DataFrame, Cells]:
-    """The items with their ``cell``, around sampled centres that took two steps of k-means."""
+    """The items with ``cell`` and ``shelf``, around sampled centres after two k-means steps."""
     sampled = items.orderBy(F.xxhash64("item")).limit(count).select("vector")
     centres = _matrix(sampled.toArrow()["vector"])
     mean = F.array(*(F.avg(F.col("vector")[at]) for at in range(centres.shape[1])))
@@ -118,7 +128,9 @@ def clustered(items: DataFrame, count: int) -> tuple[DataFrame, Cells]:
     numbers, *columns = (column.to_numpy() for column in extents.toArrow().columns)
     described = np.zeros((len(columns), len(centres)))
     described[:, numbers] = columns
-    return placed.select("item", "vector", "cell"), Cells(centres, *described)
+    cells = Cells(centres, *described)
+    shelf = F.lit(cells.shelves())[F.col("cell")].alias("shelf")
+    return placed.select("item", "vector", "cell", shelf), cells
 
 
 def _placed(items: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -135,30 +147,63 @@ def _placed(items: DataFrame, centres: np.ndarray) -> DataFrame:
     return items.withColumn("place", nearest("vector")).select("item", "vector", "place.*")
 
 
-def _search(
-    queries: DataFrame, placed: DataFrame, excluded: DataFrame, k: int, result: StructType
-) -> DataFrame:
-    """Score each query in its ``cells``; each tile gives at most ``k`` that reach ``to_beat``."""
-    probes = queries.withColumn("cell", F.explode("cells")).drop("cells")
-    tiles = F.broadcast(_tile_counts(placed, "item").join(_tile_counts(probes, "query"), "cell"))
-    tiled_items = _with_own_tile(placed.join(tiles, "cell"), "item")
-    tiled_queries = _with_every_tile(_with_own_tile(probes.join(tiles, "cell"), "query"), "item")
-    barred = (
-        lookup(excluded, tiled_items.select("item", "cell", "item_tile"), "item", "inner")
-        .groupBy("query", "cell", "item_tile")
-        .agg(F.collect_list("item").alias("barred"))
+def _probes(queries: DataFrame, cells: Cells, further: bool) -> DataFrame:
+    """Each query once for every ``shelf`` on which it wants a cell."""
+    starts = np.flatnonzero(np.diff(cells.shelves(), prepend=-1))
+    numbers = np.arange(len(cells.sizes))
+
+    @F.arrow_udf("array<int>")
+    def shelves(vectors: pa.Array, first: pa.Array, to_beat: pa.Array) -> pa.Array:
+        parts = (
+            _wanted(cells, numbers, part, first[at], to_beat[at], further)
+            for at, part in _matrices(vectors)
+        )
+        return pa.concat_arrays([_positions(np.maximum.reduceat(p, starts, axis=1)) for p in parts])
+
+    routed = materialize(queries.withColumn("shelf", shelves("vector", "cells", "to_beat")))
+    return routed.withColumn("shelf", F.explode("shelf"))
+
+
+def _wanted(
+    cells: Cells,
+    numbers: np.ndarray,
+    queries: np.ndarray,
+    first: pa.Array,
+    to_beat: pa.Array,
+    further: bool,
+) -> np.ndarray:
+    """Which of the cells ``numbers`` each query scores: its first, or further ones that may win."""
+    places = pc.index_in(first.flatten(), pa.array(numbers, pa.int32())).fill_null(-1).to_numpy()
+    is_first = np.zeros((len(queries), len(numbers)), bool)
+    is_first[first.value_parent_indices().to_numpy()[places >= 0], places[places >= 0]] = True
+    if not further:
+        return is_first
+    floors = to_beat.fill_null(-np.inf).to_numpy()[:, None]
+    return ~is_first & (cells.only(numbers).bounds(queries) >= floors)
+
+
+def _tiled(
+    probes: DataFrame, placed: DataFrame, barred: DataFrame, cells: Cells
+) -> tuple[DataFrame, DataFrame]:
+    """The queries and the items of each tile. A query's row that names an ``item`` bars it."""
+    cores = probes.sparkSession.sparkContext.defaultParallelism
+    cores_each = math.ceil(cores / (cells.shelves()[-1] + 1))
+    asking = _tile_counts(probes.select("shelf").union(barred.select("shelf")), "query", cores_each)
+    tiles = F.broadcast(materialize(_tile_counts(placed, "item").join(asking, "shelf")))
+    queries = _with_every_tile(probes.join(tiles, "shelf"), "item").unionByName(
+        _with_own_tile(barred.join(tiles, "shelf"), "item"), allowMissingColumns=True
     )
-    tiled_queries = lookup(tiled_queries, barred, ["query", "cell", "item_tile"])
-    return _score_tiles(tiled_queries, _with_every_tile(tiled_items, "query"), k, result)
+    items = _with_own_tile(placed.join(tiles, "shelf"), "item")
+    return _with_own_tile(queries, "query"), _with_every_tile(items, "query")
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1).astype(float)
 
 
-def _matrices(vectors: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
-    for start in range(0, len(vectors), _ROWS_AT_ONCE):
-        rows = slice(start, start + _ROWS_AT_ONCE)
+def _matrices(vectors: pa.Array, size: int = _ROWS_AT_ONCE) -> Iterator[tuple[slice, np.ndarray]]:
+    for start in range(0, len(vectors), size):
+        rows = slice(start, start + size)
         yield rows, _matrix(vectors[rows])
 
 
@@ -171,8 +216,11 @@ def _positions(flags: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), np.nonzero(flags)[1].astype(np.int32))
 
 
-def _tile_counts(rows: DataFrame, side: str) -> DataFrame:
-    return rows.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ROWS).alias(f"{side}_tiles"))
+def _tile_counts(rows: DataFrame, side: str, cores: int = 1) -> DataFrame:
+    """Each shelf's tiles: one for each of its ``cores`` if that is worth it, and more if needed."""
+    busy_cores = F.least(F.lit(cores), F.ceil(F.count("*") / (2 * _QUERIES_AT_ONCE)))
+    tiles = F.greatest(busy_cores, F.ceil(F.count("*") / TILE_ROWS))
+    return rows.groupBy("shelf").agg(tiles.alias(f"{side}_tiles"))
 
 
 def _with_own_tile(rows: DataFrame, side: str) -> DataFrame:
@@ -184,24 +232,72 @@ def _with_every_tile(rows: DataFrame, side: str) -> DataFrame:
     return rows.withColumn(f"{side}_tile", F.explode(tiles))
 
 
-def _score_tiles(queries: DataFrame, items: DataFrame, k: int, result: StructType) -> DataFrame:
-    def best_in_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        rows = columns = np.empty(0, np.int64)
-        scores = np.empty((0, 0))
+def _score_tiles(
+    queries: DataFrame, items: DataFrame, cells: Cells, further: bool, k: int, result: StructType
+) -> DataFrame:
+    def best_in_tile(rows: pa.Table, offered: pa.Table) -> pa.Table:
+        asked, barred = rows.filter(rows["item"].is_null()), rows.filter(rows["item"].is_valid())
+        scores, best = np.full((len(asked), k), -np.inf), np.zeros((len(asked), k), np.int64)
         if len(asked) and len(offered):
             offered = offered.sort_by("item")
-            scores = _matrix(asked["vector"]) @ _matrix(offered["vector"]).T
-            barred = asked["barred"].combine_chunks()
-            positions = pc.index_in(barred.flatten(), offered["item"])
-            scores[barred.value_parent_indices().to_numpy(), positions.to_numpy()] = -np.inf
-            scores[scores < asked["to_beat"].fill_null(-np.inf).to_numpy()[:, None]] = -np.inf
-            kept = min(k, len(offered))
-            best = np.argpartition(scores, -kept, axis=1)[:, -kept:]
-            rows, places = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-            columns = best[rows, places]
-        found = [asked["query"].take(rows), offered["item"].take(columns), scores[rows, columns]]
-        return pa.table(found, names=["query", "item", "score"])
-
-    by_tile = queries.select(*_TILE, "query", "vector", "to_beat", "barred").groupBy(*_TILE)
-    offers = items.select(*_TILE, "item", "vector").groupBy(*_TILE)
+            vectors, (numbers, blocks) = _matrix(offered["vector"]), _blocks(offered["cell"])
+            askers = pc.index_in(barred["query"], asked["query"]).fill_null(-1).to_numpy()
+            positions = pc.index_in(barred["item"], offered["item"]).to_numpy()
+            first, to_beat = asked["cells"].combine_chunks(), asked["to_beat"].combine_chunks()
+            for at, part in _matrices(asked["vector"], _QUERIES_AT_ONCE):
+                wanted = _wanted(cells, numbers, part, first[at], to_beat[at], further)
+                meetings = ((np.flatnonzero(wanted[:, cell]), block) for cell, block in blocks)
+                own = (askers >= at.start) & (askers < at.stop)
+                bars = askers[own] - at.start, positions[own]
+                floors = to_beat[at].fill_null(-np.inf).to_numpy()
+                scores[at], best[at] = _best_items(part, vectors, meetings, bars, floors, k)
+        kept = np.isfinite(scores)
+        found = [asked["query"].take(np.nonzero(kept)[0]), offered["item"].take(best[kept])]
+        return pa.table([*found, scores[kept]], names=["query", "item", "score"])
+
+    by_tile = queries.select(*_TILE, "query", "vector", "cells", "to_beat", "item").groupBy(*_TILE)
+    offers = items.select(*_TILE, "item", "vector", "cell").groupBy(*_TILE)
     return by_tile.cogroup(offers).applyInArrow(best_in_tile, result)
+
+
+def _blocks(cells: pa.ChunkedArray) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
+    """The distinct ``cells``, and their rows in bounded blocks, each with its cell's place."""
+    order = np.argsort(cells.to_numpy(), kind="stable")
+    numbers, starts = np.unique(cells.to_numpy()[order], return_index=True)
+    return numbers, [
+        (place, order[at : min(at + _ROWS_AT_ONCE, stop)])
+        for place, (start, stop) in enumerate(pairwise([*starts, len(order)]))
+        for at in range(start, stop, _ROWS_AT_ONCE)
+    ]
+
+
+def _best_items(
+    queries: np.ndarray,
+    items: np.ndarray,
+    meetings: Iterator[tuple[np.ndarray, np.ndarray]],
+    barred: tuple[np.ndarray, np.ndarray],
+    floors: np.ndarray,
+    k: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's ``k`` best scores from its floor up, and their items; earlier ones win ties.
+
+    A meeting is ascending rows of queries and of items, and is scored by one matrix product.
+    """
+    top, best = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
+    for rows, columns in meetings:
+        if not len(rows):
+            continue
+        scores = queries[rows] @ items[columns].T
+        met = np.isin(barred[0], rows, kind="table")
+        met[met] = np.isin(barred[1][met], columns, kind="table")
+        scores[rows.searchsorted(barred[0][met]), columns.searchsorted(barred[1][met])] = -np.inf
+        gains = scores.max(axis=1) >= np.maximum(floors[rows], top[rows, -1])
+        rows, scores, kept = rows[gains], scores[gains], min(k, len(columns))
+        places = np.argpartition(scores, -kept, axis=1)[:, -kept:]
+        tied = (scores >= np.take_along_axis(scores, places[:, :1], axis=1)).sum(axis=1) > kept
+        places[tied] = np.argsort(-scores[tied], axis=1, kind="stable")[:, :kept]
+        scores = np.hstack([top[rows], np.take_along_axis(scores, places, axis=1)])
+        found = np.hstack([best[rows], columns[places]])
+        order = np.lexsort((found, -scores))[:, :k]
+        top[rows], best[rows] = (np.take_along_axis(each, order, 1) for each in (scores, found))
+    return np.where(top >= floors[:, None], top, -np.inf), best

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from playmart.learning import (
 from playmart.operators import neighbours
 from playmart.schemas import SONGPLAYS, SONGS, STAGING_EVENTS
 from playmart.sources.tables import Tables
-from tests.support import assert_rows, frame, rows_of, run_sql
+from tests.support import assert_rows, bytes_shuffled, frame, rows_of, run_sql
 
 PLAY_CUTOFF = datetime(2024, 11, 18)
 LAPSE_CUTOFF_MS, UPGRADE_CUTOFF_MS, DAY_MS = 1_736_726_400_000, 1_736_121_600_000, 86_400_000
@@ -164,6 +165,20 @@ def test_the_default_search_of_many_cells_equals_brute_force_and_skips_most_of_t
     assert (cells.bounds(asked) >= np.sort(scores)[:, [-10]]).mean() < 0.25
 
 
+def test_a_query_is_not_copied_for_each_cell_that_it_searches(spark):
+    points = np.random.default_rng(4).normal(size=(2_500, 24)).astype(np.float32)
+    items = frame(spark, "item int, vector array<float>", enumerate(points.tolist()))
+    asked, itself = items.toDF("query", "vector"), items.selectExpr("item AS query", "item")
+    sent = bytes_shuffled(spark, lambda: neighbours.best_matches(asked, items, itself, 5).count())
+    assert sent < 20 * points.nbytes
+
+
+def test_idle_cores_do_not_multiply_the_copies_of_a_model():
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=64))
+    blocks = [factorization._block_count(cluster, size) for size in (10**3, 10**7, 10**8, 10**9)]
+    assert blocks == [2, 5, 5, 40]
+
+
 def test_every_song_of_the_sample_gets_its_true_nearest_songs(spark, sample, monkeypatch):
     searched, search = [], recommendations.similar_songs
     monkeypatch.setattr(recommendations, "similar_songs", lambda v: searched.append(v) or search(v))
