@@ -13,6 +13,7 @@ from playmart.operators.fingerprints import FINGERPRINT, fingerprinted
 from playmart.operators.joins import narrowed, unseen_rows
 from playmart.operators.ranking import top_per_group
 from playmart.schemas import BIGINT, INSTANT, INT, TEXT, Table, schema_of
+from playmart.session import task_count
 from playmart.storage.warehouse import Warehouse
 from playmart.streaming.batches import Ledger, ledger_table, start_loads
 
@@ -44,6 +45,9 @@ SONG_COUNTS = ledger_table(
 WINDOW_MS = DAY_MS
 SLIDE_MS = 6 * HOUR_MS
 
+# A task sums and ranks the windows of about so many ledger entries, and holds them all to do so.
+ENTRIES_PER_TASK = 100_000
+
 
 def count_hourly_activity(
     warehouse: Warehouse, events: DataFrame, *, interval: str | None = None
@@ -95,7 +99,8 @@ def chart_trending_songs(
 
     A window starts every six hours. Plays are counted once per six-hour pane, and only the
     windows around a batch's days are ranked again. Panes are brought together by song before they
-    are copied into their four windows, so the copies are never shuffled.
+    are copied into their four windows, so the copies are never shuffled. More panes make more
+    tasks, not larger ones.
     """
     song = ["artist_name", "song"]
 
@@ -116,9 +121,10 @@ def chart_trending_songs(
         recorded = ledger.record(counts.withColumn("day", utc_day(pane)), load)
         days = DaySpans.of(recorded, F.col("day"))
         is_affected = days.overlap(first_day, last_day)
+        panes = ledger.on_days(days.widened(1))
+        tasks = task_count(warehouse.spark, panes.count(), ENTRIES_PER_TASK // 4, ENTRIES_PER_TASK)
         per_window = (
-            ledger.on_days(days.widened(1))
-            .repartition(*song)
+            panes.repartition(tasks, *song)
             .withColumn("start_ms", F.explode(window_starts))
             .groupBy(from_epoch("start_ms").alias("window_start"), *song)
             .agg(F.sum("plays").alias("plays"))

@@ -142,6 +142,12 @@ def rows_scanned(spark: SparkSession, job: Callable[[], object], location: str)
     return counts
 
 
+def plans_run(spark: SparkSession, job: Callable[[], object]) -> list[str]:
+    """The physical plans of all statements that ``job`` ran, with their operators' arguments."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    return [store.execution(n).get().physicalPlanDescription() for n in _executions(spark, job)]
+
+
 def rows_broadcast(spark: SparkSession, job: Callable[[], object]) -> int:
     """The most rows that were broadcast at once while ``job`` ran."""
     store, most = spark._jsparkSession.sharedState().statusStore(), 0

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -23,6 +24,7 @@ from tests.support import (
     assert_matches_sql,
     assert_new_plays,
     assert_rows,
+    plans_run,
     write_files,
     write_parquet,
 )
@@ -223,3 +225,16 @@ def test_a_batch_without_usable_events_changes_no_chart(warehouse, arrivals):
         arrivals.land([event])
         activity.chart_trending_songs(warehouse, arrivals.stream).awaitTermination()
         assert warehouse.read(activity.TRENDING_SONGS).count() == 4
+
+
+def test_more_panes_are_ranked_by_more_tasks(spark, warehouse, arrivals, monkeypatch):
+    monkeypatch.setattr(activity, "ENTRIES_PER_TASK", 10, raising=False)
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    arrivals.land([{"artist_name": "Ann", "song": f"{n:05}", "ts": 0} for n in range(10 * tasks)])
+    plans = plans_run(
+        spark, lambda: activity.chart_trending_songs(warehouse, arrivals.stream).awaitTermination()
+    )
+    by_song = re.findall(r"hashpartitioning\(artist_name#\d+, song#\d+, (\d+)\)", "".join(plans))
+    assert set(by_song) == {str(tasks)}
+    charts = warehouse.read(activity.TRENDING_SONGS).select("rank", "song")
+    assert_rows(charts, [(n + 1, f"{n:05}") for n in range(5)] * 4)
